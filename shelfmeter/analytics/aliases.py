@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import sums
+from shelfmeter.frames import broadcast_if_small, sums
 from shelfmeter.functions.text import is_filled
 from shelfmeter.operators.dumps import HARVESTED_PREFIX, latest_records
 from shelfmeter.operators.graphs import connected_components, follow_chains
+from shelfmeter.operators.identifiers import MAP_FILE_RULE, IdentifierRules
 from shelfmeter.periods import YEAR
 from shelfmeter.settings import STANDARD, Settings
-from shelfmeter.workspace import checkpoint
+from shelfmeter.workspace import snapshot
 
 
 def _renames(entries: DataFrame) -> DataFrame:
@@ -28,8 +29,8 @@ def alias_groups(entries: DataFrame, records: DataFrame) -> DataFrame:
     """Group all identifiers that `map_entries` or `dump_records` connect. The least of a group is its id."""
     links = _renames(entries).select("source", "target").union(records.select("identifier", "record"))
     components = connected_components(links.where(is_filled("source") & is_filled("target")))
-    members = checkpoint(components.toDF("identifier", "group_id"))
-    sizes = checkpoint(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    members = snapshot(components.toDF("identifier", "group_id"))
+    sizes = snapshot(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return members.join(sizes, "group_id").select("identifier", "group_id", "group_size")
 
 
@@ -40,3 +41,12 @@ def usage_by_record(usage: DataFrame, records: DataFrame, settings: Settings = S
         *YEAR, F.coalesce("record", "identifier").alias("record"), F.col("record").isNotNull().alias("mapped")
     )
     return credited.agg(F.count_distinct("identifier").alias("identifiers"), *sums(settings.metric_names))
+
+
+def missing_map_entries(usage: DataFrame, rules: IdentifierRules, settings: Settings = STANDARD) -> DataFrame:
+    """The used raw identifiers that their site's map file does not list, with the `months` and usage at stake."""
+    map_sites = rules.usable_sites.where(F.col("identifier_map_type") == MAP_FILE_RULE)
+    files = broadcast_if_small(map_sites.select("idsite", F.col("identifier_map_filename").alias("file_name")))
+    items = usage.join(files, "idsite").groupBy("file_name", "idsite", "identifier")
+    totals = items.agg(F.count("*").alias("months"), *sums(settings.metric_names))
+    return rules.apply(totals).where(F.col("method") != "file").select(totals.columns)

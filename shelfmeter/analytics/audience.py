@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small, sum_if, sums
+from shelfmeter.frames import broadcast_if_small, grouped, sums, union_all
 from shelfmeter.functions.text import is_filled
 from shelfmeter.functions.times import date_of
 from shelfmeter.operators.usage import UNKNOWN_COUNTRY, item_usage, sighted_country, weighted_facts
 from shelfmeter.periods import MONTH, YEAR
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.traffic import Traffic
+from shelfmeter.workspace import snapshot
 
 
 def country_flows(traffic: Traffic, settings: Settings = STANDARD) -> DataFrame:
@@ -56,28 +57,30 @@ def usage_by_source(traffic: Traffic, settings: Settings = STANDARD) -> DataFram
 def rollup(traffic: Traffic, settings: Settings = STANDARD) -> DataFrame:
     """Usage with exact numbers of `visits` and `items`, for every `scope` and `span` of cleaned traffic.
 
-    Facts are first merged per visit and, apart from that, per item. Only those far fewer rows are then
-    repeated for the nine groupings.
+    The groups that a visit or item counts in depend only on the site-months it occurs in. So visits and
+    items are counted per such set of cells, and only the different sets are repeated for the nine groupings.
     """
-    metrics = settings.metric_names
+    metrics, cell = settings.metric_names, F.struct("level", *MONTH)
     levels = broadcast_if_small(traffic.sites.select("idsite", F.col("type").alias("level")))
-    kinds = [[*MONTH, "idvisit"], [*MONTH, "identifier"]]
-    members = weighted_facts(traffic, settings).groupingSets(kinds, *MONTH, "idvisit", "identifier").agg(*sums(metrics))
+    facts = weighted_facts(traffic, settings).join(levels, "idsite")
+    facts = snapshot(facts.select("level", *MONTH, "idvisit", "identifier", *metrics))
 
+    def counted(member: str, name: str) -> DataFrame:
+        members = facts.select(member, "level", *MONTH).distinct()
+        footprints = grouped(members, [member], F.sort_array(F.collect_list(cell)).alias("cells"))
+        return footprints.groupBy("cells").agg(F.count("*").alias(name))
+
+    usage = facts.groupBy("level", *MONTH).agg(*sums(metrics)).select(F.array(cell).alias("cells"), *metrics)
     scope, span = F.col("scope"), F.col("span")
     shown = {"level": scope != "network", "idsite": scope == "site", "year": span != "all", "month": span == "month"}
-    placed = (
-        members.join(levels, "idsite")
+    groups = F.transform("cells", lambda one: F.struct(*(F.when(shown[name], one[name]).alias(name) for name in shown)))
+    return (
+        union_all([counted("idvisit", "visits"), counted("identifier", "items"), usage])
         .withColumn("scope", F.explode(F.lit(["network", "level", "site"])))
         .withColumn("span", F.explode(F.lit(["all", "year", "month"])))
-        .withColumns({name: F.when(is_shown, F.col(name)) for name, is_shown in shown.items()})
-    )
-    group = ["scope", "span", *shown]
-    distinct = placed.groupBy(*group, "idvisit", "identifier").agg(*sums(metrics))
-    return distinct.groupBy(*group).agg(
-        F.count("idvisit").alias("visits"),
-        F.count("identifier").alias("items"),
-        *(sum_if(F.col("idvisit").isNull(), name).alias(name) for name in metrics),
+        .select("*", F.inline(F.array_distinct(groups)))
+        .groupBy("scope", "span", *shown)
+        .agg(*sums(["visits", "items", *metrics]))
     )
 
 

@@ -10,6 +10,7 @@ from shelfmeter.functions.times import date_of
 from shelfmeter.functions.urls import file_suffix, is_asset, is_thumbnail
 from shelfmeter.operators.cleaning import clean, identify_items
 from shelfmeter.operators.extract import extract_events, visits_by_last_action, visits_by_month
+from shelfmeter.operators.ordering import over_preceding
 from shelfmeter.operators.robots import with_verdict
 from shelfmeter.operators.usage import usage_counts, visit_totals
 from shelfmeter.periods import DAY, MONTH
@@ -17,6 +18,8 @@ from shelfmeter.settings import DOWNLOAD, STANDARD, Settings
 from shelfmeter.traffic import Logs, Traffic
 from shelfmeter.workspace import checkpoint
 
+_IDS_PER_BLOCK_LOG2 = 20
+
 
 def event_funnel(traffic: Traffic, settings: Settings = STANDARD) -> DataFrame:
     """Per site and month, the stored `events` by `outcome`: the first filter that stops them, or 'counted'."""
@@ -113,6 +116,20 @@ def load_gaps(events: DataFrame, visits: DataFrame) -> DataFrame:
     return counted.fillna({"visits": 0})
 
 
+def arrival_delays(events: DataFrame) -> DataFrame:
+    """Per site, the logged `events` by `days_late`, and the share of all its events that had `arrived` by then.
+
+    The log has no arrival times, but ids rise in order of arrival. An event is late by the days between its
+    own date and the latest date among all events that arrived before it.
+    """
+    arrivals = events.select("idlink_va", "idsite", date_of("server_time").alias("date"), F.lit(0).alias("log"))
+    block = F.shiftright("idlink_va", _IDS_PER_BLOCK_LOG2)
+    timed = over_preceding(arrivals, ["log"], block, ["idlink_va"], maxima={"today": F.col("date")})
+    days_late = F.greatest(F.datediff("today", "date"), F.lit(0)).alias("days_late")
+    delays, site = timed.groupBy("idsite", days_late).agg(F.count("*").alias("events")), Window.partitionBy("idsite")
+    return delays.withColumn("arrived", F.sum("events").over(site.orderBy("days_late")) / F.sum("events").over(site))
+
+
 def visit_inconsistencies(visits: DataFrame, events: DataFrame) -> DataFrame:
     """One row per logged visit and `problem`: a way in which its summary row disagrees with its events."""
     observed = events.groupBy("idvisit").agg(

@@ -15,7 +15,7 @@ from shelfmeter.operators.usage import item_uses, matched_events
 from shelfmeter.periods import MONTH
 from shelfmeter.settings import DOWNLOAD, OUTLINK, VIEW
 from shelfmeter.traffic import Traffic
-from shelfmeter.workspace import checkpoint
+from shelfmeter.workspace import snapshot
 
 DOUBLE_CLICK_SECONDS = 30
 
@@ -24,12 +24,12 @@ def download_delays(traffic: Traffic) -> DataFrame:
     """Per site and month: visit-items `viewed`, those then `downloaded`, and exact quantiles of the delay."""
     pair, time = [*MONTH, "idvisit", "identifier"], F.col("server_time")
     events = matched_events(traffic).where(F.col("identifier").isNotNull() & F.col("action_type").isin(VIEW, DOWNLOAD))
-    events = checkpoint(events.select(*pair, "action_type", time))
-    views = checkpoint(events.where(F.col("action_type") == VIEW).groupBy(*pair).agg(F.min(time).alias("first_view")))
+    events = snapshot(events.select(*pair, "action_type", time))
+    views = snapshot(events.where(F.col("action_type") == VIEW).groupBy(*pair).agg(F.min(time).alias("first_view")))
     later = events.where(F.col("action_type") == DOWNLOAD).join(views, pair).where(time >= F.col("first_view"))
     delays = later.groupBy(*pair).agg(F.min(seconds_between("first_view", "server_time")).alias("delay"))
 
-    histogram = checkpoint(delays.groupBy(*MONTH, "delay").agg(F.count("*").alias("tied")))
+    histogram = snapshot(delays.groupBy(*MONTH, "delay").agg(F.count("*").alias("tied")))
     ranked = over_preceding(histogram, MONTH, F.floor("delay"), ["delay"], totals={"faster": F.col("tied")})
     sizes = histogram.groupBy(*MONTH).agg(F.sum("tied").alias("downloaded"))
 
@@ -78,7 +78,7 @@ def navigation_rank(traffic: Traffic, iterations: int = 20) -> DataFrame:
     """Each item's PageRank `score` at its site, on the graph of readers' steps from one item to the next."""
     order = ["server_time", "idlink_va"]
     named = matched_events(traffic).where(is_filled("identifier"))
-    events = checkpoint(named.select("idsite", "idvisit", *order, F.col("identifier").alias("node")).distinct())
+    events = snapshot(named.select("idsite", "idvisit", *order, F.col("identifier").alias("node")).distinct())
     hour, previous = time_slot("server_time", SECONDS_PER_HOUR), {"previous": F.struct(*order, "node")}
     steps = over_preceding(events, ["idvisit", "idsite"], hour, order, maxima=previous).select(
         "idsite", F.col("previous.node").alias("source"), F.col("node").alias("target")

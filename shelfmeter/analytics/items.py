@@ -15,7 +15,7 @@ from shelfmeter.operators.cleaning import NATIONAL, REGIONAL, REPOSITORY
 from shelfmeter.operators.ordering import top_k
 from shelfmeter.periods import MONTH, YEAR
 from shelfmeter.settings import STANDARD, Settings
-from shelfmeter.workspace import checkpoint
+from shelfmeter.workspace import snapshot
 
 _ITEM = ["idsite", "identifier"]
 
@@ -23,7 +23,7 @@ _ITEM = ["idsite", "identifier"]
 def most_downloaded(usage: DataFrame, k: int = 10) -> DataFrame:
     """Each site's first `k` items of every month by downloads, then views, with their `download_share`."""
     used = usage.where(is_filled("identifier") & ((F.col("downloads") > 0) | (F.col("views") > 0)))
-    used = checkpoint(used.select(*MONTH, "identifier", "downloads", "views"))
+    used = snapshot(used.select(*MONTH, "identifier", "downloads", "views"))
     best = top_k(used, MONTH, [F.desc("downloads"), F.desc("views"), "identifier"], k)
     totals = used.groupBy(*MONTH).agg(F.sum("downloads").alias("all_downloads"))
     share = F.try_divide("downloads", "all_downloads").alias("download_share")
@@ -57,7 +57,7 @@ def network_usage(usage: DataFrame, sites: DataFrame, settings: Settings = STAND
 
 def monthly_series(usage: DataFrame) -> DataFrame:
     """Each item in every month from its first to the latest of all, with running and three-month downloads."""
-    active = checkpoint(usage.select(*_ITEM, month_number().alias("active"), "views", "downloads"))
+    active = snapshot(usage.select(*_ITEM, month_number().alias("active"), "views", "downloads"))
     next_active = F.lead("active").over(Window.partitionBy(*_ITEM).orderBy("active"))
     stretches = active.withColumns({"next": next_active, "latest": active.agg(F.max("active")).scalar()})
     months = stretches.withColumn("number", F.explode(F.sequence("active", F.coalesce(F.col("next") - 1, "latest"))))

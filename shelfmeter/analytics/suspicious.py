@@ -16,7 +16,7 @@ from shelfmeter.operators.usage import visit_totals, weighted_facts
 from shelfmeter.periods import MONTH, YEAR
 from shelfmeter.settings import DOWNLOAD, STANDARD, Settings
 from shelfmeter.traffic import Traffic
-from shelfmeter.workspace import checkpoint
+from shelfmeter.workspace import snapshot
 
 
 def sweep_robot_rule(
@@ -96,7 +96,7 @@ def inflated_items(traffic: Traffic, min_visits: int = 3, min_share: float = 0.5
     item = [*YEAR, "identifier"]
     downloads = Traffic(traffic.visits, traffic.events.where(F.col("action_type") == DOWNLOAD), traffic.sites)
     facts = weighted_facts(downloads, visit_columns=["idvisitor"])
-    visits = checkpoint(facts.select(*item, "idvisit", "idvisitor").distinct())
+    visits = snapshot(facts.select(*item, "idvisit", "idvisitor").distinct())
     regulars = visits.groupBy(*item, "idvisitor").agg(F.count("*").alias("visits")).where(F.col("visits") >= min_visits)
     leaders = regulars.groupBy(*item).agg(
         F.min_by("idvisitor", F.struct(-F.col("visits"), "idvisitor")).alias("top_visitor"),

@@ -1,0 +1,263 @@
+"""The command line: `python -m shelfmeter COMMAND ...`, or `shelfmeter/__main__.py` under spark-submit."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfmeter.frames import local_frame
+from shelfmeter.operators.cleaning import FILTERS
+from shelfmeter.operators.documents import DocumentOptions
+from shelfmeter.operators.grid import run_problems
+from shelfmeter.operators.requests import STANDARD_BATCH_SIZE, batch_requests
+from shelfmeter.periods import DAY, MONTH, Selection
+from shelfmeter.plans import batch, diagnostics, extract, imports, maintenance
+from shelfmeter.plans.documents import Publisher
+from shelfmeter.queries.catalog import QUERIES
+from shelfmeter.schemas import BATCH_RUNS
+from shelfmeter.session import job_session
+from shelfmeter.sources.archive import Archive
+from shelfmeter.sources.deployment import Deployment
+from shelfmeter.sources.endpoint import http_endpoint
+from shelfmeter.sources.index import export_bulk_requests
+from shelfmeter.sources.text_files import read_lines
+
+log = logging.getLogger("shelfmeter")
+
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
+
+def run_extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a month or a day from the tracker into the archive."""
+    home = Deployment(spark, args.settings)
+    options = extract.ExtractOptions(args.dry_run, args.append, args.ignore_case, args.visits_by_events)
+    period = args.sites, args.year, args.month, args.day
+    return extract.extract_period(home.tracker, home.archive, *period, settings=home.settings, options=options)
+
+
+def run_documents(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Publish the usage documents of a month or a day."""
+    home, selection = Deployment(spark, args.settings), _selection(args)
+    publisher, index = _publisher(home, args), home.index(selection.grain)
+    if args.synchronize:
+        return publisher.synchronize(index, selection.grain, selection).groupBy("idsite", "operation").count()
+    publisher.publish(index, selection.grain, selection)
+    return None
+
+
+def run_year(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the monthly documents of a whole year."""
+    home = Deployment(spark, args.settings)
+    return _publisher(home, args).publish_year(home.index(MONTH), args.sites, args.year)
+
+
+def run_batch_extract(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load ranges of sites, months and days."""
+    home = Deployment(spark, args.settings)
+    return batch.extract_batch(home.tracker, home.archive, _batch_run(home, args), home.sites, home.settings)
+
+
+def run_batch_documents(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish ranges of sites, months and days, going on where the ledger shows that a run stopped."""
+    home = Deployment(spark, args.settings)
+    runs = _batch_run(home, args)
+    if args.dry_run:
+        return batch.batch_tasks(runs, home.sites)
+    tasks, ledger = batch.document_tasks(runs, home.sites), batch.task_ledger(spark, args.ledger, home.settings)
+    batch.publish_batch(_publisher(home, args), tasks, home.index(MONTH), home.index(DAY), ledger)
+    return ledger.read()
+
+
+def run_item(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show one item's counts."""
+    home = Deployment(spark, args.settings)
+    choices = {"rules": home.rules if args.remapped else None, "settings": home.settings}
+    return diagnostics.item_statistics(home.archive, home.sites, args.identifier, _selection(args), **choices)
+
+
+def run_volume(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the unfiltered number of events per month, and save it unless a single day is asked for."""
+    home = Deployment(spark, args.settings)
+    path = home.optional_path("VOLUME")
+    saved = diagnostics.volume_table(spark, path) if path and args.day is None else None
+    return diagnostics.event_volume(home.archive, home.sites, _selection(args), saved)
+
+
+def run_validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check every site's registration and identifier rule."""
+    home = Deployment(spark, args.settings)
+    return diagnostics.validate_sites(home.archive.events.read(), home.rules)
+
+
+def run_export(spark: SparkSession, args: Namespace) -> None:
+    """Write published documents as bulk requests for a search cluster."""
+    home, selection = Deployment(spark, args.settings), _selection(args)
+    export_bulk_requests(home.index(selection.grain).read(selection), args.target, home.settings)
+
+
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Remove repeated events and outdated visit rows from the archive."""
+    archive = Deployment(spark, args.settings).archive
+    maintenance.compact_archive(archive, archive, _selection(args))
+
+
+def run_migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy an archive that mixes month and day folders into one layout."""
+    maintenance.migrate_archive(Deployment(spark, args.settings).archive, Archive.under(spark, args.target))
+
+
+def run_pack_requests(spark: SparkSession, args: Namespace) -> None:
+    """Pack files of tracking requests into bulk payloads."""
+    imports.pack_requests(spark, args.paths, args.target, args.batch_size)
+
+
+def run_send_requests(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Send files of tracking requests to the tracker."""
+    batches = batch_requests(read_lines(spark, args.paths), args.batch_size)
+    return imports.deliver_requests(batches, http_endpoint(args.url), args.receipts, args.connections)
+
+
+def run_convert_dumps(spark: SparkSession, args: Namespace) -> None:
+    """Convert a harvester's SQL dumps into an identifier-to-record CSV."""
+    imports.convert_dumps(spark, args.paths, args.target)
+
+
+def run_query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the ready-made queries over a folder of tables."""
+    return QUERIES[args.name](spark, args.tables)
+
+
+def _selection(args: Namespace) -> Selection:
+    return Selection(args.sites, args.year, args.month, args.day)
+
+
+def _publisher(home: Deployment, args: Namespace) -> Publisher:
+    rules = home.rules.without_map_files() if args.ignore_map_files else home.rules
+    filters = [FILTERS[name] for name in args.filters]
+    options = DocumentOptions(args.sum_collisions, args.carry_country, args.level, filters)
+    return Publisher(home.archive, rules, home.settings, options)
+
+
+def _batch_run(home: Deployment, args: Namespace) -> DataFrame:
+    runs = local_frame(home.spark, [[getattr(args, name) for name in BATCH_RUNS.names]], BATCH_RUNS)
+    if found := run_problems(runs, home.sites).first():
+        raise ValueError(found.problem)
+    return runs
+
+
+def _add_period(parser: ArgumentParser, required: Sequence[str], optional: Sequence[str] = ()) -> None:
+    parser.set_defaults(year=None, month=None, day=None)
+    parser.add_argument("-s", "--sites", type=int, nargs="+", help="site ids (default: all)")
+    for part in [*required, *optional]:
+        parser.add_argument(f"-{part[0]}", f"--{part}", type=int, required=part in required)
+
+
+def _add_document_options(parser: ArgumentParser) -> None:
+    parser.add_argument("-t", "--level", choices=["R", "N", "L"], help="default: each site's type")
+    parser.add_argument("--filters", nargs="*", choices=FILTERS, default=["robots", "assets"], help="in order")
+    parser.add_argument("--sum-collisions", action="store_true", help="add up identifiers that remap alike")
+    parser.add_argument("--carry-country", action="store_true", help="let renamed items keep their country")
+    parser.add_argument("--ignore-map-files", action="store_true", help="only normalize at sites with a map file")
+
+
+def _add_batch_ranges(parser: ArgumentParser) -> None:
+    parser.set_defaults(run_id=1)
+    parser.add_argument("-s", "--site", dest="idsite", type=int, help="one site (default: all within the bounds)")
+    parser.add_argument("--exclude-sites", type=int, nargs="+")
+    parser.add_argument("--dry-run", action="store_true", help="report, but write nothing")
+    when = parser.add_mutually_exclusive_group(required=True)
+    when.add_argument("-y", "--year", type=int)
+    when.add_argument("--date", dest="run_date", help="one day, as yyyy-MM-dd")
+    for part in ("site", "month", "day"):
+        parser.add_argument(f"--from-{part}", type=int)
+        parser.add_argument(f"--to-{part}", type=int)
+
+
+def build_parser() -> ArgumentParser:
+    root = ArgumentParser(prog="shelfmeter", description="Usage statistics for document repositories.")
+    commands = root.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Command, *, settings: bool = True) -> ArgumentParser:
+        name, summary = run.__name__.removeprefix("run_").replace("_", "-"), inspect.getdoc(run)
+        parser = commands.add_parser(name, help=summary, description=summary)
+        parser.set_defaults(run=run)
+        parser.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
+        if settings:
+            parser.add_argument("-c", "--settings", default="settings.ini", metavar="FILE")
+        return parser
+
+    parser = command(run_extract)
+    _add_period(parser, ["year", "month"], ["day"])
+    parser.add_argument("--dry-run", action="store_true", help="report, but write nothing")
+    parser.add_argument("--append", action="store_true", help="add to the period instead of replacing it")
+    parser.add_argument("--ignore-case", action="store_true", help="drop thumbnails whatever their case")
+    parser.add_argument("--visits-by-events", action="store_true", help="file a visit under each day it was active")
+
+    parser = command(run_documents)
+    _add_period(parser, ["year", "month"], ["day"])
+    _add_document_options(parser)
+    parser.add_argument("--synchronize", action="store_true", help="also delete documents that no longer arise")
+
+    parser = command(run_year)
+    _add_period(parser, ["year"])
+    _add_document_options(parser)
+
+    _add_batch_ranges(command(run_batch_extract))
+
+    parser = command(run_batch_documents)
+    _add_batch_ranges(parser)
+    _add_document_options(parser)
+    parser.add_argument("--ledger", required=True, metavar="FOLDER", help="the record of finished tasks")
+
+    parser = command(run_item)
+    _add_period(parser, ["year"], ["month", "day"])
+    parser.add_argument("-i", "--identifier", required=True)
+    parser.add_argument("--remapped", action="store_true", help="the identifier is a new one, not a raw one")
+
+    _add_period(command(run_volume), ["year"], ["month", "day"])
+    command(run_validate)
+
+    parser = command(run_export)
+    _add_period(parser, [], ["year", "month", "day"])
+    parser.add_argument("--target", required=True, metavar="FOLDER")
+
+    _add_period(command(run_compact), [], ["year", "month"])
+    command(run_migrate).add_argument("--target", required=True, metavar="FOLDER")
+
+    for run in (run_pack_requests, run_send_requests, run_convert_dumps):
+        parser = command(run, settings=False)
+        parser.add_argument("paths", nargs="+", help="plain or gzip files, or folders of them")
+        if run is not run_convert_dumps:
+            parser.add_argument("--batch-size", type=int, default=STANDARD_BATCH_SIZE)
+        if run is run_send_requests:
+            parser.add_argument("--url", required=True, help="the tracker's bulk endpoint")
+            parser.add_argument("--receipts", required=True, metavar="FOLDER", help="the record of sent batches")
+            parser.add_argument("--connections", type=int, default=1)
+        else:
+            parser.add_argument("--target", required=True, metavar="FOLDER")
+
+    parser = command(run_query, settings=False)
+    parser.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
+    parser.add_argument("tables", help="the folder with the input tables")
+    return root
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. Returns 0, or 2 if its arguments, settings or inputs are unusable."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    try:
+        result = args.run(job_session("shelfmeter"), args)
+    except (ValueError, FileNotFoundError, ConnectionError) as error:
+        log.error("%s", error)
+        return 2
+    if result is not None and args.save:
+        result.write.parquet(args.save)
+    elif result is not None:
+        result.show(100, truncate=80)
+    return 0

@@ -48,6 +48,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def grouped(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(aggregates)` for aggregates of texts, structs or lists, which Spark does by sorting.
+
+    A sort compares eight bytes of its first key quickly, and whole rows only on ties. Site ids and the
+    beginnings of identifiers tie nearly always, so a hash of the keys goes first. The groups stay the same.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_prefix"), *keys).agg(*aggregates).drop("_prefix")
+
+
 def sums(columns: Iterable[str]) -> list[Column]:
     """The sum of each column under its own name."""
     return [F.sum(column).alias(column) for column in columns]

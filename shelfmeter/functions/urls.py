@@ -1,5 +1,7 @@
 """What a URL points at, and what its query string says."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,21 +32,26 @@ def file_suffix(url: Column) -> Column:
 
 
 def query_fields(url: Column) -> Column:
-    """What follows the first '?', rewritten so that every field reads `&name=value`."""
-    query = F.when(url.contains("?"), F.substr(url, F.instr(url, "?") + 1)).otherwise("")
-    return F.regexp_replace(F.concat(F.lit("&"), query), "&[^&=]*+(?!=)", "$0=")
+    """The `name=value` texts that follow the first '?', last one first; null without a query."""
+    return F.reverse(F.split(F.get(F.split(url, r"\?", 2), 1), "&"))
+
+
+def field_values(fields: Column, names: Mapping[str, str]) -> Column:
+    """A struct with the last value, still encoded, of each parameter in `names` under its key there."""
 
+    def last_value(name: str) -> Column:
+        marker = f"{name}="
+        field = F.get(F.filter(fields, lambda one: one.startswith(marker) | (one == name)), 0)
+        return F.substr(field, F.lit(len(marker) + 1))
 
-def field_value(fields: Column, name: str) -> Column:
-    """The last value of `name` in `query_fields`, still encoded; null if it is absent."""
-    marker = f"&{name}="
-    return F.when(fields.contains(marker), F.substring_index(F.substring_index(fields, marker, -1), "&", 1))
+    return F.struct(*(last_value(name).alias(key) for key, name in names.items()))
 
 
 def form_decode(value: Column) -> Column:
     """Decode '+' and percent escapes; null if the value is empty, badly escaped or not UTF-8."""
-    # The JVM takes "%+1" for an escape, and turns broken UTF-8 into replacement characters. Decoding once
-    # without the genuine replacement characters shows whether it made up any.
-    masked = F.regexp_replace(value, f"(?i)%EF%BF%BD|{_REPLACEMENT_CHARACTER}", "x")
-    broken = value.rlike("%[+-]") | F.try_url_decode(masked).contains(_REPLACEMENT_CHARACTER)
-    return F.when((value != "") & ~broken, F.try_url_decode(value))
+    # The JVM turns broken UTF-8 into replacement characters. Where there are any, decoding again without
+    # the genuine ones shows whether it made some up. It also takes "%+1" and "%-0" for escapes.
+    decoded = F.try_url_decode(value)
+    masked = F.try_url_decode(F.regexp_replace(value, f"(?i)%EF%BF%BD|{_REPLACEMENT_CHARACTER}", "x"))
+    broken = decoded.contains(_REPLACEMENT_CHARACTER) & masked.contains(_REPLACEMENT_CHARACTER)
+    return F.when(~(broken | value.contains("%+") | value.contains("%-") | (value == "")), decoded)

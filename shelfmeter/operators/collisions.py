@@ -6,11 +6,12 @@ Every function takes the rows of `item_usage` after `IdentifierRules.apply`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmeter.frames import grouped
 from shelfmeter.operators.identifiers import IdentifierRules
 from shelfmeter.operators.usage import item_totals, sighted_country
 from shelfmeter.periods import MONTH, Grain
 from shelfmeter.settings import STANDARD, Settings
-from shelfmeter.workspace import checkpoint
+from shelfmeter.workspace import snapshot
 
 
 def precedence() -> Column:
@@ -25,10 +26,9 @@ def precedence() -> Column:
 def list_collisions(remapped: DataFrame, settings: Settings = STANDARD, grain: Grain = MONTH) -> DataFrame:
     """Each raw identifier that shares its new one, with the `group_size` and whether it `wins`."""
     key = [*grain, "new_identifier"]
-    members = checkpoint(remapped.select(*key, "identifier", "first_visit", *settings.metric_names))
-    groups = members.groupBy(*key).agg(F.count("*").alias("group_size"), F.max(precedence()).alias("winner"))
-    # Read from a checkpoint, both sides of the join are plain shuffles, and Spark can split a huge group.
-    contested = checkpoint(groups.where(F.col("group_size") > 1))
+    members = snapshot(remapped.select(*key, "identifier", "first_visit", *settings.metric_names))
+    groups = grouped(members, key, F.count("*").alias("group_size"), F.max(precedence()).alias("winner"))
+    contested = snapshot(groups.where(F.col("group_size") > 1))
     wins = (F.col("identifier") == F.col("winner.identifier")).alias("wins")
     return members.join(contested, key).select(
         *grain, "identifier", "new_identifier", "group_size", "first_visit", wins, *settings.metric_names
@@ -37,11 +37,9 @@ def list_collisions(remapped: DataFrame, settings: Settings = STANDARD, grain: G
 
 def sum_collisions(remapped: DataFrame, settings: Settings = STANDARD, grain: Grain = MONTH) -> DataFrame:
     """One row per new `identifier`, with the summed counts and latest country of its `raw_identifiers`."""
-    merged = remapped.groupBy(*grain, F.col("new_identifier").alias("identifier")).agg(
-        F.count("*").alias("raw_identifiers"), *item_totals(settings)
-    )
-    country = sighted_country().alias("country")
-    return merged.select(*grain, "identifier", "raw_identifiers", country, *settings.metric_names)
+    key, renamed = [*grain, "identifier"], remapped.withColumn("identifier", F.col("new_identifier"))
+    merged = grouped(renamed, key, F.count("*").alias("raw_identifiers"), *item_totals(settings))
+    return merged.select(*key, "raw_identifiers", sighted_country().alias("country"), *settings.metric_names)
 
 
 def count_remapping(remapped: DataFrame, rules: IdentifierRules, grain: Grain = MONTH) -> DataFrame:

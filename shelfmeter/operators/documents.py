@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shelfmeter.frames import broadcast_if_small
+from shelfmeter.frames import broadcast_if_small, grouped
 from shelfmeter.functions.hashing import xxh64_hex
 from shelfmeter.functions.times import filed_date
 from shelfmeter.operators.cleaning import STANDARD_FILTERS, Filter, clean
@@ -82,7 +82,7 @@ def build_documents(
 
 def _nest_countries(by_country: DataFrame, settings: Settings, grain: Grain) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("visitor_country", *settings.metric_names)))
-    return by_country.groupBy(*grain, "identifier").agg(*item_totals(settings), entries.alias("countries"))
+    return grouped(by_country, [*grain, "identifier"], *item_totals(settings), entries.alias("countries"))
 
 
 def _surviving_items(
@@ -98,11 +98,14 @@ def _surviving_items(
     gets_counts = F.col("recipient") == F.col("new_identifier")
     gets_country = gets_counts if carry_country else F.col("recipient") == F.col("identifier")
     counts = F.struct(*settings.metric_names, "countries")
-    chosen = offers.groupBy(*grain, F.col("recipient").alias("identifier")).agg(
+    chosen = grouped(
+        offers,
+        [*grain, "recipient"],
         F.max_by(counts, F.when(gets_counts, precedence())).alias("counts"),
         F.max(F.when(gets_country, F.col("sighting"))).alias("sighting"),
     )
-    return chosen.where(F.col("counts").isNotNull()).select(*grain, "identifier", "sighting", "counts.*")
+    identifier = F.col("recipient").alias("identifier")
+    return chosen.where(F.col("counts").isNotNull()).select(*grain, identifier, "sighting", "counts.*")
 
 
 def _summed_items(

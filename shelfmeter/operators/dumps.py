@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmeter.operators.ordering import over_preceding_lines
-from shelfmeter.workspace import checkpoint
+from shelfmeter.workspace import snapshot
 
 # What the portal puts before a harvester's identifier.
 HARVESTED_PREFIX = "oai:dnet:"
@@ -37,7 +37,7 @@ def dump_records(lines: DataFrame) -> DataFrame:
 
 def dump_tuples(lines: DataFrame) -> DataFrame:
     """The `values` of each tuple, still quoted, in every complete and well-formed INSERT statement."""
-    pieces = checkpoint(_pieces(lines))
+    pieces = snapshot(_pieces(lines))
     statement = ["file_name", "statement"]
     verdicts = pieces.groupBy(*statement).agg((F.bool_and("well_formed") & F.bool_or("closes")).alias("sound"))
     sound = pieces.join(verdicts.where(~F.col("sound")), statement, "left_anti")
@@ -75,7 +75,7 @@ def _statement_lines(lines: DataFrame) -> DataFrame:
         "odd_start": F.when(parenthesis & (parity == 1), line_no),
     }
     closed = F.when(F.col("closes"), line_no)
-    marked = over_preceding_lines(checkpoint(_with_parity(lines)), maxima={**marks, "closed": closed})
+    marked = over_preceding_lines(snapshot(_with_parity(lines)), maxima={**marks, "closed": closed})
     marked = marked.withColumns({name: F.greatest(name, own) for name, own in marks.items()})
 
     statement = F.col("opened.line_no")

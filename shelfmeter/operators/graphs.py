@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small
+from shelfmeter.frames import broadcast_if_small, grouped, union_all
 from shelfmeter.workspace import LoopState, snapshot
 
 
@@ -53,33 +53,43 @@ def _extend_walks(walks: DataFrame, keys: Sequence[str]) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of the undirected `source` to `target` links its component's least node as `root`.
 
-    Every pass ties each node to its least neighbor, shortens those ties and moves the other links to the
-    nodes they are tied to, until only stars remain (after Liu and Tarjan, "Simple Concurrent Labeling
-    Algorithms for Connected Components"). The number of links never grows, and long chains halve per pass.
+    Every pass ties each node to its least neighbor, shortens those ties, and moves the other links to the
+    nodes they are tied to (after Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected
+    Components"). A node that nothing is tied to then has only its own tie left, and leaves the graph with it.
+    Long chains halve per pass, and the many small components are gone after the first.
     """
     given = snapshot(links.select(*_ordered(F.col("source"), F.col("target"))).distinct())
-    edges = given.where(F.col("high") != F.col("low"))
-    edge_state, parent_state = LoopState(), LoopState()
-    while True:
-        parents = parent_state.advance(edges.groupBy("high").agg(F.min("low").alias("high_parent")))
-        edges = edge_state.advance(_contract(edges, parents))
-        if edges.where("moved").isEmpty():
-            break
-    nodes = given.select(F.explode(F.array("high", "low")).alias("high")).distinct()
-    rooted = nodes.join(edges, "high", "left")
-    return rooted.select(F.col("high").alias("node"), F.coalesce("low", "high").alias("root"))
+    edges, state = given.where(F.col("high") != F.col("low")), LoopState()
+    departures = []
+    while not edges.isEmpty():
+        ties = snapshot(grouped(edges, ["high"], F.min("low").alias("parent")))
+        departures.append(ties.join(_parents(ties), "high", "left_anti"))
+        edges = state.advance(_contract(edges, ties))
+
+    # A node's last tie leads to one that left later, or to the root, which never leaves.
+    none = given.where(F.lit(False)).toDF("high", "parent")
+    first, later = (departures or [none])[0], union_all([none, *departures[1:]])
+    roots = follow_chains(later.toDF("source", "target"), []).select("source", "target")
+    resolved = first.join(roots.toDF("parent", "root"), "parent", "left").select("high", F.coalesce("root", "parent"))
+    nodes = given.select(F.explode(F.array("high", "low")).alias("source")).distinct()
+    rooted = nodes.join(roots.union(resolved), "source", "left")
+    return rooted.select(F.col("source").alias("node"), F.coalesce("target", "source").alias("root"))
 
 
 def _ordered(one: Column, other: Column) -> list[Column]:
     return [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
 
 
-def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    joined = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
-    is_tie = F.col("low") == F.col("high_parent")
-    one, other = F.when(is_tie, F.col("high")).otherwise(F.col("high_parent")), F.coalesce("low_parent", "low")
-    moved = joined.select(*_ordered(one, other), (~is_tie | F.col("low_parent").isNotNull()).alias("moved"))
-    return moved.where(F.col("high") != F.col("low")).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+def _parents(ties: DataFrame) -> DataFrame:
+    return ties.select(F.col("parent").alias("high")).distinct()
+
+
+def _contract(edges: DataFrame, ties: DataFrame) -> DataFrame:
+    staying = ties.join(_parents(ties), "high", "left_semi").toDF("one", "low")
+    others = edges.join(ties, "high").where(F.col("low") != F.col("parent")).select("parent", "low")
+    raised = staying.union(others).join(ties.toDF("low", "parent"), "low", "left")
+    moved = raised.select(*_ordered(F.col("one"), F.coalesce("parent", "low")))
+    return moved.where(F.col("high") != F.col("low")).distinct()
 
 
 def page_rank(

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small, local_frame
+from shelfmeter.frames import broadcast_if_small, grouped, local_frame
 from shelfmeter.functions.patterns import is_valid_rule, jvm_rule, python_replace
 from shelfmeter.functions.text import normalize_identifier, strip
 from shelfmeter.schemas import BOOLEAN, TEXT, schema
@@ -35,9 +35,8 @@ def map_entries(map_lines: DataFrame) -> DataFrame:
         strip(F.substring_index("line", ",", 1)).alias("old_identifier"),
         strip(F.substring_index("line", ",", -1)).alias("new_identifier"),
     )
-    return pairs.groupBy("file_name", "old_identifier").agg(
-        F.max_by("new_identifier", "line_no").alias("new_identifier"), F.count("*").alias("definitions")
-    )
+    last_target = F.max_by("new_identifier", "line_no").alias("new_identifier")
+    return grouped(pairs, ["file_name", "old_identifier"], last_target, F.count("*").alias("definitions"))
 
 
 def map_file_health(map_lines: DataFrame) -> DataFrame:

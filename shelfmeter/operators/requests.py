@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmeter.frames import broadcast_if_small, sums
 from shelfmeter.functions.text import strip
 from shelfmeter.functions.times import date_parts, parse_time, time_slot
-from shelfmeter.functions.urls import field_value, form_decode, is_asset, query_fields
+from shelfmeter.functions.urls import field_values, form_decode, is_asset, query_fields
 from shelfmeter.operators.ordering import over_preceding_lines
 from shelfmeter.operators.robots import human_visits
 from shelfmeter.operators.sessions import VISIT_TIMEOUT_SECONDS, bursts, number_sessions, sessionize
@@ -16,7 +16,7 @@ from shelfmeter.operators.usage import metric_flags
 from shelfmeter.periods import MONTH
 from shelfmeter.schemas import BIGINT, BOOLEAN, INT, TEXT, TIME, schema
 from shelfmeter.settings import DOWNLOAD, OUTLINK, STANDARD, VIEW, Settings
-from shelfmeter.workspace import checkpoint
+from shelfmeter.workspace import snapshot
 
 STANDARD_BATCH_SIZE = 100
 
@@ -77,7 +77,8 @@ def decode_requests(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.withColumn("_fields", query_fields(strip("line")))
-        .withColumns({column: field_value(F.col("_fields"), name) for column, name in parameters.items()})
+        # Filters cannot move below a generator. Pushed further, each would split the line all over again.
+        .select(*lines.columns, F.inline(F.array(field_values(F.col("_fields"), parameters))))
         .withColumns({column: form_decode(F.col(column)) for column in parameters})
         .withColumns(typed)
         .withColumns({column: _first_value(F.col("cvar"), name) for column, name in _CUSTOM_VARIABLES.items()})
@@ -117,7 +118,7 @@ def request_visits(requests: DataFrame) -> DataFrame:
 
 def request_usage(requests: DataFrame, sites: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Monthly usage per item from `visitor_requests`, counting the human visits of registered sites."""
-    hits = checkpoint(
+    hits = snapshot(
         requests.join(broadcast_if_small(sites.select("idsite")), "idsite", "left_semi").select(
             *_VISITOR,
             "request_time",

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import sums
+from shelfmeter.frames import grouped, sums
 from shelfmeter.functions.text import is_filled
 from shelfmeter.periods import MONTH, Grain
 from shelfmeter.settings import STANDARD, Settings
@@ -110,7 +110,7 @@ def item_usage(
     plan when they are not selected.
     """
     facts = weighted_facts(traffic, settings, grain, by).withColumnRenamed("idvisit", "first_visit")
-    return facts.groupBy(*grain, "identifier", *by).agg(*item_totals(settings))
+    return grouped(facts, [*grain, "identifier", *by], *item_totals(settings))
 
 
 def usage_counts(
@@ -123,7 +123,6 @@ def usage_counts(
 def item_countries(traffic: Traffic, grain: Grain = MONTH) -> DataFrame:
     """Each item's `country` by its latest event that names one, and the number of `countries_seen`."""
     events = matched_events(traffic, grain).where(F.col("identifier").isNotNull() & is_filled("item_country"))
-    countries = events.groupBy(*grain, "identifier", "item_country").agg(F.max(_sighting()).alias("sighting"))
-    return countries.groupBy(*grain, "identifier").agg(
-        F.max("sighting")["item_country"].alias("country"), F.count("*").alias("countries_seen")
-    )
+    item, latest = [*grain, "identifier"], F.max("sighting")["item_country"]
+    countries = grouped(events, [*item, "item_country"], F.max(_sighting()).alias("sighting"))
+    return grouped(countries, item, latest.alias("country"), F.count("*").alias("countries_seen"))

@@ -17,7 +17,7 @@ from shelfmeter.operators.extract import extract_events, visits_by_last_action,
 from shelfmeter.operators.grid import day_owners, rows_per_task, run_problems, task_grid, within_periods
 from shelfmeter.periods import DAY, MONTH, during
 from shelfmeter.plans.documents import Publisher
-from shelfmeter.schemas import BIGINT, INT, TEXT, schema
+from shelfmeter.schemas import BIGINT, INT, LOG_ACTIONS, LOG_EVENTS, LOG_VISITS, TEXT, schema
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.datasets import Dataset
@@ -36,14 +36,16 @@ def batch_tasks(runs: DataFrame, sites: DataFrame) -> DataFrame:
     return task_grid(runs, sites)
 
 
-def extract_batch(logs: Logs, archive: Archive, runs: DataFrame, sites: DataFrame) -> DataFrame:
+def extract_batch(
+    source: Logs | TrackerDatabase, archive: Archive, runs: DataFrame, sites: DataFrame, settings: Settings = STANDARD
+) -> DataFrame:
     """Load all tasks of `runs`, and return each with its `status`, `visit_rows` and `event_rows`.
 
     A whole year is 'rejected', since loads go by month or day. Only 'loaded' tasks write, not those that are
     'empty' or a 'dry_run'. Each replaces its period, and where tasks overlap the later run wins.
     """
     tasks = checkpoint(batch_tasks(runs, sites))
-    logs = _logs_in_reach(logs, tasks)
+    logs = _logs_in_reach(source, tasks, settings)
     events = extract_events(logs)
     visits = union_all(
         filed(logs).withColumn("whole_month", F.lit(whole_month))
@@ -58,14 +60,17 @@ def extract_batch(logs: Logs, archive: Archive, runs: DataFrame, sites: DataFram
     return report
 
 
-def _logs_in_reach(logs: Logs, tasks: DataFrame) -> Logs:
-    """The logs without events before the first or after the last task, as a filter that reaches the scan."""
+def _logs_in_reach(source: Logs | TrackerDatabase, tasks: DataFrame, settings: Settings) -> Logs:
+    """The logs from the first task's start to the last one's end, cut where they are read."""
     dated = tasks.where(F.col("month").isNotNull() & F.col("year").between(MINYEAR, MAXYEAR))
     start = F.make_date("year", "month", F.coalesce("day", F.lit(1)))
     end = F.when(F.col("day").isNull(), F.last_day(start)).otherwise(start)
-    first, last = dated.agg(F.min(start), F.max(end)).first()
-    in_reach = F.lit(False) if first is None else during("server_time", first, last)
-    return replace(logs, events=logs.events.where(in_reach))
+    sites, first, last = dated.agg(F.collect_set("idsite"), F.min(start), F.max(end)).first()
+    if not sites:
+        return Logs(*(local_frame(tasks.sparkSession, [], table) for table in (LOG_VISITS, LOG_EVENTS, LOG_ACTIONS)))
+    if isinstance(source, TrackerDatabase):
+        return source.read_logs(tasks.sparkSession, sites, (first, last), settings.chunk_size)
+    return replace(source, events=source.events.where(during("server_time", first, last)))
 
 
 def _task_report(tasks: DataFrame, visits: DataFrame, events: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ class Publisher:
 
     def publish(self, index: DocumentIndex, grain: Grain = MONTH, selection: Selection = EVERYTHING) -> int:
         """Write `documents` to the index, replacing those with equal ids. Returns their number."""
-        totals = index.upsert(self.documents(grain, selection))
+        totals = index.upsert(self.documents(grain, selection), selection.prefixes())
         written = totals.agg(F.sum("documents")).first()[0] or 0
         log.info("Wrote %d documents to %s", written, index.path)
         return written
@@ -62,7 +62,7 @@ class Publisher:
     def publish_year(self, index: DocumentIndex, sites: Sequence[int] | None, year: int) -> DataFrame:
         """Publish the twelve months of a year in one pass. Returns each month's outcome and its site's `level`."""
         selection = Selection(sites, year).require("year")
-        totals = index.upsert(self.documents(MONTH, selection))
+        totals = index.upsert(self.documents(MONTH, selection), selection.prefixes())
         wanted = self.rules.sites if sites is None else site_frame(index.spark, selection.sites)
         months = calendar(wanted, *map(F.lit, selection.dates()), MONTH)
         levels = self.rules.sites.select("idsite", F.coalesce(F.lit(self.options.level), "type").alias("level"))
@@ -70,9 +70,10 @@ class Publisher:
 
     def publish_periods(self, index: DocumentIndex, periods: DataFrame, grain: Grain) -> DataFrame:
         """Publish any list of site-months or site-days in one pass. Returns each period's outcome."""
-        traffic = self.archive.traffic_under(self.rules.sites, periods.select(*grain).collect())
+        prefixes = periods.select(*grain).collect()
+        traffic = self.archive.traffic_under(self.rules.sites, prefixes)
         documents = self._build(traffic.narrowed(lambda rows: within_periods(rows, periods, grain)), grain)
-        return self._outcomes(periods, index.upsert(documents), grain)
+        return self._outcomes(periods, index.upsert(documents, prefixes), grain)
 
     def publish_logs(
         self, source: Logs | TrackerDatabase, index: DocumentIndex, selection: Selection = EVERYTHING

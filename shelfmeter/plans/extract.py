@@ -74,7 +74,7 @@ def extract(
         raise ValueError("a load covers whole months or whole days")
     logs = source
     if isinstance(source, TrackerDatabase):
-        logs = source.read_logs(archive.events.spark, selection, settings.chunk_size)
+        logs = source.read_logs(archive.events.spark, selection.sites, selection.dates(), settings.chunk_size)
     rows = _extracted_rows(logs, grain, selection, options)
     counts = _row_counts(rows, grain)
     if not options.dry_run:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmeter.analytics import audits, suspicious
-from shelfmeter.queries.usage import clean_traffic
+from shelfmeter.queries.inputs import clean_traffic
 from shelfmeter.sources.tables import Tables
 
 
@@ -34,6 +34,11 @@ def load_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return audits.load_gaps(tables.read("stored_events"), tables.read("stored_visits"))
 
 
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days late each site's events reach the tracker, and so how long to wait before closing a month."""
+    return audits.arrival_delays(Tables(spark, folder).read("log_events"))
+
+
 def visit_log_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Logged visits whose summary row, which the robot rule trusts, disagrees with their events."""
     tables = Tables(spark, folder)

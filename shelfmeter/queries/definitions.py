@@ -32,3 +32,8 @@ def standalone(sql: str) -> str:
 def definition(name: str) -> str:
     """The statement that computes the query `name` from the input tables."""
     return standalone(_bodies()[name])
+
+
+def defined_names() -> set[str]:
+    """The queries and shared steps that have a definition."""
+    return set(_bodies())

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from shelfmeter.analytics.audience import quarterly_countries
 from shelfmeter.frames import sums
 from shelfmeter.functions.times import filed_date
-from shelfmeter.operators.documents import build_documents
+from shelfmeter.operators.cleaning import STANDARD_FILTERS, drop_repeated_visits
+from shelfmeter.operators.documents import DocumentOptions, build_documents
 from shelfmeter.periods import DAY, MONTH, Grain
 from shelfmeter.plans.batch import document_tasks, publish_batch, task_ledger
 from shelfmeter.plans.documents import Publisher
-from shelfmeter.queries.identifiers import identifier_rules
+from shelfmeter.queries.inputs import identifier_rules
 from shelfmeter.settings import STANDARD
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.index import (
@@ -35,20 +36,30 @@ def _new_index(spark: SparkSession) -> DocumentIndex:
     return DocumentIndex(spark, scratch_folder(spark, "index"))
 
 
-def _published(spark: SparkSession, folder: str, grain: Grain) -> DataFrame:
+def _published(spark: SparkSession, publisher: Publisher, grain: Grain) -> DataFrame:
     index = _new_index(spark)
-    _publisher(spark, folder).publish(index, grain)
+    publisher.publish(index, grain)
     return index.read()
 
 
 def usage_documents_month(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: one nested document per site, month and item, published to an index and read from it."""
-    return _published(spark, folder, MONTH)
+    return _published(spark, _publisher(spark, folder), MONTH)
 
 
 def usage_documents_day(spark: SparkSession, folder: str) -> DataFrame:
     """One published document per site, day and item. Events meet only the visits filed under their own day."""
-    return _published(spark, folder, DAY)
+    return _published(spark, _publisher(spark, folder), DAY)
+
+
+def usage_documents_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly documents without their known distortions.
+
+    A visit that was loaded twice counts once, colliding identifiers add up, and renamed items keep their country.
+    """
+    filters = (drop_repeated_visits, *STANDARD_FILTERS)
+    options = DocumentOptions(sum_collisions=True, carry_country=True, filters=filters)
+    return _published(spark, replace(_publisher(spark, folder), options=options), MONTH)
 
 
 def logs_to_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from shelfmeter.models.segments import segment_visits, visit_profiles
 from shelfmeter.operators.cleaning import identify_items
 from shelfmeter.operators.robots import human_visits
 from shelfmeter.operators.usage import item_uses
-from shelfmeter.queries.usage import clean_traffic
+from shelfmeter.queries.inputs import clean_traffic
 from shelfmeter.sources.tables import Tables
 from shelfmeter.workspace import scratch_folder
 

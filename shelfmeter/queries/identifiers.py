@@ -3,25 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmeter.analytics.aliases import alias_groups, resolve_renames, usage_by_record
+from shelfmeter.analytics.aliases import alias_groups, missing_map_entries, resolve_renames, usage_by_record
 from shelfmeter.operators.cleaning import identify_items
 from shelfmeter.operators.collisions import count_remapping, list_collisions, sum_collisions
 from shelfmeter.operators.dumps import dump_records
-from shelfmeter.operators.identifiers import IdentifierRules, map_entries
+from shelfmeter.operators.identifiers import map_entries
 from shelfmeter.operators.usage import item_usage
 from shelfmeter.plans.diagnostics import validate_sites
 from shelfmeter.plans.imports import convert_dumps, load_map_files
-from shelfmeter.queries.usage import clean_traffic, usage_by_item
+from shelfmeter.queries.inputs import clean_traffic, identifier_rules
+from shelfmeter.queries.usage import usage_by_item
 from shelfmeter.sources.tables import Tables
 from shelfmeter.workspace import scratch_folder
 
 
-def identifier_rules(spark: SparkSession, folder: str) -> IdentifierRules:
-    """The checked rules of the registry, with their map files."""
-    tables = Tables(spark, folder)
-    return IdentifierRules.load(tables.sites(), tables.read("map_lines"))
-
-
 def identifier_map_load(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the map files, read from text, and whether each file is fit for use."""
     return load_map_files(spark, Tables(spark, folder).as_text_files("map_lines"))
@@ -55,6 +50,11 @@ def remap_counters(spark: SparkSession, folder: str) -> DataFrame:
     return count_remapping(rules.apply(item_usage(clean_traffic(spark, folder))), rules)
 
 
+def map_file_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The used identifiers that a site's map file lacks: the worklist of whoever maintains that file."""
+    return missing_map_entries(usage_by_item(spark, folder), identifier_rules(spark, folder))
+
+
 def identifier_chain_resolve(spark: SparkSession, folder: str) -> DataFrame:
     """Where each map entry ends up if renames are followed to the end, and which ones run in a circle."""
     return resolve_renames(map_entries(Tables(spark, folder).read("map_lines")))

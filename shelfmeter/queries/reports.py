@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmeter.analytics import audience, behavior, items
 from shelfmeter.operators.robots import human_visits
 from shelfmeter.queries.identifiers import usage_remapped_sum
-from shelfmeter.queries.usage import clean_traffic, usage_by_item
+from shelfmeter.queries.inputs import clean_traffic
+from shelfmeter.queries.usage import usage_by_item
 from shelfmeter.sources.tables import Tables
 
 

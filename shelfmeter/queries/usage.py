@@ -11,17 +11,13 @@ from shelfmeter.operators.robots import with_verdict
 from shelfmeter.operators.usage import item_countries, matched_events, usage_counts, visit_item_facts
 from shelfmeter.periods import DAY, MONTH, YEAR
 from shelfmeter.plans.diagnostics import event_volume, item_statistics, volume_table
+from shelfmeter.queries.inputs import clean_traffic
 from shelfmeter.settings import STANDARD, SettingsFile
 from shelfmeter.sources.tables import Tables
 from shelfmeter.traffic import Traffic
 from shelfmeter.workspace import scratch_folder
 
 
-def clean_traffic(spark: SparkSession, folder: str) -> Traffic:
-    """The stored traffic after the standard filters."""
-    return clean(Tables(spark, folder).traffic())
-
-
 def visit_robot_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored visit row with its duration, its pace and the verdict of the robot rule."""
     judged = with_verdict(Tables(spark, folder).read("stored_visits"))

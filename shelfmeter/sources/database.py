@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType, TimestampNTZType, TimestampType
 
 from shelfmeter import schemas
-from shelfmeter.periods import EVERYTHING, Selection
 from shelfmeter.settings import STANDARD_CHUNK_SIZE, SettingsError, SettingsFile
 from shelfmeter.traffic import Logs
 from shelfmeter.workspace import snapshot
@@ -43,32 +43,36 @@ class TrackerDatabase:
             raise SettingsError(f"unusable option in section [{_SECTION}]: {error}") from error
 
     def read_logs(
-        self, spark: SparkSession, selection: Selection = EVERYTHING, chunk_size: int = STANDARD_CHUNK_SIZE
+        self,
+        spark: SparkSession,
+        sites: Sequence[int] | None = None,
+        dates: tuple[date, date] | None = None,
+        chunk_size: int = STANDARD_CHUNK_SIZE,
     ) -> Logs:
-        """The rows that an extract of `selection` needs, filtered by the database.
+        """The rows that an extract of `sites` from the first to the last of `dates` needs; None means all.
 
         Each table is read once, in id ranges of about `chunk_size` rows, into the shared folder. Later steps
         and retried tasks thus see the same rows although the tracker keeps writing. Events come first, so
         that the visits and actions they refer to are not missed.
         """
-        events, visits, actions = self._conditions(selection)
+        events, visits, actions = self._conditions(sites, dates)
         return Logs(
             events=self._read(spark, self.events_table, schemas.LOG_EVENTS, events, chunk_size),
             visits=self._read(spark, self.visits_table, schemas.LOG_VISITS, visits, chunk_size),
             actions=self._read(spark, self.actions_table, schemas.LOG_ACTIONS, actions, chunk_size),
         )
 
-    def _conditions(self, selection: Selection) -> tuple[str, str, str]:
-        """SQL conditions on events, visits and actions. A selection holds only checked integers."""
-        if selection == EVERYTHING:
+    def _conditions(self, chosen: Sequence[int] | None, dates: tuple[date, date] | None) -> tuple[str, str, str]:
+        """The SQL conditions by which the database filters events, visits and actions."""
+        if chosen is None and dates is None:
             return _ALWAYS, _ALWAYS, _ALWAYS
-        sites = _ALWAYS if selection.sites is None else f"idsite IN ({', '.join(map(str, selection.sites))})"
+        sites = _ALWAYS if chosen is None else f"idsite IN ({', '.join(str(int(site)) for site in chosen)})"
 
         def during(column: str) -> str:
-            if selection.year is None:
+            if dates is None:
                 return _ALWAYS
-            first, last = selection.dates()
-            return f"{column} >= '{first} 00:00:00' AND {column} < '{last + timedelta(days=1)} 00:00:00'"
+            start, end = (f"'{day.isoformat()} 00:00:00'" for day in (dates[0], dates[1] + timedelta(days=1)))
+            return f"{column} >= {start} AND {column} < {end}"
 
         # An event at another site still decides in which periods a visit of a selected site is filed.
         own_visits = f"idvisit IN (SELECT idvisit FROM {self.visits_table} WHERE {sites})"

@@ -64,6 +64,11 @@ class Dataset:
             return local_frame(self.spark, [], schema)
         return reader.option("basePath", self.path).parquet(*folders).select(schema.names)
 
+    def holds(self, prefixes: Iterable[Prefix]) -> bool:
+        """Whether anything is stored under `prefixes`."""
+        sample = self.location.first_data_file()
+        return sample is not None and bool(self._folders(prefixes, _partition_names(sample)))
+
     def stored_schema(self) -> StructType:
         """The declared columns followed by any others that the files hold."""
         sample = self.location.first_data_file()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from shelfmeter.operators.ordering import over_preceding
 from shelfmeter.periods import DAY, EVERYTHING, Selection
 from shelfmeter.schemas import BIGINT, DATE, TEXT, SchemaError, schema
 from shelfmeter.settings import STANDARD, Settings
-from shelfmeter.sources.datasets import Dataset
+from shelfmeter.sources.datasets import Dataset, Prefix
 from shelfmeter.workspace import checkpoint, staged
 
 # What the search cluster gets: documents per bulk request, the settings of an index, and its field types.
@@ -58,22 +59,23 @@ class DocumentIndex:
         return self
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
-        prefixes = [
-            (None if site is None else self.settings.index_name(site), year, month)
-            for site, year, month, _ in selection.prefixes()
-        ]
-        return self._dataset.read(prefixes).where(selection.has_filed()).drop("index_name")
+        return self._dataset.read(self._folders(selection.prefixes())).where(selection.has_filed()).drop("index_name")
 
-    def upsert(self, documents: DataFrame) -> DataFrame:
+    def upsert(self, documents: DataFrame, periods: Iterable[Prefix] | None = None) -> DataFrame:
         """Add `documents`, each replacing the one with its id.
 
-        Returns what was written, per site and date: the number of `documents` and their summed metrics.
+        `periods` promises which (idsite, year, month, day) they lie in. If the index has nothing for those
+        months yet, the documents go straight in, without being staged for a merge. Returns what was written,
+        per site and date: the number of `documents` and their summed metrics.
         """
-        self.create()
-        with staged(self.spark, documents) as written:
-            self._dataset.upsert(written.withColumn("index_name", index_name(self.settings)), _KEY)
-            totals = written.groupBy(*DAY).agg(F.count("*").alias("documents"), *sums(self.settings.metric_names))
-            return checkpoint(totals)
+        dataset, folders = self.create()._dataset, self._folders(periods or EVERYTHING.prefixes())
+        named = documents.withColumn("index_name", index_name(self.settings))
+        if not dataset.holds(folders):
+            dataset.append(named)
+            return self._totals(dataset.read(folders))
+        with staged(self.spark, named) as changes:
+            dataset.upsert(changes, _KEY)
+            return self._totals(changes)
 
     def apply(self, differences: DataFrame) -> None:
         """Carry out the additions, updates and deletions in a snapshot of `diff_documents`."""
@@ -82,6 +84,13 @@ class DocumentIndex:
         changes = changes.select("document.*", "operation").withColumn("index_name", index_name(self.settings))
         self._dataset.upsert(changes, _KEY, deleted=F.col("operation") == "delete")
 
+    def _folders(self, periods: Iterable[Prefix]) -> set[Prefix]:
+        return {(None if site is None else self.settings.index_name(site), *rest[:2]) for site, *rest in periods}
+
+    def _totals(self, documents: DataFrame) -> DataFrame:
+        counts = [F.count("*").alias("documents"), *sums(self.settings.metric_names)]
+        return checkpoint(documents.groupBy(*DAY).agg(*counts))
+
 
 def write_json_documents(documents: DataFrame, folder: str) -> None:
     documents.write.options(**_KEEP_NULLS).json(folder)

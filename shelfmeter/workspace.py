@@ -48,16 +48,17 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into the shared folder, for a result that several steps read."""
+    """Compute `rows` once, into the shared folder, for a small result that several steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def snapshot(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table.
+    """Like `checkpoint`, but as a Parquet table, for results that grow with the traffic.
 
-    It costs a little more to set up, and in return Spark knows the result's true size and reads only the
-    columns it needs. Loops need that: a checkpoint keeps the estimated size, which each join multiplies.
+    It takes longer to set up and far less per row, and Spark then knows the result's true size and reads only
+    the columns it needs. A join of two snapshots has plain shuffles on both sides, which Spark can split
+    where a key is hot; a join straight onto an aggregation by the same key it cannot.
     """
     return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "snapshot"))
 
