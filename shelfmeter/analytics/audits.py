@@ -12,6 +12,7 @@ from shelfmeter.operators.cleaning import clean, identify_items
 from shelfmeter.operators.extract import extract_events, visits_by_last_action, visits_by_month
 from shelfmeter.operators.ordering import over_preceding
 from shelfmeter.operators.robots import with_verdict
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.operators.usage import usage_counts, visit_totals
 from shelfmeter.periods import DAY, MONTH
 from shelfmeter.settings import DOWNLOAD, STANDARD, Settings
@@ -47,14 +48,14 @@ def event_funnel(traffic: Traffic, settings: Settings = STANDARD) -> DataFrame:
 def extract_losses(logs: Logs) -> DataFrame:
     """Per site and date, the logged `events` and their `visits` by what a day load makes of them."""
     action_loss = F.when(F.col("name").isNull(), "null_name").when(is_thumbnail(F.col("name")), "thumbnail")
-    actions = logs.actions.select("idaction", action_loss.alias("action_loss"))
+    actions = logs.actions.select("idaction", F.col("idaction").alias("idaction_url"), action_loss.alias("action_loss"))
     loss = (
         F.when(F.col("idaction_url").isNull(), "no_action_id")
         .when(F.col("idaction").isNull(), "unknown_action")
         .otherwise(F.col("action_loss"))
     )
     tallies = (
-        logs.events.join(actions, F.col("idaction_url") == F.col("idaction"), "left")
+        salted_join(logs.events, actions, ["idaction_url"], "left")
         .groupBy("idvisit", "idsite", date_of("server_time").alias("event_date"), loss.alias("loss"))
         .agg(F.count("*").alias("events"))
     )

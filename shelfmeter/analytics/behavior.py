@@ -11,7 +11,8 @@ from shelfmeter.operators.cooccurrence import top_companions
 from shelfmeter.operators.graphs import page_rank
 from shelfmeter.operators.ordering import over_preceding
 from shelfmeter.operators.sessions import sessionize
-from shelfmeter.operators.usage import item_uses, matched_events
+from shelfmeter.operators.skew import salted_join
+from shelfmeter.operators.usage import item_uses, matched_events, visit_copies
 from shelfmeter.periods import MONTH
 from shelfmeter.settings import DOWNLOAD, OUTLINK, VIEW
 from shelfmeter.traffic import Traffic
@@ -19,15 +20,16 @@ from shelfmeter.workspace import snapshot
 
 DOUBLE_CLICK_SECONDS = 30
 
+_VISIT_ITEM = ["idvisit", *MONTH, "identifier"]
+
 
 def download_delays(traffic: Traffic) -> DataFrame:
     """Per site and month: visit-items `viewed`, those then `downloaded`, and exact quantiles of the delay."""
-    pair, time = [*MONTH, "idvisit", "identifier"], F.col("server_time")
-    events = matched_events(traffic).where(F.col("identifier").isNotNull() & F.col("action_type").isin(VIEW, DOWNLOAD))
-    events = snapshot(events.select(*pair, "action_type", time))
-    views = snapshot(events.where(F.col("action_type") == VIEW).groupBy(*pair).agg(F.min(time).alias("first_view")))
-    later = events.where(F.col("action_type") == DOWNLOAD).join(views, pair).where(time >= F.col("first_view"))
-    delays = later.groupBy(*pair).agg(F.min(seconds_between("first_view", "server_time")).alias("delay"))
+    views = snapshot(_first_views(traffic))
+    downloads = traffic.events.where(F.col("action_type") == DOWNLOAD).select(*_VISIT_ITEM, "server_time")
+    of_viewed = salted_join(downloads, views, _VISIT_ITEM, like=traffic.unfiltered_events)
+    later = of_viewed.where(F.col("server_time") >= F.col("first_view"))
+    delays = later.groupBy(*_VISIT_ITEM).agg(F.min(seconds_between("first_view", "server_time")).alias("delay"))
 
     histogram = snapshot(delays.groupBy(*MONTH, "delay").agg(F.count("*").alias("tied")))
     ranked = over_preceding(histogram, MONTH, F.floor("delay"), ["delay"], totals={"faster": F.col("tied")})
@@ -43,6 +45,12 @@ def download_delays(traffic: Traffic) -> DataFrame:
     return viewed.join(quantiles, list(MONTH), "left").fillna({"downloaded": 0})
 
 
+def _first_views(traffic: Traffic) -> DataFrame:
+    views = traffic.events.where(F.col("identifier").isNotNull() & (F.col("action_type") == VIEW))
+    first = views.groupBy(*_VISIT_ITEM).agg(F.min("server_time").alias("first_view"))
+    return first.join(visit_copies(traffic), traffic.visit_key(MONTH), "left_semi")
+
+
 def hits_without_double_clicks(traffic: Traffic, seconds: int = DOUBLE_CLICK_SECONDS) -> DataFrame:
     """Per item, month and action type: all `hits`, the `counted_hits` and the `visits`.
 
@@ -78,7 +86,7 @@ def navigation_rank(traffic: Traffic, iterations: int = 20) -> DataFrame:
     """Each item's PageRank `score` at its site, on the graph of readers' steps from one item to the next."""
     order = ["server_time", "idlink_va"]
     named = matched_events(traffic).where(is_filled("identifier"))
-    events = snapshot(named.select("idsite", "idvisit", *order, F.col("identifier").alias("node")).distinct())
+    events = snapshot(named.select("idvisit", *MONTH, *order, F.col("identifier").alias("node")).distinct())
     hour, previous = time_slot("server_time", SECONDS_PER_HOUR), {"previous": F.struct(*order, "node")}
     steps = over_preceding(events, ["idvisit", "idsite"], hour, order, maxima=previous).select(
         "idsite", F.col("previous.node").alias("source"), F.col("node").alias("target")

@@ -20,6 +20,9 @@ from shelfmeter.workspace import snapshot
 _HLL_BUCKETS_LOG2 = 14
 _THETA_ENTRIES_LOG2 = 16
 
+# The sketches of a large scan are too many for one task, so this many tasks merge a share each first.
+_SKETCH_MERGERS = 256
+
 _VISIT_MEASURES = ["visit_total_actions", "total_time", "avg_action_time"]
 
 
@@ -65,9 +68,15 @@ def heavy_items(events: DataFrame, share: float = 0.001) -> DataFrame:
     One frequent-items sketch per task replaces a count per item. It tracks 20 / `share` items, which keeps
     its error below a quarter of `share`, so cutting at three quarters is safe on both sides.
     """
-    reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    frequent = F.call_function("approx_top_k", F.col("identifier"), F.lit(reported), F.lit(tracked))
-    summary = events.where(is_filled("identifier")).agg(frequent.alias("items"), F.count("*").alias("total_events"))
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
+    named = events.where(is_filled("identifier")).withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+    parts = named.groupBy("merger").agg(
+        F.call_function("approx_top_k_accumulate", F.col("identifier"), tracked).alias("sketch"),
+        F.count("*").alias("events"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, reported)
+    summary = parts.agg(frequent.alias("items"), F.sum("events").alias("total_events"))
     items = summary.select(F.inline("items").alias("identifier", "events"), "total_events")
     return items.where(F.col("events") >= 0.75 * share * F.col("total_events"))
 

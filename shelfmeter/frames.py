@@ -17,12 +17,17 @@ from shelfmeter.schemas import BIGINT, schema
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark narrow rows for broadcast if there are at most `limit`; more are left to a shuffle join.
+def is_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether there are at most `limit` rows.
 
     The check runs `rows`, so pass something cheap to read: a registry, a task list or a checkpoint.
     """
-    return F.broadcast(rows) if len(rows.select().take(limit + 1)) <= limit else rows
+    return len(rows.select().take(limit + 1)) <= limit
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark narrow rows for broadcast if `is_small` finds few enough; more are left to a shuffle join."""
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

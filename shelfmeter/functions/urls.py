@@ -11,7 +11,17 @@ from shelfmeter.functions.patterns import matches_start
 THUMBNAIL_ENDING = ".pdf.jpg"
 ASSET_ENDING_LENGTH = 9
 
-_REPLACEMENT_CHARACTER = "\ufffd"
+# The percent escapes of one character: the well-formed UTF-8 byte sequences of RFC 3629, section 4.
+_HEX = "[0-9A-F]"
+_TAIL = f"%[89AB]{_HEX}"
+_ESCAPED_CHARACTER = "|".join(
+    [
+        f"%[0-7]{_HEX}",
+        f"%(?:C[2-9A-F]|D{_HEX}){_TAIL}",
+        f"%(?:E0%[AB]{_HEX}|ED%[89]{_HEX}|E[1-9ABCEF]{_TAIL}){_TAIL}",
+        f"%(?:F0%[9AB]{_HEX}|F4%8{_HEX}|F[1-3]{_TAIL}){_TAIL}{_TAIL}",
+    ]
+)
 
 
 def is_thumbnail(url: Column, ignore_case: bool = False) -> Column:
@@ -49,9 +59,5 @@ def field_values(fields: Column, names: Mapping[str, str]) -> Column:
 
 def form_decode(value: Column) -> Column:
     """Decode '+' and percent escapes; null if the value is empty, badly escaped or not UTF-8."""
-    # The JVM turns broken UTF-8 into replacement characters. Where there are any, decoding again without
-    # the genuine ones shows whether it made some up. It also takes "%+1" and "%-0" for escapes.
-    decoded = F.try_url_decode(value)
-    masked = F.try_url_decode(F.regexp_replace(value, f"(?i)%EF%BF%BD|{_REPLACEMENT_CHARACTER}", "x"))
-    broken = decoded.contains(_REPLACEMENT_CHARACTER) & masked.contains(_REPLACEMENT_CHARACTER)
-    return F.when(~(broken | value.contains("%+") | value.contains("%-") | (value == "")), decoded)
+    # Left to itself, the JVM turns broken UTF-8 into replacement characters and takes "%+1" for an escape.
+    return F.when(value.rlike(rf"(?i)\A(?:[^%]++|{_ESCAPED_CHARACTER})++\z"), F.url_decode(value))

@@ -10,27 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import union_all
+from shelfmeter.frames import broadcast_if_small, union_all
 from shelfmeter.operators.cooccurrence import top_companions
 from shelfmeter.operators.ordering import over_preceding, top_k
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.workspace import snapshot
 
 _COMPANION_WEIGHT, _SITE_WEIGHT, _NETWORK_WEIGHT = 0.1, 0.7, 0.2
 _PICK = ["idvisitor", "identifier"]
+_RANKS_PER_STRETCH = 10_000
 
 
 def recommend_items(uses: DataFrame, k: int = 10) -> DataFrame:
-    """`k` unused items, or all if there are fewer, for each visitor in the (idvisitor, idsite, identifier) rows."""
-    uses = snapshot(uses.select(*_PICK, "idsite").distinct())
+    """`k` unused items, or all if there are fewer, for each visitor in `item_uses` rows with an `idvisitor`."""
+    uses = snapshot(uses.select(*_PICK, "idvisit", "idsite"))
     known = snapshot(uses.select(*_PICK).distinct())
     visitors = snapshot(known.groupBy("idvisitor").agg(F.count("*").alias("known")))
     items = _ranked_items(known)
 
-    personal = union_all([_companions(known, k), _site_favorites(uses, 2 * k), _most_used(known, visitors, items, k)])
-    candidates = personal.groupBy(*_PICK).agg(F.sum("votes").alias("votes")).join(known, _PICK, "left_anti")
-    score = F.zeroifnull("votes") / F.col("known") + _NETWORK_WEIGHT * F.col("share")
-    scored = candidates.join(visitors, "idvisitor").join(items, "identifier").select(*_PICK, score.alias("score"))
-    best = top_k(scored, ["idvisitor"], [F.desc("score"), "identifier"], k)
+    proposals = [
+        _companions(uses, known, visitors, items, k),
+        _site_favorites(uses, visitors, items, 2 * k),
+        _most_used(visitors, items, k),
+        known.withColumn("used", F.lit(True)),
+    ]
+    score = F.zeroifnull(F.sum("votes")) + _NETWORK_WEIGHT * F.max("share")
+    candidates = union_all(proposals).groupBy(*_PICK).agg(score.alias("score"), F.max("used").alias("used"))
+    best = top_k(candidates.where(F.col("used").isNull()), ["idvisitor"], [F.desc("score"), "identifier"], k)
     return best.select("idvisitor", "position", "identifier", "score")
 
 
@@ -43,28 +49,33 @@ def _ranked_items(known: DataFrame) -> DataFrame:
     return snapshot(ranked.select("identifier", "rank", share.alias("share")))
 
 
-def _companions(known: DataFrame, k: int) -> DataFrame:
-    companions = top_companions(known.toDF("basket", "item"), k)
-    votes = (_COMPANION_WEIGHT * F.col("similarity")).alias("votes")
-    followed = known.toDF("idvisitor", "item").join(snapshot(companions), "item")
-    return followed.select("idvisitor", F.col("other").alias("identifier"), votes)
+def _companions(uses: DataFrame, known: DataFrame, visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Votes for the items that are often used in the same visits as those that a visitor knows."""
+    companions = top_companions(uses.select("idvisit", "identifier").toDF("basket", "item"), k)
+    companions = snapshot(companions.withColumnRenamed("other", "identifier").join(items, "identifier"))
+    known = known.withColumnRenamed("identifier", "item")
+    followed = salted_join(salted_join(known, visitors, ["idvisitor"]), companions, ["item"], like=known)
+    votes = _COMPANION_WEIGHT * F.col("similarity") / F.col("known")
+    return followed.select(*_PICK, "share", votes.alias("votes"))
 
 
-def _site_favorites(uses: DataFrame, k: int) -> DataFrame:
+def _site_favorites(uses: DataFrame, visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Votes for the `k` most used items of each site, by how much of a visitor's use goes to that site."""
+    uses = snapshot(uses.select(*_PICK, "idsite").distinct())
     counts = uses.groupBy("idsite", "identifier").agg(F.count("*").alias("users"))
     totals = uses.groupBy("idsite").agg(F.count("*").alias("site_uses"))
-    favorites = snapshot(top_k(counts, ["idsite"], [F.desc("users"), "identifier"], k).join(totals, "idsite"))
-    habits = uses.groupBy("idvisitor", "idsite").agg(F.count("*").alias("own_uses"))
-    votes = _SITE_WEIGHT * F.col("own_uses") * F.col("users") / F.col("site_uses")
-    return habits.join(favorites, "idsite").select(*_PICK, votes.alias("votes"))
-
-
-def _most_used(known: DataFrame, visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Candidates that include each visitor's `k` most used unknown items, so that no list stays short.
-
-    Each of those lies at most `k` ranks behind the start of the ranking or behind an item the visitor knows.
-    """
-    in_the_way = known.join(items, "identifier").join(visitors, "idvisitor").where(F.col("rank") < F.col("known") + k)
-    starts = in_the_way.select("idvisitor", "rank").union(visitors.select("idvisitor", F.lit(-1)))
-    ranks = starts.select("idvisitor", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k)).alias("rank"))
-    return ranks.join(items, "rank").select(*_PICK)
+    favorites = top_k(counts, ["idsite"], [F.desc("users"), "identifier"], k).join(totals, "idsite")
+    favorites = snapshot(favorites.join(items, "identifier"))
+    habits = uses.groupBy("idvisitor", "idsite").agg(F.count("*").alias("own_uses")).join(visitors, "idvisitor")
+    votes = _SITE_WEIGHT * (F.col("own_uses") / F.col("known")) * (F.col("users") / F.col("site_uses"))
+    return habits.join(broadcast_if_small(favorites), "idsite").select(*_PICK, "share", votes.alias("votes"))
+
+
+def _most_used(visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """The network's most used items: `k` more than each visitor knows, so that no list stays short."""
+    # The ranks are spelled out in stretches, which keeps the arrays short for a visitor who knows everything.
+    last, start = F.col("known") + k - 1, F.col("start")
+    stretches = visitors.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_STRETCH))))
+    stretch = F.sequence(start, F.least(last, start + _RANKS_PER_STRETCH - 1))
+    ranks = stretches.select("idvisitor", F.explode(stretch).alias("rank"))
+    return salted_join(ranks, items, ["rank"]).select(*_PICK, "share")

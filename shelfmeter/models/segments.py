@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmeter.functions.times import seconds_between
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.settings import DOWNLOAD, VIEW
 from shelfmeter.workspace import snapshot
 
@@ -18,7 +19,7 @@ def visit_profiles(events: DataFrame, actions: DataFrame) -> DataFrame:
     """The `FEATURES` of each logged visit: its size, its duration, and its shares of views and downloads."""
     types = actions.where(F.col("type").isin(VIEW, DOWNLOAD)).select(F.col("idaction").alias("idaction_url"), "type")
     visits = (
-        events.join(types, "idaction_url", "left")
+        salted_join(events, types, ["idaction_url"], "left")
         .groupBy("idvisit")
         .agg(
             F.log1p(F.count("*")).alias("log_size"),

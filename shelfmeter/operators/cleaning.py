@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from shelfmeter.frames import broadcast_if_small
 from shelfmeter.functions.urls import is_asset
 from shelfmeter.operators.compaction import latest_visits
+from shelfmeter.operators.identifiers import IdentifierRules
 from shelfmeter.operators.robots import human_visits
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.traffic import Traffic
+from shelfmeter.workspace import snapshot
 
 # The types of site in the registry.
 REPOSITORY, NATIONAL, REGIONAL = "R", "N", "L"
@@ -65,6 +67,18 @@ def only_item(identifier: str) -> Filter:
     return keep_item
 
 
+def only_remapped_item(new_identifier: str, rules: IdentifierRules) -> Filter:
+    """A filter that keeps the events on all raw identifiers that `rules` turn into `new_identifier`."""
+
+    def keep_spellings(traffic: Traffic, settings: Settings) -> Traffic:
+        item = ["idsite", "identifier"]
+        remapped = rules.apply(traffic.events.select(*item).distinct())
+        spellings = snapshot(remapped.where(F.col("new_identifier") == new_identifier).select(*item))
+        return replace(traffic, events=traffic.events.join(broadcast_if_small(spellings), item, "left_semi"))
+
+    return keep_spellings
+
+
 FILTERS: dict[str, Filter] = {"robots": drop_robots, "assets": drop_assets, "repeats": drop_repeated_visits}
 STANDARD_FILTERS: tuple[Filter, ...] = (drop_robots, drop_assets)
 
@@ -74,11 +88,9 @@ def clean(traffic: Traffic, settings: Settings = STANDARD, filters: Sequence[Fil
 
     Events gain `identifier` and `item_country`; visits gain `visitor_country`.
     """
-    traffic = replace(
-        traffic,
-        events=identify_items(traffic.events, traffic.sites),
-        visits=traffic.visits.withColumn("visitor_country", F.col("location_country")),
-    )
+    events = identify_items(traffic.events, traffic.sites)
+    visits = traffic.visits.withColumn("visitor_country", F.col("location_country"))
+    traffic = replace(traffic, visits=visits, events=events, unfiltered_events=events)
     for step in filters:
         traffic = step(traffic, settings)
     return traffic

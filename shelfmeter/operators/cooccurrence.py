@@ -28,13 +28,12 @@ def top_companions(uses: DataFrame, k: int, *, small_basket: int = SMALL_BASKET)
     """
     uses = snapshot(uses.select("basket", "item").distinct())
     reach = snapshot(uses.groupBy("item").agg(F.count("*").alias("reach")).where(F.col("reach") >= MIN_SHARED))
-    uses = uses.join(reach, "item", "left_semi")
     sizes = uses.groupBy("basket").agg(F.count("*").alias("size"))
     large = snapshot(sizes.where(F.col("size") > small_basket))
 
     pairs = _small_basket_pairs(uses.join(large, "basket", "left_anti"))
     if not large.isEmpty():
-        pairs = _add_large_baskets(pairs, snapshot(uses.join(large, "basket")), k)
+        pairs = _add_large_baskets(pairs, snapshot(uses.join(large, "basket").join(reach, "item", "left_semi")), k)
     best = top_k(pairs.where(F.col("shared") >= MIN_SHARED), ["item"], [F.desc("shared"), "other"], k)
     similarity = F.col("shared") / F.sqrt(F.col("reach").cast("double") * F.col("other_reach"))
     reached = best.join(reach, "item").join(reach.toDF("other", "other_reach"), "other")
@@ -44,7 +43,9 @@ def top_companions(uses: DataFrame, k: int, *, small_basket: int = SMALL_BASKET)
 def _small_basket_pairs(uses: DataFrame) -> DataFrame:
     baskets = uses.groupBy("basket").agg(F.collect_list("item").alias("items")).where(F.size("items") > 1)
     pairs = baskets.select(F.explode("items").alias("item"), "items").select("item", F.explode("items").alias("other"))
-    return pairs.where(F.col("item") != F.col("other")).groupBy("item", "other").agg(F.count("*").alias("shared"))
+    counted = pairs.where(F.col("item") < F.col("other")).groupBy("item", "other").agg(F.count("*").alias("shared"))
+    mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    return counted.select(F.inline(F.array(F.struct("item", "other"), mirrored)), "shared")
 
 
 def _add_large_baskets(pairs: DataFrame, uses: DataFrame, k: int) -> DataFrame:

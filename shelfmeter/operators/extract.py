@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmeter.functions.times import date_parts
 from shelfmeter.functions.urls import is_thumbnail
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.periods import EVERYTHING, Selection
 from shelfmeter.traffic import Logs
 
@@ -18,7 +19,7 @@ def file_events(events: DataFrame, actions: DataFrame, *, ignore_case: bool = Fa
     kept = actions.where(~is_thumbnail(F.col("name"), ignore_case)).select(
         F.col("idaction").alias("idaction_url"), *(F.col(old).alias(new) for new, old in described.items())
     )
-    joined = events.join(kept, "idaction_url").select(*events.columns, *described)
+    joined = salted_join(events, kept, ["idaction_url"]).select(*events.columns, *described)
     return joined.withColumns(date_parts("server_time"))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small, grouped, union_all
+from shelfmeter.frames import grouped, is_small, union_all
 from shelfmeter.workspace import LoopState, snapshot
 
 
@@ -101,22 +101,33 @@ def page_rank(
     evenly. A score is kept in two parts: what flows in along edges, and an even share of all the rest. Only
     the first needs a join, and only over the nodes that have edges.
     """
-    nodes, edges = snapshot(nodes), snapshot(edges)
+    nodes = snapshot(nodes.withColumn("id", F.monotonically_increasing_id()))
     sizes = snapshot(nodes.groupBy(graph).agg(F.count("*").alias("size")))
-    outgoing = snapshot(edges.groupBy(graph, "source").agg(F.sum("weight").alias("outgoing")))
-    share = damping * F.col("weight") / F.col("outgoing")
-    links = edges.join(outgoing, [graph, "source"])
-    links = snapshot(links.select(graph, F.col("source").alias("node"), "target", share.alias("share")))
+    links = snapshot(_numbered_links(nodes, edges, graph).withColumn("share", damping * F.col("share")))
+    few_graphs = is_small(sizes)
 
     def scored(rows: DataFrame, inflows: DataFrame) -> DataFrame:
-        flowing = sizes.join(inflows.groupBy(graph).agg(F.sum("inflow").alias("flowing")), graph, "left")
-        evens = flowing.select(graph, ((1 - F.zeroifnull("flowing")) / F.col("size")).alias("even"))
-        joined = rows.join(inflows, [graph, "node"], "left").join(broadcast_if_small(evens), graph)
+        even = (1 - F.zeroifnull(F.sum("inflow"))) / F.sum("size")
+        evens = union_all([sizes, inflows]).groupBy(graph).agg(even.alias("even"))
+        joined = rows.join(inflows.drop(graph), "id", "left").join(F.broadcast(evens) if few_graphs else evens, graph)
         return joined.withColumn("score", F.zeroifnull("inflow") + F.col("even"))
 
     state = LoopState()
-    inflows = nodes.where(F.lit(False)).select(graph, "node", F.lit(0.0).alias("inflow"))
+    inflows = nodes.where(F.lit(False)).select(graph, "id", F.lit(0.0).alias("inflow"))
     for _ in range(iterations):
-        arrivals = scored(links, inflows).groupBy(graph, F.col("target").alias("node"))
+        arrivals = scored(links, inflows).groupBy(F.col("target_id").alias("id"), graph)
         inflows = state.advance(arrivals.agg(F.sum(F.col("score") * F.col("share")).alias("inflow")))
     return scored(nodes, inflows).select(graph, "node", "score")
+
+
+def _numbered_links(nodes: DataFrame, edges: DataFrame, graph: str) -> DataFrame:
+    """Each edge from `id` to `target_id`, with its `share` of the source's weight.
+
+    The loop shuffles and sorts the links in every pass, which costs far less with numbers than with names.
+    """
+    edges = snapshot(edges)
+    outgoing = edges.groupBy(graph, "source").agg(F.sum("weight").alias("outgoing"))
+    sources = snapshot(outgoing.join(nodes.withColumnRenamed("node", "source"), [graph, "source"]))
+    targets = nodes.withColumnsRenamed({"node": "target", "id": "target_id"})
+    links = edges.join(sources, [graph, "source"]).join(targets, [graph, "target"])
+    return links.select(graph, "id", "target_id", (F.col("weight") / F.col("outgoing")).alias("share"))

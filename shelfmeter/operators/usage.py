@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmeter.frames import grouped, sums
 from shelfmeter.functions.text import is_filled
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.periods import MONTH, Grain
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.traffic import Traffic
@@ -32,7 +33,7 @@ def metric_flags(events: DataFrame, keys: Sequence[str], settings: Settings, *ex
         for metric in settings.event_metrics
     ]
     flags = events.groupBy(*keys).agg(*seen, *extra)
-    if "conversions" not in settings.metric_names or "conversions" in flags.columns:
+    if not settings.derives_conversions:
         return flags
     return flags.withColumn("conversions", F.col("views") * F.greatest("outlinks", "downloads"))
 
@@ -67,7 +68,9 @@ def visit_copies(traffic: Traffic, grain: Grain = MONTH, columns: Sequence[str]
 
 def matched_events(traffic: Traffic, grain: Grain = MONTH) -> DataFrame:
     """The events that have a visit in their period, repeats included."""
-    return traffic.events.join(visit_copies(traffic, grain), traffic.visit_key(grain), "left_semi")
+    key = traffic.visit_key(grain)
+    visits = traffic.visits.select(*key).distinct()
+    return salted_join(traffic.events, visits, key, "left_semi", like=traffic.unfiltered_events)
 
 
 def visit_item_facts(traffic: Traffic, settings: Settings = STANDARD, grain: Grain = MONTH) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmeter.frames import join_null_safe, site_frame, sums, union_all, warn_each
 from shelfmeter.functions.times import date_parts
-from shelfmeter.operators.cleaning import STANDARD_FILTERS, clean, identify_items, only_item
+from shelfmeter.operators.cleaning import STANDARD_FILTERS, clean, identify_items, only_item, only_remapped_item
 from shelfmeter.operators.grid import rows_per_task
 from shelfmeter.operators.identifiers import IdentifierRules
 from shelfmeter.operators.usage import usage_counts
@@ -19,13 +20,16 @@ from shelfmeter.schemas import BIGINT, INT, schema
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.datasets import Dataset
-from shelfmeter.workspace import checkpoint
+from shelfmeter.workspace import checkpoint, snapshot
 
 log = logging.getLogger(__name__)
 
 # The event columns that a documents run reads; times the rows, a measure of the memory it needs.
 EVENT_COLUMNS_READ = 8
 
+# In join keys, stands for the month of a whole year or the day of a whole month.
+_WHOLE = 0
+
 
 def item_statistics(
     archive: Archive,
@@ -42,23 +46,34 @@ def item_statistics(
     `identifier` is raw and compared exactly. With `rules` it is a new identifier instead, and all raw ones
     that map to it are added up. Warns if the item has no statistics.
     """
-    filters = STANDARD_FILTERS if rules else (only_item(identifier), *STANDARD_FILTERS)
-    traffic = clean(archive.traffic(sites, selection), settings, filters)
-
-    def at(grain: Grain) -> DataFrame:
-        usage = usage_counts(traffic, settings, grain)
-        if rules:
-            spellings = rules.apply(usage).where(F.col("new_identifier") == identifier)
-            usage = spellings.groupBy(*grain).agg(*sums(settings.metric_names))
-        period = [part if part in grain else F.lit(None).cast("int").alias(part) for part in DAY]
-        return usage.select(F.lit(grain[-1]).alias("grain"), *period, *settings.metric_names)
-
-    statistics = checkpoint(union_all(at(grain) for grain in grains or [selection.grain]))
+    item = only_remapped_item(identifier, rules) if rules else only_item(identifier)
+    traffic = clean(archive.traffic(sites, selection), settings, [item, *STANDARD_FILTERS])
+    key = ("grain", *DAY)
+    usage = usage_counts(_at_grains(traffic, grains or [selection.grain]), settings, key)
+    totals = usage.groupBy(*key).agg(*sums(settings.metric_names))
+    statistics = checkpoint(totals.replace(_WHOLE, None, ["month", "day"]))
     if statistics.isEmpty():
         log.warning("No statistics for the identifier %r", identifier)
     return statistics
 
 
+def _at_grains(traffic: Traffic, grains: Sequence[Grain]) -> Traffic:
+    """One item's events and their visits, filed once under each `grain`, so that one count serves them all."""
+    periods = [
+        F.struct(
+            F.lit(grain[-1]).alias("grain"),
+            *(part if part in grain else F.lit(_WHOLE).alias(part) for part in ("month", "day")),
+        )
+        for grain in grains
+    ]
+
+    def refiled(rows: DataFrame) -> DataFrame:
+        return rows.select(*rows.drop("month", "day").columns, F.inline(F.array(*periods)))
+
+    visits = traffic.visits.join(snapshot(traffic.events.select("idvisit").distinct()), "idvisit", "left_semi")
+    return replace(traffic, visits=visits).narrowed(refiled)
+
+
 def volume_table(spark: SparkSession, path: str) -> Dataset:
     """Saved monthly event counts, in a folder per site and year."""
     return Dataset(spark, path, schema(idsite=BIGINT, year=INT, month=INT, events=BIGINT, cells=BIGINT), YEAR)

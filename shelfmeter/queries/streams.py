@@ -70,8 +70,9 @@ def stream_usage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """`usage_by_item_country`, built up by upserts from stored events that arrive in any order."""
     tables, backfill, output = _prepare(spark, folder)
     table, traffic = counts.usage_table(spark, output), tables.traffic()
-    backfill.run(counts.count_usage(replace(traffic, events=backfill.stream(traffic.events, in_any_order())), table))
-    return table.read()
+    events = backfill.stream(traffic.events, in_any_order())
+    backfill.run(counts.count_usage(replace(traffic, events=events), table))
+    return table.read().drop("batch")
 
 
 def stream_robot_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +87,8 @@ def stream_top_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's five most downloaded items in sliding seven-day windows, kept up to date from the log."""
     tables, backfill, output = _prepare(spark, folder)
     table, events = counts.ranking_table(spark, output), _logged_events(tables, backfill)
-    backfill.run(counts.rank_downloads(events, tables.read("log_actions"), tables.sites(), table))
+    logs = tables.logs()
+    backfill.run(counts.rank_downloads(events, logs.actions, tables.sites(), table, history=logs.events))
     return table.read()
 
 

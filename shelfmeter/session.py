@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ _COMMON = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops, waves and streams run the same plans again and again; by default Spark would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -19,6 +22,13 @@ _COMMON = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Without its native library, Hadoop starts a process for each local file it creates, and another for the
+# file's checksum. That dominates partitioned writes, so make it one process and a cheap one.
+_ONE_MACHINE = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+}
+
 
 def job_session(name: str) -> SparkSession:
     """A session that leaves the master and all sizing to spark-submit."""
@@ -29,7 +39,7 @@ def local_session(cores: int = 8, memory: str = "8g", extra: Mapping[str, str] |
     """A session sized for one machine."""
     sizing = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("shelfmeter")
-    return builder.config(map={**_COMMON, **sizing, **(extra or {})}).getOrCreate()
+    return builder.config(map={**_COMMON, **_ONE_MACHINE, **sizing, **(extra or {})}).getOrCreate()
 
 
 @contextmanager

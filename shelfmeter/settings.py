@@ -98,6 +98,10 @@ class Settings:
         """The metrics that are read off single events."""
         return [metric for metric in self.metrics if metric.action_type > 0]
 
+    @property
+    def derives_conversions(self) -> bool:
+        return len(self.event_metrics) < len(self.metrics)
+
     def index_name(self, site: int | str) -> str:
         return self.index_name_format.replace("{prefix}", self.index_prefix).replace("{site}", str(site))
 

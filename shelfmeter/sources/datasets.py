@@ -81,8 +81,7 @@ class Dataset:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they fall in."""
-        self._check_layout()
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite" if self._check_layout() else "append")
 
     def replace(self, rows: DataFrame, periods: DataFrame) -> None:
         """Make `rows` the whole content of `periods`, and leave all other partitions alone.
@@ -93,7 +92,7 @@ class Dataset:
         """
         stale = self._stale_periods(rows, periods) if self._check_layout() else []
         if not stale:
-            self._write(rows, "overwrite")
+            self.overwrite_partitions(rows)
             return
         is_stale = self._lies_in(stale)
         with staging_folder(self.spark) as folder:
@@ -115,7 +114,7 @@ class Dataset:
             stored = self.read(touched.collect())
             rows = join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(rows)
         if deleted is None:
-            self._write(rows, "overwrite")
+            self.overwrite_partitions(rows)
         else:
             self.replace(rows, touched)
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmeter.frames import sum_if, sums
+from shelfmeter.frames import sum_if, sums, union_all
 from shelfmeter.functions.times import date_of, hour_start
 from shelfmeter.functions.urls import is_asset
 from shelfmeter.operators.cleaning import clean, identify_items
+from shelfmeter.operators.grid import within_periods
 from shelfmeter.operators.ordering import top_k
 from shelfmeter.operators.robots import with_verdict
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.operators.usage import visit_copies
 from shelfmeter.periods import MONTH
 from shelfmeter.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, TIME, schema
@@ -19,14 +21,17 @@ from shelfmeter.settings import DOWNLOAD, STANDARD, Settings
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.streaming.runner import on_changes, upsert_into
 from shelfmeter.traffic import Traffic
-from shelfmeter.workspace import snapshot
+from shelfmeter.workspace import checkpoint, snapshot
 
 # Visit ids rise with time, so filing verdicts by id range lets a batch rewrite only the latest shards.
 _VISITS_PER_RANGE_LOG2 = 22
 _VERDICT_SHARDS = 1024
 
+_USAGE_KEY = [*MONTH, "identifier", "visitor_country"]
+
 
 def hourly_table(spark: SparkSession, path: str) -> Dataset:
+    """Events and visits per site and hour, in a folder per date."""
     columns = schema(idsite=BIGINT, hour_start=TIME, events=BIGINT, visits=BIGINT, date=DATE)
     return Dataset(spark, path, columns, ("date",))
 
@@ -46,44 +51,62 @@ def count_hourly(events: DataFrame, table: Dataset) -> DataStreamWriter:
 
 
 def usage_table(spark: SparkSession, path: str, settings: Settings = STANDARD) -> Dataset:
+    """Monthly usage per item and visitor country. `batch` is the latest batch that a row includes."""
     key = schema(idsite=BIGINT, year=INT, month=INT, identifier=TEXT, visitor_country=TEXT)
-    return Dataset(spark, path, schema(key, **dict.fromkeys(settings.metric_names, BIGINT)), MONTH)
+    return Dataset(spark, path, schema(key, **dict.fromkeys(settings.metric_names, BIGINT), batch=BIGINT), MONTH)
 
 
 def count_usage(traffic: Traffic, table: Dataset, settings: Settings = STANDARD) -> DataStreamWriter:
-    """Keep monthly usage per item and visitor country in the `usage_table`, from a stream of stored events.
+    """Keep the `usage_table` up to date from a stream of stored events.
 
-    An event gives its visit some marks on the item, and each mark counts the first time only. Conversions
-    need two events that may lie in different batches, so they are counted by inclusion and exclusion: the
-    visits that viewed, plus those that followed up, minus those that did either.
+    The state knows which metrics each visit has already earned on each item. A batch adds just the new ones.
     """
-    traffic = clean(traffic, settings)
-    marks = _marks(settings)
-    earned = [F.when(F.col("action_type").isin(types), mark) for mark, types in marks.items()]
-    key = [*MONTH, "identifier", "visitor_country"]
-    counts = (
-        traffic.events.where(F.col("identifier").isNotNull())
-        .join(snapshot(visit_copies(traffic)), traffic.visit_key(MONTH))
-        # An event that earns no mark leaves a null one, which puts the item in the table with zeros.
-        .select(*key, "idvisit", "copies", F.explode_outer(F.array_compact(F.array(*earned))).alias("mark"))
-        .dropDuplicates()
-        .groupBy(*key)
-        .agg(*(sum_if(F.col("mark") == mark, "copies").alias(mark) for mark in marks))
-    )
-    if "_either" in marks:
-        counts = counts.withColumn("conversions", F.col("views") + F.col("_followed") - F.col("_either"))
-    return upsert_into(counts.select(table.schema.names), table, key)
+    traffic, metrics = clean(traffic, settings), settings.metric_names
+    visits = snapshot(visit_copies(traffic))
+
+    def add_gains(gains: DataFrame, batch_id: int) -> None:
+        months = checkpoint(gains.select(*MONTH).distinct())
+        facts = gains.join(within_periods(visits, months, MONTH), traffic.visit_key(MONTH))
+        added = facts.select(*_USAGE_KEY, *((F.col(name) * F.col("copies")).alias(name) for name in metrics))
+        table.overwrite_partitions(_add_once(table.read(months.collect()), added, metrics, batch_id))
+
+    table.create()
+    return on_changes(_newly_earned(traffic.events, settings), add_gains)
 
 
-def _marks(settings: Settings) -> dict[str, list[int]]:
-    marks = {metric.name: [metric.action_type] for metric in settings.event_metrics}
-    if "conversions" in settings.metric_names and "conversions" not in marks:
-        marks["_followed"] = marks["outlinks"] + marks["downloads"]
-        marks["_either"] = marks["views"] + marks["_followed"]
-    return marks
+def _newly_earned(events: DataFrame, settings: Settings) -> DataFrame:
+    """Per batch, the visit-items that are new or earn something, with a 1 for each metric earned for the first time.
+
+    In a stream, `current_timestamp` is the batch's own time, and stays the same when the batch is replayed.
+    """
+    now, pair = F.current_timestamp(), ["idvisit", *MONTH, "identifier"]
+    first_times = [
+        F.min(F.when(F.col("action_type") == metric.action_type, F.col("_seen"))).alias(metric.name)
+        for metric in settings.event_metrics
+    ]
+    stamped = events.where(F.col("identifier").isNotNull()).withColumn("_seen", now)
+    earned = stamped.groupBy(*pair).agg(*first_times, F.min("_seen").alias("_seen"))
+    if settings.derives_conversions:
+        viewed, followed = F.col("views"), F.least("outlinks", "downloads")
+        converted = F.when(viewed.isNotNull() & followed.isNotNull(), F.greatest(viewed, followed))
+        earned = earned.withColumn("conversions", converted)
+    news = earned.where(F.array_contains(F.array("_seen", *settings.metric_names), now))
+    flags = [F.col(name).eqNullSafe(now).cast("int").alias(name) for name in settings.metric_names]
+    return news.select(*pair, *flags)
+
+
+def _add_once(stored: DataFrame, added: DataFrame, metrics: list[str], batch_id: int) -> DataFrame:
+    """The stored counts plus a batch's. Rows that already include the batch, as after a crash, stay as they are."""
+    replayed = F.max("batch") >= batch_id
+    totals = [
+        F.when(replayed, sum_if(F.col("batch").isNotNull(), name)).otherwise(F.sum(name)).alias(name)
+        for name in metrics
+    ]
+    return union_all([stored, added]).groupBy(*_USAGE_KEY).agg(*totals, F.lit(batch_id).cast("bigint").alias("batch"))
 
 
 def verdict_table(spark: SparkSession, path: str) -> Dataset:
+    """The latest verdict on each visit, in a folder per range of visit ids."""
     visit = schema(idsite=BIGINT, idvisit=BIGINT, actions=BIGINT, first_time=TIME, last_time=TIME)
     return Dataset(spark, path, schema(visit, is_human=BOOLEAN, shard=BIGINT), ("shard",))
 
@@ -108,6 +131,7 @@ def judge_visits(events: DataFrame, table: Dataset, settings: Settings = STANDAR
 
 
 def ranking_table(spark: SparkSession, path: str) -> Dataset:
+    """Each site's most downloaded items, in a folder per window."""
     columns = schema(idsite=BIGINT, window_start=DATE, position=INT, identifier=TEXT, hits=BIGINT)
     return Dataset(spark, path, columns, ("window_start",))
 
@@ -118,6 +142,7 @@ def rank_downloads(
     sites: DataFrame,
     table: Dataset,
     *,
+    history: DataFrame | None = None,
     k: int = 5,
     window_days: int = 7,
     settings: Settings = STANDARD,
@@ -125,10 +150,12 @@ def rank_downloads(
     """Keep each site's `k` most downloaded items in the `ranking_table`, for a window starting every midnight.
 
     Counts only grow, so a new ranking is found among the old one and the items that just changed.
+    `history`, any table of past events, shows which downloads are so popular that their join needs salting.
     """
     url = F.col("name")
     files = actions.where((F.col("type") == DOWNLOAD) & url.isNotNull() & ~is_asset(url, settings.asset_pattern))
-    downloads = events.join(files.select(F.col("idaction").alias("idaction_url")), "idaction_url")
+    file_ids = files.select(F.col("idaction").alias("idaction_url"))
+    downloads = salted_join(events, file_ids, ["idaction_url"], like=history)
     date, window = date_of("server_time"), ["idsite", "window_start"]
     counts = (
         identify_items(downloads, sites)

@@ -21,11 +21,16 @@ class Logs:
 
 @dataclass(frozen=True)
 class Traffic:
-    """Extracted visits and events, and the registry that says how to read each site's events."""
+    """Extracted visits and events, and the registry that says how to read each site's events.
+
+    `clean` keeps the events as they were before its filters in `unfiltered_events`, which are cheaper to scan
+    when looking for hot keys.
+    """
 
     visits: DataFrame
     events: DataFrame
     sites: DataFrame
+    unfiltered_events: DataFrame | None = None
 
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Traffic:
         """The same traffic with `narrow` applied to both visits and events."""

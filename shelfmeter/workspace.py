@@ -16,10 +16,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir() or _single_machine_folder(spark)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _single_machine_folder(spark))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def _single_machine_folder(spark: SparkSession) -> str:

@@ -158,8 +158,8 @@ def test_recommendations_beat_the_most_popular_items(spark, data_dir):
 
 def test_a_visitor_who_knows_nearly_everything_gets_what_is_left(spark):
     knows = {"most": range(27), "nearly all": range(29), "all": range(30)}
-    rows = [(visitor, 1, f"{item:02}") for visitor, items in knows.items() for item in items]
-    offers = recommend_items(frame(spark, "idvisitor string, idsite long, identifier string", rows), k=2)
+    rows = [(visitor, len(items), 1, f"{item:02}") for visitor, items in knows.items() for item in items]
+    offers = recommend_items(frame(spark, "idvisitor string, idvisit long, idsite long, identifier string", rows), k=2)
     assert rows_of(offers, "idvisitor", "identifier") == [("most", "27"), ("most", "28"), ("nearly all", "29")]
 
 
