@@ -17,14 +17,17 @@ from shelfmeter.operators.requests import STANDARD_BATCH_SIZE, batch_requests
 from shelfmeter.periods import DAY, MONTH, Selection
 from shelfmeter.plans import batch, diagnostics, extract, imports, maintenance
 from shelfmeter.plans.documents import Publisher
+from shelfmeter.plans.streams import STREAM_JOBS, StreamJobs
 from shelfmeter.queries.catalog import QUERIES
 from shelfmeter.schemas import BATCH_RUNS
 from shelfmeter.session import job_session
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.deployment import Deployment
 from shelfmeter.sources.endpoint import http_endpoint
-from shelfmeter.sources.index import export_bulk_requests
+from shelfmeter.sources.search import SearchCluster, export_bulk_requests, require_accepted
+from shelfmeter.sources.tables import Tables
 from shelfmeter.sources.text_files import read_lines
+from shelfmeter.streaming.runner import start
 
 log = logging.getLogger("shelfmeter")
 
@@ -39,14 +42,22 @@ def run_extract(spark: SparkSession, args: Namespace) -> DataFrame:
     return extract.extract_period(home.tracker, home.archive, *period, settings=home.settings, options=options)
 
 
+def run_extract_new(spark: SparkSession, args: Namespace) -> None:
+    """Load again the events of just those days that gained any since the last time."""
+    home = Deployment(spark, args.settings)
+    extract.load_new_events(Tables(spark, home.path("LOGS")).logs(), home.archive.events)
+
+
 def run_documents(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Publish the usage documents of a month or a day."""
     home, selection = Deployment(spark, args.settings), _selection(args)
     publisher, index = _publisher(home, args), home.index(selection.grain)
+    cluster = home.search_cluster(args.connections) if args.send else None
     if args.synchronize:
-        return publisher.synchronize(index, selection.grain, selection).groupBy("idsite", "operation").count()
+        differences = publisher.synchronize(index, selection.grain, selection, cluster)
+        return differences.groupBy("idsite", "operation").count()
     publisher.publish(index, selection.grain, selection)
-    return None
+    return require_accepted(cluster.upsert(index.read(selection))) if cluster else None
 
 
 def run_year(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -99,6 +110,20 @@ def run_export(spark: SparkSession, args: Namespace) -> None:
     export_bulk_requests(home.index(selection.grain).read(selection), args.target, home.settings)
 
 
+def run_send_documents(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Send published documents to the search cluster."""
+    home, selection = Deployment(spark, args.settings), _selection(args)
+    documents = home.index(selection.grain).read(selection)
+    return require_accepted(home.search_cluster(args.connections).upsert(documents))
+
+
+def run_stream(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume a streaming job on the files that arrive in an inbox."""
+    jobs = StreamJobs(Deployment(spark, args.settings), args.inbox, args.target)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    start(spark, getattr(jobs, args.job)(), args.checkpoint, **trigger).awaitTermination()
+
+
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Remove repeated events and outdated visit rows from the archive."""
     archive = Deployment(spark, args.settings).archive
@@ -197,10 +222,14 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--ignore-case", action="store_true", help="drop thumbnails whatever their case")
     parser.add_argument("--visits-by-events", action="store_true", help="file a visit under each day it was active")
 
+    command(run_extract_new)
+
     parser = command(run_documents)
     _add_period(parser, ["year", "month"], ["day"])
     _add_document_options(parser)
     parser.add_argument("--synchronize", action="store_true", help="also delete documents that no longer arise")
+    parser.add_argument("--send", action="store_true", help="do the same in the search cluster")
+    parser.add_argument("--connections", type=int, default=SearchCluster.connections)
 
     parser = command(run_year)
     _add_period(parser, ["year"])
@@ -225,6 +254,17 @@ def build_parser() -> ArgumentParser:
     _add_period(parser, [], ["year", "month", "day"])
     parser.add_argument("--target", required=True, metavar="FOLDER")
 
+    parser = command(run_send_documents)
+    _add_period(parser, [], ["year", "month", "day"])
+    parser.add_argument("--connections", type=int, default=SearchCluster.connections)
+
+    parser = command(run_stream)
+    parser.add_argument("job", choices=STREAM_JOBS)
+    parser.add_argument("--inbox", required=True, metavar="FOLDER", help="has a subfolder per table, like log_events")
+    parser.add_argument("--target", required=True, metavar="FOLDER")
+    parser.add_argument("--checkpoint", required=True, metavar="FOLDER", help="the job's progress and state")
+    parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes' (default: catch up once)")
+
     _add_period(command(run_compact), [], ["year", "month"])
     command(run_migrate).add_argument("--target", required=True, metavar="FOLDER")
 

@@ -131,5 +131,10 @@ def diff_documents(old: DataFrame, new: DataFrame) -> DataFrame:
     return pairs.where(~F.col("old").eqNullSafe(F.col("new"))).withColumn("operation", _operation())
 
 
+def changed_documents(differences: DataFrame) -> DataFrame:
+    """The rows of `diff_documents` as documents with their `operation`; a deleted one as it last was."""
+    return differences.select(F.coalesce("new", "old").alias("document"), "operation").select("document.*", "operation")
+
+
 def _operation() -> Column:
     return F.when(F.col("old").isNull(), "add").when(F.col("new").isNull(), "delete").otherwise("update")

@@ -19,6 +19,7 @@ from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.database import TrackerDatabase
 from shelfmeter.sources.index import DocumentIndex
+from shelfmeter.sources.search import SearchCluster, require_accepted
 from shelfmeter.traffic import Logs, Traffic
 from shelfmeter.workspace import snapshot
 
@@ -83,13 +84,22 @@ class Publisher:
         extract(source, self.archive, grain, selection, settings=self.settings)
         return self.publish(index, grain, selection)
 
-    def synchronize(self, index: DocumentIndex, grain: Grain = MONTH, selection: Selection = EVERYTHING) -> DataFrame:
+    def synchronize(
+        self,
+        index: DocumentIndex,
+        grain: Grain = MONTH,
+        selection: Selection = EVERYTHING,
+        cluster: SearchCluster | None = None,
+    ) -> DataFrame:
         """Make the index equal to a fresh build, as is needed after a rule changed. Returns the differences.
 
-        Unlike `publish`, this deletes documents that no longer arise, except those of skipped sites.
+        Unlike `publish`, this deletes documents that no longer arise, except those of skipped sites. A `cluster`
+        gets the differences first, so that a run which fails there finds the same ones the next time.
         """
         published = within_periods(index.create().read(selection), self.rules.usable_sites, ("idsite",))
         differences = snapshot(diff_documents(published, self.documents(grain, selection)))
+        if cluster:
+            require_accepted(cluster.apply(differences))
         index.apply(differences)
         return differences
 

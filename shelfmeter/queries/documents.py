@@ -17,13 +17,8 @@ from shelfmeter.plans.documents import Publisher
 from shelfmeter.queries.inputs import identifier_rules
 from shelfmeter.settings import STANDARD
 from shelfmeter.sources.archive import Archive
-from shelfmeter.sources.index import (
-    DocumentIndex,
-    export_bulk_requests,
-    read_bulk_requests,
-    read_json_documents,
-    write_json_documents,
-)
+from shelfmeter.sources.index import DocumentIndex, read_json_documents, write_json_documents
+from shelfmeter.sources.search import export_bulk_requests, read_bulk_requests
 from shelfmeter.sources.tables import Tables
 from shelfmeter.workspace import checkpoint, scratch_folder, snapshot
 

@@ -1,4 +1,4 @@
-"""Read the tracker's logs from its relational database over JDBC."""
+"""Read the tracker's logs, and the registry of sites, from relational databases over JDBC."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType, TimestampNTZType, TimestampType
 
@@ -21,6 +21,11 @@ from shelfmeter.workspace import snapshot
 _SECTION = "TRACKER_DB"
 _ALWAYS = "1 = 1"
 
+# Times travel as text, since JDBC would shift them through the JVM's time zone. Derby does that even when it
+# casts a whole timestamp, so there the date, the clock and the fraction are cast one by one.
+_TIME_AS_TEXT = "CAST({0} AS CHAR(29))"
+_DERBY_TIME_AS_TEXT = "CHAR(DATE({0})) || ' ' || CHAR(TIME({0})) || SUBSTR(CAST({0} AS CHAR(29)), 20)"
+
 
 @dataclass(frozen=True)
 class TrackerDatabase:
@@ -89,7 +94,7 @@ class TrackerDatabase:
         low, high, count = (int(value or 0) for value in self._query(spark, extent).first())
         chunks = self._query(
             spark,
-            f"SELECT {', '.join(map(_fetched, fields))} FROM {table} WHERE {where}",
+            f"SELECT {', '.join(map(self._fetched, fields))} FROM {table} WHERE {where}",
             partitionColumn=key,
             lowerBound=low,
             upperBound=high,
@@ -98,27 +103,46 @@ class TrackerDatabase:
         )
         return snapshot(chunks.select(*(_typed(column, declared) for column in fields)).coalesce(self.connections))
 
+    def _fetched(self, column: StructField) -> str:
+        as_text = _DERBY_TIME_AS_TEXT if self.url.startswith("jdbc:derby:") else _TIME_AS_TEXT
+        return f"{as_text.format(column.name)} AS {column.name}" if _is_time(column) else column.name
+
     def _fields(self, spark: SparkSession, table: str, declared: StructType) -> list[StructField]:
         try:
             fields = self._query(spark, f"SELECT * FROM {table}").schema.fields
         except (Py4JJavaError, PySparkException) as error:
             raise ConnectionError(f"cannot reach the table {table} in the tracker's database") from error
-        if missing := set(declared.names) - {column.name.lower() for column in fields}:
-            raise schemas.SchemaError(f"the table {table} lacks the columns {sorted(missing)}")
+        _require_columns(table, [column.name for column in fields], declared)
         return fields
 
     def _query(self, spark: SparkSession, sql: str, **options: int | str) -> DataFrame:
-        login = {name: value for name, value in [("user", self.username), ("password", self.password)] if value}
-        return spark.read.format("jdbc").options(url=self.url, dbtable=f"({sql}) chosen", **login, **options).load()
+        return _reader(spark, self.url, self.username, self.password).load(dbtable=f"({sql}) chosen", **options)
 
 
-def _is_time(column: StructField) -> bool:
-    return isinstance(column.dataType, (TimestampType, TimestampNTZType))
+def read_registry(
+    spark: SparkSession, url: str, table: str, username: str | None = None, password: str | None = None
+) -> DataFrame:
+    """The registry of sites, read once so that a whole job sees one state. `table` may be a subquery."""
+    try:
+        rows = _reader(spark, url, username, password).load(dbtable=table)
+    except (Py4JJavaError, PySparkException) as error:
+        raise ConnectionError(f"cannot reach the table {table} in the registry's database") from error
+    _require_columns(table, rows.columns, schemas.SITES)
+    return snapshot(rows.select(*(F.col(one.name).cast(one.dataType).alias(one.name) for one in schemas.SITES)))
+
 
+def _reader(spark: SparkSession, url: str, username: str | None, password: str | None) -> DataFrameReader:
+    login = {name: value for name, value in [("user", username), ("password", password)] if value}
+    return spark.read.format("jdbc").options(url=url, **login)
 
-def _fetched(column: StructField) -> str:
-    """Times travel as text, since JDBC would shift them through the JVM's time zone."""
-    return f"CAST({column.name} AS CHAR(29)) AS {column.name}" if _is_time(column) else column.name
+
+def _require_columns(table: str, present: Sequence[str], declared: StructType) -> None:
+    if missing := set(declared.names) - {name.lower() for name in present}:
+        raise schemas.SchemaError(f"the table {table} lacks the columns {sorted(missing)}")
+
+
+def _is_time(column: StructField) -> bool:
+    return isinstance(column.dataType, (TimestampType, TimestampNTZType))
 
 
 def _typed(column: StructField, declared: StructType) -> Column:

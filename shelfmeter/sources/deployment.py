@@ -14,9 +14,10 @@ from shelfmeter.operators.robots import with_verdict
 from shelfmeter.periods import DAY, Grain
 from shelfmeter.settings import SettingsFile
 from shelfmeter.sources.archive import Archive
-from shelfmeter.sources.database import TrackerDatabase
+from shelfmeter.sources.database import TrackerDatabase, read_registry
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.sources.index import DocumentIndex
+from shelfmeter.sources.search import SearchCluster, http_transport
 from shelfmeter.sources.tables import Tables
 from shelfmeter.sources.text_files import read_lines
 from shelfmeter.traffic import Logs
@@ -48,6 +49,9 @@ class Deployment:
 
     @cached_property
     def sites(self) -> DataFrame:
+        if url := self._file.optional("REGISTRY_DB", "URL"):
+            table = self._file.required("REGISTRY_DB", "TABLE")
+            return read_registry(self.spark, url, table, *self._login("REGISTRY_DB"))
         return Dataset(self.spark, self.path("SITES"), schemas.SITES).read()
 
     @cached_property
@@ -58,3 +62,10 @@ class Deployment:
 
     def index(self, grain: Grain) -> DocumentIndex:
         return DocumentIndex(self.spark, self.path("DAY_INDEX" if grain == DAY else "MONTH_INDEX"), self.settings)
+
+    def search_cluster(self, connections: int) -> SearchCluster:
+        transport = http_transport(self._file.required("OUTPUT", "ELASTIC_URL"), *self._login("OUTPUT"))
+        return SearchCluster(transport, self.settings, connections)
+
+    def _login(self, section: str) -> tuple[str | None, str | None]:
+        return self._file.optional(section, "USERNAME"), self._file.optional(section, "PASSWORD")

@@ -1,4 +1,4 @@
-"""The published documents: an index per site, and their export for a search cluster."""
+"""The published documents: an index per site, and a plain JSON form."""
 
 from __future__ import annotations
 
@@ -8,24 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from shelfmeter.frames import sums
-from shelfmeter.operators.documents import document_schema
-from shelfmeter.operators.ordering import over_preceding
+from shelfmeter.operators.documents import changed_documents, document_schema
 from shelfmeter.periods import DAY, EVERYTHING, Selection
-from shelfmeter.schemas import BIGINT, DATE, TEXT, SchemaError, schema
+from shelfmeter.schemas import TEXT, SchemaError, schema
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.datasets import Dataset, Prefix
 from shelfmeter.workspace import checkpoint, staged
 
-# What the search cluster gets: documents per bulk request, the settings of an index, and its field types.
-BULK_SIZE = 10_000
-_INDEX_SETTINGS = {"index": {"number_of_shards": 1, "number_of_replicas": 1}}
-_FIELD_TYPES = {TEXT: "keyword", BIGINT: "long", DATE: "date"}
-
 _KEY = ["index_name", "id"]
-_KEEP_NULLS = {"ignoreNullFields": "false"}
+KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def index_name(settings: Settings) -> Column:
@@ -80,8 +74,7 @@ class DocumentIndex:
     def apply(self, differences: DataFrame) -> None:
         """Carry out the additions, updates and deletions in a snapshot of `diff_documents`."""
         self.create()
-        changes = differences.select(F.coalesce("new", "old").alias("document"), "operation")
-        changes = changes.select("document.*", "operation").withColumn("index_name", index_name(self.settings))
+        changes = changed_documents(differences).withColumn("index_name", index_name(self.settings))
         self._dataset.upsert(changes, _KEY, deleted=F.col("operation") == "delete")
 
     def _folders(self, periods: Iterable[Prefix]) -> set[Prefix]:
@@ -93,58 +86,8 @@ class DocumentIndex:
 
 
 def write_json_documents(documents: DataFrame, folder: str) -> None:
-    documents.write.options(**_KEEP_NULLS).json(folder)
+    documents.write.options(**KEEP_NULLS).json(folder)
 
 
 def read_json_documents(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
     return spark.read.schema(document_schema(settings)).option("mode", "FAILFAST").json(folder)
-
-
-def index_definition(settings: Settings = STANDARD) -> dict:
-    """The request body that creates a site's index in the search cluster."""
-    properties = {**_properties(document_schema(settings)), "identifier": {"type": "text"}}
-    return {"settings": _INDEX_SETTINGS, "mappings": {"properties": properties}}
-
-
-def _properties(fields: StructType) -> dict:
-    def describe(kind) -> dict:
-        if isinstance(kind, ArrayType):
-            return {"type": "nested", "properties": _properties(kind.elementType)}
-        return {"type": _FIELD_TYPES[kind]}
-
-    return {field.name: describe(field.dataType) for field in fields}
-
-
-def export_bulk_requests(
-    documents: DataFrame, folder: str, settings: Settings = STANDARD, bulk_size: int = BULK_SIZE
-) -> None:
-    """Write what a search cluster needs, as files that can be sent as they are.
-
-    `definitions/index_name=*` holds the body that creates each index. `requests/index_name=*/request_no=*`
-    holds one bulk request each: an action line and a document line for up to `bulk_size` documents. Only a
-    site's last request is short.
-    """
-    with staged(documents.sparkSession, documents.withColumn("index_name", index_name(settings))) as named:
-        body = F.lit(json.dumps(index_definition(settings)))
-        definitions = named.select("index_name").distinct().withColumn("body", body)
-        definitions.write.partitionBy("index_name").text(f"{folder}/definitions")
-
-        # Ids are hashes, so their first digits cut a site's documents into even blocks.
-        block, order = F.substring("id", 1, 3), ["id", "date", "identifier"]
-        counted = over_preceding(named, ["index_name"], block, order, totals={"earlier": F.lit(1)})
-        action = F.struct(F.struct(F.col("index_name").alias("_index"), F.col("id").alias("_id")).alias("index"))
-        source = F.to_json(F.struct(*document_schema(settings).names), _KEEP_NULLS)
-        requests = counted.select(
-            "index_name",
-            (F.call_function("div", F.col("earlier"), F.lit(bulk_size)) + 1).alias("request_no"),
-            F.concat_ws("\n", F.to_json(action), source).alias("lines"),
-        )
-        request = ["index_name", "request_no"]
-        requests.repartition(*request).write.partitionBy(*request).text(f"{folder}/requests")
-
-
-def read_bulk_requests(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
-    """The documents in exported bulk requests, each with its `index_name` and `request_no`."""
-    declared = schema(document_schema(settings), index_name=TEXT, request_no=BIGINT)
-    lines = spark.read.schema(declared).option("mode", "FAILFAST").json(f"{folder}/requests")
-    return lines.where(F.col("id").isNotNull())

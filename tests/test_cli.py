@@ -3,9 +3,12 @@ from pathlib import Path
 import pytest
 
 from shelfmeter import cli
+from shelfmeter.plans.streams import STREAM_JOBS
+from shelfmeter.sources import deployment
 from shelfmeter.sources.index import DocumentIndex
-from tests.made_up import PAGE_ACTIONS, event, site, visit
-from tests.support import rows_of
+from tests.made_up import PAGE_ACTIONS, event, lines, request, site, visit
+from tests.stand_ins import folder_transport, held
+from tests.support import data_files, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -19,7 +22,7 @@ def shelfmeter(tables, tmp_path):
     data = tables(
         log_visits=[visit(1), visit(2)],
         log_events=[event(1, "Old"), event(2, "new")],
-        log_actions=PAGE_ACTIONS,
+        log_actions=[*PAGE_ACTIONS, {"idaction": 2, "name": "library.example/paper.pdf", "type": 3}],
         site_sources=[site(rule=2, file="renames.csv")],
     )
     (tmp_path / "identifier_maps").mkdir()
@@ -53,6 +56,32 @@ def test_batches_and_maintenance(spark, shelfmeter, tmp_path):
     assert rows_of(DocumentIndex(spark, str(tmp_path / "index/months")).read(), "identifier", "day") == [("new", 1)]
 
 
+def test_documents_and_their_corrections_reach_the_search_cluster(shelfmeter, tmp_path, monkeypatch):
+    cluster = tmp_path / "cluster"
+    cluster.mkdir()
+    monkeypatch.setattr(deployment, "http_transport", lambda *address: folder_transport(cluster))
+    assert shelfmeter("extract -y 2024 -m 3") == shelfmeter("documents -y 2024 -m 3 --ignore-map-files --send") == 0
+    assert held(cluster) == [("usage-1", "new", 1), ("usage-1", "old", 1)]
+    assert shelfmeter("documents -y 2024 -m 3 --sum-collisions --synchronize --send") == 0
+    assert shelfmeter("send-documents") == 0 and held(cluster) == [("usage-1", "new", 2)]
+
+
+def test_every_stream_catches_up_with_its_inbox(shelfmeter, tables, tmp_path):
+    arrivals = {
+        "log_events": [event(1, idaction_url=2)],
+        "log_visits": [visit(1)],
+        "stored_events": [event(1)],
+        "request_lines": lines("1.log", [request()]),
+    }
+    arrived = tables(**arrivals)
+    for table in arrivals:
+        arrived.read(table).write.parquet(str(tmp_path / "inbox" / table))
+    assert shelfmeter("extract -y 2024 -m 3") == shelfmeter("extract-new") == 0
+    for job in STREAM_JOBS:
+        folders = f"--inbox {tmp_path}/inbox --target {tmp_path}/{job} --checkpoint {tmp_path}/progress/{job}"
+        assert shelfmeter(f"stream {job} {folders}") == 0 and data_files(tmp_path / job), job
+
+
 @pytest.mark.parametrize(
     "command, complaint",
     [

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmeter import DAY, MONTH, Selection, Settings, schemas
 from shelfmeter.plans.extract import extract
 from shelfmeter.sources.archive import Archive
-from shelfmeter.sources.database import TrackerDatabase
+from shelfmeter.sources.database import TrackerDatabase, read_registry
 from tests.support import rows_of
 
 URL = "jdbc:derby:memory:tests"
@@ -15,15 +15,28 @@ TYPES = {schemas.BIGINT: "BIGINT", schemas.INT: "INTEGER", schemas.TIME: "TIMEST
 
 @pytest.fixture(scope="module")
 def tracker(spark, awkward) -> TrackerDatabase:
-    statement = spark._jvm.java.sql.DriverManager.getConnection(f"{URL};create=true").createStatement()
-    for table in ("log_visits", "log_events", "log_actions"):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(f"{URL};create=true")
+    for table in ("log_visits", "log_events", "log_actions", "site_sources"):
         rows = awkward.read(table)
-        statement.execute(f"CREATE TABLE {table} ({', '.join(f'{f.name} {TYPES[f.dataType]}' for f in rows.schema)})")
-        as_text = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-        rows.withColumns(as_text).write.jdbc(URL, table, mode="append")
+        columns = ", ".join(f"{field.name} {TYPES[field.dataType]}" for field in rows.schema)
+        connection.createStatement().execute(f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({rows.columns[0]}))")
+        times = [field.name for field in rows.schema if field.dataType == schemas.TIME]
+        rows.drop(*times).write.jdbc(URL, table, mode="append")
+        for name in times:
+            fill_times(connection, table, rows.select(rows.columns[0], name))
     return TrackerDatabase(URL, connections=3)
 
 
+def fill_times(connection, table: str, times) -> None:
+    """Row by row, because a batch would make Derby shift the times that the JVM's zone skips in spring."""
+    key, name = times.columns
+    update = connection.prepareStatement(f"UPDATE {table} SET {name} = ? WHERE {key} = ?")
+    for row_id, time in times.collect():
+        update.setString(1, str(time))
+        update.setString(2, str(row_id))
+        update.execute()
+
+
 @pytest.mark.parametrize("chunk_size", [37, 100_000])
 def test_any_chunk_size_gives_every_row_once_and_unaltered(spark, awkward, tracker, chunk_size):
     read, original = tracker.read_logs(spark, chunk_size=chunk_size), awkward.logs()
@@ -45,6 +58,13 @@ def test_the_database_does_the_filtering(spark, tracker):
     assert rows_of(logs.events.select(F.year("server_time"), F.month("server_time")).distinct()) == [(2024, 3)]
 
 
+def test_the_registry_can_come_from_a_database(spark, awkward, tracker):
+    sites = read_registry(spark, URL, "site_sources")
+    assert sites.dtypes == awkward.sites().dtypes and rows_of(sites) == rows_of(awkward.sites())
+    with pytest.raises(schemas.SchemaError, match="country_iso"):
+        read_registry(spark, URL, "(SELECT idsite FROM site_sources) ids")
+
+
 def test_an_unreachable_database_fails_before_anything_is_written(spark, tracker, tmp_path):
     with pytest.raises(ConnectionError):
         extract(TrackerDatabase("jdbc:derby:memory:absent"), Archive.under(spark, str(tmp_path)), MONTH)

@@ -15,7 +15,8 @@ from shelfmeter.queries.inputs import identifier_rules
 from shelfmeter.schemas import SchemaError
 from shelfmeter.settings import Labels
 from shelfmeter.sources.datasets import Dataset
-from shelfmeter.sources.index import DocumentIndex, export_bulk_requests, read_bulk_requests
+from shelfmeter.sources.index import DocumentIndex
+from shelfmeter.sources.search import export_bulk_requests, read_bulk_requests
 from tests import brute_force
 from tests.made_up import event, lines, run, site, visit
 from tests.support import data_files, database, read_table, rows_of
@@ -63,8 +64,9 @@ def test_corrected_documents(spark, data_dir):
 
 
 def test_documents_from_the_logs(spark, awkward):
-    loaded = [database(awkward.folder).execute(definition(name)) for name in ("month_visits", "extracted_events")]
-    expected = brute_force.documents(*(rows.to_arrow_table().to_pylist() for rows in loaded), *inputs(awkward.folder)[2:])
+    connection = database(awkward.folder)
+    loaded = [connection.sql(definition(name)).to_arrow_table() for name in ("month_visits", "extracted_events")]
+    expected = brute_force.documents(*(rows.to_pylist() for rows in loaded), *inputs(awkward.folder)[2:])
     assert by_id(queries.logs_to_documents(spark, awkward.folder)) == expected
 
 
