@@ -10,6 +10,7 @@ from shelfmeter.functions.text import is_filled
 from shelfmeter.operators.dumps import HARVESTED_PREFIX, latest_records
 from shelfmeter.operators.graphs import connected_components, follow_chains
 from shelfmeter.operators.identifiers import MAP_FILE_RULE, IdentifierRules
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.periods import YEAR
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.workspace import snapshot
@@ -30,8 +31,8 @@ def alias_groups(entries: DataFrame, records: DataFrame) -> DataFrame:
     links = _renames(entries).select("source", "target").union(records.select("identifier", "record"))
     components = connected_components(links.where(is_filled("source") & is_filled("target")))
     members = snapshot(components.toDF("identifier", "group_id"))
-    sizes = snapshot(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_id").select("identifier", "group_id", "group_size")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return salted_join(members, sizes, ["group_id"]).select("identifier", "group_id", "group_size")
 
 
 def usage_by_record(usage: DataFrame, records: DataFrame, settings: Settings = STANDARD) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfmeter.frames import broadcast_if_small, sums, union_all
 from shelfmeter.functions.times import date_of
 from shelfmeter.functions.urls import file_suffix, is_asset, is_thumbnail
-from shelfmeter.operators.cleaning import clean, identify_items
+from shelfmeter.operators.cleaning import clean, drop_assets, identify_items
 from shelfmeter.operators.extract import extract_events, visits_by_last_action, visits_by_month
 from shelfmeter.operators.ordering import over_preceding
 from shelfmeter.operators.robots import with_verdict
@@ -78,6 +78,22 @@ def repeat_inflation(traffic: Traffic) -> DataFrame:
     return counted.withColumn("inflation", F.col("facts") / F.col("unique_facts"))
 
 
+def usage_without_visit(traffic: Traffic, settings: Settings = STANDARD) -> DataFrame:
+    """Per site and month, the usage that goes uncounted because its visit is not filed in that month.
+
+    The `cause` tells whether the visit was never stored, or is filed elsewhere as a human's or a robot's.
+    """
+    traffic = clean(traffic, settings, [drop_assets])
+    month = F.struct("year", "month")
+    filings = with_verdict(traffic.visits, settings).groupBy("idvisit", "idsite")
+    filings = filings.agg(F.collect_set(month).alias("months"), F.bool_or("is_human").alias("is_human"))
+    totals = visit_totals(traffic, settings).join(filings, ["idvisit", "idsite"], "left")
+    orphans = totals.where(~F.array_contains("months", month).eqNullSafe(True))
+    cause = F.when(F.col("is_human"), "human_elsewhere").when(~F.col("is_human"), "robot_elsewhere")
+    causes = orphans.groupBy(*MONTH, cause.otherwise("never_stored").alias("cause"))
+    return causes.agg(F.count("*").alias("visits"), *sums(settings.metric_names))
+
+
 def day_month_differences(logs: Logs, sites: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """The items whose counts after a month load differ from the sum of their counts after day loads."""
     events, metrics = extract_events(logs), settings.metric_names

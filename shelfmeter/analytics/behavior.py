@@ -10,16 +10,14 @@ from shelfmeter.functions.times import SECONDS_PER_HOUR, seconds_between, time_s
 from shelfmeter.operators.cooccurrence import top_companions
 from shelfmeter.operators.graphs import page_rank
 from shelfmeter.operators.ordering import over_preceding
-from shelfmeter.operators.sessions import sessionize
+from shelfmeter.operators.sessions import DOUBLE_CLICK_SECONDS, sessionize
 from shelfmeter.operators.skew import salted_join
-from shelfmeter.operators.usage import item_uses, matched_events, visit_copies
+from shelfmeter.operators.usage import item_uses, matched_events, with_known_visit
 from shelfmeter.periods import MONTH
 from shelfmeter.settings import DOWNLOAD, OUTLINK, VIEW
 from shelfmeter.traffic import Traffic
 from shelfmeter.workspace import snapshot
 
-DOUBLE_CLICK_SECONDS = 30
-
 _VISIT_ITEM = ["idvisit", *MONTH, "identifier"]
 
 
@@ -47,8 +45,7 @@ def download_delays(traffic: Traffic) -> DataFrame:
 
 def _first_views(traffic: Traffic) -> DataFrame:
     views = traffic.events.where(F.col("identifier").isNotNull() & (F.col("action_type") == VIEW))
-    first = views.groupBy(*_VISIT_ITEM).agg(F.min("server_time").alias("first_view"))
-    return first.join(visit_copies(traffic), traffic.visit_key(MONTH), "left_semi")
+    return with_known_visit(views.groupBy(*_VISIT_ITEM).agg(F.min("server_time").alias("first_view")), traffic)
 
 
 def hits_without_double_clicks(traffic: Traffic, seconds: int = DOUBLE_CLICK_SECONDS) -> DataFrame:

@@ -76,7 +76,8 @@ def heavy_items(events: DataFrame, share: float = 0.001) -> DataFrame:
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     frequent = F.call_function("approx_top_k_estimate", merged, reported)
-    summary = parts.agg(frequent.alias("items"), F.sum("events").alias("total_events"))
+    # Spark cannot merge no sketches at all. Grouped by a constant, no events give no row instead.
+    summary = parts.groupBy(F.lit("all")).agg(frequent.alias("items"), F.sum("events").alias("total_events"))
     items = summary.select(F.inline("items").alias("identifier", "events"), "total_events")
     return items.where(F.col("events") >= 0.75 * share * F.col("total_events"))
 

@@ -130,9 +130,9 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_archive(archive, archive, _selection(args))
 
 
-def run_migrate(spark: SparkSession, args: Namespace) -> None:
+def run_migrate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy an archive that mixes month and day folders into one layout."""
-    maintenance.migrate_archive(Deployment(spark, args.settings).archive, Archive.under(spark, args.target))
+    return maintenance.migrate_archive(Deployment(spark, args.settings).archive, Archive.under(spark, args.target))
 
 
 def run_pack_requests(spark: SparkSession, args: Namespace) -> None:

@@ -15,6 +15,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Whether a text is empty or all white space. Much cheaper than comparing the stripped text."""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+
+
 def is_filled(column: str) -> Column:
     """Whether a text column is neither null nor empty."""
     return F.col(column).isNotNull() & (F.col(column) != "")

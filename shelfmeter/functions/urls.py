@@ -41,6 +41,11 @@ def file_suffix(url: Column) -> Column:
     return F.when(~name.contains("."), "").otherwise(F.lower(F.substring_index(name, ".", -1)))
 
 
+def host_name(url: Column) -> Column:
+    """The lower-cased host of a URL, which may lack its scheme."""
+    return F.lower(F.regexp_extract(url, r"\A(?:[^/?#]*//)?(?:[^/?#]*@)?([^/?#:]*)", 1))
+
+
 def query_fields(url: Column) -> Column:
     """The `name=value` texts that follow the first '?', last one first; null without a query."""
     return F.reverse(F.split(F.get(F.split(url, r"\?", 2), 1), "&"))

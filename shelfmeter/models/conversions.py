@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmeter.functions.times import filed_month
 from shelfmeter.models.classification import fit_classifier, predicted_probability
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.operators.usage import weighted_facts
 from shelfmeter.periods import MONTH
 from shelfmeter.traffic import Traffic
@@ -48,4 +49,5 @@ def _with_track_record(examples: DataFrame, training: DataFrame, key: str, name:
     tries = F.zeroifnull("tries") - F.col("trains").cast("int")
     successes = F.zeroifnull("successes") - (F.col("trains") & F.col("converted")).cast("int")
     lift = (successes - overall_rate * tries) / (tries + _PRIOR_VIEWS)
-    return examples.join(snapshot(records), key, "left").withColumn(name, lift).drop("tries", "successes")
+    described = salted_join(examples, records, [key], "left", like=training)
+    return described.withColumn(name, lift).drop("tries", "successes")

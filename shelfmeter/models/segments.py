@@ -48,7 +48,9 @@ def segment_visits(profiles: DataFrame, segments: int = 5, restarts: int = 3) ->
 
 def _standardized(profiles: DataFrame) -> Column:
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)]
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(FEATURES, moments)
+    ]
     return array_to_vector(F.array(*scaled))
 
 
@@ -60,5 +62,7 @@ def _best_model(points: DataFrame, k: int, restarts: int) -> KMeansModel:
 
     models = [fit(seed=seed) for seed in range(restarts)]
     full = [model for model in models if sum(size > 0 for size in model.summary.clusterSizes) == k]
+    if full:
+        return min(full, key=lambda model: model.summary.trainingCost)
     # Unmoved centers are k different points, and each of those keeps at least itself.
-    return min(full, key=lambda model: model.summary.trainingCost) if full else fit(initMode="random", maxIter=0, seed=0)
+    return fit(initMode="random", maxIter=0, seed=0)

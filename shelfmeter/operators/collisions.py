@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmeter.frames import grouped
 from shelfmeter.operators.identifiers import IdentifierRules
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.operators.usage import item_totals, sighted_country
 from shelfmeter.periods import MONTH, Grain
 from shelfmeter.settings import STANDARD, Settings
@@ -28,9 +29,8 @@ def list_collisions(remapped: DataFrame, settings: Settings = STANDARD, grain: G
     key = [*grain, "new_identifier"]
     members = snapshot(remapped.select(*key, "identifier", "first_visit", *settings.metric_names))
     groups = grouped(members, key, F.count("*").alias("group_size"), F.max(precedence()).alias("winner"))
-    contested = snapshot(groups.where(F.col("group_size") > 1))
     wins = (F.col("identifier") == F.col("winner.identifier")).alias("wins")
-    return members.join(contested, key).select(
+    return salted_join(members, groups.where(F.col("group_size") > 1), key).select(
         *grain, "identifier", "new_identifier", "group_size", "first_visit", wins, *settings.metric_names
     )
 

@@ -64,7 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         ties = snapshot(grouped(edges, ["high"], F.min("low").alias("parent")))
         departures.append(ties.join(_parents(ties), "high", "left_anti"))
-        edges = state.advance(_contract(edges, ties))
+        edges = state.advance(_shrink(edges, ties))
 
     # A node's last tie leads to one that left later, or to the root, which never leaves.
     none = given.where(F.lit(False)).toDF("high", "parent")
@@ -84,7 +84,7 @@ def _parents(ties: DataFrame) -> DataFrame:
     return ties.select(F.col("parent").alias("high")).distinct()
 
 
-def _contract(edges: DataFrame, ties: DataFrame) -> DataFrame:
+def _shrink(edges: DataFrame, ties: DataFrame) -> DataFrame:
     staying = ties.join(_parents(ties), "high", "left_semi").toDF("one", "low")
     others = edges.join(ties, "high").where(F.col("low") != F.col("parent")).select("parent", "low")
     raised = staying.union(others).join(ties.toDF("low", "parent"), "low", "left")

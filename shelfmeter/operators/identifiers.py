@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmeter.frames import broadcast_if_small, grouped, local_frame
 from shelfmeter.functions.patterns import is_valid_rule, jvm_rule, python_replace
-from shelfmeter.functions.text import normalize_identifier, strip
+from shelfmeter.functions.text import is_blank, normalize_identifier, strip
 from shelfmeter.schemas import BOOLEAN, TEXT, schema
 from shelfmeter.workspace import checkpoint
 
@@ -141,9 +141,9 @@ def _map_file() -> Column:
 
 
 def _status() -> Column:
-    kind = F.col("identifier_map_type")
+    kind, file_name = F.col("identifier_map_type"), F.col("identifier_map_filename")
     file_status = (
-        F.when(F.coalesce(strip("identifier_map_filename"), F.lit("")) == "", "no_map_name")
+        F.when(file_name.isNull() | is_blank(file_name), "no_map_name")
         .when(F.col("file_ok").isNull(), "map_missing")
         .when(~F.col("file_ok"), "map_malformed")
         .otherwise("ok")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmeter.frames import broadcast_if_small, sums
-from shelfmeter.functions.text import strip
+from shelfmeter.functions.text import is_blank, strip
 from shelfmeter.functions.times import date_parts, parse_time, time_slot
 from shelfmeter.functions.urls import field_values, form_decode, is_asset, query_fields
 from shelfmeter.operators.ordering import over_preceding_lines
@@ -58,13 +58,13 @@ _VISIT_COLUMNS = {
 
 def request_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold anything, stripped of surrounding white space."""
-    return lines.withColumn("line", strip("line")).where(F.col("line") != "")
+    return lines.where(~is_blank("line")).withColumn("line", strip("line"))
 
 
 def decode_requests(lines: DataFrame) -> DataFrame:
-    """Add the columns of `DECODED_REQUESTS` to each `line`. Whatever is absent, empty or undecodable becomes null.
+    """Add the columns of `DECODED_REQUESTS` to each stripped `line`. `lines` may be a stream.
 
-    A request is `valid` if it has a site, a time and a URL. `lines` may be a stream.
+    Whatever is absent, empty or undecodable becomes null. A request is `valid` if it has a site, a time and a URL.
     """
     parameters = {**_TEXT_PARAMETERS, **{name: name for name in _OTHER_PARAMETERS}}
     site = F.col("idsite")
@@ -76,7 +76,7 @@ def decode_requests(lines: DataFrame) -> DataFrame:
         "cvar": _variable_pairs(F.col("cvar")),
     }
     return (
-        lines.withColumn("_fields", query_fields(strip("line")))
+        lines.withColumn("_fields", query_fields(F.col("line")))
         # Filters cannot move below a generator. Pushed further, each would split the line all over again.
         .select(*lines.columns, F.inline(F.array(field_values(F.col("_fields"), parameters))))
         .withColumns({column: form_decode(F.col(column)) for column in parameters})

@@ -10,6 +10,9 @@ from shelfmeter.functions.times import MICROS_PER_SECOND, micros_between, time_s
 # The tracker closes a visit after half an hour without a request.
 VISIT_TIMEOUT_SECONDS = 1800
 
+# Clicks that follow each other this closely count as one.
+DOUBLE_CLICK_SECONDS = 30
+
 
 def sessionize(rows: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
     """One row per session of each key: `session_no` from 1, `first_time`, `last_time` and `events`.

@@ -73,6 +73,11 @@ def matched_events(traffic: Traffic, grain: Grain = MONTH) -> DataFrame:
     return salted_join(traffic.events, visits, key, "left_semi", like=traffic.unfiltered_events)
 
 
+def with_known_visit(rows: DataFrame, traffic: Traffic, grain: Grain = MONTH) -> DataFrame:
+    """Like `matched_events`, for `rows` aggregated from the events, in which a hot visit has already shrunk."""
+    return rows.join(visit_copies(traffic, grain), traffic.visit_key(grain), "left_semi")
+
+
 def visit_item_facts(traffic: Traffic, settings: Settings = STANDARD, grain: Grain = MONTH) -> DataFrame:
     """One row of flags per visit row and item, so a visit stored twice gives its facts twice."""
     key = traffic.visit_key(grain)

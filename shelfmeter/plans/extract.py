@@ -67,8 +67,8 @@ def extract(
 ) -> DataFrame:
     """Load every month, or every day, of `selection` with one write per dataset.
 
-    Each period that has any rows replaces the stored one in both datasets. A period without any is left as
-    it is, since the tracker forgets old rows. Returns the `row_count` per dataset and period.
+    Each period that the tracker knows replaces the stored one in both datasets. Any other is left as it is,
+    since the tracker forgets old rows. Returns the `row_count` per dataset and period.
     """
     if grain not in (MONTH, DAY) or len(grain) < len(selection.grain):
         raise ValueError("a load covers whole months or whole days")
@@ -78,11 +78,13 @@ def extract(
     rows = _extracted_rows(logs, grain, selection, options)
     counts = _row_counts(rows, grain)
     if not options.dry_run:
+        # Visits without events give a month load no rows, yet it has to clear what day loads made of them.
+        known = counts.select(*grain).union(visits_by_last_action(logs, selection).select(*grain))
         for name, dataset in archive.datasets.items():
             if options.append:
                 dataset.append(rows[name])
             else:
-                dataset.replace(rows[name], counts.select(*grain))
+                dataset.replace(rows[name], known)
     seen = counts.select("idsite").distinct()
     sites = seen if selection.sites is None else site_frame(counts.sparkSession, selection.sites)
     return _report(counts, _requested_periods(logs, sites, grain, selection), settings)

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfmeter.frames import union_all
 from shelfmeter.operators.compaction import latest_visits, unique_events
 from shelfmeter.periods import DAY, EVERYTHING, MONTH, Selection
 from shelfmeter.sources.archive import Archive, read_mixed_depths
+from shelfmeter.workspace import checkpoint
 
 
 def compact_archive(source: Archive, target: Archive, selection: Selection = EVERYTHING) -> None:
@@ -19,11 +24,18 @@ def compact_archive(source: Archive, target: Archive, selection: Selection = EVE
         target.datasets[name].replace(compact(rows), rows.select(*MONTH))
 
 
-def migrate_archive(source: Archive, target: Archive) -> None:
-    """Copy every row of an archive that mixes month folders and day folders into the layout of `target`."""
+def migrate_archive(source: Archive, target: Archive) -> DataFrame:
+    """Copy every row of an archive that mixes month folders and day folders into the layout of `target`.
+
+    Returns the `row_count` that was read per dataset, day and `source_depth`.
+    """
+    if any(old.location.uri() == target.datasets[name].location.uri() for name, old in source.datasets.items()):
+        raise ValueError("an archive cannot be migrated onto itself")
+    reports = []
     for name, old in source.datasets.items():
-        new = target.datasets[name]
-        if old.location.uri() == new.location.uri():
-            raise ValueError("an archive cannot be migrated onto itself")
-        rows = read_mixed_depths(old).drop("source_depth")
-        new.replace(rows, rows.select(*MONTH))
+        rows = read_mixed_depths(old)
+        days = rows.groupBy(F.lit(name).alias("dataset"), *DAY, "source_depth")
+        found = checkpoint(days.agg(F.count("*").alias("row_count")))
+        target.datasets[name].replace(rows.drop("source_depth"), found.select(*MONTH))
+        reports.append(found)
+    return union_all(reports)

@@ -22,6 +22,11 @@ def repeated_load_inflation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.repeat_inflation(clean_traffic(spark, folder))
 
 
+def orphaned_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """The usage that each month loses for want of a visit row, and so what loading it again could bring back."""
+    return audits.usage_without_visit(Tables(spark, folder).traffic())
+
+
 def day_month_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The items of the logs whose daily counts would not add up to their monthly ones."""
     tables = Tables(spark, folder)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmeter.analytics import audience, behavior, items
+from shelfmeter.analytics import audience, behavior, counter, items, journeys
 from shelfmeter.operators.robots import human_visits
 from shelfmeter.queries.identifiers import usage_remapped_sum
 from shelfmeter.queries.inputs import clean_traffic
@@ -70,6 +70,26 @@ def double_click_usage(spark: SparkSession, folder: str) -> DataFrame:
     return behavior.hits_without_double_clicks(clean_traffic(spark, folder))
 
 
+def counter_item_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's monthly investigations and requests by the COUNTER rules, to compare with publishers' figures."""
+    return counter.counter_metrics(clean_traffic(spark, folder))
+
+
+def landing_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The items on which visits begin and end each month, and how often they go no further."""
+    return journeys.landings(clean_traffic(spark, folder))
+
+
+def search_term_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What readers search each site for, and which searches end without a download: gaps in the collection."""
+    return journeys.search_terms(clean_traffic(spark, folder))
+
+
+def outlink_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """The hosts that each site sends readers to per year, which shows what a portal does for its repositories."""
+    return journeys.outlink_hosts(clean_traffic(spark, folder))
+
+
 def co_used_items(spark: SparkSession, folder: str) -> DataFrame:
     """For each item, the ten items most often used in the same visits."""
     return behavior.items_used_together(clean_traffic(spark, folder))

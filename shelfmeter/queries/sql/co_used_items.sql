@@ -1,6 +1,7 @@
 WITH uses AS (
     SELECT *, count(*) OVER (PARTITION BY idsite, identifier) AS reach
-    FROM (SELECT DISTINCT idsite, idvisit, identifier FROM facts WHERE identifier <> '' AND views + outlinks + downloads > 0)
+    FROM (SELECT DISTINCT idsite, idvisit, identifier FROM facts
+          WHERE identifier <> '' AND views + outlinks + downloads > 0)
 ),
 pairs AS (
     SELECT idsite, a.identifier, b.identifier AS other_identifier, count(*) AS shared_visits,
@@ -11,7 +12,8 @@ pairs AS (
     GROUP BY ALL
 )
 SELECT idsite, identifier,
-       row_number() OVER (PARTITION BY idsite, identifier ORDER BY shared_visits DESC, other_identifier)::INT AS position,
+       row_number() OVER (PARTITION BY idsite, identifier ORDER BY shared_visits DESC, other_identifier)::INT
+           AS position,
        other_identifier, shared_visits, similarity
 FROM pairs
 WHERE shared_visits >= 2

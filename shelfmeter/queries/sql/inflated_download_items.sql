@@ -1,5 +1,8 @@
 WITH totals AS (
-    SELECT idsite, year, identifier, count(DISTINCT idvisit) AS download_visits FROM facts WHERE downloads = 1 GROUP BY ALL
+    SELECT idsite, year, identifier, count(DISTINCT idvisit) AS download_visits
+    FROM facts
+    WHERE downloads = 1
+    GROUP BY ALL
 ),
 visitors AS (
     SELECT idsite, year, identifier, idvisitor AS top_visitor, count(DISTINCT idvisit) AS top_visits

@@ -1,7 +1,8 @@
 WITH months AS (
     SELECT idsite, identifier,
            unnest(generate_series(min(make_date(year, month, 1)),
-                                  (SELECT max(make_date(year, month, 1)) FROM usage_by_item), INTERVAL 1 MONTH)) AS start
+                                  (SELECT max(make_date(year, month, 1)) FROM usage_by_item),
+                                  INTERVAL 1 MONTH)) AS start
     FROM usage_by_item
     GROUP BY idsite, identifier
 ),

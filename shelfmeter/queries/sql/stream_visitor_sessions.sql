@@ -1,6 +1,7 @@
 WITH hits AS (
     SELECT idvisitor, e.idsite, server_time,
-           server_time > lag(server_time) OVER (PARTITION BY idvisitor ORDER BY server_time) + INTERVAL 30 MINUTE AS opens
+           server_time > lag(server_time) OVER (PARTITION BY idvisitor ORDER BY server_time) + INTERVAL 30 MINUTE
+               AS opens
     FROM log_events e
     JOIN log_visits USING (idvisit)
 )

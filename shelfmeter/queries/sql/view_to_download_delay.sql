@@ -1,6 +1,7 @@
 WITH pairs AS (
     SELECT idsite, year, month,
-           min(epoch_us(server_time) - epoch_us(first_view)) FILTER (action_type = 3 AND server_time >= first_view) / 1e6
+           min(epoch_us(server_time) - epoch_us(first_view))
+               FILTER (action_type = 3 AND server_time >= first_view) / 1e6
                AS delay
     FROM (
         SELECT *, min(server_time) FILTER (action_type = 1)

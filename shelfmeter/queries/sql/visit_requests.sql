@@ -2,6 +2,7 @@
 SELECT *, count(*) FILTER (opens) OVER (PARTITION BY idsite, visitor_id ORDER BY request_time)::INT AS visit_no
 FROM (
     SELECT *, coalesce(request_time > INTERVAL 30 MINUTE
-                           + lag(request_time) OVER (PARTITION BY idsite, visitor_id ORDER BY request_time), true) AS opens
+                           + lag(request_time) OVER (PARTITION BY idsite, visitor_id ORDER BY request_time), true)
+                  AS opens
     FROM (SELECT DISTINCT * EXCLUDE (file_name, line_no) FROM decoded_requests WHERE valid AND visitor_id IS NOT NULL)
 )

@@ -26,7 +26,7 @@ class Metric(NamedTuple):
 
 
 # The tracker's action types.
-VIEW, OUTLINK, DOWNLOAD = 1, 2, 3
+VIEW, OUTLINK, DOWNLOAD, SITE_SEARCH = 1, 2, 3, 8
 
 # The standard counting rules: the metrics, the visits that are human, and the URL endings of previews.
 STANDARD_METRICS = (

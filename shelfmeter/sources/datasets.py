@@ -192,13 +192,19 @@ class Dataset:
     def _write(self, rows: DataFrame, mode: str) -> None:
         if mode == "overwrite" and not self.partitions:
             raise SchemaError(f"{self.path} has no partitions to overwrite")
-        # A rebalance gives each partition one file, yet splits a huge partition over many tasks.
-        grouped = rows.hint("rebalance", *self.partitions)
-        if self.order:
-            grouped = grouped.sortWithinPartitions(*dict.fromkeys([*self.partitions, *self.order]))
-        writer = grouped.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        with configured(rows.sparkSession, _KEEP_SMALL_WRITES_PARALLEL if self.partitions else {}):
-            writer.partitionBy(*self.partitions).parquet(self.path)
+        write_partitioned(rows, self.path, self.partitions, self.order, mode)
+
+
+def write_partitioned(
+    rows: DataFrame, path: str, partitions: Sequence[str], order: Sequence[str] = (), mode: str = "append"
+) -> None:
+    """Write Parquet with one file per small partition and many per huge one. Overwriting spares other partitions."""
+    grouped = rows.hint("rebalance", *partitions)
+    if order:
+        grouped = grouped.sortWithinPartitions(*dict.fromkeys([*partitions, *order]))
+    writer = grouped.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    with configured(rows.sparkSession, _KEEP_SMALL_WRITES_PARALLEL if partitions else {}):
+        writer.partitionBy(*partitions).parquet(path)
 
 
 def _partition_names(sample: Sequence[str]) -> list[str]:

@@ -108,8 +108,9 @@ class RequestStore:
 def ingest_requests(lines: DataFrame, sites: DataFrame, store: RequestStore) -> DataStreamWriter:
     """Decode arriving request lines. Valid ones of registered sites are stored, the others quarantined."""
     registry = broadcast_if_small(sites.select("idsite", F.lit(True).alias("registered")))
-    outcome = F.when(strip("line") == "", "blank").when(F.col("valid") & F.col("registered"), "tracked")
-    judged = decode_requests(lines).join(registry, "idsite", "left").withColumn("outcome", outcome.otherwise("invalid"))
+    outcome = F.when(F.col("line") == "", "blank").when(F.col("valid") & F.col("registered"), "tracked")
+    decoded = decode_requests(lines.withColumn("line", strip("line")))
+    judged = decoded.join(registry, "idsite", "left").withColumn("outcome", outcome.otherwise("invalid"))
 
     def file_away(batch: DataFrame, batch_id: int) -> None:
         has = {name: F.col("outcome") == name for name in _LINE_OUTCOMES}

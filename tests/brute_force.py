@@ -43,7 +43,8 @@ def latest_states(visits: list[dict]) -> list[dict]:
         actions = row["visit_total_actions"]
         return row["visit_last_action_time"], actions is not None, actions or 0, row["day"]
 
-    return list({(row["idsite"], row["year"], row["month"], row["idvisit"]): row for row in sorted(visits, key=progress)}.values())
+    latest = {(row["idsite"], row["year"], row["month"], row["idvisit"]): row for row in sorted(visits, key=progress)}
+    return list(latest.values())
 
 
 def documents(visits, events, sites, map_lines, *, daily=False, use_maps=True, summed=False, carried=False) -> dict:
@@ -91,4 +92,5 @@ def _item_country(site: dict, hits: list[dict]) -> str:
     if site["type"] != "L":
         return site["country_iso"] if hits and site["country_iso"] else "XX"
     informed = [hit for hit in hits if len(hit["custom_var_v2"] or "") > 2]
-    return max(informed, key=lambda hit: (hit["server_time"], hit["idlink_va"]))["custom_var_v2"][:2] if informed else "XX"
+    latest = max(informed, key=lambda hit: (hit["server_time"], hit["idlink_va"]), default=None)
+    return latest["custom_var_v2"][:2] if latest else "XX"

@@ -75,11 +75,12 @@ def lines(file_name: str, texts, step: int = 1) -> list[dict]:
 
 def request(item="a", **parameters) -> str:
     variables = json.dumps({"1": ["oaipmhID", item], "3": ["countryID", "AR"]})
-    usual = {"idsite": 1, "_id": "00ff", "cdt": "2024-03-05 10:00:00", "url": "https://library.example/", "cvar": variables}
-    return "https://tracker.example/track?" + urlencode({**usual, **parameters})
+    usual = {"idsite": 1, "_id": "00ff", "cdt": "2024-03-05 10:00:00", "url": "https://library.example/"}
+    return "https://tracker.example/track?" + urlencode({**usual, "cvar": variables, **parameters})
 
 
-_ITEMS = ["a", "a", "A", " a ", "b", "b.v1", "b.v22", "AÑO", "año", "c", "", None, "oai:dnet:1", "oai:dnet:2", "𝒳", "ｘ"]
+_ITEMS = ["a", "a", "A", " a ", "b", "b.v1", "b.v22", "AÑO", "año", "c", "", None]
+_ITEMS += ["oai:dnet:1", "oai:dnet:2", "𝒳", "ｘ"]
 _URLS = ["x/a", "x/a.pdf", "x/b.pdf", "x/a.pdf.jpg", "x/a.pdf.JPG", "x/a.jpeg.png", "x.y/a.TXT?b.c/d#e", "", None]
 _STARTS = [
     "2023-03-15 12:00",
@@ -162,7 +163,8 @@ def _traffic(chance: random.Random, actions: list[dict]) -> tuple[list[dict], li
             "config_device_type": chance.choice([0, None]),
         }
         if chance.random() < 0.95:
-            visits.append(visit(idvisit, start, seconds, declared, chance.choice(["ar", "AR", "xx", "", None]), **columns))
+            country = chance.choice(["ar", "AR", "xx", "", None])
+            visits.append(visit(idvisit, start, seconds, declared, country, **columns))
     for idlink_va, row in zip(chance.sample(range(2**34, 2**34 + 10**7), len(events)), events):
         row["idlink_va"] = idlink_va
     return visits, events
@@ -170,7 +172,8 @@ def _traffic(chance: random.Random, actions: list[dict]) -> tuple[list[dict], li
 
 def _stored_visits(chance: random.Random, visits: list[dict]) -> list[dict]:
     by_month = [{**row, **filed(row["visit_first_action_time"]), "day": 1} for row in visits[::2]]
-    other_states = [{**row, "visit_total_actions": 1, "location_country": "es", "idvisitor": "cc"} for row in visits[::9]]
+    changes = {"visit_total_actions": 1, "location_country": "es", "idvisitor": "cc"}
+    other_states = [{**row, **changes} for row in visits[::9]]
     return visits + by_month + other_states + chance.choices(visits, k=20)
 
 
@@ -212,4 +215,6 @@ _DUMP_LINES = lines(
         "INSERT INTO `t` VALUES (13,'cut','by the end'),",
     ],
     step=7000,
-) + lines("dumps/2.sql", ["(14,'continues','nothing');", "INSERT INTO `t` VALUES (1,'1','c'),(1,'1','last'),(1,'1','');"])
+) + lines(
+    "dumps/2.sql", ["(14,'continues','nothing');", "INSERT INTO `t` VALUES (1,'1','c'),(1,'1','last'),(1,'1','');"]
+)

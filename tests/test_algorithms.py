@@ -65,6 +65,7 @@ def test_top_companions_are_exact_wherever_large_baskets_begin(spark, small_bask
     for item in sorted(reach):
         ranking = sorted((-count, other) for (one, other), count in shared.items() if one == item and count > 1)
         for position, (count, other) in enumerate(ranking[:3], 1):
-            expected.append((item, position, other, -count, pytest.approx(-count / math.sqrt(reach[item] * reach[other]))))
+            similarity = -count / math.sqrt(reach[item] * reach[other])
+            expected.append((item, position, other, -count, pytest.approx(similarity)))
     uses = frame(spark, "basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket] * 2)
     assert rows_of(top_companions(uses, 3, small_basket=small_basket)) == expected

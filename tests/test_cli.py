@@ -50,7 +50,8 @@ def test_from_the_logs_to_an_export(spark, shelfmeter, tmp_path, capsys):
 
 def test_batches_and_maintenance(spark, shelfmeter, tmp_path):
     days = "-y 2024 --from-month 3 --to-month 3 --from-day 4 --to-day 6"
-    commands = [f"batch-extract {days}", "compact", f"batch-documents {days} --ledger {tmp_path}/ledger", "year -y 2024"]
+    ledger = f"--ledger {tmp_path}/ledger"
+    commands = [f"batch-extract {days}", "compact", f"batch-documents {days} {ledger}", "year -y 2024"]
     assert [shelfmeter(command) for command in commands] == [0] * len(commands)
     assert rows_of(DocumentIndex(spark, str(tmp_path / "index/days")).read(), "identifier", "day") == [("new", 5)]
     assert rows_of(DocumentIndex(spark, str(tmp_path / "index/months")).read(), "identifier", "day") == [("new", 1)]

@@ -45,7 +45,7 @@ def test_any_chunk_size_gives_every_row_once_and_unaltered(spark, awkward, track
 
 
 @pytest.mark.parametrize("grain, selection", [(MONTH, Selection([2, 3], 2024, 3)), (DAY, Selection([1], 2024, 3, 1))])
-def test_a_selection_loads_the_same_from_the_database_as_from_files(spark, awkward, tracker, tmp_path, grain, selection):
+def test_database_and_files_load_the_same_selection(spark, awkward, tracker, tmp_path, grain, selection):
     archives = [Archive.under(spark, str(tmp_path / name)) for name in ("database", "files")]
     for source, archive in zip([tracker, awkward.logs()], archives):
         extract(source, archive, grain, selection, settings=Settings(chunk_size=40))

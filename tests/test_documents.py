@@ -74,8 +74,10 @@ def test_a_later_run_replaces_documents_by_id(spark, awkward):
     visits, events, *rules = inputs(awkward.folder)
 
     def built(is_visible) -> dict:
-        seen = [[row for row in rows if is_visible(date(row["year"], row["month"], row["day"]))] for rows in (visits, events)]
-        return brute_force.documents(*seen, *rules)
+        def seen(rows: list[dict]) -> list[dict]:
+            return [row for row in rows if is_visible(date(row["year"], row["month"], row["day"]))]
+
+        return brute_force.documents(seen(visits), seen(events), *rules)
 
     first, second = built(lambda day: day < date(2024, 10, 16)), built(lambda day: day >= date(2024, 10, 1))
     expected = {key: (*fields, "kept") for key, fields in first.items()}
@@ -94,7 +96,8 @@ def test_differences_after_adding_the_map_files(spark, awkward):
     found = queries.documents_remap_diff(spark, awkward.folder).collect()
     assert {row.operation for row in found} == {"add", "update", "delete"}
     assert {row.id: (row.operation, row.old_views, row.new_downloads) for row in found} == {
-        key: (operation, before and before[9], after and after[11]) for key, (operation, before, after) in expected.items()
+        key: (operation, before and before[9], after and after[11])
+        for key, (operation, before, after) in expected.items()
     }
 
 
@@ -210,5 +213,6 @@ def test_bulk_requests_are_full_and_hold_every_document_once(spark, awkward, tmp
     (body,) = (json.loads(Path(path).read_text()) for path in tmp_path.glob("definitions/*usage-2/part-*"))
     fields = body["mappings"]["properties"]
     assert body["settings"]["index"] == {"number_of_shards": 1, "number_of_replicas": 1}
-    assert [fields[name]["type"] for name in ("id", "identifier", "date", "views")] == ["keyword", "text", "date", "long"]
+    types = [fields[name]["type"] for name in ("id", "identifier", "date", "views")]
+    assert types == ["keyword", "text", "date", "long"]
     assert fields["stats_by_country"]["type"] == "nested" and "conversions" in fields["stats_by_country"]["properties"]

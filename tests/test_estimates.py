@@ -42,7 +42,8 @@ def test_unique_visitors_are_within_five_percent(spark, sample):
 def test_audience_overlap_covers_every_pair_of_sites(spark, awkward):
     sql = "SELECT idsite, list(idvisitor) FROM judged_visits WHERE is_human GROUP BY ALL ORDER BY idsite"
     audiences = [(idsite, set(visitors)) for idsite, visitors in sql_rows(awkward.folder, sql)]
-    expected = [(a, b, len(one & other), len(one | other)) for (a, one), (b, other) in combinations(sorted(audiences), 2)]
+    pairs = combinations(sorted(audiences), 2)
+    expected = [(a, b, len(one & other), len(one | other)) for (a, one), (b, other) in pairs]
     assert rows_of(estimates.approx_audience_overlap(spark, awkward.folder)) == expected
 
 
@@ -57,13 +58,15 @@ def test_sketches_keep_their_bounds_beyond_their_capacity(spark):
     merged = sketches.unique_visitors(sketches.visitor_sketches(visits)).where("scope = 'network_year'")
     assert merged.first().visitors == pytest.approx(600_000, rel=0.05)
 
-    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 999 = 1 THEN 'just in' WHEN id % 2001 = 2 THEN 'just out' ELSE string(id) END"
+    name = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 999 = 1 THEN 'just in' WHEN id % 2001 = 2 THEN 'just out'
+              ELSE string(id) END"""
     heavy = sketches.heavy_items(spark.range(1_000_000).select(F.expr(name).alias("identifier")))
-    assert {row.identifier: row.events for row in heavy.collect()} == pytest.approx({"hot": 333_334, "just in": 1002}, abs=500)
+    assert dict(rows_of(heavy, "identifier", "events")) == pytest.approx({"hot": 333_334, "just in": 1002}, abs=500)
 
 
 def test_heavy_items_of_the_sample_tables(spark, sample):
-    exact = dict(sql_rows(sample, "SELECT identifier, count(*) FROM identified_events WHERE identifier <> '' GROUP BY ALL"))
+    sql = "SELECT identifier, count(*) FROM identified_events WHERE identifier <> '' GROUP BY ALL"
+    exact = dict(sql_rows(sample, sql))
     total, found = sum(exact.values()), estimates.approx_heavy_items(spark, sample).collect()
     assert {row.identifier for row in found} >= {item for item, events in exact.items() if events >= 0.001 * total}
     for row in found:
@@ -89,7 +92,8 @@ def test_visit_quantiles_are_real_values_near_their_rank(spark, sample):
 def test_the_robot_model_does_well_on_later_visits(spark, sample, caplog):
     with caplog.at_level("INFO", "shelfmeter"):
         visits = estimates.robot_classifier(spark, sample).collect()
-    assert sorted(row.idvisit for row in visits) == sorted({row["idvisit"] for row in read_table(sample, "stored_visits")})
+    stored = {row["idvisit"] for row in read_table(sample, "stored_visits")}
+    assert sorted(row.idvisit for row in visits) == sorted(stored)
     assert all(0 <= row.robot_score <= 1 for row in visits)
     assert area_under_roc([(row.is_robot, row.robot_score) for row in visits if row.split == "test"]) >= 0.85
     assert "fixed rule" in caplog.text
@@ -97,7 +101,8 @@ def test_the_robot_model_does_well_on_later_visits(spark, sample, caplog):
 
 def test_robot_scores_ignore_test_labels_and_repeated_rows(spark, awkward, tables):
     original = estimates.robot_classifier(spark, awkward.folder).collect()
-    flipped = [{"idvisit": row.idvisit, "is_robot": row.is_robot != (row.split == "test")} for row in original if row.is_robot is not None]
+    labelled = [row for row in original if row.is_robot is not None]
+    flipped = [{"idvisit": row.idvisit, "is_robot": row.is_robot != (row.split == "test")} for row in labelled]
     stored = {name: read_table(awkward.folder, name) for name in ("stored_visits", "stored_events")}
     changed = tables(visit_labels=flipped, **{name: rows + rows[:100] for name, rows in stored.items()})
     scores = {row.idvisit: row.robot_score for row in estimates.robot_classifier(spark, changed.folder).collect()}

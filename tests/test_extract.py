@@ -44,6 +44,13 @@ def test_a_month_load_replaces_day_loads_of_its_own_site_and_month_only(logs, ar
     assert others <= data_files(tmp_path)
 
 
+def test_a_month_load_clears_the_day_loads_of_a_site_whose_visits_have_no_events(tables, archive):
+    logs = tables(log_visits=[visit(1), visit(2, idsite=2)], log_events=[event(1)], log_actions=PAGE_ACTIONS).logs()
+    extract(logs, archive, DAY)
+    extract_period(logs, archive, None, 2024, 3)
+    assert filed_visits(archive) == [(1, 3, 1)]
+
+
 def test_a_period_that_the_tracker_has_forgotten_stays_in_the_archive(logs, tables, archive, caplog):
     extract(logs, archive, MONTH)
     before = filed_visits(archive)
@@ -128,7 +135,8 @@ def test_writers_refuse_to_mix_layouts(spark, logs, archive, tmp_path):
 
 def test_compacting_in_place_keeps_the_latest_state_and_is_idempotent(tables, archive):
     states = [visit(1, actions=None, day=9), visit(1, actions=3, day=2), visit(1, actions=3, day=1)]
-    stored = tables(stored_visits=[*states, visit(1, seconds=1, actions=8), visit(1, month=4)], stored_events=EVENTS * 3)
+    states += [visit(1, seconds=1, actions=8), visit(1, month=4)]
+    stored = tables(stored_visits=states, stored_events=EVENTS * 3)
     for name, dataset in stored.archive().datasets.items():
         archive.datasets[name].append(dataset.read())
     for _ in range(2):

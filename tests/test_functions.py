@@ -108,7 +108,8 @@ def test_everyday_rules_run_in_the_jvm():
 @pytest.mark.filterwarnings("ignore::FutureWarning")
 def test_respelled_rules_replace_exactly_as_python_does(spark):
     chance = random.Random(3)
-    atoms = r"a b . ñ 𝒳 - \. \d \D \s \S \w \W \n [a-c] [^a] [\d.] [^\W_] [\s-] [+--] ( ) ( ) (?: (?P<a_b> | ^ $ \A \Z".split()
+    atoms = r"a b . ñ 𝒳 - \. \d \D \s \S \w \W \n [a-c] [^a] [\d.] [^\W_] [\s-] [+--]".split()
+    atoms += r"( ) ( ) (?: (?P<a_b> | ^ $ \A \Z".split()
     parts = atoms + "* + ? *? +? {2} {1,2} # &".split() + [" "]
     templates = ["", "$", "$1", r"\1", r"\g<1>0", r"\g<0>x", r"\g<a_b>", "\\\\", "𝒳"]
     letters = "aab.ñ𝒳-_1٣² \n\r\x1c\x85 ́"
@@ -119,7 +120,8 @@ def test_respelled_rules_replace_exactly_as_python_does(spark):
             texts = ["".join(chance.choices(letters, k=chance.randint(0, 7))) for _ in range(8)]
             cases += [(*rule, *respelled, text, re.sub(*rule, text)) for text in texts]
     columns = "pattern string, template string, jvm string, jvm_template string, text string, expected string"
-    replaced = frame(spark, columns, cases).withColumn("found", F.regexp_replace("text", F.col("jvm"), F.col("jvm_template")))
+    in_jvm = F.regexp_replace("text", F.col("jvm"), F.col("jvm_template"))
+    replaced = frame(spark, columns, cases).withColumn("found", in_jvm)
     assert replaced.where("found != expected").take(5) == []
 
 

@@ -42,7 +42,8 @@ def digest(rows) -> tuple:
 @pytest.mark.parametrize("how, hot", [("inner", "7"), ("left", "NULL"), ("left_semi", "7"), ("left_anti", "9")])
 def test_a_salted_join_equals_the_plain_one(spark, how, hot):
     rows = skewed(spark, "key", hot)
-    lookup = frame(spark, "key int, value string", [(7, "one"), (7, "two"), (8, "cold"), (None, "null"), (-1, "unused")])
+    entries = [(7, "one"), (7, "two"), (8, "cold"), (None, "null"), (-1, "unused")]
+    lookup = frame(spark, "key int, value string", entries)
     salted, plain = salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
     assert salted.columns == plain.columns and digest(salted) == digest(plain)
 

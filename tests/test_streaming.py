@@ -1,17 +1,20 @@
 """Late events and replayed batches. The final results are compared with SQL in `test_definitions`."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shelfmeter.queries.catalog import QUERIES
 from shelfmeter.queries.definitions import definition
-from shelfmeter.schemas import LOG_EVENTS, SchemaError
+from shelfmeter.schemas import LOG_EVENTS, STORED_EVENTS, SchemaError
 from shelfmeter.sources.archive import Archive
+from shelfmeter.sources.datasets import Dataset
 from shelfmeter.streaming import counts, ingest, runner, sessions
 from shelfmeter.streaming.runner import catch_up, parquet_stream
-from tests.made_up import PAGE_ACTIONS, event, visit
+from tests.made_up import PAGE_ACTIONS, event, site, visit
 from tests.support import assert_matches_sql, data_files, rows_of
 
 
@@ -34,7 +37,13 @@ def deliver(spark, tables, tmp_path):
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_dedupe_events", "stream_request_ingest", "stream_usage_upsert", "stream_top_items", "stream_visitor_sessions"],
+    [
+        "stream_dedupe_events",
+        "stream_request_ingest",
+        "stream_usage_upsert",
+        "stream_top_items",
+        "stream_visitor_sessions",
+    ],
 )
 def test_handling_every_batch_twice_changes_nothing(spark, awkward, monkeypatch, name):
     on_changes, batches = runner.on_changes, []
@@ -53,6 +62,30 @@ def test_handling_every_batch_twice_changes_nothing(spark, awkward, monkeypatch,
     assert batches == [0, 1, 2]
 
 
+@pytest.mark.parametrize("written", [False, True])
+def test_usage_counts_once_when_the_job_dies_in_the_middle_of_a_batch(spark, tables, tmp_path, monkeypatch, written):
+    fixed, inbox = tables(stored_visits=[visit(1)], site_sources=[site()]), tmp_path / "inbox"
+    inbox.mkdir()
+    table = counts.usage_table(spark, str(tmp_path / "usage"))
+    job = counts.count_usage(replace(fixed.traffic(), events=parquet_stream(spark, str(inbox), STORED_EVENTS)), table)
+
+    def resume(*events: dict) -> None:
+        tables(stored_events=list(events)).read("stored_events").write.mode("append").parquet(str(inbox))
+        catch_up(spark, job, str(tmp_path / "checkpoint"))
+
+    def die(dataset, rows, write=Dataset.overwrite_partitions) -> None:
+        if written:
+            write(dataset, rows)
+        raise OSError("a made-up outage")
+
+    resume(event(1, action_type=1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Dataset, "overwrite_partitions", die)
+        resume(event(1, action_type=3))
+    resume(event(1, action_type=1), event(1, action_type=3))
+    assert rows_of(table.read(), "views", "outlinks", "downloads", "conversions") == [(1, 0, 1, 1)]
+
+
 def test_a_late_event_merges_two_sessions_across_midnight(spark, tables, arrivals, deliver, tmp_path):
     table = sessions.session_table(spark, str(tmp_path / "sessions"))
     job = sessions.track_sessions(arrivals, tables(log_visits=[visit(1)]).read("log_visits"), table)
@@ -74,7 +107,7 @@ def test_a_verdict_flips_both_ways_as_a_visit_grows(spark, arrivals, deliver, tm
     assert verdicts == [(10, True), (11, False), (12, True)]
 
 
-def test_a_streamed_extract_resumes_without_repeats_and_refuses_batch_writes(spark, tables, arrivals, deliver, tmp_path):
+def test_a_streamed_extract_resumes_and_refuses_batch_writes(spark, tables, arrivals, deliver, tmp_path):
     output = Archive.under(spark, str(tmp_path)).events
     job = ingest.extract_stream(arrivals, tables(log_actions=PAGE_ACTIONS).read("log_actions"), output)
     deliver(job, [event(1)])
