@@ -1,13 +1,15 @@
 """Pull the rows out of SQL dumps of a harvester's record table.
 
-Neither a file nor a statement is ever put together in one task. Lines are grouped into pieces that hold
-whole tuples, usually one line each, and a statement counts if all its pieces are well formed.
+A statement on a single line, the usual kind, is parsed where it is read. A longer one is never put together
+in one task: its lines are grouped into pieces that hold whole tuples, and it counts if all are well formed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmeter.frames import union_all
 from shelfmeter.operators.ordering import over_preceding_lines
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.workspace import snapshot
 
 # What the portal puts before a harvester's identifier.
@@ -37,28 +39,43 @@ def dump_records(lines: DataFrame) -> DataFrame:
 
 def dump_tuples(lines: DataFrame) -> DataFrame:
     """The `values` of each tuple, still quoted, in every complete and well-formed INSERT statement."""
-    pieces = snapshot(_pieces(lines))
-    statement = ["file_name", "statement"]
-    verdicts = pieces.groupBy(*statement).agg((F.bool_and("well_formed") & F.bool_or("closes")).alias("sound"))
-    sound = pieces.join(verdicts.where(~F.col("sound")), statement, "left_anti")
-    tuples = sound.select("file_name", "piece", F.posexplode(_find_all("text", _TUPLE)).alias("position", "tuple"))
-    return tuples.select(
-        _find_all("tuple", _VALUE).alias("values"), F.struct("file_name", "piece", "position").alias("place")
+    lines = lines.select(
+        "file_name",
+        "line_no",
+        F.col("line").rlike(_HEAD).alias("opens"),
+        F.col("line").endswith(");").alias("closes"),
+        F.regexp_replace("line", _HEAD, "").alias("text"),
     )
+    short = _checked(lines.where(_is_whole_statement()).withColumnRenamed("line_no", "piece")).where("well_formed")
+    pieces = union_all(part.select("file_name", "piece", "text") for part in (short, _sound_pieces(lines)))
+    tuples = pieces.select("file_name", "piece", F.posexplode(_find_all("text", _TUPLE)).alias("position", "tuple"))
+    # Filters cannot move below a generator. Pushed further, each would split the tuple all over again.
+    values = F.explode(F.array(_find_all("tuple", _VALUE)))
+    return tuples.select(values.alias("values"), F.struct("file_name", "piece", "position").alias("place"))
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """The `text` of each piece without white space outside quotes, and whether it is `well_formed`."""
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    pieces = (
-        _statement_lines(lines)
-        .groupBy("file_name", "statement", "piece")
-        .agg(text.alias("text"), F.bool_or("closes").alias("closes"))
-        .withColumn("text", F.regexp_replace("text", f"({_QUOTED})|{_SPACE}++", "$1"))
-    )
+def _is_whole_statement() -> Column:
+    return F.col("opens") & F.col("closes")
+
+
+def _checked(pieces: DataFrame) -> DataFrame:
+    """Remove the white space outside quotes from each `text`, and add whether it is `well_formed`."""
+    compact = pieces.withColumn("text", F.regexp_replace("text", f"({_QUOTED})|{_SPACE}++", "$1"))
     ending = F.col("text").rlike(rf"\A{_TUPLE}(?:,{_TUPLE})*+;\z")
     going_on = F.col("text").rlike(rf"\A(?:{_TUPLE},)*+\z")
-    return pieces.withColumn("well_formed", F.when(F.col("closes"), ending).otherwise(going_on))
+    return compact.withColumn("well_formed", F.when(F.col("closes"), ending).otherwise(going_on))
+
+
+def _sound_pieces(lines: DataFrame) -> DataFrame:
+    """The pieces of those statements of several lines that are complete and well formed throughout."""
+    # Here a statement on one line only matters for cutting off the one before, so its text can stay behind.
+    outline = lines.withColumn("text", F.when(_is_whole_statement(), "").otherwise(F.col("text")))
+    statement = ["file_name", "statement"]
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
+    pieces = _statement_lines(outline).where(~_is_whole_statement()).groupBy(*statement, "piece")
+    pieces = snapshot(_checked(pieces.agg(text.alias("text"), F.bool_or("closes").alias("closes"))))
+    verdicts = pieces.groupBy(*statement).agg((F.bool_and("well_formed") & F.bool_or("closes")).alias("sound"))
+    return salted_join(pieces, verdicts.where(~F.col("sound")), statement, "left_anti")
 
 
 def _statement_lines(lines: DataFrame) -> DataFrame:
@@ -85,15 +102,9 @@ def _statement_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_parity(lines: DataFrame) -> DataFrame:
-    described = lines.select(
-        "file_name",
-        "line_no",
-        F.col("line").rlike(_HEAD).alias("opens"),
-        F.col("line").endswith(");").alias("closes"),
-        F.regexp_replace("line", _HEAD, "").alias("text"),
-    )
+    """Add the `parity` of the number of unescaped quotes in the file before each line."""
     quotes = F.length(F.regexp_replace("text", r"(?s)\\.?|[^'\\]++", ""))
-    counted = over_preceding_lines(described, totals={"quotes": quotes})
+    counted = over_preceding_lines(lines, totals={"quotes": quotes})
     return counted.withColumn("parity", F.col("quotes").bitwiseAND(1)).drop("quotes")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmeter.frames import broadcast_if_small, sums, warn_each
@@ -24,12 +24,13 @@ def pack_requests(
     spark: SparkSession, paths: Sequence[str], output: str, batch_size: int = STANDARD_BATCH_SIZE
 ) -> DataFrame:
     """Write the requests in plain or gzip files as bulk payloads. Returns the batches as they were written."""
-    write_payloads(batch_requests(read_lines(spark, paths), batch_size), output)
-    request_count = F.size("requests").alias("request_count")
-    batches = read_payloads(spark, output).select("file_name", "batch_no", request_count, "requests")
-    lines, count = batches.agg(F.sum("request_count"), F.count("*")).first()
-    log.info("Packed %d lines into %d batches", lines or 0, count)
-    return batches
+    batches, totals = batch_requests(read_lines(spark, paths), batch_size), Observation()
+    request_count = F.size("requests")
+    counts = [F.zeroifnull(F.sum(request_count)).alias("lines"), F.count("*").alias("batches")]
+    write_payloads(batches.observe(totals, *counts), output)
+    log.info("Packed %(lines)d lines into %(batches)d batches", totals.get)
+    written = read_payloads(spark, output)
+    return written.select("file_name", "batch_no", request_count.alias("request_count"), "requests")
 
 
 def deliver_requests(batches: DataFrame, endpoint: Endpoint, receipts_path: str, connections: int = 4) -> DataFrame:
