@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small, sums, union_all
+from shelfmeter.frames import broadcast_if_small, sums, union_all, value_range
 from shelfmeter.functions.times import date_of
 from shelfmeter.functions.urls import file_suffix, is_asset, is_thumbnail
 from shelfmeter.operators.cleaning import clean, drop_assets, identify_items
@@ -19,7 +19,8 @@ from shelfmeter.settings import DOWNLOAD, STANDARD, Settings
 from shelfmeter.traffic import Logs, Traffic
 from shelfmeter.workspace import checkpoint
 
-_IDS_PER_BLOCK_LOG2 = 20
+# The log is scanned in at most this many blocks of ids, however long it is.
+_ARRIVAL_BLOCKS = 100_000
 
 
 def event_funnel(traffic: Traffic, settings: Settings = STANDARD) -> DataFrame:
@@ -140,7 +141,8 @@ def arrival_delays(events: DataFrame) -> DataFrame:
     own date and the latest date among all events that arrived before it.
     """
     arrivals = events.select("idlink_va", "idsite", date_of("server_time").alias("date"), F.lit(0).alias("log"))
-    block = F.shiftright("idlink_va", _IDS_PER_BLOCK_LOG2)
+    least, greatest = value_range(events, "idlink_va")
+    block = F.shiftright("idlink_va", ((greatest - least) // _ARRIVAL_BLOCKS).bit_length())
     timed = over_preceding(arrivals, ["log"], block, ["idlink_va"], maxima={"today": F.col("date")})
     days_late = F.greatest(F.datediff("today", "date"), F.lit(0)).alias("days_late")
     delays, site = timed.groupBy("idsite", days_late).agg(F.count("*").alias("events")), Window.partitionBy("idsite")

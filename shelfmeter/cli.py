@@ -60,6 +60,12 @@ def run_documents(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return require_accepted(cluster.upsert(index.read(selection))) if cluster else None
 
 
+def run_extract_and_publish(spark: SparkSession, args: Namespace) -> None:
+    """Load a month or a day from the tracker, then publish its documents."""
+    home, selection = Deployment(spark, args.settings), _selection(args)
+    _publisher(home, args).publish_logs(home.tracker, home.index(selection.grain), selection)
+
+
 def run_year(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the monthly documents of a whole year."""
     home = Deployment(spark, args.settings)
@@ -203,6 +209,7 @@ def _add_batch_ranges(parser: ArgumentParser) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """A subcommand for each `run_` function, named and described after it."""
     root = ArgumentParser(prog="shelfmeter", description="Usage statistics for document repositories.")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
 
@@ -231,6 +238,10 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--send", action="store_true", help="do the same in the search cluster")
     parser.add_argument("--connections", type=int, default=SearchCluster.connections)
 
+    parser = command(run_extract_and_publish)
+    _add_period(parser, ["year", "month"], ["day"])
+    _add_document_options(parser)
+
     parser = command(run_year)
     _add_period(parser, ["year"])
     _add_document_options(parser)

@@ -73,6 +73,12 @@ def sum_if(condition: Column, value: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 
+def value_range(rows: DataFrame, column: str) -> tuple[int, int]:
+    """The least and the greatest value of a whole-number column; both 0 if it has none."""
+    least, greatest = rows.agg(F.min(column), F.max(column)).first()
+    return least or 0, greatest or 0
+
+
 def warn_each(log: logging.Logger, findings: DataFrame, message: str) -> None:
     """Log `message`, filled from the columns, for each finding about a site, run or file."""
     for finding in findings.toLocalIterator():

@@ -12,6 +12,7 @@ _CLOCK_FORM = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def micros_between(start: Column, end: Column) -> Column:
+    """The exact number of microseconds from `start` to `end`."""
     return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
@@ -21,6 +22,7 @@ def seconds_between(start: str, end: str) -> Column:
 
 
 def epoch_seconds(time: str) -> Column:
+    """The seconds since 1970, with their fraction."""
     return micros_between(F.expr(_EPOCH), F.col(time)) / MICROS_PER_SECOND
 
 
@@ -31,10 +33,12 @@ def time_slot(time: str, seconds: int) -> Column:
 
 
 def hour_start(time: str) -> Column:
+    """The start of the clock hour that a time falls in."""
     return F.expr(_EPOCH) + time_slot(time, SECONDS_PER_HOUR) * F.expr("INTERVAL 1 HOUR")
 
 
 def date_of(time: str) -> Column:
+    """The calendar date of a time column."""
     return F.col(time).cast("date")
 
 

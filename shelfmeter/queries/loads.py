@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmeter.frames import value_range
 from shelfmeter.operators.grid import task_grid
 from shelfmeter.periods import DAY, MONTH, Grain
 from shelfmeter.plans.batch import batch_tasks, extract_batch
@@ -57,7 +58,7 @@ def month_load_over_day_loads(spark: SparkSession, folder: str) -> DataFrame:
 def extract_reload_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """What an incremental load does to each site-day, when the one before saw the earlier half of the ids."""
     logs, events = Tables(spark, folder).logs(), _new_archive(spark).events
-    least, greatest = (value or 0 for value in logs.events.agg(F.min("idlink_va"), F.max("idlink_va")).first())
+    least, greatest = value_range(logs.events, "idlink_va")
     load_new_events(replace(logs, events=logs.events.where(F.col("idlink_va") <= (least + greatest) // 2)), events)
     before = checkpoint(events.read().groupBy(*DAY).agg(F.count("*").alias("rows_before")))
     load_new_events(logs, events)

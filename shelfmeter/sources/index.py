@@ -86,8 +86,10 @@ class DocumentIndex:
 
 
 def write_json_documents(documents: DataFrame, folder: str) -> None:
+    """Write one document per line, nulls included, into a new folder."""
     documents.write.options(**KEEP_NULLS).json(folder)
 
 
 def read_json_documents(spark: SparkSession, folder: str, settings: Settings = STANDARD) -> DataFrame:
+    """Read what `write_json_documents` wrote. A line that does not fit the document schema is an error."""
     return spark.read.schema(document_schema(settings)).option("mode", "FAILFAST").json(folder)

@@ -78,6 +78,7 @@ def write_mapping(mapping: DataFrame, folder: str) -> None:
 
 
 def read_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what `write_mapping` wrote."""
     return spark.read.schema(MAPPING).options(**_CSV_DIALECT, multiLine=True).csv(folder).fillna("")
 
 
@@ -87,4 +88,5 @@ def write_payloads(batches: DataFrame, folder: str) -> None:
 
 
 def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what `write_payloads` wrote."""
     return spark.read.schema(PAYLOADS).option("mode", "FAILFAST").json(folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmeter.filesystem import Location
+from shelfmeter.frames import value_range
 from shelfmeter.streaming.runner import catch_up, parquet_stream
 
 
@@ -42,7 +43,7 @@ class Backfill:
 
 def in_order_of(rows: DataFrame, column: str) -> Column:
     """A `progress` that follows a numeric column from its least to its greatest value."""
-    least, greatest = (float(value or 0) for value in rows.agg(F.min(column), F.max(column)).first())
+    least, greatest = map(float, value_range(rows, column))
     return (F.col(column) - least) / (greatest - least + 1)
 
 

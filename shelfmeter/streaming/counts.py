@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmeter.frames import sum_if, sums, union_all
+from shelfmeter.frames import local_frame, sum_if, sums, union_all
 from shelfmeter.functions.times import date_of, hour_start
 from shelfmeter.functions.urls import is_asset
 from shelfmeter.operators.cleaning import clean, identify_items
@@ -21,7 +21,7 @@ from shelfmeter.settings import DOWNLOAD, STANDARD, Settings
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.streaming.runner import on_changes, upsert_into
 from shelfmeter.traffic import Traffic
-from shelfmeter.workspace import checkpoint, snapshot
+from shelfmeter.workspace import snapshot
 
 # Visit ids rise with time, so filing verdicts by id range lets a batch rewrite only the latest shards.
 _VISITS_PER_RANGE_LOG2 = 22
@@ -65,13 +65,14 @@ def count_usage(traffic: Traffic, table: Dataset, settings: Settings = STANDARD)
     visits = snapshot(visit_copies(traffic))
 
     def add_gains(gains: DataFrame, batch_id: int) -> None:
-        months = checkpoint(gains.select(*MONTH).distinct())
-        facts = gains.join(within_periods(visits, months, MONTH), traffic.visit_key(MONTH))
+        months = gains.select(*MONTH).distinct()
+        touched = months.collect()
+        in_reach = within_periods(visits, local_frame(table.spark, touched, months.schema), MONTH)
+        facts = gains.join(in_reach, traffic.visit_key(MONTH))
         added = facts.select(*_USAGE_KEY, *((F.col(name) * F.col("copies")).alias(name) for name in metrics))
-        table.overwrite_partitions(_add_once(table.read(months.collect()), added, metrics, batch_id))
+        table.overwrite_partitions(_add_once(table.read(touched), added, metrics, batch_id))
 
-    table.create()
-    return on_changes(_newly_earned(traffic.events, settings), add_gains)
+    return on_changes(_newly_earned(traffic.events, settings), table, add_gains)
 
 
 def _newly_earned(events: DataFrame, settings: Settings) -> DataFrame:
@@ -170,5 +171,4 @@ def rank_downloads(
         contenders = changed.unionByName(holders).groupBy(*window, "identifier").agg(F.max("hits").alias("hits"))
         table.overwrite_partitions(top_k(contenders, window, [F.desc("hits"), "identifier"], k))
 
-    table.create()
-    return on_changes(counts, rerank)
+    return on_changes(counts, table, rerank)

@@ -15,6 +15,7 @@ from shelfmeter.operators.compaction import unique_events
 from shelfmeter.operators.extract import file_events
 from shelfmeter.operators.requests import DECODED_REQUESTS, decode_requests
 from shelfmeter.operators.robots import with_verdict
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.schemas import BIGINT, BOOLEAN, LINES, STORED_EVENTS, TEXT, TIME, schema
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.datasets import Dataset
@@ -47,11 +48,10 @@ def dedupe_stream(events: DataFrame, output: Dataset) -> DataStreamWriter:
     def append_first_copies(batch: DataFrame, batch_id: int) -> None:
         months = batch.select("year", "month").distinct().collect()
         passed = output.read(months).where(F.col("batch") < batch_id)
-        first_copies = unique_events(batch).join(passed, "idlink_va", "left_anti")
+        first_copies = unique_events(salted_join(batch, passed.select("idlink_va"), ["idlink_va"], "left_anti"))
         output.overwrite_partitions(first_copies.withColumn("batch", F.lit(batch_id)))
 
-    output.create()
-    return on_changes(events, append_first_copies)
+    return on_changes(events, output, append_first_copies)
 
 
 def matches_table(spark: SparkSession, path: str) -> Dataset:
@@ -127,4 +127,4 @@ def ingest_requests(lines: DataFrame, sites: DataFrame, store: RequestStore) ->
         for dataset, rows in outputs:
             dataset.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id)).select(dataset.schema.names))
 
-    return on_changes(judged, file_away)
+    return on_changes(judged, store.tallies, file_away)

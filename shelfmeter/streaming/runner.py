@@ -35,23 +35,35 @@ def append_to(rows: DataFrame, dataset: Dataset) -> DataStreamWriter:
     return writer.partitionBy(*dataset.partitions)
 
 
-def on_changes(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Pass each batch's new or changed rows, and its number, to `handle`, which may read them repeatedly.
+def on_changes(rows: DataFrame, table: Dataset, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Pass each batch's new or changed rows, and its number, to `handle`, which updates `table` with them.
 
-    A batch that was cut short comes again after a restart, so handling it twice must do no harm.
+    It may read the rows repeatedly. A batch that was cut short comes again after a restart, so handling it
+    twice must do no harm.
     """
 
     def handle_staged(batch: DataFrame, batch_id: int) -> None:
-        with staged(rows.sparkSession, batch) as changes:
+        _claim(table)
+        with staged(table.spark, batch) as changes:
             handle(changes, batch_id)
 
+    table.create()
     return rows.writeStream.outputMode("update").foreachBatch(handle_staged)
 
 
+def _claim(table: Dataset) -> None:
+    """Tie a table to the running stream. Another checkpoint's batches would number from 0 and pass for replays."""
+    stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    record = table.location / "_stream"
+    if not record.exists():
+        record.write_text(stream_id)
+    elif record.read_text() != stream_id:
+        raise ValueError(f"{table.path} was written under another checkpoint")
+
+
 def upsert_into(rows: DataFrame, table: Dataset, keys: Sequence[str]) -> DataStreamWriter:
     """Keep `table` equal to a streaming aggregation. Rows carry totals, not increments, so a replay is safe."""
-    table.create()
-    return on_changes(rows, lambda changes, _: table.upsert(changes, keys))
+    return on_changes(rows, table, lambda changes, _: table.upsert(changes, keys))
 
 
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, **trigger: bool | str) -> StreamingQuery:

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 from shelfmeter.filesystem import Location
 from shelfmeter.functions.times import date_of
 from shelfmeter.operators.sessions import VISIT_TIMEOUT_SECONDS, bursts, merge_spans
+from shelfmeter.operators.skew import salted_join
 from shelfmeter.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, schema
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.streaming.runner import on_changes
@@ -35,9 +36,13 @@ def track_sessions(
     events: DataFrame, visits: DataFrame, table: Dataset, gap_seconds: int = VISIT_TIMEOUT_SECONDS
 ) -> DataStreamWriter:
     """Keep every visitor's sessions, open ones included, in the `session_table`. `visits` names the visitors."""
-    hits = events.join(visits.select("idvisit", "idvisitor"), "idvisit").select("idvisitor", "idsite", "server_time")
-    table.create()
-    return on_changes(hits, lambda batch, batch_id: merge_batch(batch, batch_id, table, gap_seconds))
+    visitors = visits.select("idvisit", "idvisitor")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with staged(table.spark, salted_join(batch, visitors, ["idvisit"]).drop("idvisit")) as hits:
+            merge_batch(hits, batch_id, table, gap_seconds)
+
+    return on_changes(events.select("idvisit", "idsite", "server_time"), table, merge)
 
 
 def merge_batch(hits: DataFrame, batch_id: int, table: Dataset, gap_seconds: int = VISIT_TIMEOUT_SECONDS) -> None:

@@ -77,7 +77,7 @@ def test_every_stream_catches_up_with_its_inbox(shelfmeter, tables, tmp_path):
     arrived = tables(**arrivals)
     for table in arrivals:
         arrived.read(table).write.parquet(str(tmp_path / "inbox" / table))
-    assert shelfmeter("extract -y 2024 -m 3") == shelfmeter("extract-new") == 0
+    assert shelfmeter("extract-and-publish -y 2024 -m 3") == shelfmeter("extract-new") == 0
     for job in STREAM_JOBS:
         folders = f"--inbox {tmp_path}/inbox --target {tmp_path}/{job} --checkpoint {tmp_path}/progress/{job}"
         assert shelfmeter(f"stream {job} {folders}") == 0 and data_files(tmp_path / job), job

@@ -48,13 +48,13 @@ def deliver(spark, tables, tmp_path):
 def test_handling_every_batch_twice_changes_nothing(spark, awkward, monkeypatch, name):
     on_changes, batches = runner.on_changes, []
 
-    def replaying(rows, handle):
+    def replaying(rows, table, handle):
         def handle_twice(batch, batch_id):
             batches.append(batch_id)
             handle(batch, batch_id)
             handle(batch, batch_id)
 
-        return on_changes(rows, handle_twice)
+        return on_changes(rows, table, handle_twice)
 
     for module in (runner, counts, ingest, sessions):
         monkeypatch.setattr(module, "on_changes", replaying)
@@ -107,6 +107,13 @@ def test_a_verdict_flips_both_ways_as_a_visit_grows(spark, arrivals, deliver, tm
     assert verdicts == [(10, True), (11, False), (12, True)]
 
 
+def test_a_table_refuses_a_second_checkpoint(spark, arrivals, deliver, tmp_path):
+    job = counts.count_hourly(arrivals, counts.hourly_table(spark, str(tmp_path / "hours")))
+    deliver(job, [event(1)])
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        catch_up(spark, job, str(tmp_path / "second"))
+
+
 def test_a_streamed_extract_resumes_and_refuses_batch_writes(spark, tables, arrivals, deliver, tmp_path):
     output = Archive.under(spark, str(tmp_path)).events
     job = ingest.extract_stream(arrivals, tables(log_actions=PAGE_ACTIONS).read("log_actions"), output)
