@@ -6,7 +6,9 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmeter.frames import local_frame
@@ -15,7 +17,7 @@ from shelfmeter.operators.documents import DocumentOptions
 from shelfmeter.operators.grid import run_problems
 from shelfmeter.operators.requests import STANDARD_BATCH_SIZE, batch_requests
 from shelfmeter.periods import DAY, MONTH, Selection
-from shelfmeter.plans import batch, diagnostics, extract, imports, maintenance
+from shelfmeter.plans import batch, diagnostics, extract, imports, incremental, maintenance
 from shelfmeter.plans.documents import Publisher
 from shelfmeter.plans.streams import STREAM_JOBS, StreamJobs
 from shelfmeter.queries.catalog import QUERIES
@@ -45,7 +47,7 @@ def run_extract(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_extract_new(spark: SparkSession, args: Namespace) -> None:
     """Load again the events of just those days that gained any since the last time."""
     home = Deployment(spark, args.settings)
-    extract.load_new_events(Tables(spark, home.path("LOGS")).logs(), home.archive.events)
+    incremental.load_new_events(Tables(spark, home.path("LOGS")).logs(), home.archive.events)
 
 
 def run_documents(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -66,6 +68,19 @@ def run_extract_and_publish(spark: SparkSession, args: Namespace) -> None:
     _publisher(home, args).publish_logs(home.tracker, home.index(selection.grain), selection)
 
 
+def run_refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load and publish again just the months that gained events since the last time."""
+    home = Deployment(spark, args.settings)
+    differences = incremental.refresh_months(
+        Tables(spark, home.path("LOGS")).logs(),
+        _publisher(home, args),
+        home.index(MONTH),
+        open_from=args.open_from,
+        cluster=home.search_cluster(args.connections) if args.send else None,
+    )
+    return differences.groupBy("idsite", "operation").count()
+
+
 def run_year(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the monthly documents of a whole year."""
     home = Deployment(spark, args.settings)
@@ -149,7 +164,10 @@ def run_pack_requests(spark: SparkSession, args: Namespace) -> None:
 def run_send_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     """Send files of tracking requests to the tracker."""
     batches = batch_requests(read_lines(spark, args.paths), args.batch_size)
-    return imports.deliver_requests(batches, http_endpoint(args.url), args.receipts, args.connections)
+    totals = imports.deliver_requests(batches, http_endpoint(args.url), args.receipts, args.connections)
+    if not totals.where("delivered < batches").isEmpty():
+        raise ConnectionError("some batches were not delivered; run again with the same receipts to send just those")
+    return totals
 
 
 def run_convert_dumps(spark: SparkSession, args: Namespace) -> None:
@@ -195,6 +213,11 @@ def _add_document_options(parser: ArgumentParser) -> None:
     parser.add_argument("--ignore-map-files", action="store_true", help="only normalize at sites with a map file")
 
 
+def _add_sending(parser: ArgumentParser) -> None:
+    parser.add_argument("--send", action="store_true", help="do the same in the search cluster")
+    parser.add_argument("--connections", type=int, default=SearchCluster.connections)
+
+
 def _add_batch_ranges(parser: ArgumentParser) -> None:
     parser.set_defaults(run_id=1)
     parser.add_argument("-s", "--site", dest="idsite", type=int, help="one site (default: all within the bounds)")
@@ -235,13 +258,17 @@ def build_parser() -> ArgumentParser:
     _add_period(parser, ["year", "month"], ["day"])
     _add_document_options(parser)
     parser.add_argument("--synchronize", action="store_true", help="also delete documents that no longer arise")
-    parser.add_argument("--send", action="store_true", help="do the same in the search cluster")
-    parser.add_argument("--connections", type=int, default=SearchCluster.connections)
+    _add_sending(parser)
 
     parser = command(run_extract_and_publish)
     _add_period(parser, ["year", "month"], ["day"])
     _add_document_options(parser)
 
+    parser = command(run_refresh)
+    _add_document_options(parser)
+    _add_sending(parser)
+    parser.add_argument("--open-from", type=date.fromisoformat, required=True, help="earlier months are closed")
+
     parser = command(run_year)
     _add_period(parser, ["year"])
     _add_document_options(parser)
@@ -298,13 +325,13 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or 2 if its arguments, settings or inputs are unusable."""
+    """Run one command. Returns 0, or 2 if its arguments, settings, inputs or targets are unusable."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         result = args.run(job_session("shelfmeter"), args)
-    except (ValueError, FileNotFoundError, ConnectionError) as error:
+    except (ValueError, FileNotFoundError, ConnectionError, AnalysisException) as error:
         log.error("%s", error)
         return 2
     if result is not None and args.save:

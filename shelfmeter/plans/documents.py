@@ -18,6 +18,7 @@ from shelfmeter.plans.extract import extract
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.database import TrackerDatabase
+from shelfmeter.sources.datasets import Prefix
 from shelfmeter.sources.index import DocumentIndex
 from shelfmeter.sources.search import SearchCluster, require_accepted
 from shelfmeter.traffic import Logs, Traffic
@@ -55,9 +56,11 @@ class Publisher:
         return written
 
     def publish_month(self, index: DocumentIndex, sites: Sequence[int] | None, year: int, month: int) -> int:
+        """`publish` for one month, which must be given and exist."""
         return self.publish(index, MONTH, Selection(sites, year, month).require("year", "month"))
 
     def publish_day(self, index: DocumentIndex, sites: Sequence[int] | None, year: int, month: int, day: int) -> int:
+        """`publish` for one day, which must be a real date."""
         return self.publish(index, DAY, Selection(sites, year, month, day).require("year", "month", "day"))
 
     def publish_year(self, index: DocumentIndex, sites: Sequence[int] | None, year: int) -> DataFrame:
@@ -72,8 +75,7 @@ class Publisher:
     def publish_periods(self, index: DocumentIndex, periods: DataFrame, grain: Grain) -> DataFrame:
         """Publish any list of site-months or site-days in one pass. Returns each period's outcome."""
         prefixes = periods.select(*grain).collect()
-        traffic = self.archive.traffic_under(self.rules.sites, prefixes)
-        documents = self._build(traffic.narrowed(lambda rows: within_periods(rows, periods, grain)), grain)
+        documents = self._build_periods(periods, prefixes, grain)
         return self._outcomes(periods, index.upsert(documents, prefixes), grain)
 
     def publish_logs(
@@ -96,13 +98,30 @@ class Publisher:
         Unlike `publish`, this deletes documents that no longer arise, except those of skipped sites. A `cluster`
         gets the differences first, so that a run which fails there finds the same ones the next time.
         """
-        published = within_periods(index.create().read(selection), self.rules.usable_sites, ("idsite",))
-        differences = snapshot(diff_documents(published, self.documents(grain, selection)))
+        return self._replace(index, index.create().read(selection), self.documents(grain, selection), cluster)
+
+    def synchronize_periods(
+        self, index: DocumentIndex, periods: DataFrame, grain: Grain, cluster: SearchCluster | None = None
+    ) -> DataFrame:
+        """`synchronize` for any list of site-months or site-days."""
+        prefixes = periods.select(*grain).collect()
+        self._warn_of_skipped(self.rules.statuses(periods.select("idsite").distinct()))
+        published = within_periods(index.create().read_under(prefixes), periods, grain)
+        return self._replace(index, published, self._build_periods(periods, prefixes, grain), cluster)
+
+    def _replace(
+        self, index: DocumentIndex, published: DataFrame, fresh: DataFrame, cluster: SearchCluster | None
+    ) -> DataFrame:
+        differences = snapshot(diff_documents(within_periods(published, self.rules.usable_sites, ("idsite",)), fresh))
         if cluster:
             require_accepted(cluster.apply(differences))
         index.apply(differences)
         return differences
 
+    def _build_periods(self, periods: DataFrame, prefixes: Sequence[Prefix], grain: Grain) -> DataFrame:
+        traffic = self.archive.traffic_under(self.rules.sites, prefixes)
+        return self._build(traffic.narrowed(lambda rows: within_periods(rows, periods, grain)), grain)
+
     def _build(self, traffic: Traffic, grain: Grain) -> DataFrame:
         return build_documents(traffic, self.rules, self.settings, grain, self.options)
 
@@ -111,6 +130,10 @@ class Publisher:
             statuses = self.rules.statuses(traffic.events.select("idsite").distinct(), "full")
         else:
             statuses = self.rules.statuses(site_frame(traffic.events.sparkSession, selection.sites))
+        self._warn_of_skipped(statuses)
+
+    @staticmethod
+    def _warn_of_skipped(statuses: DataFrame) -> None:
         warn_each(log, statuses.where(F.col("status") != "ok"), "Skipping site {idsite}: {status}")
 
     def _outcomes(self, periods: DataFrame, totals: DataFrame, grain: Grain) -> DataFrame:

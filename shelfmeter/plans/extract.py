@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmeter.frames import site_frame, union_all, warn_each
-from shelfmeter.functions.times import date_of, filed_date
+from shelfmeter.functions.times import date_of
 from shelfmeter.operators.extract import extract_events, visits_by_event_day, visits_by_last_action, visits_by_month
-from shelfmeter.operators.grid import calendar, within_periods
-from shelfmeter.periods import DAY, EVERYTHING, MONTH, Grain, Selection, during
+from shelfmeter.operators.grid import calendar
+from shelfmeter.periods import DAY, EVERYTHING, MONTH, Grain, Selection
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.database import TrackerDatabase
-from shelfmeter.sources.datasets import Dataset
 from shelfmeter.traffic import Logs
 from shelfmeter.workspace import checkpoint
 
@@ -129,27 +128,3 @@ def _report(counts: DataFrame, periods: DataFrame, settings: Settings) -> DataFr
     empty = report.where("no_data").groupBy("dataset", "idsite").agg(listed)
     warn_each(log, empty, "No {dataset} for site {idsite} in {periods}")
     return report
-
-
-def load_new_events(logs: Logs, events: Dataset) -> int:
-    """Load again just the site-days that gained events since the last call; return how many there were.
-
-    Ids rise in order of arrival, so the greatest id seen is all that has to be kept. It is recorded beside
-    the dataset after the write, and a run that dies before that is simply repeated.
-    """
-    marks, event_id = events.create().location / "_marks", F.col("idlink_va")
-    mark = max((int(name.removesuffix(".seen")) for name in marks.glob("*.seen")), default=None)
-    arrived = logs.events if mark is None else logs.events.where(event_id > mark)
-    newest = arrived.agg(F.max(event_id)).first()[0]
-    if newest is None:
-        log.info("No events after id %s", mark)
-        return 0
-
-    days = checkpoint(extract_events(replace(logs, events=arrived.where(event_id <= newest))).select(*DAY).distinct())
-    count, first, last = days.agg(F.count("*"), F.min(filed_date()), F.max(filed_date())).first()
-    if count:
-        affected = logs.events.where((event_id <= newest) & during("server_time", first, last))
-        events.replace(within_periods(extract_events(replace(logs, events=affected)), days, DAY), days)
-    (marks / f"{newest}.seen").write_text("")
-    log.info("Loaded %d site-days, up to event %d", count, newest)
-    return count

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmeter.analytics.audience import quarterly_countries
-from shelfmeter.frames import sums
+from shelfmeter.frames import sums, value_range
 from shelfmeter.functions.times import filed_date
 from shelfmeter.operators.cleaning import STANDARD_FILTERS, drop_repeated_visits
 from shelfmeter.operators.documents import DocumentOptions, build_documents
 from shelfmeter.periods import DAY, MONTH, Grain
 from shelfmeter.plans.batch import document_tasks, publish_batch, task_ledger
 from shelfmeter.plans.documents import Publisher
+from shelfmeter.plans.incremental import refresh_months
 from shelfmeter.queries.inputs import identifier_rules
 from shelfmeter.settings import STANDARD
 from shelfmeter.sources.archive import Archive
@@ -64,6 +65,21 @@ def logs_to_documents(spark: SparkSession, folder: str) -> DataFrame:
     return index.read()
 
 
+def documents_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """`logs_to_documents` by two incremental runs: one halfway through the log's ids, and one at its end.
+
+    The second redoes only the months that changed. `operation` is what it did to a document, null if nothing.
+    """
+    logs, index = Tables(spark, folder).logs(), _new_index(spark)
+    archive = Archive.under(spark, scratch_folder(spark, "archive"), MONTH)
+    publisher = Publisher(archive, identifier_rules(spark, folder))
+    halfway = sum(value_range(logs.events, "idlink_va")) // 2
+    refresh_months(replace(logs, events=logs.events.where(F.col("idlink_va") <= halfway)), publisher, index)
+    operations = refresh_months(logs, publisher, index).select("idsite", "id", "operation")
+    published = index.read()
+    return published.join(operations, ["idsite", "id"], "left").select(*published.columns, "operation")
+
+
 def year_load(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """Publish a year's twelve months for all registered sites, and tell how each site-month went."""
     return _publisher(spark, folder).publish_year(_new_index(spark), sites=None, year=year)

@@ -10,7 +10,8 @@ from shelfmeter.operators.grid import task_grid
 from shelfmeter.periods import DAY, MONTH, Grain
 from shelfmeter.plans.batch import batch_tasks, extract_batch
 from shelfmeter.plans.diagnostics import period_contents
-from shelfmeter.plans.extract import extract, extract_period, load_new_events, preview_months
+from shelfmeter.plans.extract import extract, extract_period, preview_months
+from shelfmeter.plans.incremental import load_new_events
 from shelfmeter.plans.maintenance import compact_archive
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.tables import Tables

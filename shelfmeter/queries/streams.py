@@ -63,7 +63,7 @@ def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     tables, backfill, output = _prepare(spark, folder)
     table = counts.hourly_table(spark, output)
     backfill.run(counts.count_hourly(_logged_events(tables, backfill), table))
-    return table.read().drop("date")
+    return table.read().drop("date", "batch")
 
 
 def stream_usage_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,12 @@ class DocumentIndex:
         return self
 
     def read(self, selection: Selection = EVERYTHING) -> DataFrame:
-        return self._dataset.read(self._folders(selection.prefixes())).where(selection.has_filed()).drop("index_name")
+        """The documents of `selection`."""
+        return self.read_under(selection.prefixes()).where(selection.has_filed())
+
+    def read_under(self, periods: Iterable[Prefix]) -> DataFrame:
+        """The documents of the whole months that `periods`, as (idsite, year, month, day), touch."""
+        return self._dataset.read(self._folders(periods)).drop("index_name")
 
     def upsert(self, documents: DataFrame, periods: Iterable[Prefix] | None = None) -> DataFrame:
         """Add `documents`, each replacing the one with its id.

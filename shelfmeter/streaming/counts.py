@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmeter.frames import local_frame, sum_if, sums, union_all
+from shelfmeter.frames import local_frame, sum_if, union_all
 from shelfmeter.functions.times import date_of, hour_start
 from shelfmeter.functions.urls import is_asset
 from shelfmeter.operators.cleaning import clean, identify_items
@@ -32,22 +32,32 @@ _USAGE_KEY = [*MONTH, "identifier", "visitor_country"]
 
 def hourly_table(spark: SparkSession, path: str) -> Dataset:
     """Events and visits per site and hour, in a folder per date."""
-    columns = schema(idsite=BIGINT, hour_start=TIME, events=BIGINT, visits=BIGINT, date=DATE)
+    columns = schema(idsite=BIGINT, hour_start=TIME, events=BIGINT, visits=BIGINT, date=DATE, batch=BIGINT)
     return Dataset(spark, path, columns, ("date",))
 
 
 def count_hourly(events: DataFrame, table: Dataset) -> DataStreamWriter:
     """Keep each site's `events` and exact number of `visits` per hour in the `hourly_table`.
 
-    A stream cannot count distinct values, so a visit's first event in an hour is passed on a second time,
-    to count as the visit.
+    A stream cannot count distinct values. So the state has a row per hour and visit, which counts in the batch
+    that creates it, and a row without a visit for all of the hour's events.
     """
-    key = ["idsite", "hour_start"]
-    hits = events.select("idsite", hour_start("server_time").alias("hour_start"), "idvisit")
-    as_events = hits.select(*key, F.lit(1).alias("events"), F.lit(0).alias("visits"))
-    as_visits = hits.dropDuplicates().select(*key, F.lit(0).alias("events"), F.lit(1).alias("visits"))
-    counts = as_events.union(as_visits).groupBy(*key).agg(*sums(["events", "visits"]))
-    return upsert_into(counts.withColumn("date", date_of("hour_start")), table, key)
+    key, now, is_total = ["idsite", "hour_start", "date"], _batch_time(), F.col("idvisit").isNull()
+    hits = events.select(
+        "idsite",
+        hour_start("server_time").alias("hour_start"),
+        date_of("server_time").alias("date"),
+        F.explode(F.array("idvisit", F.lit(None))).alias("idvisit"),
+    )
+    tallies = hits.withColumn("seen", now).groupBy(*key, "idvisit")
+    tallies = tallies.agg(F.count("*").alias("events"), F.min("seen").alias("seen"))
+    news = tallies.where(is_total | (F.col("seen") == now)).withColumn("visits", (~is_total).cast("bigint"))
+
+    def add_news(batch: DataFrame, batch_id: int) -> None:
+        stored, total = table.read(batch.select("date").distinct().collect()), F.max("events").alias("events")
+        table.overwrite_partitions(_add_once(stored, batch, batch_id, key, ["visits"], total))
+
+    return on_changes(news.select(*key, "events", "visits"), table, add_news)
 
 
 def usage_table(spark: SparkSession, path: str, settings: Settings = STANDARD) -> Dataset:
@@ -70,17 +80,14 @@ def count_usage(traffic: Traffic, table: Dataset, settings: Settings = STANDARD)
         in_reach = within_periods(visits, local_frame(table.spark, touched, months.schema), MONTH)
         facts = gains.join(in_reach, traffic.visit_key(MONTH))
         added = facts.select(*_USAGE_KEY, *((F.col(name) * F.col("copies")).alias(name) for name in metrics))
-        table.overwrite_partitions(_add_once(table.read(touched), added, metrics, batch_id))
+        table.overwrite_partitions(_add_once(table.read(touched), added, batch_id, _USAGE_KEY, metrics))
 
     return on_changes(_newly_earned(traffic.events, settings), table, add_gains)
 
 
 def _newly_earned(events: DataFrame, settings: Settings) -> DataFrame:
-    """Per batch, the visit-items that are new or earn something, with a 1 for each metric earned for the first time.
-
-    In a stream, `current_timestamp` is the batch's own time, and stays the same when the batch is replayed.
-    """
-    now, pair = F.current_timestamp(), ["idvisit", *MONTH, "identifier"]
+    """A batch's visit-items that are new or earn something, with a 1 for each metric earned for the first time."""
+    now, pair = _batch_time(), ["idvisit", *MONTH, "identifier"]
     first_times = [
         F.min(F.when(F.col("action_type") == metric.action_type, F.col("_seen"))).alias(metric.name)
         for metric in settings.event_metrics
@@ -96,14 +103,19 @@ def _newly_earned(events: DataFrame, settings: Settings) -> DataFrame:
     return news.select(*pair, *flags)
 
 
-def _add_once(stored: DataFrame, added: DataFrame, metrics: list[str], batch_id: int) -> DataFrame:
-    """The stored counts plus a batch's. Rows that already include the batch, as after a crash, stay as they are."""
-    replayed = F.max("batch") >= batch_id
-    totals = [
-        F.when(replayed, sum_if(F.col("batch").isNotNull(), name)).otherwise(F.sum(name)).alias(name)
-        for name in metrics
-    ]
-    return union_all([stored, added]).groupBy(*_USAGE_KEY).agg(*totals, F.lit(batch_id).cast("bigint").alias("batch"))
+def _batch_time() -> Column:
+    """Names a batch inside the stream's plan: `current_timestamp` is the batch's own time, also in a replay."""
+    return F.current_timestamp()
+
+
+def _add_once(
+    stored: DataFrame, added: DataFrame, batch_id: int, keys: list[str], counts: list[str], *extra: Column
+) -> DataFrame:
+    """The stored `counts` plus a batch's. Rows that already include the batch, as after a crash, stay as they are."""
+    replayed, is_stored = F.max("batch") >= batch_id, F.col("batch").isNotNull()
+    totals = [F.when(replayed, sum_if(is_stored, name)).otherwise(F.sum(name)).alias(name) for name in counts]
+    merged = union_all([stored, added]).groupBy(*keys).agg(*totals, *extra)
+    return merged.withColumn("batch", F.lit(batch_id).cast("bigint"))
 
 
 def verdict_table(spark: SparkSession, path: str) -> Dataset:

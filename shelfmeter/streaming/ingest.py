@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmeter.frames import broadcast_if_small, sums
 from shelfmeter.functions.text import strip
-from shelfmeter.functions.times import date_of
+from shelfmeter.functions.times import time_slot
 from shelfmeter.operators.compaction import unique_events
 from shelfmeter.operators.extract import file_events
 from shelfmeter.operators.requests import DECODED_REQUESTS, decode_requests
@@ -23,6 +23,8 @@ from shelfmeter.streaming.runner import append_to, on_changes
 
 # A site-day's events are written in slices of about a million ids, so that a busy day has several writers.
 _IDS_PER_FILE_LOG2 = 20
+
+_SALTS, _SALT_SECONDS = 256, 900
 _LINE_OUTCOMES = ["blank", "tracked", "invalid"]
 
 
@@ -65,17 +67,23 @@ def join_streams(
 ) -> DataStreamWriter:
     """Append each event that lies within its visit's time to the `matches_table`, whichever side comes first.
 
-    The date is part of the join key, which spreads a robot that never ends its visit over many tasks.
+    The join is salted by time slot, which spreads a robot that never ends its visit over many tasks. A visit
+    is repeated only for the salts of the slots it spans, usually one or two.
     """
     first, last = "visit_first_action_time", "visit_last_action_time"
-    judged = with_verdict(visits.where(F.col(first) <= F.col(last)), settings)
-    visit_days = judged.withColumn("date", F.explode(F.sequence(date_of(first), date_of(last))))
-    matches = events.withColumn("date", date_of("server_time")).join(visit_days, ["idvisit", "idsite", "date"])
+    first_slot, last_slot, own_slot = (time_slot(time, _SALT_SECONDS) for time in (first, last, "server_time"))
+    salts = F.transform(F.sequence(first_slot, F.least(last_slot, first_slot + _SALTS - 1)), _salt)
+    judged = with_verdict(visits.where(F.col(first) <= F.col(last)), settings).withColumn("salt", F.explode(salts))
+    matches = events.withColumn("salt", _salt(own_slot)).join(judged, ["idvisit", "idsite", "salt"])
     timely = matches.where(F.col("server_time").between(F.col(first), F.col(last)))
     described = timely.withColumnRenamed("location_country", "visitor_country")
     return append_to(described.select(output.schema.names), output)
 
 
+def _salt(slot: Column) -> Column:
+    return F.pmod(slot, F.lit(_SALTS))
+
+
 @dataclass(frozen=True)
 class RequestStore:
     """Decoded requests, the quarantine of invalid lines, and line counts per file; each by `batch`."""

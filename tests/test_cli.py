@@ -52,6 +52,7 @@ def test_batches_and_maintenance(spark, shelfmeter, tmp_path):
     days = "-y 2024 --from-month 3 --to-month 3 --from-day 4 --to-day 6"
     ledger = f"--ledger {tmp_path}/ledger"
     commands = [f"batch-extract {days}", "compact", f"batch-documents {days} {ledger}", "year -y 2024"]
+    commands.append("refresh --open-from 2024-03-01")
     assert [shelfmeter(command) for command in commands] == [0] * len(commands)
     assert rows_of(DocumentIndex(spark, str(tmp_path / "index/days")).read(), "identifier", "day") == [("new", 5)]
     assert rows_of(DocumentIndex(spark, str(tmp_path / "index/months")).read(), "identifier", "day") == [("new", 1)]
@@ -96,6 +97,17 @@ def test_unusable_arguments_fail_with_a_reason(shelfmeter, caplog, command, comp
     assert shelfmeter(command) == 2 and complaint in caplog.text
 
 
+def test_undelivered_requests_fail_the_command(tmp_path, monkeypatch):
+    def unreachable(payload: str, key: str):
+        raise OSError("a made-up outage")
+
+    (tmp_path / "requests.log").write_text(request())
+    command = f"send-requests {tmp_path}/requests.log --url https://tracker.example --receipts {tmp_path}/receipts"
+    for endpoint, exit_code in [(unreachable, 2), (lambda payload, key: {"tracked": 1}, 0)]:
+        monkeypatch.setattr(cli, "http_endpoint", lambda url: endpoint)
+        assert cli.main(command.split()) == exit_code
+
+
 def test_a_query_runs_by_name(awkward, capsys):
     assert cli.main(["query", "source_validation", awkward.folder]) == 0
     assert "map_malformed" in capsys.readouterr().out

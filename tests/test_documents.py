@@ -9,16 +9,18 @@ from shelfmeter import DAY, MONTH, Selection, Settings
 from shelfmeter.operators.documents import DocumentOptions, build_documents, document_schema
 from shelfmeter.plans.batch import document_tasks, publish_batch, task_ledger
 from shelfmeter.plans.documents import Publisher
+from shelfmeter.plans.incremental import refresh_months
 from shelfmeter.queries import documents as queries
 from shelfmeter.queries.definitions import definition
 from shelfmeter.queries.inputs import identifier_rules
 from shelfmeter.schemas import SchemaError
 from shelfmeter.settings import Labels
+from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.sources.index import DocumentIndex
 from shelfmeter.sources.search import export_bulk_requests, read_bulk_requests
 from tests import brute_force
-from tests.made_up import event, lines, run, site, visit
+from tests.made_up import PAGE_ACTIONS, event, lines, run, site, visit
 from tests.support import data_files, database, read_table, rows_of
 
 
@@ -68,6 +70,26 @@ def test_documents_from_the_logs(spark, awkward):
     loaded = [connection.sql(definition(name)).to_arrow_table() for name in ("month_visits", "extracted_events")]
     expected = brute_force.documents(*(rows.to_pylist() for rows in loaded), *inputs(awkward.folder)[2:])
     assert by_id(queries.logs_to_documents(spark, awkward.folder)) == expected
+    assert by_id(queries.documents_refresh(spark, awkward.folder).drop("operation")) == expected
+
+
+def test_a_refresh_redoes_the_open_months_of_a_visit_that_turned_out_a_robot(spark, tables, tmp_path):
+    february, march, april, may = (f"2024-{month:02}-05 10:00" for month in (2, 3, 4, 5))
+    archive, index = Archive.under(spark, str(tmp_path)), DocumentIndex(spark, str(tmp_path / "index"))
+    publisher = Publisher(archive, identifier_rules(spark, tables(site_sources=[site()]).folder))
+    events = [event(1, time=february), event(1, time=march), event(2, time=may)]
+
+    def refresh(actions: int, **options) -> list[tuple]:
+        logs = tables(log_visits=[visit(1, actions=actions), visit(2)], log_events=events, log_actions=PAGE_ACTIONS)
+        return rows_of(refresh_months(logs.logs(), publisher, index, **options), "month", "operation")
+
+    assert refresh(actions=2) == [(2, "add"), (3, "add"), (5, "add")]
+    others = {name for name in data_files(tmp_path) if "month=3" not in name}
+    events.append(event(1, time=april))
+    assert refresh(actions=500, open_from=date(2024, 3, 1)) == [(3, "delete")]
+    written = data_files(tmp_path)
+    assert others < written and rows_of(index.read(), "month") == [(2,), (5,)]
+    assert refresh(actions=500) == [] and data_files(tmp_path) == written
 
 
 def test_a_later_run_replaces_documents_by_id(spark, awkward):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from shelfmeter import DAY, MONTH, Selection
 from shelfmeter.plans.batch import extract_batch
-from shelfmeter.plans.extract import ExtractOptions, extract, extract_period, load_new_events
+from shelfmeter.plans.extract import ExtractOptions, extract, extract_period
+from shelfmeter.plans.incremental import load_new_events
 from shelfmeter.plans.maintenance import compact_archive, migrate_archive
 from shelfmeter.schemas import SchemaError
 from shelfmeter.sources.archive import Archive, read_mixed_depths

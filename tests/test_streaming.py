@@ -1,5 +1,7 @@
 """Late events and replayed batches. The final results are compared with SQL in `test_definitions`."""
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 
@@ -17,6 +19,16 @@ from shelfmeter.streaming.runner import catch_up, parquet_stream
 from tests.made_up import PAGE_ACTIONS, event, site, visit
 from tests.support import assert_matches_sql, data_files, rows_of
 
+WITH_OWN_SINK = [
+    "stream_dedupe_events",
+    "stream_request_ingest",
+    "stream_hourly_volume",
+    "stream_usage_upsert",
+    "stream_robot_verdicts",
+    "stream_top_items",
+    "stream_visitor_sessions",
+]
+
 
 @pytest.fixture
 def arrivals(spark, tmp_path):
@@ -35,31 +47,25 @@ def deliver(spark, tables, tmp_path):
     return deliver
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_dedupe_events",
-        "stream_request_ingest",
-        "stream_usage_upsert",
-        "stream_top_items",
-        "stream_visitor_sessions",
-    ],
-)
-def test_handling_every_batch_twice_changes_nothing(spark, awkward, monkeypatch, name):
-    on_changes, batches = runner.on_changes, []
+def test_handling_every_batch_twice_changes_nothing(spark, awkward, monkeypatch):
+    on_changes, batches = runner.on_changes, defaultdict(list)
 
     def replaying(rows, table, handle):
         def handle_twice(batch, batch_id):
-            batches.append(batch_id)
+            batches[table.path].append(batch_id)
             handle(batch, batch_id)
             handle(batch, batch_id)
 
         return on_changes(rows, table, handle_twice)
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark.newSession(), awkward.folder), definition(name), awkward.folder)
+
     for module in (runner, counts, ingest, sessions):
         monkeypatch.setattr(module, "on_changes", replaying)
-    assert_matches_sql(QUERIES[name](spark, awkward.folder), definition(name), awkward.folder)
-    assert batches == [0, 1, 2]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(compare, WITH_OWN_SINK))
+    assert list(batches.values()) == [[0, 1, 2]] * len(WITH_OWN_SINK)
 
 
 @pytest.mark.parametrize("written", [False, True])
