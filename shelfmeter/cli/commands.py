@@ -1,40 +1,30 @@
-"""The command line: `python -m shelfmeter COMMAND ...`, or `shelfmeter/__main__.py` under spark-submit."""
+"""What each command does. A returned DataFrame is shown or saved."""
 
 from __future__ import annotations
 
-import inspect
-import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from datetime import date
+from argparse import Namespace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmeter.frames import local_frame
 from shelfmeter.operators.cleaning import FILTERS
 from shelfmeter.operators.documents import DocumentOptions
 from shelfmeter.operators.grid import run_problems
-from shelfmeter.operators.requests import STANDARD_BATCH_SIZE, batch_requests
+from shelfmeter.operators.requests import batch_requests
 from shelfmeter.periods import DAY, MONTH, Selection
 from shelfmeter.plans import batch, diagnostics, extract, imports, incremental, maintenance
 from shelfmeter.plans.documents import Publisher
-from shelfmeter.plans.streams import STREAM_JOBS, StreamJobs
+from shelfmeter.plans.streams import StreamJobs
 from shelfmeter.queries.catalog import QUERIES
 from shelfmeter.schemas import BATCH_RUNS
-from shelfmeter.session import job_session
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.deployment import Deployment
 from shelfmeter.sources.endpoint import http_endpoint
-from shelfmeter.sources.search import SearchCluster, export_bulk_requests, require_accepted
+from shelfmeter.sources.search import export_bulk_requests, require_accepted
 from shelfmeter.sources.tables import Tables
 from shelfmeter.sources.text_files import read_lines
 from shelfmeter.streaming.runner import start
 
-log = logging.getLogger("shelfmeter")
-
-Command = Callable[[SparkSession, Namespace], DataFrame | None]
-
 
 def run_extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a month or a day from the tracker into the archive."""
@@ -47,7 +37,7 @@ def run_extract(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_extract_new(spark: SparkSession, args: Namespace) -> None:
     """Load again the events of just those days that gained any since the last time."""
     home = Deployment(spark, args.settings)
-    incremental.load_new_events(Tables(spark, home.path("LOGS")).logs(), home.archive.events)
+    incremental.load_new_events(Tables(spark, home.path("LOGS")).logs(), home.archive.events, open_from=args.open_from)
 
 
 def run_documents(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -196,146 +186,3 @@ def _batch_run(home: Deployment, args: Namespace) -> DataFrame:
     if found := run_problems(runs, home.sites).first():
         raise ValueError(found.problem)
     return runs
-
-
-def _add_period(parser: ArgumentParser, required: Sequence[str], optional: Sequence[str] = ()) -> None:
-    parser.set_defaults(year=None, month=None, day=None)
-    parser.add_argument("-s", "--sites", type=int, nargs="+", help="site ids (default: all)")
-    for part in [*required, *optional]:
-        parser.add_argument(f"-{part[0]}", f"--{part}", type=int, required=part in required)
-
-
-def _add_document_options(parser: ArgumentParser) -> None:
-    parser.add_argument("-t", "--level", choices=["R", "N", "L"], help="default: each site's type")
-    parser.add_argument("--filters", nargs="*", choices=FILTERS, default=["robots", "assets"], help="in order")
-    parser.add_argument("--sum-collisions", action="store_true", help="add up identifiers that remap alike")
-    parser.add_argument("--carry-country", action="store_true", help="let renamed items keep their country")
-    parser.add_argument("--ignore-map-files", action="store_true", help="only normalize at sites with a map file")
-
-
-def _add_sending(parser: ArgumentParser) -> None:
-    parser.add_argument("--send", action="store_true", help="do the same in the search cluster")
-    parser.add_argument("--connections", type=int, default=SearchCluster.connections)
-
-
-def _add_batch_ranges(parser: ArgumentParser) -> None:
-    parser.set_defaults(run_id=1)
-    parser.add_argument("-s", "--site", dest="idsite", type=int, help="one site (default: all within the bounds)")
-    parser.add_argument("--exclude-sites", type=int, nargs="+")
-    parser.add_argument("--dry-run", action="store_true", help="report, but write nothing")
-    when = parser.add_mutually_exclusive_group(required=True)
-    when.add_argument("-y", "--year", type=int)
-    when.add_argument("--date", dest="run_date", help="one day, as yyyy-MM-dd")
-    for part in ("site", "month", "day"):
-        parser.add_argument(f"--from-{part}", type=int)
-        parser.add_argument(f"--to-{part}", type=int)
-
-
-def build_parser() -> ArgumentParser:
-    """A subcommand for each `run_` function, named and described after it."""
-    root = ArgumentParser(prog="shelfmeter", description="Usage statistics for document repositories.")
-    commands = root.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(run: Command, *, settings: bool = True) -> ArgumentParser:
-        name, summary = run.__name__.removeprefix("run_").replace("_", "-"), inspect.getdoc(run)
-        parser = commands.add_parser(name, help=summary, description=summary)
-        parser.set_defaults(run=run)
-        parser.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
-        if settings:
-            parser.add_argument("-c", "--settings", default="settings.ini", metavar="FILE")
-        return parser
-
-    parser = command(run_extract)
-    _add_period(parser, ["year", "month"], ["day"])
-    parser.add_argument("--dry-run", action="store_true", help="report, but write nothing")
-    parser.add_argument("--append", action="store_true", help="add to the period instead of replacing it")
-    parser.add_argument("--ignore-case", action="store_true", help="drop thumbnails whatever their case")
-    parser.add_argument("--visits-by-events", action="store_true", help="file a visit under each day it was active")
-
-    command(run_extract_new)
-
-    parser = command(run_documents)
-    _add_period(parser, ["year", "month"], ["day"])
-    _add_document_options(parser)
-    parser.add_argument("--synchronize", action="store_true", help="also delete documents that no longer arise")
-    _add_sending(parser)
-
-    parser = command(run_extract_and_publish)
-    _add_period(parser, ["year", "month"], ["day"])
-    _add_document_options(parser)
-
-    parser = command(run_refresh)
-    _add_document_options(parser)
-    _add_sending(parser)
-    parser.add_argument("--open-from", type=date.fromisoformat, required=True, help="earlier months are closed")
-
-    parser = command(run_year)
-    _add_period(parser, ["year"])
-    _add_document_options(parser)
-
-    _add_batch_ranges(command(run_batch_extract))
-
-    parser = command(run_batch_documents)
-    _add_batch_ranges(parser)
-    _add_document_options(parser)
-    parser.add_argument("--ledger", required=True, metavar="FOLDER", help="the record of finished tasks")
-
-    parser = command(run_item)
-    _add_period(parser, ["year"], ["month", "day"])
-    parser.add_argument("-i", "--identifier", required=True)
-    parser.add_argument("--remapped", action="store_true", help="the identifier is a new one, not a raw one")
-
-    _add_period(command(run_volume), ["year"], ["month", "day"])
-    command(run_validate)
-
-    parser = command(run_export)
-    _add_period(parser, [], ["year", "month", "day"])
-    parser.add_argument("--target", required=True, metavar="FOLDER")
-
-    parser = command(run_send_documents)
-    _add_period(parser, [], ["year", "month", "day"])
-    parser.add_argument("--connections", type=int, default=SearchCluster.connections)
-
-    parser = command(run_stream)
-    parser.add_argument("job", choices=STREAM_JOBS)
-    parser.add_argument("--inbox", required=True, metavar="FOLDER", help="has a subfolder per table, like log_events")
-    parser.add_argument("--target", required=True, metavar="FOLDER")
-    parser.add_argument("--checkpoint", required=True, metavar="FOLDER", help="the job's progress and state")
-    parser.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes' (default: catch up once)")
-
-    _add_period(command(run_compact), [], ["year", "month"])
-    command(run_migrate).add_argument("--target", required=True, metavar="FOLDER")
-
-    for run in (run_pack_requests, run_send_requests, run_convert_dumps):
-        parser = command(run, settings=False)
-        parser.add_argument("paths", nargs="+", help="plain or gzip files, or folders of them")
-        if run is not run_convert_dumps:
-            parser.add_argument("--batch-size", type=int, default=STANDARD_BATCH_SIZE)
-        if run is run_send_requests:
-            parser.add_argument("--url", required=True, help="the tracker's bulk endpoint")
-            parser.add_argument("--receipts", required=True, metavar="FOLDER", help="the record of sent batches")
-            parser.add_argument("--connections", type=int, default=1)
-        else:
-            parser.add_argument("--target", required=True, metavar="FOLDER")
-
-    parser = command(run_query, settings=False)
-    parser.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    parser.add_argument("tables", help="the folder with the input tables")
-    return root
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or 2 if its arguments, settings, inputs or targets are unusable."""
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-    try:
-        result = args.run(job_session("shelfmeter"), args)
-    except (ValueError, FileNotFoundError, ConnectionError, AnalysisException) as error:
-        log.error("%s", error)
-        return 2
-    if result is not None and args.save:
-        result.write.parquet(args.save)
-    elif result is not None:
-        result.show(100, truncate=80)
-    return 0

@@ -2,6 +2,9 @@
 
 Event ids rise in order of arrival, so the greatest id seen is all that a job has to keep. It records that
 mark last, and a run that dies before then is simply repeated.
+
+Periods that begin before a job's `open_from` date stay as they are. Set it to where the tracker's logs are
+still complete, or a late event would replace a period whose other rows the tracker has forgotten.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ import logging
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmeter.filesystem import Location
@@ -45,10 +48,14 @@ class _Arrivals:
             (self._marks / f"{self.newest}.seen").write_text("")
 
 
-def load_new_events(logs: Logs, events: Dataset) -> int:
+def _open_periods(periods: DataFrame, start: Column, open_from: date | None) -> DataFrame:
+    return checkpoint((periods if open_from is None else periods.where(start >= open_from)).distinct())
+
+
+def load_new_events(logs: Logs, events: Dataset, *, open_from: date | None = None) -> int:
     """Load again just the site-days that gained events since the last call; return how many there were."""
     arrivals = _Arrivals(logs, events.create().location / "_marks")
-    days = checkpoint(extract_events(arrivals.new).select(*DAY).distinct())
+    days = _open_periods(extract_events(arrivals.new).select(*DAY), filed_date(), open_from)
     count, first, last = days.agg(F.count("*"), F.min(filed_date()), F.max(filed_date())).first()
     if count:
         in_reach = replace(logs, events=arrivals.known.events.where(during("server_time", first, last)))
@@ -69,15 +76,12 @@ def refresh_months(
     """Load and publish again just the site-months that new events affect. Returns the documents' differences.
 
     A new event affects its own month and all other months of its visit, which it may unmask as a robot's.
-    Months before `open_from` stay as they are; set it to where the tracker's logs are still complete.
     """
     arrivals = _Arrivals(logs, Location(index.spark, index.path) / "_marks")
     visits = snapshot(visits_by_month(arrivals.known))
     grown = visits.join(arrivals.new.events.select("idvisit").distinct(), "idvisit", "left_semi")
     affected = grown.select(*MONTH).union(extract_events(arrivals.new).select(*MONTH))
-    if open_from:
-        affected = affected.where(filed_month() >= open_from)
-    months = checkpoint(affected.distinct())
+    months = _open_periods(affected, filed_month(), open_from)
 
     publisher.archive.visits.create().replace(within_periods(visits, months, MONTH), months)
     publisher.archive.events.create().replace(within_periods(extract_events(arrivals.known), months, MONTH), months)

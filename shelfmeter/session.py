@@ -24,9 +24,10 @@ _COMMON = {
 
 # Without its native library, Hadoop starts a process for each local file it creates, and another for the
 # file's checksum. That dominates partitioned writes, so make it one process and a cheap one.
+_CHEAP_PROCESSES = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 _ONE_MACHINE = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+    "spark.driver.defaultJavaOptions": f"{_CHEAP_PROCESSES} -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 

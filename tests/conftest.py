@@ -13,13 +13,13 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     # Zones with daylight saving time, different for the session and the JVM: results must not depend on them.
-    jvm_options = f"-XX:+UseParallelGC -Duser.timezone=America/Santiago -Dderby.stream.error.file={work}/derby.log"
+    jvm_options = f"-Duser.timezone=America/Santiago -Dderby.stream.error.file={work}/derby.log"
     options = {
         "spark.checkpoint.dir": str(work / "shared"),
         "spark.sql.warehouse.dir": str(work / "warehouse"),
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Europe/Madrid",
-        "spark.driver.extraJavaOptions": f"{jvm_options} -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": jvm_options,
     }
     session = local_session(8, "4g", options)
     session.sparkContext.setLogLevel("ERROR")

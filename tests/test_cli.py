@@ -78,7 +78,7 @@ def test_every_stream_catches_up_with_its_inbox(shelfmeter, tables, tmp_path):
     arrived = tables(**arrivals)
     for table in arrivals:
         arrived.read(table).write.parquet(str(tmp_path / "inbox" / table))
-    assert shelfmeter("extract-and-publish -y 2024 -m 3") == shelfmeter("extract-new") == 0
+    assert shelfmeter("extract-and-publish -y 2024 -m 3") == shelfmeter("extract-new --open-from 2024-03-01") == 0
     for job in STREAM_JOBS:
         folders = f"--inbox {tmp_path}/inbox --target {tmp_path}/{job} --checkpoint {tmp_path}/progress/{job}"
         assert shelfmeter(f"stream {job} {folders}") == 0 and data_files(tmp_path / job), job
@@ -104,7 +104,7 @@ def test_undelivered_requests_fail_the_command(tmp_path, monkeypatch):
     (tmp_path / "requests.log").write_text(request())
     command = f"send-requests {tmp_path}/requests.log --url https://tracker.example --receipts {tmp_path}/receipts"
     for endpoint, exit_code in [(unreachable, 2), (lambda payload, key: {"tracked": 1}, 0)]:
-        monkeypatch.setattr(cli, "http_endpoint", lambda url: endpoint)
+        monkeypatch.setattr(cli.commands, "http_endpoint", lambda url: endpoint)
         assert cli.main(command.split()) == exit_code
 
 

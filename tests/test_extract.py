@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -88,6 +89,14 @@ def test_an_incremental_load_rewrites_only_days_with_new_events(logs, tables, ar
     assert data_files(tmp_path) == after and archive.events.read().count() == len(EVENTS) + 1
 
 
+def test_a_late_event_does_not_replace_a_closed_day(logs, tables, archive):
+    load_new_events(logs, archive.events)
+    before = rows_of(archive.events.read())
+    forgetful = tables(log_events=[event(9)], log_actions=PAGE_ACTIONS).logs()
+    assert load_new_events(forgetful, archive.events, open_from=date(2024, 4, 1)) == 0
+    assert rows_of(archive.events.read()) == before
+
+
 def test_in_a_batch_the_later_run_wins_and_only_loaded_tasks_write(logs, tables, archive, caplog):
     runs = [
         run(1, run_date="2024-03-05"),
