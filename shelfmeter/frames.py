@@ -30,6 +30,12 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
+def for_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan ahead of work that is heavy per row, unless it already has a split for every core."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Arguments or settings as a DataFrame whose size Spark knows and that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -62,6 +68,15 @@ def grouped(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return rows.groupBy(F.xxhash64(*keys).alias("_prefix"), *keys).agg(*aggregates).drop("_prefix")
 
 
+def join_on_texts(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`left.join(right, keys, how)` with a hash ahead of the keys, to speed up its sorts as in `grouped`.
+
+    The keys must have the same types on both sides.
+    """
+    left, right = (side.withColumn("_prefix", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, ["_prefix", *keys], how).drop("_prefix")
+
+
 def sums(columns: Iterable[str]) -> list[Column]:
     """The sum of each column under its own name."""
     return [F.sum(column).alias(column) for column in columns]

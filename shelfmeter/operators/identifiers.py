@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small, grouped, local_frame
+from shelfmeter.frames import broadcast_if_small, grouped, join_on_texts, local_frame
 from shelfmeter.functions.patterns import is_valid_rule, jvm_rule, python_replace
 from shelfmeter.functions.text import is_blank, normalize_identifier, strip
 from shelfmeter.schemas import BOOLEAN, TEXT, schema
@@ -105,9 +105,8 @@ class IdentifierRules:
             _map_file().alias("_file"),
         )
         targets = self.entries.select("file_name", "old_identifier", "new_identifier")
-        joined = rows.join(broadcast_if_small(rules), "idsite").join(
-            targets.toDF("_file", "identifier", "_target"), ["_file", "identifier"], "left"
-        )
+        ruled = rows.join(broadcast_if_small(rules), "idsite")
+        joined = join_on_texts(ruled, targets.toDF("_file", "identifier", "_target"), ["_file", "identifier"], "left")
         has_regex, target = F.col("_regex").isNotNull(), F.col("_target")
         looked_up = F.coalesce(target, self.normalize(F.col("identifier")))
         return joined.select(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmeter.frames import for_all_cores
 from shelfmeter.operators.requests import (
     decode_requests,
     request_lines,
@@ -16,7 +17,8 @@ from shelfmeter.workspace import scratch_folder
 
 def request_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-blank request line as typed fields, with the item named in its custom variables."""
-    return decode_requests(request_lines(Tables(spark, folder).read("request_lines"))).drop("line")
+    lines = for_all_cores(Tables(spark, folder).read("request_lines"))
+    return decode_requests(request_lines(lines)).drop("line")
 
 
 def request_import_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmeter.frames import for_all_cores
 from shelfmeter.periods import DAY
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.tables import Tables
@@ -54,7 +55,8 @@ def stream_request_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Per request file: how many lines a continuous import stored, quarantined or found blank."""
     tables, backfill, output = _prepare(spark, folder)
     store, lines = ingest.RequestStore.under(spark, output), tables.read("request_lines")
-    backfill.run(ingest.ingest_requests(backfill.stream(lines, in_order_of(lines, "line_no")), tables.sites(), store))
+    arriving = backfill.stream(for_all_cores(lines), in_order_of(lines, "line_no"))
+    backfill.run(ingest.ingest_requests(arriving, tables.sites(), store))
     return store.summary()
 
 
