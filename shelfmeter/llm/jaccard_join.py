@@ -1,0 +1,330 @@
+"""An exact self-join of documents on the Jaccard similarity of their word shingles, by signature trees.
+
+One tree over a whole corpus would prune nothing, since the OR of many unrelated sets has every bit set. So
+the corpus becomes a forest of trees that each fit a task:
+
+1. Documents with equal shingle sets collapse into one set.
+2. Every set gets a few *markers*: rare shingles, chosen so that any two similar sets have one in common
+   (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). Most sets are left with none, and are done.
+3. The others get a home tree, together with their likely partners. A large family fills several trees.
+4. A set visits the other trees that hold one of its markers. Each task traverses a tree against itself and
+   against the tree of a bounded shift of visitors. Every link is found by such a traversal.
+5. Tasks report one spanning link and one count per set, and connected components make the groups.
+
+Shingles are compared by 64-bit hashes, so two of them are confused with a probability of 2^-64.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfmeter.llm.arrays import bounds_of, places_in
+from shelfmeter.llm.batches import arrow_layout, arrow_table, as_lists, derive, map_batches, pack, slices, unpack
+from shelfmeter.llm.joins import look_up
+from shelfmeter.llm.signature_tree import Forest, LinkSummary
+from shelfmeter.llm.words import Words, sort_each
+from shelfmeter.operators.graphs import connected_components
+from shelfmeter.workspace import snapshot
+
+# How common shingles are is kept in a table of this many one-byte slots, whatever the size of the corpus.
+_SLOTS = 1 << 22
+_COUNTING_BYTES = 4 << 20
+_COMMON_FROM = 3
+
+# A token is a shingle's level of commonness followed by this many bits of its hash, so rare ones sort first.
+_HASH_BITS = 57
+
+# Short sets weigh this much, which bounds the number of sets in a tree as well as that of their shingles.
+_LEAST_WEIGHT = 128
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """Documents link if their sets of `width`-word shingles have a Jaccard similarity of at least `threshold`."""
+
+    width: int = 5
+    threshold: float = 0.8
+
+    def __post_init__(self) -> None:
+        if self.width < 1 or not 0 < self.ratio <= 1:
+            raise ValueError("the width must be at least 1, and the threshold above 0 and at most 1")
+
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
+    def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return Words(texts, fold_case=True).shingle_sets(self.width)
+
+    def least_overlap(self, sizes: np.ndarray) -> np.ndarray:
+        """The fewest shingles that sets of these sizes share with a partner, which has at least as many."""
+        return -(-sizes * self.ratio.numerator // self.ratio.denominator)
+
+    def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
+        return sizes - self.least_overlap(sizes) + self._extension(sizes)
+
+    def least_prefix_overlap(self, sizes: np.ndarray) -> np.ndarray:
+        """The fewest tokens that a set's prefix shares with that of a partner."""
+        return self._extension(self.least_overlap(sizes))
+
+    def _extension(self, sizes: np.ndarray) -> np.ndarray:
+        """Longer prefixes must share more than one token, so a short common passage is not enough."""
+        return -(-self.least_overlap(sizes) // 16)
+
+
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, count_links: bool = True, tree_shingles: int = 1 << 18
+) -> DataFrame:
+    """Link the similar ones among `docs` (`doc_id`, `text`), and return one row per input row.
+
+    Words are runs without ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle has
+    them all as its one shingle. The columns are `doc_id`, `n_shingles`, `component_id` (the smallest id that
+    links reach, its own included) and `n_links` (how many other rows it links with directly).
+
+    Counting links means comparing all the trees of a large family of near copies with each other. With
+    `count_links=False` the column is left out, and sets already known to be connected are not compared, so such
+    a family costs no more than its size. `tree_shingles` sizes the tasks and never changes the result.
+
+    A null or wordless text has no shingles and links with nothing. Texts of any length are taken whole. Every
+    row is a document of its own, also if its id is repeated or null; a group that has only null ids has a null
+    `component_id`. An empty table gives no rows. Other columns are ignored.
+    """
+    join = _Join(docs, similarity, tree_shingles)
+    found = look_up(join.rows, join.related_sets(count_links), ["digest"], "left")
+    columns = [F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")]
+    return found.select("doc_id", *columns, *([F.zeroifnull("n_links").alias("n_links")] if count_links else []))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, tree_shingles: int = 1 << 18
+) -> DataFrame:
+    """Keep one row of each group that `jaccard_join` finds: that with the smallest `doc_id`, with all its columns.
+
+    Null ids come last, and a hash of the text decides between equal ids. Of rows that agree in both id and
+    text, any one stays. Rows without words belong to no group and all stay.
+    """
+    join = _Join(docs, similarity, tree_shingles)
+    members = look_up(join.rows, join.related_sets(count_links=False), ["digest"])
+    rivals = snapshot(members.groupBy("group", "doc_id", "locator").agg(F.count("*").alias("repeats")))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.zeroifnull("doc_id").alias("id"), "locator")
+    best = snapshot(rivals.groupBy("group").agg(F.min(rank).alias("best")))
+    judged = look_up(rivals, best, ["group"]).withColumns({"id": rank["id"], "wins": rank == F.col("best")})
+    surplus = snapshot(judged.where(~F.col("wins") | (F.col("repeats") > 1)).select("id", "locator", "wins"))
+
+    keys = ["id", "locator"]
+    keyed = docs.select(F.struct("*").alias("row"), F.zeroifnull("doc_id").alias("id"), _locator())
+    kept = look_up(keyed, surplus, keys, "left_anti")
+    if not (repeated := surplus.where("wins")).isEmpty():
+        kept = kept.unionByName(look_up(keyed, repeated, keys, "left_semi").dropDuplicates(keys))
+    return kept.select("row.*")
+
+
+def _locator() -> Column:
+    """Finds a row again in a later scan, however that is split."""
+    return F.xxhash64("doc_id", "text").alias("locator")
+
+
+class _Join:
+    """The tables of one join, each stored in the shared folder.
+
+    `rows` has one row per document, `sets` one per distinct shingle set, `homes` one per set that may have a
+    partner, and `markers` one per marker of such a set.
+    """
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, tree_shingles: int) -> None:
+        self.docs = docs.select("doc_id", _locator(), "text")
+        self.similarity = similarity
+        self.tree_shingles = tree_shingles
+        described = snapshot(_describe(self.docs, similarity).withColumn("set", F.monotonically_increasing_id()))
+        self.rows = described.select("doc_id", "locator", "size", "digest")
+        firsts = [F.min(name).alias(name) for name in ("set", "doc_id", "locator", "size", "needed")]
+        self.sets = snapshot(described.where("size > 0").groupBy("digest").agg(*firsts, F.count("*").alias("copies")))
+        markers = snapshot(_markers(described, self.sets))
+        self.homes = snapshot(self._homes(markers))
+        self.markers = snapshot(markers.join(self.homes, "set").select("set", "token", "home"))
+
+    def related_sets(self, count_links: bool) -> DataFrame:
+        """The `group`, `component_id` and `n_links` of each `digest` that has copies or partners."""
+        linked = self._all_links() if count_links else self._enough_links()
+        related = self.sets.join(linked, "set", "left").where((F.col("copies") > 1) | F.col("group").isNotNull())
+        n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+        related = snapshot(related.select("digest", "doc_id", F.coalesce("group", "set").alias("group"), n_links))
+        names = snapshot(related.groupBy("group").agg(F.min("doc_id").alias("component_id")))
+        return look_up(related.drop("doc_id"), names, ["group"])
+
+    def _homes(self, markers: DataFrame) -> DataFrame:
+        """A set's `family` is the first holder of its most widely held markers. Families are dealt to trees."""
+        family = F.min_by("first_holder", F.struct(-F.floor(F.log2("holders")), "first_holder")).alias("family")
+        weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+        members = markers.groupBy("set").agg(family).join(self.sets, "set")
+        members = snapshot(members.select("set", "family", "digest", "locator", "copies", weight))
+        trees = max(1, math.ceil((members.agg(F.sum("weight")).first()[0] or 0) / self.tree_shingles))
+        split = look_up(members, self._portions(members, "family"), ["family"], "left")
+        home = (F.pmod(F.xxhash64("family"), F.lit(trees)) + _portion()) % trees
+        return split.withColumn("home", home).drop("portions")
+
+    def _portions(self, sets: DataFrame, key: str) -> DataFrame:
+        """The keys whose sets outweigh one tree, and into how many `portions` they must be split."""
+        portions = F.least(F.ceil(F.sum("weight") / self.tree_shingles), F.count("*")).alias("portions")
+        return snapshot(sets.groupBy(key).agg(portions).where("portions > 1"))
+
+    def _all_links(self) -> DataFrame:
+        """Of two sets with different homes only one travels, so every link is counted once."""
+        visits = self._visits(self.markers).where(F.col("tree") < F.col("home"))
+        found = self._traverse(visits, at_home=True)
+        return _groups(found).join(found.groupBy("set").agg(F.sum("links").alias("links")), "set")
+
+    def _enough_links(self) -> DataFrame:
+        """First every set visits one tree, the same for its whole family, which connects nearly all of it.
+
+        Then only those travel that are outside the largest group among the holders of one of their markers.
+        That is true of at least one end of any link between different groups.
+        """
+        first_trees = self.markers.groupBy("token").agg(F.min("home").alias("tree"), F.max("home").alias("last"))
+        reached = look_up(self.markers, snapshot(first_trees.where("tree < last")), ["token"]).where("tree < home")
+        groups = snapshot(_groups(self._traverse(reached.groupBy("set").agg(F.min("tree").alias("tree")), at_home=True)))
+
+        grouped = snapshot(self.markers.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set")))
+        largest = F.max_by("group", F.struct("count", "group")).alias("largest")
+        contested = grouped.groupBy("token", "group").count().groupBy("token").agg(largest, F.count("*").alias("n"))
+        outsiders = look_up(grouped, snapshot(contested.where("n > 1")), ["token"]).where("group != largest")
+        visits = snapshot(self._visits(outsiders).where(F.col("tree") != F.col("home")))
+        if not visits.isEmpty():
+            groups = _groups(self._traverse(visits, at_home=False).drop("links").unionByName(groups))
+        return groups.withColumn("links", F.lit(0))
+
+    def _visits(self, travellers: DataFrame) -> DataFrame:
+        """Pair each `set` with every `tree` that holds one of its given markers.
+
+        The markers of a family nearly all lead to the same trees, so they are first reduced to distinct routes.
+        """
+        hosts = self.markers.select("token", F.col("home").alias("tree")).distinct()
+        routes = hosts.groupBy("token").agg(F.bit_xor(F.xxhash64("tree")).alias("route"), F.count("*").alias("n"))
+        routes = snapshot(routes.where("n > 1").drop("n"))
+        stops = look_up(self.markers, routes, ["token"]).select("route", F.col("home").alias("tree")).distinct()
+        journeys = look_up(travellers, routes, ["token"]).select("set", "home", "route").distinct()
+        return journeys.join(stops, "route").select("set", "home", "tree").distinct()
+
+    def _traverse(self, visits: DataFrame, *, at_home: bool) -> DataFrame:
+        """Run the traversals for these visits and, if `at_home`, those of every tree against itself."""
+        visitors = snapshot(visits.select("set", "tree").join(self.homes, "set").drop("home"))
+        residents = self.homes.withColumnRenamed("home", "tree")
+        if not at_home:
+            residents = residents.join(visitors.select("tree").distinct(), "tree", "left_semi")
+        seats = residents.withColumn("visitor", F.lit(False)).unionByName(visitors.withColumn("visitor", F.lit(True)))
+        seats = look_up(seats, self._portions(visitors, "tree"), ["tree"], "left")
+        every_shift = F.sequence(F.lit(0).cast("bigint"), F.coalesce("portions", F.lit(1)) - 1)
+        shift = F.explode(F.when(F.col("visitor"), F.array(_portion())).otherwise(every_shift)).alias("shift")
+
+        wanted = self.homes if at_home else snapshot(seats.select("locator").distinct())
+        texts = look_up(self.docs, wanted.select("locator"), ["locator"], "left_semi").select("text")
+        shingled = _with_shingles(texts, self.similarity).dropDuplicates(["digest"])
+        seated = shingled.join(seats, "digest").select("tree", shift, "visitor", "family", "set", "copies", "shingles")
+        return snapshot(_links_by_tree(seated, self.similarity.ratio, at_home))
+
+
+def _portion() -> Column:
+    return F.pmod(F.xxhash64("digest"), F.coalesce("portions", F.lit(1)))
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("set", "group").toDF("source", "target")).toDF("set", "group")
+
+
+def _commonness(docs: DataFrame, similarity: Similarity) -> np.ndarray:
+    """For each slot, the logarithm of how often its shingles recur among documents that lie close together.
+
+    It only orders the shingles, so that boilerplate stays out of the prefixes. Any order gives the same links.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        totals = np.zeros(_SLOTS, np.uint32)
+        for part in slices(batches, ["text"], _COUNTING_BYTES):
+            hashes = np.sort(similarity.shingle_sets(part["text"])[0])
+            later = hashes[_COMMON_FROM - 1 :]
+            np.add.at(totals, later[later == hashes[: len(later)]] % _SLOTS, np.uint32(1))
+        slots = np.flatnonzero(totals)
+        yield slots, totals[slots]
+
+    counted = map_batches(docs.select("text"), "slot int, n bigint", count)
+    found = counted.groupBy("slot").agg((F.log2(F.sum("n")) + 1).cast("tinyint").alias("level")).toArrow()
+    levels = np.zeros(_SLOTS, np.uint8)
+    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
+    return levels
+
+
+def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace each text by the `size`, `digest` and `prefix` of its set, and the prefix overlap `needed`."""
+    levels = docs.sparkSession.sparkContext.broadcast(_commonness(docs, similarity))
+
+    def describe(texts: pa.Array) -> tuple:
+        hashes, bounds = similarity.shingle_sets(texts)
+        sizes = np.diff(bounds)
+        tokens = levels.value[hashes % _SLOTS].astype(np.uint64) << _HASH_BITS | hashes >> 64 - _HASH_BITS
+        sort_each(tokens, bounds)
+        lengths = similarity.prefix_lengths(sizes)
+        prefixes = as_lists(tokens[places_in(bounds) < np.repeat(lengths, sizes)].view(np.int64), bounds_of(lengths))
+        return sizes, _digests(pack(hashes, bounds)), prefixes, similarity.least_prefix_overlap(sizes)
+
+    return derive(docs, ["text"], "size bigint, digest binary, prefix array<bigint>, needed bigint", describe)
+
+
+def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingle(batch: pa.Array) -> tuple:
+        sets = pack(*similarity.shingle_sets(batch))
+        return _digests(sets), sets
+
+    return derive(texts, ["text"], "digest binary, shingles binary", shingle)
+
+
+def _digests(sets: pa.Array) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(shingles) for shingles in sets.to_pylist()]
+
+
+def _markers(described: DataFrame, sets: DataFrame) -> DataFrame:
+    """The prefix tokens that a set shares with others, less the `needed` - 1 most widely held.
+
+    Partners share at least `needed` of them, so the rarest of those is left to both.
+    """
+    postings = described.select("set", F.explode("prefix").alias("token"))
+    # A rare token is in hardly any document of each stretch of the corpus, so no window is hot.
+    rare = F.col("token") < 1 << _HASH_BITS
+    counted = postings.where(rare).withColumn("n", F.count("*").over(Window.partitionBy("token")))
+    recurring = counted.where("n > 1").drop("n").unionByName(postings.where(~rare))
+    held = snapshot(recurring.join(sets.select("set", "needed"), "set"))
+    tokens = held.groupBy("token").agg(F.count("*").alias("holders"), F.min("set").alias("first_holder"))
+    shared = look_up(held, snapshot(tokens.where("holders > 1")), ["token"])
+    position = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("holders"), F.desc("token")))
+    return shared.withColumn("position", position).where("position >= needed").drop("position", "needed")
+
+
+def _links_by_tree(seated: DataFrame, threshold: Fraction, at_home: bool) -> DataFrame:
+    """For each `set` with partners in a traversal: a `group` mate, and the documents that it `links` with."""
+    columns = "set bigint, group bigint, links bigint"
+    layout = arrow_layout(columns)
+
+    def traverse(seats: pa.Table) -> pa.Table:
+        seats = seats.sort_by([("visitor", "ascending"), ("family", "ascending"), ("length", "ascending")])
+        forest = Forest(*unpack(seats["shingles"].combine_chunks(), np.uint64), seats["family"].to_numpy())
+        first_visitor = int(np.count_nonzero(~seats["visitor"].to_numpy()))
+        home = forest.tree(0, first_visitor)
+        others = [home] if at_home and seats["shift"][0].as_py() == 0 else []
+        if first_visitor < len(seats):
+            others.append(forest.tree(first_visitor, len(seats)))
+        summary = LinkSummary(seats["copies"].to_numpy())
+        for other in others:
+            for left, right in forest.links(home, other, threshold):
+                summary.add(left, right)
+        ids, linked = seats["set"].to_numpy(), summary.links > 0
+        return arrow_table(layout, (ids[linked], ids[summary.roots[linked]], summary.links[linked]))
+
+    return seated.withColumn("length", F.length("shingles")).groupBy("tree", "shift").applyInArrow(traverse, columns)

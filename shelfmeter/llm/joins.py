@@ -1,0 +1,34 @@
+"""Joining a large table to one that is usually small, but grows with the corpus."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
+
+from shelfmeter.operators.skew import salted_join
+
+BROADCAST_BYTE_LIMIT = 32 << 20
+_ENTRY_OVERHEAD_BYTES = 32
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`rows.join(table, keys, how)` for a `table` that is cheap to read, such as a snapshot.
+
+    The table is measured first. Up to `BROADCAST_BYTE_LIMIT` it is broadcast, and `rows` stay where they are.
+    Beyond that both sides are shuffled, with every hot key of `rows` spread over several tasks.
+    """
+    if size_in_bytes(table) <= BROADCAST_BYTE_LIMIT:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """About how much memory the rows take as the hashed side of a join."""
+    row_bytes = F.lit(_ENTRY_OVERHEAD_BYTES + 8 * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if not isinstance(field.dataType, (NumericType, BooleanType)):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]

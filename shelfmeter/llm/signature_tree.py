@@ -1,0 +1,134 @@
+"""Signature trees: what one task does with the bounded share of a similarity join that Spark hands it.
+
+A node stands for a run of sets. It holds the OR of their token bitmaps and the range of their sizes, which
+together bound the overlap of any set below it with any set below another node.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+
+from shelfmeter.llm.arrays import bounds_of, owners_of, sums_by
+
+# Sets that are likely alike gain little from pruning, and are compared fastest in large leaves.
+_LEAF_SETS = 8
+_LEAF_SETS_IF_ALIKE = 128
+_COLUMNS_PER_PRODUCT = 1 << 14
+
+
+@dataclass(frozen=True, eq=False)
+class Node:
+    """The sets from `start` to `stop`. A leaf also has the `matrix` of which set holds which of its `tokens`."""
+
+    start: int
+    stop: int
+    bitmap: int
+    smallest: int
+    largest: int
+    children: tuple[Node, ...] = ()
+    tokens: np.ndarray | None = None
+    matrix: np.ndarray | None = None
+
+
+class Forest:
+    """Builds trees over runs of the given sets, all with the same bit for the same token.
+
+    Sets with the same `family` are expected to be alike. They must be adjacent, and are best ordered by size.
+    A token that only one set has adds to no overlap, so it gets no bit.
+    """
+
+    def __init__(self, tokens: np.ndarray, bounds: np.ndarray, families: np.ndarray) -> None:
+        _, codes, holders = np.unique(tokens, return_inverse=True, return_counts=True)
+        shared = holders[codes] > 1
+        self.sizes = np.diff(bounds)
+        self._bits = (np.cumsum(holders > 1) - 1)[codes[shared]]
+        self._bounds = bounds_of(sums_by(shared, bounds))
+        self._borders = np.flatnonzero(families[1:] != families[:-1]) + 1
+
+    def tree(self, start: int, stop: int) -> Node:
+        borders = self._borders[slice(*np.searchsorted(self._borders, [start + 1, stop]))]
+        if stop - start <= (_LEAF_SETS if len(borders) else _LEAF_SETS_IF_ALIKE):
+            return self._leaf(start, stop)
+        middle = int(borders[len(borders) // 2]) if len(borders) else (start + stop) // 2
+        left, right = self.tree(start, middle), self.tree(middle, stop)
+        smallest, largest = min(left.smallest, right.smallest), max(left.largest, right.largest)
+        return Node(start, stop, left.bitmap | right.bitmap, smallest, largest, (left, right))
+
+    def _leaf(self, start: int, stop: int) -> Node:
+        bounds, sizes = self._bounds[start : stop + 1], self.sizes[start:stop]
+        tokens, columns = np.unique(self._bits[bounds[0] : bounds[-1]], return_inverse=True)
+        matrix = np.zeros((stop - start, len(tokens)), bool)
+        matrix[owners_of(bounds), columns] = True
+        bits = np.zeros(tokens.max(initial=0) + 1, bool)
+        bits[tokens] = True
+        bitmap = int.from_bytes(np.packbits(bits, bitorder="little"), "little")
+        return Node(start, stop, bitmap, int(sizes.min()), int(sizes.max()), tokens=tokens, matrix=matrix)
+
+    def links(self, one: Node, other: Node, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of the sets that reach `threshold` between two trees, or within one, each pair once."""
+        for left, right in leaf_pairs(one, other, threshold):
+            overlaps = _overlaps(left, right)
+            unions = self.sizes[left.start : left.stop, None] + self.sizes[right.start : right.stop] - overlaps
+            linked = overlaps * threshold.denominator >= unions * threshold.numerator
+            rows, columns = np.nonzero(np.triu(linked, 1) if left is right else linked)
+            yield rows + left.start, columns + right.start
+
+
+def leaf_pairs(one: Node, other: Node, threshold: Fraction) -> Iterator[tuple[Node, Node]]:
+    """Descend both trees together, and yield the pairs of leaves that no bound rules out."""
+    pending = [(one, other)]
+    while pending:
+        left, right = pending.pop()
+        if not may_link(left, right, threshold):
+            continue
+        if not left.children and not right.children:
+            yield left, right
+        elif left is right:
+            first, second = left.children
+            pending += [(first, first), (first, second), (second, second)]
+        elif not right.children or (left.children and left.stop - left.start >= right.stop - right.start):
+            pending += [(child, right) for child in left.children]
+        else:
+            pending += [(left, child) for child in right.children]
+
+
+def may_link(one: Node, other: Node, threshold: Fraction) -> bool:
+    """Whether the largest overlap that two nodes allow, over the smallest union it allows, reaches `threshold`."""
+    overlap = min((one.bitmap & other.bitmap).bit_count(), one.largest, other.largest)
+    union = max(one.smallest, overlap) + max(other.smallest, overlap) - overlap
+    return overlap * threshold.denominator >= union * threshold.numerator
+
+
+def _overlaps(left: Node, right: Node) -> np.ndarray:
+    _, in_left, in_right = np.intersect1d(left.tokens, right.tokens, assume_unique=True, return_indices=True)
+    overlaps = np.zeros((len(left.matrix), len(right.matrix)), np.int64)
+    for first in range(0, len(in_left), _COLUMNS_PER_PRODUCT):
+        part = slice(first, first + _COLUMNS_PER_PRODUCT)
+        one, other = left.matrix[:, in_left[part]], right.matrix[:, in_right[part]]
+        overlaps += (one.astype(np.float32) @ other.astype(np.float32).T).astype(np.int64)
+    return overlaps
+
+
+class LinkSummary:
+    """Folds any number of links into two numbers per set, so that no pair has to leave the task.
+
+    `roots` has the first set of each one's connected group, and `links` the summed weight of its partners.
+    """
+
+    def __init__(self, weights: np.ndarray) -> None:
+        self._weights = weights
+        self.roots = np.arange(len(weights))
+        self.links = np.zeros(len(weights), np.int64)
+
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
+        np.add.at(self.links, left, self._weights[right])
+        np.add.at(self.links, right, self._weights[left])
+        while (apart := self.roots[left] != self.roots[right]).any():
+            left, right = self.roots[left[apart]], self.roots[right[apart]]
+            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(shortened := self.roots[self.roots], self.roots):
+                self.roots = shortened
