@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmeter.frames import broadcast_if_small, local_frame
+from shelfmeter.schemas import BIGINT, INT, schema
+from shelfmeter.workspace import snapshot
+
 _LINES_PER_BLOCK_LOG2 = 14
 
 
@@ -19,6 +24,17 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's place in `order`, from 0. Tasks number their own ranges, and only their counts are gathered."""
+    marks = {"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranges = snapshot(rows.orderBy(*order).withColumns(marks))
+    extents = sorted(ranges.groupBy("_task").agg(F.min(name), F.count("*")).collect())
+    starts = accumulate((count for *_, count in extents), initial=0)
+    shifts = [(task, start - first) for (task, first, _), start in zip(extents, starts)]
+    shifts = broadcast_if_small(local_frame(rows.sparkSession, shifts, schema(_task=INT, _shift=BIGINT)))
+    return ranges.join(shifts, "_task").select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+
+
 def over_preceding(
     rows: DataFrame,
     keys: Sequence[str],
