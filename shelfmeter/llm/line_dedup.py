@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfmeter.llm.arrays import bounds_of, owners_of, sums_by
 from shelfmeter.llm.batches import arrow_layout, arrow_table, as_bytes, as_lists, derive, map_batches, slices
-from shelfmeter.llm.joins import look_up
 from shelfmeter.llm.perfect_hash import PerfectHash
+from shelfmeter.llm.rows import ADDRESS, address, unwrapped, wrapped
+from shelfmeter.llm.tables import look_up, store
 from shelfmeter.workspace import snapshot
 
 _RESULT = "text string, n_lines bigint, n_dropped bigint"
@@ -59,13 +60,12 @@ def build_line_index(docs: DataFrame, *, min_chars: int = 20, lines_per_shard: i
     """Count the documents of every line key, and store the index in the shared folder."""
     hashed = _hash_lines(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text"), min_chars)
     figures = F.count_distinct("doc_id").alias("documents"), F.max("doc_id").cast("bigint").alias("keeper")
-    recurring = snapshot(hashed.groupBy("high", "low").agg(*figures).where("documents > 1"))
-    n_lines = recurring.count()
-    n_shards = max(1, math.ceil(n_lines / lines_per_shard))
+    recurring = store(hashed.groupBy("high", "low").agg(*figures).where("documents > 1"))
+    n_shards = max(1, math.ceil(recurring.count / lines_per_shard))
     layout = arrow_layout(_SHARD)
-    sharded = recurring.withColumn("shard", _shard_of(n_shards)).groupBy("shard")
+    sharded = recurring.rows.withColumn("shard", _shard_of(n_shards)).groupBy("shard")
     shards = sharded.applyInArrow(lambda lines: pa.Table.from_pylist([_Shard.build(lines)], layout), _SHARD)
-    return LineIndex(snapshot(shards), n_shards, n_lines, min_chars)
+    return LineIndex(snapshot(shards), n_shards, recurring.count, min_chars)
 
 
 def drop_indexed_lines(
@@ -178,12 +178,11 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, min_documents: int) -> Da
 
 
 def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int, probes_per_task: int) -> DataFrame:
-    keys = [F.zeroifnull("doc_id").cast("bigint").alias("id"), F.xxhash64("doc_id", "text").alias("locator")]
-    hashed = _hash_lines(docs.select("doc_id", *keys, "text"), index.min_chars)
+    hashed = _hash_lines(docs.select("doc_id", *address(), "text"), index.min_chars)
     probes = snapshot(hashed.withColumn("shard", _shard_of(index.n_shards)))
 
     # A shard with many probes, such as that of a line in every third document, is served by several tasks.
-    loads = snapshot(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("tasks")))
+    loads = store(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("tasks")))
     task = F.pmod(F.xxhash64("locator", "position", "_metadata.row_index"), F.lit(1 << 62)).alias("task")
     spread = look_up(probes.select("*", task), loads, ["shard"]).withColumn("task", F.col("task") % F.col("tasks"))
     every_task = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tasks") - 1))
@@ -194,12 +193,12 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int, prob
         for row in shards.to_pylist():
             high, low = asked["high"].to_numpy(), asked["low"].to_numpy()
             dropped = _Shard(row).drops(high, low, asked["doc_id"].combine_chunks(), min_documents)
-        return asked.select(["id", "locator", "position"]).filter(dropped)
+        return asked.select([*ADDRESS, "position"]).filter(dropped)
 
     paired = spread.groupBy("shard", "task").cogroup(copies.groupBy("shard", "task"))
     answers = paired.applyInArrow(answer, "id bigint, locator bigint, position int")
     listed = F.array_join(F.collect_set("position").cast("array<string>"), " ").alias("positions")
-    verdicts = snapshot(answers.groupBy("id", "locator").agg(listed))
+    verdicts = store(answers.groupBy(*ADDRESS).agg(listed))
 
     def clean(texts: pa.Array, positions: pa.Array) -> tuple:
         lines = _Lines(texts)
@@ -208,6 +207,5 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int, prob
         return lines.without(firsts + lists.flatten().cast(pa.int64()).to_numpy())
 
     # The positions travel under the name of a column that the result replaces, so they clash with no other.
-    keyed = docs.drop("n_dropped").select(F.struct("*").alias("row"), *keys)
-    judged = look_up(keyed, verdicts, ["id", "locator"], "left").select("row.*", F.col("positions").alias("n_dropped"))
-    return derive(judged, ["text", "n_dropped"], _RESULT, clean)
+    judged = look_up(wrapped(docs.drop("n_dropped"), *address()), verdicts, ADDRESS, "left")
+    return derive(unwrapped(judged, F.col("positions").alias("n_dropped")), ["text", "n_dropped"], _RESULT, clean)

@@ -15,16 +15,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmeter.llm.joins import BROADCAST_BYTE_LIMIT, look_up, size_in_bytes
+from shelfmeter.llm.rows import unwrapped, wrapped
+from shelfmeter.llm.tables import Table, look_up, store
 from shelfmeter.llm.words import WORD_PATTERN
-from shelfmeter.operators.ordering import over_preceding
-from shelfmeter.workspace import LoopState, snapshot
+from shelfmeter.operators.ordering import numbered
+from shelfmeter.workspace import snapshot
 
 Weigh = Callable[[DataFrame], DataFrame]
 
 _MAX_NEWTON_STEPS = 100
 _RELATIVE_TOLERANCE = 1e-6
 _PRIORITY_BANDS = 1 << 14
+_SOURCES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,8 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigh:
     """Give the sources the weights of `cycle` again and again, in order of code points, with null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        order = F.col("source").asc_nulls_last()
-        ranges = sources.repartitionByRange(math.ceil((size_in_bytes(sources) + 1) / BROADCAST_BYTE_LIMIT), order)
-        ranges = snapshot(ranges.withColumns({"range": F.spark_partition_id(), "all": F.lit(0)}))
-        ranked = over_preceding(ranges, ["all"], F.col("range"), [order], totals={"before": F.lit(1)})
-        weight = F.lit([float(value) for value in cycle])[(F.col("before") % len(cycle)).cast("int")]
+        ranked = numbered(sources, [F.col("source").asc_nulls_last()], "place")
+        weight = F.lit([float(value) for value in cycle])[(F.col("place") % len(cycle)).cast("int")]
         return ranked.select("source", weight.alias("weight"))
 
     return weigh
@@ -86,8 +85,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of `docs`, with all its columns, as many times as `plan_mix` says."""
     sources = _solve(snapshot(docs.select(*_measures(recipe))), recipe)
-    planned = _with_copies(docs.select(F.struct("*").alias("row"), *_measures(recipe)), sources, recipe)
-    return planned.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    planned = _with_copies(wrapped(docs, *_measures(recipe)), sources, recipe)
+    return unwrapped(planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
 
 def _key() -> Column:
@@ -120,19 +119,19 @@ def _priority(rate: Column) -> Column:
     return F.when(fraction > 0, against / (against + (1 - F.col("draw")) * fraction))
 
 
-def _with_copies(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _with_copies(sized: DataFrame, sources: Table, recipe: Recipe) -> DataFrame:
     rated = look_up(sized, sources, ["key"]).withColumn("rate", _rate(recipe))
     rounded_up = F.coalesce(_priority(F.col("rate")) <= F.col("cutoff"), F.lit(False))
     return rated.withColumn("copies", F.floor("rate").cast("int") + rounded_up.cast("int"))
 
 
-def _solve(sized: DataFrame, recipe: Recipe) -> DataFrame:
+def _solve(sized: DataFrame, recipe: Recipe) -> Table:
     """One row per source: its `source_size`, `target`, `tilt`, and the `cutoff` priority for rounding up."""
     histogram = snapshot(sized.groupBy("key", "size").agg(F.sum("size").alias("words")))
-    totals = snapshot(histogram.groupBy("key").agg(F.sum("words").alias("source_size")))
-    tasks = math.ceil((size_in_bytes(totals) + 1) / BROADCAST_BYTE_LIMIT)
-    tilted = _tilts(histogram, _targets(totals, recipe).coalesce(tasks), recipe, tasks)
-    return snapshot(tilted.join(_cutoffs(sized, tilted, recipe), "key", "left").coalesce(tasks))
+    totals = store(histogram.groupBy("key").agg(F.sum("words").alias("source_size")))
+    tasks = 1 + totals.count // _SOURCES_PER_TASK
+    tilted = _tilts(histogram, _targets(totals.rows, recipe), recipe, tasks)
+    return store(tilted.rows.join(_cutoffs(sized, tilted, recipe), "key", "left").coalesce(tasks))
 
 
 def _targets(totals: DataFrame, recipe: Recipe) -> DataFrame:
@@ -150,7 +149,7 @@ def _targets(totals: DataFrame, recipe: Recipe) -> DataFrame:
         level = raised
 
 
-def _tilts(histogram: DataFrame, sources: DataFrame, recipe: Recipe, tasks: int) -> DataFrame:
+def _tilts(histogram: DataFrame, sources: DataFrame, recipe: Recipe, tasks: int) -> Table:
     """Newton's method for all sources at once, with one aggregation of the histogram of sizes per step.
 
     The dual's gradient is the words that the rates take less the target. Steps are taken on the logarithm of
@@ -159,8 +158,7 @@ def _tilts(histogram: DataFrame, sources: DataFrame, recipe: Recipe, tasks: int)
     target, tilt, share = F.col("target"), F.col("tilt"), F.try_divide("target", "source_size")
     start = F.when(target <= 0, -math.inf).when(share >= recipe.max_copies, math.inf).otherwise(0.0)
     bracket = {"low": F.least(F.log(share), F.lit(0.0)) - 1, "high": F.lit(math.log(recipe.max_copies))}
-    state = LoopState()
-    sources = state.advance(sources.withColumns({"tilt": start, **bracket, "solved": start != 0}))
+    sources = sources.withColumns({"tilt": start, **bracket, "solved": start != 0})
 
     rate = _rate(recipe)
     taken = F.sum(F.col("words") * rate).alias("taken")
@@ -173,15 +171,15 @@ def _tilts(histogram: DataFrame, sources: DataFrame, recipe: Recipe, tasks: int)
     moved = F.when(solved, tilt).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
 
     for _ in range(_MAX_NEWTON_STEPS):
-        if sources.where(~F.col("solved")).isEmpty():
-            return sources.select("key", "source_size", "target", "tilt")
-        sums = look_up(histogram, sources, ["key"]).groupBy(*sources.columns).agg(taken, slope)
-        stepped = sums.withColumns({"tilt": moved, "low": low, "high": high, "solved": solved})
-        sources = state.advance(stepped.select(*sources.columns).coalesce(tasks))
+        state = store(sources.coalesce(tasks), unsolved=F.count_if(~F.col("solved")))
+        if not state.figures["unsolved"]:
+            return state
+        sums = look_up(histogram, state, ["key"]).groupBy(*sources.columns).agg(taken, slope)
+        sources = sums.withColumns({"tilt": moved, "low": low, "high": high, "solved": solved}).select(sources.columns)
     raise ArithmeticError(f"the rates did not settle in {_MAX_NEWTON_STEPS} steps")
 
 
-def _cutoffs(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _cutoffs(sized: DataFrame, sources: Table, recipe: Recipe) -> DataFrame:
     """The priority up to which each source rounds up, so that its words come closest to the target.
 
     Words are summed by band of priority first. Only the one band in which a source reaches its target is then

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfmeter.llm.arrays import bounds_of, sums_by
 from shelfmeter.llm.batches import as_lists, map_batches
 from shelfmeter.llm.bloom import build_filter, may_contain
-from shelfmeter.llm.joins import look_up
+from shelfmeter.llm.tables import look_up, store
 from shelfmeter.llm.urls import canonical_url, host_of, lower_ascii, path_of
 from shelfmeter.workspace import snapshot
 
@@ -39,19 +39,19 @@ def filter_urls(
     blocks. URLs of any length are taken whole. Repeated pages repeat, while repeated rules and listings change
     nothing. Any of the tables may be empty. Other columns are ignored.
     """
-    entries = snapshot(_entries(rules, blocked))
-    bits = build_filter(entries.select(F.xxhash64("key").alias("hash")), max_bytes=max_filter_bytes)
+    entries = store(_entries(rules, blocked))
+    bits = build_filter(entries.rows.select(F.xxhash64("key").alias("hash")), max_bytes=max_filter_bytes)
     url = F.col("url")
     parts = host_of(url).alias("host"), path_of(url).alias("path"), canonical_url(url).alias("canonical_url")
-    keyed = pages.select("page_id", *parts).withColumn("keys", _keys(entries))
+    keyed = pages.select("page_id", *parts).withColumn("keys", _keys(entries.rows))
     screened = snapshot(_possible_hits(keyed, bits))
 
     # Whole sites have the same hits, so each distinct combination is looked up once.
     suspects, cleared = screened.where(F.size("hits") > 0), screened.where(F.size("hits") == 0)
     asked = suspects.select("hits").distinct().withColumn("key", F.explode("hits"))
-    confirmed = look_up(asked, entries.select("key", "ruling").hint("shuffle_hash"), ["key"]).groupBy("hits")
+    confirmed = look_up(asked, entries, ["key"], hint="shuffle_hash").groupBy("hits")
     findings = confirmed.agg(F.max("ruling").alias("ruling"), F.max(F.col("ruling").isNull()).alias("listed"))
-    judged = look_up(suspects, snapshot(findings), ["hits"], "left").unionByName(cleared, allowMissingColumns=True)
+    judged = look_up(suspects, store(findings), ["hits"], "left").unionByName(cleared, allowMissingColumns=True)
 
     listed = F.coalesce("listed", F.lit(False))
     verdict = F.when(F.coalesce("ruling.blocks", listed), BLOCK).otherwise(ALLOW).alias("verdict")

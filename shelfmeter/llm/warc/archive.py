@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmeter.filesystem import Location
 from shelfmeter.llm.batches import SLICE_BYTES, map_batches, slices
-from shelfmeter.llm.joins import look_up
+from shelfmeter.llm.tables import look_up, store
 from shelfmeter.llm.warc.files import MemberReader, MemberWriter
 from shelfmeter.llm.warc.index import capture_key, find_captures, write_index
 from shelfmeter.llm.warc.records import RECORD_COLUMNS, Page, info_record, page_record, parse_record
@@ -99,7 +99,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     )
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("original")
     groups = digested.where(F.col("size") >= min_revisit_bytes).groupBy("check", "sha1")
-    repeated = snapshot(groups.agg(first, F.count("*").alias("pages")).where("pages > 1").drop("pages"))
+    repeated = store(groups.agg(first, F.count("*").alias("pages")).where("pages > 1").drop("pages"))
     revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     decided = {
         "original": F.when(revisits, F.col("original")),
