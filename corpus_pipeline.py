@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmeter.llm.byte_bpe import Vocabulary, round_trip
-from shelfmeter.llm.jaccard_join import drop_near_duplicates
+from shelfmeter.llm.jaccard.join import drop_near_duplicates
 from shelfmeter.llm.line_dedup import dedup_lines
 from shelfmeter.llm.mixing import mix
 from shelfmeter.llm.quality_classifier import drop_low_quality, fit_quality_model

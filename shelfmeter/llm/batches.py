@@ -71,10 +71,6 @@ def record_batch(layout: pa.Schema, columns: Sequence) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
-def arrow_table(layout: pa.Schema, columns: Sequence) -> pa.Table:
-    return pa.Table.from_batches([record_batch(layout, columns)])
-
-
 def slices(
     batches: Iterable[pa.RecordBatch], columns: Sequence[int | str], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmeter.llm.arrays import bounds_of, owners_of, sums_by
-from shelfmeter.llm.batches import arrow_layout, arrow_table, as_bytes, as_lists, derive, map_batches, slices
+from shelfmeter.llm.batches import arrow_layout, as_bytes, as_lists, derive, map_batches, slices
 from shelfmeter.llm.perfect_hash import PerfectHash
 from shelfmeter.llm.rows import ADDRESS, address, unwrapped, wrapped
 from shelfmeter.llm.tables import look_up, store

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmeter.llm.byte_bpe import Vocabulary, round_trip
-from shelfmeter.llm.jaccard_join import jaccard_join
+from shelfmeter.llm.jaccard.join import jaccard_join
 from shelfmeter.llm.line_dedup import dedup_lines
 from shelfmeter.llm.mixing import Recipe, cyclic_weights, plan_mix
 from shelfmeter.llm.quality_classifier import fit_quality_model, score_quality
@@ -41,8 +41,8 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group and number of links, by a Jaccard similarity of 0.8 or more on five-word shingles."""
-    return jaccard_join(_texts(spark, folder))
+    """Each document's group, by a Jaccard similarity of 0.8 or more on five-word shingles."""
+    return jaccard_join(_texts(spark, folder), count_links=False)
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -39,7 +39,9 @@ def store(rows: DataFrame, **figures: Column) -> Table:
     return Table(stored, found["_count"], found["_size"], {name: found[name] for name in figures})
 
 
-def look_up(rows: DataFrame, table: Table, keys: Sequence[str], how: str = "inner", *, hint: str = "merge") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: Table, keys: Sequence[str], how: str = "inner", *, hint: str = "merge"
+) -> DataFrame:
     """`rows.join(table.rows, keys, how)`.
 
     A small table is broadcast, and `rows` stay where they are. With a larger one both sides are shuffled into the

@@ -92,7 +92,8 @@ def _keys(entries: DataFrame) -> Column:
     path_length = F.col("ruling.length") - F.col("ruling.host_length")
     sizes = entries.agg(F.collect_set("ruling.labels"), F.collect_set(path_length)).first()
     label_counts, path_lengths = (F.lit(sorted(values)).cast("array<int>") for values in sizes)
-    hosts = F.array_distinct(F.transform(label_counts, lambda n: F.call_function("substring_index", "host", F.lit("."), -n)))
+    endings = F.transform(label_counts, lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
+    hosts = F.array_distinct(endings)
     paths = F.array_distinct(F.transform(path_lengths, lambda n: F.left("path", n)))
     rule_keys = F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: _rule_key(host, path))))
     return F.array_compact(F.array_append(rule_keys, _url_key(F.col("canonical_url"))))

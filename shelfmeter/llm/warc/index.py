@@ -87,9 +87,9 @@ def find_captures(ranges: DataFrame, folder: str) -> DataFrame:
         with MemberReader(f"{folder}/blocks") as reader:
             for block, wanted in groupby(_rows(batches), itemgetter(0, 1, 2)):
                 lines = _from_lines(reader.read(*block))
+                keys = [line[0] for line in lines]
                 for *_, low, high in wanted:
-                    start, stop = bisect_left(lines, low, key=itemgetter(0)), bisect_right(lines, high, key=itemgetter(0))
-                    yield from (line[1:] for line in lines[start:stop])
+                    yield from (line[1:] for line in lines[bisect_left(keys, low) : bisect_right(keys, high)])
 
     ordered = snapshot(ranges.select("low", "high").distinct()).repartitionByRange("low").sortWithinPartitions("low")
     blocks = map_batches(ordered, f"{_RANGE_COLUMNS}, low string, high string", lambda b: _columns(find_blocks(b)))
