@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,53 +16,71 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._fs = self._fs
+        return child
+
+    @cached_property
+    def _path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
+    def resolve(self, path: str) -> Location:
+        """What `path` names when it is taken from this folder. An absolute path or a URI stands for itself."""
+        return Location(self.spark, path) if re.match(r"([A-Za-z][\w+.-]*:)?/", path) else self / path
 
     def uri(self) -> str:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
     def move_to(self, target: Location) -> None:
         """Rename this to `target`, which must not exist yet."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths below this folder that match `pattern`, relative to it."""
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
-        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+    def children(self) -> list[str]:
+        """The names in this folder, except those that Spark's readers take for hidden."""
+        if self.is_file():
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def first_data_file(self) -> list[str] | None:
         """The names that lead from here to some file that Spark would read; empty if this is a file."""
-
-        def search(status) -> list[str] | None:
-            if status.isFile():
-                return []
-            for child in self._fs.listStatus(status.getPath()):
-                name = child.getPath().getName()
-                if not name.startswith(("_", ".")) and (rest := search(child)) is not None:
-                    return [name, *rest]
+        if not self.exists():
             return None
+        for name in self.children():
+            if (rest := (self / name).first_data_file()) is not None:
+                return [name, *rest]
+        return [] if self.is_file() else None
 
-        return search(self._fs.getFileStatus(self._path)) if self.exists() else None
-
-    def parquet_columns(self) -> list[str]:
-        """The column names in this Parquet file's footer, read without starting a Spark job."""
-        parquet = self.spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+    def parquet_schema(self) -> str:
+        """The schema in this Parquet file's footer, as text."""
+        file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._fs.getConf())
+        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+            return reader.getFileMetaData().getSchema().toString()
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
@@ -75,13 +95,23 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A new folder with a random name inside `parent`. It goes away with the application at the latest."""
+    """A new folder with a random name inside `parent`. Unless it is kept, it goes away with the application."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/shelfmeter-{purpose}-{uuid4().hex}")
+        self.name, self.kept = f"shelfmeter-{purpose}-{uuid4().hex}", False
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def keep(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self.kept = True
+
     def discard(self) -> None:
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
+
+
+def literal_path(path: str) -> str:
+    """`path` as Spark's readers need it, which would take some of its characters for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

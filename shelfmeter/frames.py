@@ -42,6 +42,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Figures per site and period, computed once and held by the driver. Their number does not grow with traffic."""
+    return local_frame(rows.sparkSession, rows.collect(), rows.schema)
+
+
 def site_frame(spark: SparkSession, sites: Iterable[int]) -> DataFrame:
     """Site ids as a DataFrame with the column `idsite`."""
     return local_frame(spark, [(site,) for site in sites], schema(idsite=BIGINT))
@@ -94,7 +99,12 @@ def value_range(rows: DataFrame, column: str) -> tuple[int, int]:
     return least or 0, greatest or 0
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` lies within the values of `others`. Ids rise with time, so scans skip most files."""
+    return rows.where(F.col(column).between(*value_range(others, column)))
+
+
 def warn_each(log: logging.Logger, findings: DataFrame, message: str) -> None:
     """Log `message`, filled from the columns, for each finding about a site, run or file."""
-    for finding in findings.toLocalIterator():
+    for finding in findings.collect():
         log.warning(message.format(**finding.asDict()))

@@ -12,11 +12,12 @@ from datetime import MAXYEAR, MINYEAR
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import join_null_safe, local_frame, sums, union_all, warn_each
+from shelfmeter.frames import gathered, join_null_safe, local_frame, sums, union_all, warn_each
 from shelfmeter.operators.extract import extract_events, visits_by_last_action, visits_by_month
 from shelfmeter.operators.grid import day_owners, rows_per_task, run_problems, task_grid, within_periods
-from shelfmeter.periods import DAY, MONTH, during
+from shelfmeter.periods import DAY, EVERYTHING, MONTH, Selection, during
 from shelfmeter.plans.documents import Publisher
+from shelfmeter.plans.extract import warn_of_month_loads
 from shelfmeter.schemas import BIGINT, INT, LOG_ACTIONS, LOG_EVENTS, LOG_VISITS, TEXT, schema
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.archive import Archive
@@ -24,7 +25,7 @@ from shelfmeter.sources.database import TrackerDatabase
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.sources.index import DocumentIndex
 from shelfmeter.traffic import Logs
-from shelfmeter.workspace import checkpoint
+from shelfmeter.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -45,33 +46,40 @@ def extract_batch(
     A whole year is 'rejected', since loads go by month or day. Only 'loaded' tasks write, not those that are
     'empty' or a 'dry_run'. Each replaces its period, and where tasks overlap the later run wins.
     """
-    tasks = checkpoint(batch_tasks(runs, sites))
-    logs = _logs_in_reach(source, tasks, settings)
-    events = extract_events(logs)
-    visits = union_all(
-        filed(logs).withColumn("whole_month", F.lit(whole_month))
+    spark, tasks = runs.sparkSession, gathered(batch_tasks(runs, sites))
+    logs, chosen = _logs_in_reach(source, tasks, settings)
+    both_ways = union_all(
+        filed(logs, chosen).withColumn("whole_month", F.lit(whole_month))
         for filed, whole_month in [(visits_by_month, True), (visits_by_last_action, False)]
     )
-    report = checkpoint(_task_report(tasks, visits, events))
-
-    loaded = report.where(F.col("status") == "loaded")
-    owners, periods = checkpoint(day_owners(loaded)), loaded.select(*DAY)
-    archive.visits.replace(within_periods(visits, owners, (*DAY, "whole_month")).drop("whole_month"), periods)
-    archive.events.replace(within_periods(events, owners, DAY), periods)
+    # Which tasks write depends on their counts, so the joined rows are kept for both steps.
+    with staged(spark, both_ways) as visits, staged(spark, extract_events(logs, chosen)) as events:
+        report = gathered(_task_report(tasks, visits, events))
+        loaded = report.where(F.col("status") == "loaded")
+        owners = gathered(day_owners(loaded))
+        warn_of_month_loads(archive, owners.where(~F.col("whole_month")))
+        rows = {
+            "visits": within_periods(visits, owners, (*DAY, "whole_month")).drop("whole_month"),
+            "events": within_periods(events, owners, DAY),
+        }
+        with archive.drafts(rows) as drafts:
+            for draft in drafts.values():
+                draft.replace(loaded.select(*DAY))
     return report
 
 
-def _logs_in_reach(source: Logs | TrackerDatabase, tasks: DataFrame, settings: Settings) -> Logs:
-    """The logs from the first task's start to the last one's end, cut where they are read."""
+def _logs_in_reach(source: Logs | TrackerDatabase, tasks: DataFrame, settings: Settings) -> tuple[Logs, Selection]:
+    """The logs from the first task's start to the last one's end, cut where they are read, and the tasks' sites."""
     dated = tasks.where(F.col("month").isNotNull() & F.col("year").between(MINYEAR, MAXYEAR))
     start = F.make_date("year", "month", F.coalesce("day", F.lit(1)))
     end = F.when(F.col("day").isNull(), F.last_day(start)).otherwise(start)
     sites, first, last = dated.agg(F.collect_set("idsite"), F.min(start), F.max(end)).first()
     if not sites:
-        return Logs(*(local_frame(tasks.sparkSession, [], table) for table in (LOG_VISITS, LOG_EVENTS, LOG_ACTIONS)))
+        nothing = (local_frame(tasks.sparkSession, [], table) for table in (LOG_VISITS, LOG_EVENTS, LOG_ACTIONS))
+        return Logs(*nothing), EVERYTHING
     if isinstance(source, TrackerDatabase):
-        return source.read_logs(tasks.sparkSession, sites, (first, last), settings.chunk_size)
-    return replace(source, events=source.events.where(during("server_time", first, last)))
+        return source.read_logs(tasks.sparkSession, sites, (first, last), settings.chunk_size), Selection(sites)
+    return replace(source, events=source.events.where(during("server_time", first, last))), Selection(sites)
 
 
 def _task_report(tasks: DataFrame, visits: DataFrame, events: DataFrame) -> DataFrame:
@@ -122,7 +130,7 @@ def publish_batch(
     Tasks run in waves of one Spark job each, and a wave is recorded only after its documents are written.
     A run that dies in between repeats that wave, which replaces the same documents by id.
     """
-    unfinished = join_null_safe(tasks, ledger.read().select(*DAY), DAY, "left_anti")
+    unfinished = join_null_safe(tasks, ledger.recover().read().select(*DAY), DAY, "left_anti")
     waiting = sorted(unfinished.collect(), key=lambda task: (task.day is not None, *task))
     due = waiting[:stop_after]
     for grain, index in [(MONTH, month_index), (DAY, day_index)]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import site_frame, union_all, warn_each
-from shelfmeter.functions.times import date_of
+from shelfmeter.frames import gathered, site_frame, union_all, warn_each
+from shelfmeter.functions.times import date_of, filed_date, filed_month
 from shelfmeter.operators.extract import extract_events, visits_by_event_day, visits_by_last_action, visits_by_month
 from shelfmeter.operators.grid import calendar
 from shelfmeter.periods import DAY, EVERYTHING, MONTH, Grain, Selection
@@ -18,7 +19,6 @@ from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.database import TrackerDatabase
 from shelfmeter.traffic import Logs
-from shelfmeter.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,7 @@ def extract(
     settings: Settings = STANDARD,
     options: ExtractOptions = ExtractOptions(),
 ) -> DataFrame:
-    """Load every month, or every day, of `selection` with one write per dataset.
+    """Load every month, or every day, of `selection` with one join and one write per dataset.
 
     Each period that the tracker knows replaces the stored one in both datasets. Any other is left as it is,
     since the tracker forgets old rows. Returns the `row_count` per dataset and period.
@@ -75,24 +75,46 @@ def extract(
     if isinstance(source, TrackerDatabase):
         logs = source.read_logs(archive.events.spark, selection.sites, selection.dates(), settings.chunk_size)
     rows = _extracted_rows(logs, grain, selection, options)
-    counts = _row_counts(rows, grain)
-    if not options.dry_run:
-        # Visits without events give a month load no rows, yet it has to clear what day loads made of them.
-        known = counts.select(*grain).union(visits_by_last_action(logs, selection).select(*grain))
-        for name, dataset in archive.datasets.items():
-            if options.append:
-                dataset.append(rows[name])
-            else:
-                dataset.replace(rows[name], known)
-    seen = counts.select("idsite").distinct()
+    counts = _row_counts(rows, grain) if options.dry_run else _load(rows, logs, archive, grain, selection, options)
+    seen, start = counts.select("idsite").distinct(), filed_date() if grain == DAY else filed_month()
     sites = seen if selection.sites is None else site_frame(counts.sparkSession, selection.sites)
-    return _report(counts, _requested_periods(logs, sites, grain, selection), settings)
+    return _report(counts, _periods(sites, selection.dates() or _date_range(counts, start), grain), settings)
 
 
 def preview_months(logs: Logs, sites: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """The report of loading `sites` for every month of the logs. Nothing is written."""
     counts = _row_counts(_extracted_rows(logs, MONTH, EVERYTHING, ExtractOptions()), MONTH)
-    return _report(counts, _requested_periods(logs, sites, MONTH, EVERYTHING), settings)
+    return _report(counts, _periods(sites, _date_range(logs.events, date_of("server_time")), MONTH), settings)
+
+
+def warn_of_month_loads(archive: Archive, days: DataFrame) -> None:
+    """Warn of each month with some of `days` that was loaded as a whole, and so has all its visits under day 1."""
+    firsts = {(*month, 1) for month in days.select(*MONTH).collect()}
+    later = archive.visits.create().recover().read(firsts).where(date_of("visit_first_action_time") > filed_date())
+    message = (
+        "Site {idsite} was loaded for all of {year}-{month:02}. Loading day 1 removes the visits of its other days, "
+        "and loading another day files that day's twice. Load the whole month again instead."
+    )
+    warn_each(log, later.select(*MONTH).distinct(), message)
+
+
+def _load(
+    rows: dict[
+        str, DataFrame
+    ], logs: Logs, archive: Archive, grain: Grain, selection: Selection, options: ExtractOptions
+) -> DataFrame:
+    with archive.drafts(rows) as drafts:
+        counts = _row_counts({name: draft.read() for name, draft in drafts.items()}, grain)
+        if grain == DAY:
+            warn_of_month_loads(archive, counts)
+        # Visits without events give a month load no rows, yet it has to clear what day loads made of them.
+        known = counts.select(*grain).union(visits_by_last_action(logs, selection).select(*grain))
+        for draft in drafts.values():
+            if options.append:
+                draft.append()
+            else:
+                draft.replace(known)
+    return counts
 
 
 def _extracted_rows(logs: Logs, grain: Grain, selection: Selection, options: ExtractOptions) -> dict[str, DataFrame]:
@@ -105,13 +127,15 @@ def _extracted_rows(logs: Logs, grain: Grain, selection: Selection, options: Ext
 
 def _row_counts(rows: dict[str, DataFrame], grain: Grain) -> DataFrame:
     filed = union_all(frame.select(F.lit(name).alias("dataset"), *grain) for name, frame in rows.items())
-    return checkpoint(filed.groupBy("dataset", *grain).agg(F.count("*").alias("row_count")))
+    return gathered(filed.groupBy("dataset", *grain).agg(F.count("*").alias("row_count")))
+
+
+def _date_range(rows: DataFrame, day: Column) -> tuple[date | None, date | None]:
+    return rows.agg(F.min(day), F.max(day)).first()
 
 
-def _requested_periods(logs: Logs, sites: DataFrame, grain: Grain, selection: Selection) -> DataFrame:
-    date = date_of("server_time")
-    first, last = selection.dates() or logs.events.agg(F.min(date), F.max(date)).first()
-    return calendar(sites, F.lit(first).cast("date"), F.lit(last).cast("date"), grain)
+def _periods(sites: DataFrame, dates: tuple[date | None, date | None], grain: Grain) -> DataFrame:
+    return calendar(sites, *(F.lit(day).cast("date") for day in dates), grain)
 
 
 def _report(counts: DataFrame, periods: DataFrame, settings: Settings) -> DataFrame:
@@ -121,8 +145,9 @@ def _report(counts: DataFrame, periods: DataFrame, settings: Settings) -> DataFr
     report = wanted.join(counts, key, "left").fillna({"row_count": 0})
     report = report.withColumns({"chunks": F.ceil(rows / settings.chunk_size), "no_data": rows == 0})
 
-    for dataset, total in counts.groupBy("dataset").sum("row_count").collect():
-        log.info("%s: %d rows", dataset, total)
+    found = counts.collect()
+    for dataset in ("visits", "events"):
+        log.info("%s: %d rows", dataset, sum(row.row_count for row in found if row.dataset == dataset))
     period = F.format_string("-".join(["%02d"] * len(key[2:])), *key[2:])
     listed = F.array_join(F.sort_array(F.collect_list(period)), ", ").alias("periods")
     empty = report.where("no_data").groupBy("dataset", "idsite").agg(listed)

@@ -1,31 +1,33 @@
-"""Rewrite an archive: without its repeats, or in one folder layout."""
+"""Rewrite an archive: without its repeats, or in one schema and folder layout. Every column is kept."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import union_all
+from shelfmeter.frames import gathered, union_all
 from shelfmeter.operators.compaction import latest_visits, unique_events
 from shelfmeter.periods import DAY, EVERYTHING, MONTH, Selection
+from shelfmeter.plans.documents import Publisher
 from shelfmeter.sources.archive import Archive, read_mixed_depths
-from shelfmeter.workspace import checkpoint
+from shelfmeter.sources.index import DocumentIndex
 
 
 def compact_archive(source: Archive, target: Archive, selection: Selection = EVERYTHING) -> None:
     """Replace the selected months of `target` by those of `source`, with each event and visit once.
 
-    The two may be the same archive. Compacting twice changes nothing.
+    The two may be the same archive. Compacting twice changes nothing, and a failure loses no row.
     """
     if selection.grain == DAY:
         raise ValueError("a visit's states can lie on different days, so compaction takes whole months")
     for name, compact in {"visits": latest_visits, "events": unique_events}.items():
-        rows = source.datasets[name].read(selection.prefixes(), all_columns=True).where(selection.has_filed())
+        stored = source.datasets[name].recover().read(selection.prefixes(), all_columns=True)
+        rows = stored.where(selection.has_filed())
         target.datasets[name].replace(compact(rows), rows.select(*MONTH))
 
 
 def migrate_archive(source: Archive, target: Archive) -> DataFrame:
-    """Copy every row of an archive that mixes month folders and day folders into the layout of `target`.
+    """Copy every row of an archive of mixed schemas and folder depths into the types and layout of `target`.
 
     Returns the `row_count` that was read per dataset, day and `source_depth`.
     """
@@ -35,7 +37,16 @@ def migrate_archive(source: Archive, target: Archive) -> DataFrame:
     for name, old in source.datasets.items():
         rows = read_mixed_depths(old)
         days = rows.groupBy(F.lit(name).alias("dataset"), *DAY, "source_depth")
-        found = checkpoint(days.agg(F.count("*").alias("row_count")))
+        found = gathered(days.agg(F.count("*").alias("row_count")))
         target.datasets[name].replace(rows.drop("source_depth"), found.select(*MONTH))
         reports.append(found)
     return union_all(reports)
+
+
+def take_over_archive(publisher: Publisher, index: DocumentIndex, target: Archive) -> DataFrame:
+    """Publish the monthly documents of an archive that another tool wrote, then migrate it to `target`.
+
+    The publisher's archive is only read, so a takeover that fails can be repeated. Returns what was migrated.
+    """
+    publisher.publish(index)
+    return migrate_archive(publisher.archive, target)

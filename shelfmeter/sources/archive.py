@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmeter import schemas
-from shelfmeter.frames import union_all
+from shelfmeter.frames import site_frame, union_all
 from shelfmeter.periods import DAY, EVERYTHING, MONTH, Grain, Selection
-from shelfmeter.sources.datasets import Dataset, Prefix
+from shelfmeter.sources.datasets import Dataset, Draft, Prefix
 from shelfmeter.traffic import Traffic
 
 # A visit's rows lie side by side in a file, so that readers can combine them before they shuffle.
 _FILE_ORDER = ("day", "idvisit")
 
+# The columns that documents can be built without.
+_OPTIONAL_IN_VISITS = ("idvisitor", "referer_type", "config_device_type", "config_browser_name")
+_OPTIONAL_IN_EVENTS = ("idaction_url", "action_url_prefix")
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -32,8 +37,8 @@ class Archive:
         A folder per day lets single days be replaced. A folder per month makes far fewer files.
         """
         return cls(
-            Dataset(spark, visits_path, schemas.STORED_VISITS, layout, _FILE_ORDER),
-            Dataset(spark, events_path, schemas.STORED_EVENTS, layout, _FILE_ORDER),
+            Dataset(spark, visits_path, schemas.STORED_VISITS, layout, _FILE_ORDER, _OPTIONAL_IN_VISITS),
+            Dataset(spark, events_path, schemas.STORED_EVENTS, layout, _FILE_ORDER, _OPTIONAL_IN_EVENTS),
         )
 
     @classmethod
@@ -45,6 +50,19 @@ class Archive:
     def datasets(self) -> dict[str, Dataset]:
         return {"visits": self.visits, "events": self.events}
 
+    @contextmanager
+    def drafts(self, rows: Mapping[str, DataFrame]) -> Iterator[dict[str, Draft]]:
+        """A draft for each dataset, so that neither changes before both are written."""
+        with ExitStack() as stack:
+            yield {name: stack.enter_context(dataset.draft(rows[name])) for name, dataset in self.datasets.items()}
+
+    def site_ids(self) -> DataFrame:
+        """Each `idsite` that has events. Where the folders tell, no file is read."""
+        names = self.events.location.children()
+        if names and all(name.startswith("idsite=") for name in names):
+            return site_frame(self.events.spark, (int(name.removeprefix("idsite=")) for name in names))
+        return self.events.read().select("idsite").distinct()
+
     def rows(self) -> DataFrame:
         """Both datasets stacked, for reports: each row with the name of its `dataset` and its own `row_id`."""
         ids = {"visits": "idvisit", "events": "idlink_va"}
@@ -64,18 +82,7 @@ class Archive:
 
 
 def read_mixed_depths(dataset: Dataset) -> DataFrame:
-    """Read a dataset whose files lie in month folders or day folders, adding each row's `source_depth`.
-
-    Spark's partition discovery refuses such a mix, so the period is taken from each file's path. Files in a
-    month folder hold the day as a column.
-    """
-    reader = dataset.spark.read.schema(dataset.stored_schema()).option("recursiveFileLookup", True)
-    path = F.col("_metadata.file_path")
-    in_day_folder = F.substring_index(path, "/", -2).startswith("day=")
-    period = {
-        name: F.substring_index(F.substring_index(path, f"/{name}=", -1), "/", 1).cast(dataset.schema[name].dataType)
-        for name in DAY
-    }
-    period["day"] = F.when(in_day_folder, period["day"]).otherwise(F.col("day"))
+    """All rows and columns of a dataset, with each row's `source_depth`: that of a month folder or a day folder."""
+    in_day_folder = F.substring_index(F.input_file_name(), "/", -2).startswith("day=")
     depth = F.when(in_day_folder, len(DAY)).otherwise(len(MONTH))
-    return reader.parquet(dataset.path).withColumns({**period, "source_depth": depth})
+    return dataset.read(all_columns=True).withColumn("source_depth", depth)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -56,9 +55,9 @@ class TrackerDatabase:
     ) -> Logs:
         """The rows that an extract of `sites` from the first to the last of `dates` needs; None means all.
 
-        Each table is read once, in id ranges of about `chunk_size` rows, into the shared folder. Later steps
-        and retried tasks thus see the same rows although the tracker keeps writing. Events come first, so
-        that the visits and actions they refer to are not missed.
+        Each connection runs one query per table, for its own range of ids, and fetches `chunk_size` rows at a
+        time into the shared folder. Later steps thus see the same rows although the tracker keeps writing.
+        Events come first, so that the visits and actions they refer to are not missed.
         """
         events, visits, actions = self._conditions(sites, dates)
         return Logs(
@@ -90,18 +89,18 @@ class TrackerDatabase:
 
     def _read(self, spark: SparkSession, table: str, declared: StructType, where: str, chunk_size: int) -> DataFrame:
         fields, key = self._fields(spark, table, declared), declared.names[0]
-        extent = f"SELECT MIN({key}) AS low_id, MAX({key}) AS high_id, COUNT(*) AS n FROM {table} WHERE {where}"
-        low, high, count = (int(value or 0) for value in self._query(spark, extent).first())
-        chunks = self._query(
+        extent = f"SELECT MIN({key}) AS low_id, MAX({key}) AS high_id FROM {table} WHERE {where}"
+        low, high = (int(value or 0) for value in self._query(spark, extent).first())
+        ranges = self._query(
             spark,
             f"SELECT {', '.join(map(self._fetched, fields))} FROM {table} WHERE {where}",
             partitionColumn=key,
             lowerBound=low,
             upperBound=high,
-            numPartitions=max(1, math.ceil(count / chunk_size)),
+            numPartitions=self.connections,
             fetchsize=chunk_size,
         )
-        return snapshot(chunks.select(*(_typed(column, declared) for column in fields)).coalesce(self.connections))
+        return snapshot(ranges.select(*(_typed(column, declared) for column in fields)))
 
     def _fetched(self, column: StructField) -> str:
         as_text = _DERBY_TIME_AS_TEXT if self.url.startswith("jdbc:derby:") else _TIME_AS_TEXT

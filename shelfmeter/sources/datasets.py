@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmeter.filesystem import Location
-from shelfmeter.frames import join_null_safe, local_frame
+from shelfmeter.filesystem import Location, TemporaryFolder, literal_path
+from shelfmeter.frames import join_null_safe
 from shelfmeter.schemas import SchemaError
 from shelfmeter.session import configured
-from shelfmeter.workspace import staging_folder
+from shelfmeter.sources import swaps
+from shelfmeter.sources.parquet_files import partition_names, read_files
 
 # Values of the leading partition columns, such as (7, 2024) for one site's year. None matches any value.
 Prefix = Sequence[int | str | None]
 
 # Writing costs per file as well as per byte, so a small load is still spread over all cores.
 _KEEP_SMALL_WRITES_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-_CONCURRENT_REWRITES = 8
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A Parquet file or folder. Writes go into one folder per value of `partitions`, sorted by `order`."""
+    """A Parquet file or folder. Writes go into one folder per value of `partitions`, sorted by `order`.
+
+    Files may lack the `optional` columns of the schema. Let one job at a time write to a dataset.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partitions: Sequence[str] = ()
     order: Sequence[str] = ()
+    optional: Collection[str] = ()
 
     @property
     def location(self) -> Location:
@@ -43,64 +47,54 @@ class Dataset:
         self.location.make_folder()
         return self
 
+    def recover(self) -> Dataset:
+        """Finish a write that was interrupted while it moved its files into place. Every write begins with this."""
+        swaps.finish_swap(self.location)
+        return self
+
     def read(self, prefixes: Iterable[Prefix] | None = None, *, all_columns: bool = False) -> DataFrame:
-        """The declared columns, and with `all_columns` any others that the files hold.
+        """The declared columns in their declared types, from files of any number width and folder depth.
+
+        A missing dataset is an error, and so are a column that is missing from any file and a value that does not
+        fit its type. An optional column that some file lacks is left out, so a job that needs it fails as well.
+        With `all_columns` the result has every column of any file, null where a file lacks it.
 
-        Only the folders under `prefixes` are listed and read. Where the stored layout is shallower than a
-        prefix, the result has more rows and the caller filters them. A missing dataset or column is an
-        error; a prefix without data is not.
+        Only the folders under `prefixes` are listed and read; one without data is no error. Where the stored
+        layout is shallower than a prefix, the result has more rows and the caller filters them.
         """
-        if not self.location.exists():
+        root = self.location
+        if not root.exists():
             raise FileNotFoundError(f"no dataset at {self.path}")
-        sample = self.location.first_data_file()
-        if sample is None:
-            return local_frame(self.spark, [], self.schema)
-        schema = self._checked_schema(sample, all_columns)
-        reader, layout = self.spark.read.schema(schema), _partition_names(sample)
-        if prefixes is None or not layout or self._is_stream_output():
-            return reader.parquet(self.path).select(schema.names)
-        folders = [f"{self.path}/{folder}" for folder in self._folders(prefixes, layout)]
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        return reader.option("basePath", self.path).parquet(*folders).select(schema.names)
-
-    def holds(self, prefixes: Iterable[Prefix]) -> bool:
-        """Whether anything is stored under `prefixes`."""
-        sample = self.location.first_data_file()
-        return sample is not None and bool(self._folders(prefixes, _partition_names(sample)))
-
-    def stored_schema(self) -> StructType:
-        """The declared columns followed by any others that the files hold."""
-        sample = self.location.first_data_file()
-        return self.schema if sample is None else self._checked_schema(sample, all_columns=True)
+        if swaps.is_swapping(root):
+            raise OSError(f"{self.path} is being changed. If that job has died, run it again or run 'recover'")
+        folders = [""] if prefixes is None else _folders(root, set(map(tuple, prefixes)))
+        return read_files(root, [(root / folder).path for folder in folders], self.schema, self.optional, all_columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to what is stored."""
-        self._check_layout()
-        self._write(rows, "append")
+        self._prepare_to_write()
+        write_partitioned(rows, self.path, self.partitions, self.order)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the partitions they fall in."""
-        self._write(rows, "overwrite" if self._check_layout() else "append")
+    def append_once(self, rows: DataFrame, name: str) -> None:
+        """Add all of `rows` or none, and nothing if an addition of this `name` has been made before."""
+        if not swaps.was_swapped(self.recover().location, name):
+            with self.draft(rows) as draft:
+                draft.append(name)
 
     def replace(self, rows: DataFrame, periods: DataFrame) -> None:
-        """Make `rows` the whole content of `periods`, and leave all other partitions alone.
+        """Make `rows` the whole content of `periods`, and leave all other partitions alone. See `Draft.replace`.
 
-        `periods` has the leading partition columns, null where a period spans all values. One dynamic
-        overwrite covers every period whose stored partitions all get new rows. It would leave a stale
-        partition standing, so a period that has one is overwritten as a whole, from a staged copy.
+        `rows` may be read from this very dataset.
         """
-        stale = self._stale_periods(rows, periods) if self._check_layout() else []
-        if not stale:
-            self.overwrite_partitions(rows)
-            return
-        is_stale = self._lies_in(stale)
-        with staging_folder(self.spark) as folder:
-            copy = replace(self, path=folder)
-            copy.append(rows.where(is_stale))
-            self._write(rows.where(~is_stale), "overwrite")
-            with ThreadPoolExecutor(_CONCURRENT_REWRITES) as pool:
-                list(pool.map(lambda period: self._overwrite_period(period, copy, rows.schema), stale))
+        with self.draft(rows) as draft:
+            draft.replace(periods)
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the partitions they fall in, and keep no history of those."""
+        if not self.partitions:
+            raise SchemaError(f"{self.path} has no partitions to overwrite")
+        self._prepare_to_write()
+        write_partitioned(rows, self.path, self.partitions, self.order, "overwrite")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
         """Put `changes` in place of the stored rows with equal `keys`; where `deleted` holds, put nothing.
@@ -110,89 +104,58 @@ class Dataset:
         """
         touched = changes.select(*self.partitions).distinct()
         rows = (changes if deleted is None else changes.where(~deleted)).select(self.schema.names)
-        if self._check_layout():
-            stored = self.read(touched.collect())
-            rows = join_null_safe(stored, changes.select(*keys), keys, "left_anti").unionByName(rows)
-        if deleted is None:
-            self.overwrite_partitions(rows)
+        if self._prepare_to_write():
+            unchanged = join_null_safe(self.read(touched.collect()), changes.select(*keys), keys, "left_anti")
+            self.replace(unchanged.unionByName(rows), touched)
         else:
-            self.replace(rows, touched)
-
-    def _is_stream_output(self) -> bool:
-        """Whether a stream writes here. Only its log then tells finished files from abandoned ones."""
-        return (self.location / "_spark_metadata").exists()
-
-    def _checked_schema(self, sample: list[str], all_columns: bool) -> StructType:
-        # Under a declared schema, Spark would fill a missing column with nulls and say nothing.
-        if self._is_stream_output():
-            source = self.path
-            present = self.spark.read.parquet(source).columns
-        else:
-            source = "/".join([self.path, *sample])
-            present = [*Location(self.spark, source).parquet_columns(), *_partition_names(sample)]
-        if missing := [name for name in self.schema.names if name not in present]:
-            raise SchemaError(f"{self.path} lacks the columns {missing}")
-        if not all_columns or set(present) == set(self.schema.names):
-            return self.schema
-        others = [field for field in self.spark.read.parquet(source).schema if field.name not in self.schema.names]
-        return StructType([*self.schema, *others])
-
-    def _check_layout(self) -> bool:
-        """Whether anything is stored. Writing into another layout would make the dataset unreadable."""
-        sample = self.location.first_data_file()
+            self.append(rows)
+
+    @contextmanager
+    def draft(self, rows: DataFrame) -> Iterator[Draft]:
+        """Write `rows` beside the stored ones. The dataset changes only if the block goes on to use the draft."""
+        self._prepare_to_write()
+        with swaps.draft_folder(self.location) as folder:
+            write_partitioned(rows, folder.path, self.partitions, self.order)
+            yield Draft(self, folder, rows.schema)
+
+    def _prepare_to_write(self) -> bool:
+        """Whether anything is stored. A second layout in one dataset would make it unreadable to other tools."""
+        root = self.recover().location
+        sample = root.first_data_file()
         if sample is None:
             return False
-        if not sample or _partition_names(sample) != list(self.partitions) or self._is_stream_output():
+        if not sample or partition_names(sample) != tuple(self.partitions) or (root / "_spark_metadata").exists():
             raise SchemaError(f"{self.path} is not a batch dataset partitioned by {list(self.partitions)}")
         return True
 
-    def _folders(self, prefixes: Iterable[Prefix], layout: Sequence[str]) -> list[str]:
-        """The stored folders that match `prefixes`, none inside another. The root is the empty text."""
-        location, patterns = self.location, {_folder_pattern(prefix, layout) for prefix in prefixes}
-        if "" in patterns:
-            return [""]
-        found = {folder for pattern in patterns for folder in location.glob(pattern)}
-        return sorted(folder for folder in found if found.isdisjoint(_ancestors(folder)))
-
-    def _stale_periods(self, rows: DataFrame, periods: DataFrame) -> list[str]:
-        """The folders of the periods that hold a partition for which `rows` has nothing."""
-        if periods.columns != list(self.partitions[: len(periods.columns)]):
-            raise SchemaError(f"{self.path} cannot be replaced by {periods.columns}")
-        prefixes = periods.distinct().collect()
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written in the layout of a dataset, but are not part of it yet."""
+
+    dataset: Dataset
+    folder: TemporaryFolder
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return self.dataset.spark.read.schema(self.schema).parquet(literal_path(self.folder.path))
+
+    def append(self, name: str | None = None) -> None:
+        """Move the rows into the dataset."""
+        swaps.swap_in(self.dataset.location, self.folder, [], name)
+
+    def replace(self, periods: DataFrame) -> None:
+        """Move the rows into the dataset, and what it held for `periods` into its history.
+
+        `periods` has the leading partition columns, null where a period spans all values.
+        """
+        root, partitions = self.dataset.location, self.dataset.partitions
+        if periods.columns != list(partitions[: len(periods.columns)]):
+            raise SchemaError(f"{root.path} cannot be replaced by {periods.columns}")
+        prefixes = set(map(tuple, periods.distinct().collect())) if root.children() else set()
         if any(prefix[0] is None for prefix in prefixes):
-            raise ValueError(f"a period to replace must name its {self.partitions[0]}")
-        folders = self._folders(prefixes, self.partitions)
-        if not folders:
-            return []
-        depth, location = len(self.partitions), self.location
-        refilled = {row[0] for row in rows.select(*self.partitions).distinct().select(self._folder(depth)).collect()}
-
-        def stored_partitions(folder: str) -> list[str]:
-            below = [f"{name}=*" for name in self.partitions[_depth(folder) :]]
-            return location.glob("/".join([folder, *below]))
-
-        return [folder for folder in folders if not refilled.issuperset(stored_partitions(folder))]
-
-    def _folder(self, depth: int) -> Column:
-        return F.concat_ws("/", *(F.concat_ws("=", F.lit(name), name) for name in self.partitions[:depth]))
-
-    def _lies_in(self, folders: Sequence[str]) -> Column:
-        condition = F.lit(False)
-        for depth in sorted({_depth(folder) for folder in folders}):
-            condition |= self._folder(depth).isin([folder for folder in folders if _depth(folder) == depth])
-        return condition
-
-    def _overwrite_period(self, folder: str, copy: Dataset, schema: StructType) -> None:
-        fixed, open_parts = self.partitions[: _depth(folder)], self.partitions[_depth(folder) :]
-        inner = StructType([field for field in schema if field.name not in fixed])
-        rows = Dataset(self.spark, f"{copy.path}/{folder}", inner).create().read()
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*open_parts).parquet(f"{self.path}/{folder}")
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        if mode == "overwrite" and not self.partitions:
-            raise SchemaError(f"{self.path} has no partitions to overwrite")
-        write_partitioned(rows, self.path, self.partitions, self.order, mode)
+            raise ValueError(f"a period to replace must name its {partitions[0]}")
+        swaps.swap_in(root, self.folder, _folders(root, prefixes, exact=True))
 
 
 def write_partitioned(
@@ -207,21 +170,25 @@ def write_partitioned(
         writer.partitionBy(*partitions).parquet(path)
 
 
-def _partition_names(sample: Sequence[str]) -> list[str]:
-    return [name.partition("=")[0] for name in sample[:-1] if "=" in name]
-
-
-def _folder_pattern(prefix: Prefix, layout: Sequence[str]) -> str:
-    parts = list(zip(layout, prefix))
-    while parts and parts[-1][1] is None:
-        parts.pop()
-    return "/".join(f"{name}={'*' if value is None else value}" for name, value in parts)
-
-
-def _depth(folder: str) -> int:
-    return folder.count("/") + 1
-
-
-def _ancestors(folder: str) -> list[str]:
-    names = folder.split("/")
-    return ["/".join(names[:depth]) for depth in range(1, len(names))]
+def _folders(parent: Location, prefixes: set[tuple], exact: bool = False) -> list[str]:
+    """The folders in `parent` that hold all rows under `prefixes`, none inside another. It is itself the empty text.
+
+    With `exact`, it is an error if those rows share a file with others.
+    """
+    if not prefixes:
+        return []
+    if any(all(value is None for value in prefix) for prefix in prefixes):
+        return [""]
+    names = parent.children()
+    if parent.is_file() or any("=" not in name for name in names):
+        if exact:
+            raise SchemaError(f"{parent.path} can only be replaced as a whole")
+        return [""]
+    rests = defaultdict(set)
+    for value, *rest in prefixes:
+        rests[None if value is None else str(value)].add(tuple(rest))
+    return [
+        f"{name}/{inner}".rstrip("/")
+        for name in names
+        for inner in _folders(parent / name, rests[name.partition("=")[2]] | rests[None], exact)
+    ]

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmeter import schemas
+from shelfmeter.periods import Grain
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.sources.text_files import write_line_files
@@ -38,8 +39,11 @@ class Tables:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def dataset(self, table: str) -> Dataset:
+        return Dataset(self.spark, self.path(table), TABLE_SCHEMAS[table])
+
     def read(self, table: str, *, all_columns: bool = False) -> DataFrame:
-        return Dataset(self.spark, self.path(table), TABLE_SCHEMAS[table]).read(all_columns=all_columns)
+        return self.dataset(table).read(all_columns=all_columns)
 
     def as_text_files(self, table: str) -> str:
         """Unpack a table of lines into the files it stands for. Returns the scratch folder that holds them."""
@@ -58,5 +62,12 @@ class Tables:
     def archive(self) -> Archive:
         return Archive.at(self.spark, self.path("stored_visits"), self.path("stored_events"))
 
+    def partitioned_archive(self, layout: Grain) -> Archive:
+        """A scratch copy of the stored tables, in a folder per site and period."""
+        copy = Archive.under(self.spark, scratch_folder(self.spark, "archive"), layout)
+        for name, stored in self.archive().datasets.items():
+            copy.datasets[name].append(stored.read(all_columns=True))
+        return copy
+
     def traffic(self) -> Traffic:
         return self.archive().traffic(self.sites())

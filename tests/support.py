@@ -1,6 +1,8 @@
 """Building tables from rows, and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfmeter.frames import local_frame
 from shelfmeter.queries.definitions import standalone
+from shelfmeter.session import configured
 from shelfmeter.sources.tables import TABLE_SCHEMAS
 
 
@@ -57,8 +60,12 @@ def sql_rows(folder, sql: str) -> list[tuple]:
 def assert_matches_sql(result: DataFrame, statement: str, folder) -> None:
     cursor = database(folder).execute(statement)
     assert result.columns == [column[0] for column in cursor.description]
-    expected = sorted(cursor.fetchall(), key=_order)
-    assert rows_of(result) == [tuple(map(_roughly, row)) for row in expected]
+    assert_rows(result, cursor.fetchall())
+
+
+def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
+    """The same rows in any order, with fractions compared roughly."""
+    assert rows_of(result) == [tuple(map(_roughly, row)) for row in sorted(expected, key=_order)]
 
 
 def _roughly(value):
@@ -66,5 +73,21 @@ def _roughly(value):
 
 
 def data_files(folder) -> set[str]:
-    """The Parquet files below a folder, relative to it. A rewritten file has a new name."""
-    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+    """The current Parquet files below a folder, relative to it. A rewritten file has a new name."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet") if "_history" not in path.parts}
+
+
+@contextmanager
+def executed_plans(spark) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of everything that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    start = latest()
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "999"}):
+        yield plans
+    plans += [store.execution(number).get().physicalPlanDescription() for number in range(start + 1, latest())]

@@ -1,5 +1,6 @@
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from shelfmeter.plans.maintenance import compact_archive, migrate_archive
 from shelfmeter.schemas import SchemaError
 from shelfmeter.sources.archive import Archive, read_mixed_depths
 from tests.made_up import PAGE_ACTIONS, event, run, site, visit
-from tests.support import data_files, rows_of
+from tests.support import data_files, executed_plans, rows_of
 
 LATE, AFTER_MIDNIGHT = "2024-03-31 23:59:59.999999", "2024-04-01 00:00"
 VISITS = [visit(1), visit(2, LATE), visit(3, idsite=2), visit(4, "2024-03-20 08:00")]
@@ -46,6 +47,24 @@ def test_a_month_load_replaces_day_loads_of_its_own_site_and_month_only(logs, ar
     assert others <= data_files(tmp_path)
 
 
+def test_each_join_runs_once_in_a_first_load_a_repeated_one_and_a_batch(spark, logs, tables, archive):
+    arguments = tables(batch_runs=[run(1, from_month=3, to_month=4)], site_sources=[site()])
+    batch = partial(extract_batch, logs, archive, arguments.read("batch_runs"), arguments.sites())
+    for load in [partial(extract, logs, archive, MONTH)] * 2 + [batch]:
+        with executed_plans(spark) as plans:
+            load()
+        for table in ("log_actions", "log_visits"):
+            assert sum(f"{table}.parquet" in plan and "log_events.parquet" in plan for plan in plans) == 1
+
+
+def test_a_day_load_over_a_month_load_warns(logs, archive, caplog):
+    extract(logs, archive, DAY)
+    extract_period(logs, archive, [1], 2024, 3)
+    assert "whole month" not in caplog.text
+    extract_period(logs, archive, None, 2024, 3, 5)
+    assert "Site 1 was loaded for all of 2024-03" in caplog.text and "Site 2 was" not in caplog.text
+
+
 def test_a_month_load_clears_the_day_loads_of_a_site_whose_visits_have_no_events(tables, archive):
     logs = tables(log_visits=[visit(1), visit(2, idsite=2)], log_events=[event(1)], log_actions=PAGE_ACTIONS).logs()
     extract(logs, archive, DAY)
@@ -78,23 +97,25 @@ def test_undeclared_source_columns_reach_the_archive(logs, archive):
 
 
 def test_an_incremental_load_rewrites_only_days_with_new_events(logs, tables, archive, tmp_path):
-    assert load_new_events(logs, archive.events) == 4
+    assert load_new_events(logs, archive.events, open_from=date.min) == 4
     before = data_files(tmp_path)
     arrivals = [event(1), event(3, idsite=2, idaction_url=None)]
     grown = tables(log_events=EVENTS + arrivals, log_actions=PAGE_ACTIONS).logs()
-    assert load_new_events(grown, archive.events) == 1
+    assert load_new_events(grown, archive.events, open_from=date.min) == 1
     after = data_files(tmp_path)
     assert [str(Path(name).parent) for name in before - after] == ["events/idsite=1/year=2024/month=3/day=5"]
-    assert load_new_events(grown, archive.events) == 0
+    assert load_new_events(grown, archive.events, open_from=date.min) == 0
     assert data_files(tmp_path) == after and archive.events.read().count() == len(EVENTS) + 1
 
 
-def test_a_late_event_does_not_replace_a_closed_day(logs, tables, archive):
-    load_new_events(logs, archive.events)
+def test_a_late_event_does_not_replace_a_closed_day(logs, tables, archive, caplog):
+    load_new_events(logs, archive.events, open_from=date.min)
     before = rows_of(archive.events.read())
     forgetful = tables(log_events=[event(9)], log_actions=PAGE_ACTIONS).logs()
     assert load_new_events(forgetful, archive.events, open_from=date(2024, 4, 1)) == 0
-    assert rows_of(archive.events.read()) == before
+    with pytest.raises(TypeError, match="open_from"):
+        load_new_events(forgetful, archive.events)
+    assert rows_of(archive.events.read()) == before and "closed period from 2024-03-05" in caplog.text
 
 
 def test_in_a_batch_the_later_run_wins_and_only_loaded_tasks_write(logs, tables, archive, caplog):
