@@ -28,3 +28,14 @@ def is_filled(column: str) -> Column:
 def normalize_identifier(identifier: Column) -> Column:
     """The standard spelling of an item identifier: lower case, without blanks at its ends."""
     return F.lower(F.trim(identifier))
+
+
+def pack_pair(text: Column) -> Column:
+    """A text of two characters as one number, which Spark can aggregate by hashing where a text needs a sort."""
+    return F.shiftleft(F.ascii(text).cast("bigint"), 32) + F.ascii(F.substring(text, 2, 1))
+
+
+def unpack_pair(number: Column) -> Column:
+    """The reverse of `pack_pair`."""
+    byte_order_mark = F.lit("0000FEFF")
+    return F.decode(F.unhex(F.concat(byte_order_mark, F.lpad(F.hex(number), 16, "0"))), "UTF-32")

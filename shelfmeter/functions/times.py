@@ -21,14 +21,19 @@ def seconds_between(start: str, end: str) -> Column:
     return micros_between(F.col(start), F.col(end)) / MICROS_PER_SECOND
 
 
+def epoch_micros(time: str) -> Column:
+    """The microseconds since 1970."""
+    return micros_between(F.expr(_EPOCH), F.col(time))
+
+
 def epoch_seconds(time: str) -> Column:
     """The seconds since 1970, with their fraction."""
-    return micros_between(F.expr(_EPOCH), F.col(time)) / MICROS_PER_SECOND
+    return epoch_micros(time) / MICROS_PER_SECOND
 
 
 def time_slot(time: str, seconds: int) -> Column:
     """The number of the slot that a time falls in when all time is cut into slots of `seconds`."""
-    micros, width = micros_between(F.expr(_EPOCH), F.col(time)), F.lit(seconds * MICROS_PER_SECOND)
+    micros, width = epoch_micros(time), F.lit(seconds * MICROS_PER_SECOND)
     return F.call_function("div", micros - F.pmod(micros, width), width)
 
 

@@ -27,14 +27,16 @@ def identify_items(events: DataFrame, sites: DataFrame, *, keep_unregistered: bo
     """Add each event's raw `identifier` and `item_country`, and whether its site is `registered`.
 
     Repositories send the identifier in the first custom variable, portals in the sixth. A regional portal
-    shows items of many countries and starts the record info with the item's; elsewhere it is the site's.
+    shows items of many countries and starts the record info with the item's, its `record_country`.
+    Elsewhere an item's country is the site's.
     """
     registry = sites.select("idsite", F.struct("type", "country_iso").alias("_site"))
     kind, record_info = F.col("_site.type"), F.col("custom_var_v2")
-    record_country = F.when(F.length(record_info) > 2, F.substring(record_info, 1, 2))
+    record_country = F.when((kind == REGIONAL) & (F.length(record_info) > 2), F.substring(record_info, 1, 2))
     joined = events.join(broadcast_if_small(registry), "idsite", "left" if keep_unregistered else "inner")
     columns = {
         "identifier": F.when(kind == REPOSITORY, F.col("custom_var_v1")).otherwise(F.col("custom_var_v6")),
+        "record_country": record_country,
         "item_country": F.when(kind == REGIONAL, record_country).otherwise(F.col("_site.country_iso")),
         "registered": F.col("_site").isNotNull(),
     }

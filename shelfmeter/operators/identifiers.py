@@ -2,29 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small, grouped, join_on_texts, local_frame
+from shelfmeter.frames import grouped, join_on_texts, local_frame, union_all
 from shelfmeter.functions.patterns import is_valid_rule, jvm_rule, python_replace
-from shelfmeter.functions.text import is_blank, normalize_identifier, strip
-from shelfmeter.schemas import BOOLEAN, TEXT, schema
-from shelfmeter.workspace import checkpoint
+from shelfmeter.functions.text import WHITE_SPACE, normalize_identifier, strip
+from shelfmeter.schemas import TEXT, schema
 
 # The values of identifier_map_type that name a rule. Every other value means normalizing.
 REGEX_RULE, MAP_FILE_RULE = 1, 2
 
-_REGEX_COLUMNS = ["identifier_map_regex", "identifier_map_replace"]
-_REGEX_RULES = schema(
-    identifier_map_regex=TEXT, identifier_map_replace=TEXT, pattern=TEXT, replacement=TEXT, in_jvm=BOOLEAN
-)
+BROADCAST_MAP_BYTES = 32 << 20
+_ENTRY_OVERHEAD_BYTES = 100
 
 
 def _is_well_formed() -> Column:
-    return F.size(F.split("line", ",", 3)) == 2
+    return F.array_size(F.split("line", ",", 3)) == 2
 
 
 def map_entries(map_lines: DataFrame) -> DataFrame:
@@ -40,37 +40,59 @@ def map_entries(map_lines: DataFrame) -> DataFrame:
 
 
 def map_file_health(map_lines: DataFrame) -> DataFrame:
-    """Per map file: its `malformed_lines`, which lack exactly one comma, and whether it is `file_ok`."""
+    """Per map file: its `malformed_lines`, which lack exactly one comma, whether it is `file_ok`, and its `bytes`."""
     malformed = F.when(~_is_well_formed(), F.col("line_no"))
     files = map_lines.groupBy("file_name").agg(
-        F.count(malformed).alias("malformed_lines"), F.min(malformed).alias("first_malformed_line")
+        F.count(malformed).alias("malformed_lines"),
+        F.min(malformed).alias("first_malformed_line"),
+        F.sum(F.octet_length(F.concat_ws("", "file_name", "line")) + _ENTRY_OVERHEAD_BYTES).alias("bytes"),
     )
     return files.withColumn("file_ok", F.col("malformed_lines") == 0)
 
 
+def map_file_name(site: Row) -> str | None:
+    """The map file that a row of the registry relies on, if any."""
+    name = site.identifier_map_filename
+    return name if site.identifier_map_type == MAP_FILE_RULE and name and name.strip(WHITE_SPACE) else None
+
+
 @dataclass(frozen=True)
 class IdentifierRules:
-    """The registry's identifier rules, checked and ready to apply. Build it with `load`."""
+    """The registry's identifier rules, checked and ready to apply. Build it with `load`.
+
+    `regex_sites` and `map_sites` list the usable sites of each (pattern, replacement) and of each map file.
+    """
 
     sites: DataFrame
+    regex_sites: Mapping[tuple[str, str], list[int]]
+    map_sites: Mapping[str, list[int]]
     entries: DataFrame
+    entry_bytes: int
     normalize: Callable[[Column], Column]
-    needs_python: bool
 
     @classmethod
     def load(
         cls, sites: DataFrame, map_lines: DataFrame, normalize: Callable[[Column], Column] = normalize_identifier
     ) -> IdentifierRules:
         """Check every site's rule and give the site a `status`: 'ok' or what is wrong with it."""
-        regexes = _valid_regexes(sites)
-        files = map_file_health(map_lines).select(F.col("file_name").alias("identifier_map_filename"), "file_ok")
-        checked = (
-            sites.join(local_frame(sites.sparkSession, regexes, _REGEX_RULES), _REGEX_COLUMNS, "left")
-            .join(files, "identifier_map_filename", "left")
-            .withColumn("status", _status())
+        registry = sites.collect()
+        map_lines = map_lines.where(F.col("file_name").isin(set(map(map_file_name, registry)) - {None}))
+        files = {file.file_name: file for file in map_file_health(map_lines).collect()}
+        checked, regex_sites, map_sites = [], defaultdict(list), defaultdict(list)
+        for site in registry:
+            checked.append((*site, status := _status(site, files)))
+            if status == "ok" and site.identifier_map_type == REGEX_RULE:
+                regex_sites[site.identifier_map_regex, site.identifier_map_replace].append(site.idsite)
+            elif status == "ok" and site.identifier_map_type == MAP_FILE_RULE:
+                map_sites[site.identifier_map_filename].append(site.idsite)
+        return cls(
+            local_frame(sites.sparkSession, checked, schema(sites.schema, status=TEXT)),
+            dict(regex_sites),
+            dict(map_sites),
+            map_entries(map_lines.where(F.col("file_name").isin(list(map_sites)))),
+            sum(files[name].bytes for name in map_sites),
+            normalize,
         )
-        needs_python = not all(in_jvm for *_, in_jvm in regexes)
-        return cls(checkpoint(checked), map_entries(map_lines), normalize, needs_python)
 
     @property
     def usable_sites(self) -> DataFrame:
@@ -83,69 +105,73 @@ class IdentifierRules:
         return wanted.join(known, "idsite", how).fillna({"status": "unknown_site"})
 
     def without_map_files(self) -> IdentifierRules:
-        """The same rules with every map lookup missing, so that those sites only normalize."""
-        return replace(self, entries=self.entries.where(F.lit(False)))
+        """The same rules with no map lookups, so that those sites only normalize."""
+        return replace(self, map_sites={})
 
     def map_sizes(self) -> DataFrame:
         """The `map_size` of each usable site that has a map file."""
         sizes = self.entries.groupBy("file_name").agg(F.count("*").alias("map_size"))
-        users = self.usable_sites.select("idsite", _map_file().alias("file_name"))
-        return users.join(sizes, "file_name").drop("file_name")
+        users = self.sites.select("idsite", self._map_file().alias("file_name")).dropna()
+        return users.join(sizes, "file_name", "left").select("idsite", F.zeroifnull("map_size").alias("map_size"))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `new_identifier` and the `method` that gave it. Rows of sites that are not 'ok' drop out.
 
         A regex works on the raw identifier, and a map file's target is taken as it is. Whatever a map file
         does not list is normalized. A rule applies once; chains of renames are not followed.
+
+        Only the rows of sites that need Python's regexes pass through Python. Small maps are broadcast; for larger
+        ones, only the rows of their sites are shuffled.
         """
-        by_regex = F.col("identifier_map_type") == REGEX_RULE
-        rules = self.usable_sites.select(
-            "idsite",
-            F.when(by_regex, F.struct("pattern", "replacement", "in_jvm")).alias("_regex"),
-            _map_file().alias("_file"),
-        )
-        targets = self.entries.select("file_name", "old_identifier", "new_identifier")
-        ruled = rows.join(broadcast_if_small(rules), "idsite")
-        joined = join_on_texts(ruled, targets.toDF("_file", "identifier", "_target"), ["_file", "identifier"], "left")
-        has_regex, target = F.col("_regex").isNotNull(), F.col("_target")
-        looked_up = F.coalesce(target, self.normalize(F.col("identifier")))
-        return joined.select(
+        raw, usable = F.col("identifier"), {site.idsite for site in self.usable_sites.collect()}
+        respelled = [(sites, rule, jvm_rule(*rule)) for rule, sites in self.regex_sites.items()]
+        in_jvm = [(sites, F.regexp_replace(raw, *rule)) for sites, _, rule in respelled if rule]
+        in_python = [(sites, F.lit(list(rule))) for sites, rule, portable in respelled if not portable]
+        python_sites = set(chain.from_iterable(sites for sites, _ in in_python))
+        shuffled_sites = set(chain(*self.map_sites.values())) if self.entry_bytes > BROADCAST_MAP_BYTES else set()
+
+        def of(sites: set[int]) -> DataFrame:
+            return rows.where(F.col("idsite").isin(sorted(sites))).withColumn("_file", self._map_file())
+
+        key = ["_file", "identifier"]
+        targets = self.entries.select("file_name", "old_identifier", "new_identifier").toDF(*key, "_target")
+        most = of(usable - python_sites - shuffled_sites).withColumn("_replaced", _by_site(in_jvm))
+        if self.map_sites and not shuffled_sites:
+            parts = [most.join(F.broadcast(targets), key, "left")]
+        else:
+            parts = [most.withColumn("_target", F.lit(None).cast(TEXT))]
+        if shuffled_sites:
+            parts.append(join_on_texts(of(shuffled_sites), targets, key, "left"))
+        if python_sites:
+            rule = _by_site(in_python)
+            parts.append(of(python_sites).withColumn("_replaced", python_replace(raw, rule[0], rule[1])))
+
+        by_regex, target = F.col("idsite").isin(list(chain(*self.regex_sites.values()))), F.col("_target")
+        return union_all(parts).select(
             *rows.columns,
-            F.when(has_regex, self._replaced()).otherwise(looked_up).alias("new_identifier"),
-            F.when(has_regex, "regex").when(target.isNotNull(), "file").otherwise("normalized").alias("method"),
+            F.coalesce("_replaced", target, self.normalize(raw)).alias("new_identifier"),
+            F.when(by_regex, "regex").when(target.isNotNull(), "file").otherwise("normalized").alias("method"),
         )
 
-    def _replaced(self) -> Column:
-        raw, rule = F.col("identifier"), F.col("_regex")
-        in_jvm = F.regexp_replace(raw, rule["pattern"], rule["replacement"])
-        if not self.needs_python:
-            return in_jvm
-        in_python = python_replace(F.when(~rule["in_jvm"], raw), rule["pattern"], rule["replacement"])
-        return F.when(rule["in_jvm"], in_jvm).otherwise(in_python)
-
-
-def _valid_regexes(sites: DataFrame) -> list[tuple]:
-    """The different valid regex rules in the registry, each in the form in which it will run."""
-    rules = sites.where(F.col("identifier_map_type") == REGEX_RULE).select(*_REGEX_COLUMNS)
-    prepared = []
-    for rule in rules.distinct().collect():
-        if is_valid_rule(*rule):
-            respelled = jvm_rule(*rule)
-            prepared.append((*rule, *(respelled or rule), respelled is not None))
-    return prepared
-
-
-def _map_file() -> Column:
-    return F.when(F.col("identifier_map_type") == MAP_FILE_RULE, F.col("identifier_map_filename"))
-
-
-def _status() -> Column:
-    kind, file_name = F.col("identifier_map_type"), F.col("identifier_map_filename")
-    file_status = (
-        F.when(file_name.isNull() | is_blank(file_name), "no_map_name")
-        .when(F.col("file_ok").isNull(), "map_missing")
-        .when(~F.col("file_ok"), "map_malformed")
-        .otherwise("ok")
-    )
-    bad_regex = (kind == REGEX_RULE) & F.col("pattern").isNull()
-    return F.when(bad_regex, "bad_regex").when(kind == MAP_FILE_RULE, file_status).otherwise("ok")
+    def _map_file(self) -> Column:
+        return _by_site((sites, F.lit(name)) for name, sites in self.map_sites.items())
+
+
+def _by_site(cases: Iterable[tuple[list[int], Column]]) -> Column:
+    """The value that goes with a row's site; null for any other site."""
+    branches = [(F.col("idsite").isin(sites), value) for sites, value in cases]
+    if not branches:
+        return F.lit(None).cast(TEXT)
+    return reduce(lambda earlier, branch: earlier.when(*branch), branches[1:], F.when(*branches[0]))
+
+
+def _status(site: Row, files: Mapping[str, Row]) -> str:
+    if site.identifier_map_type == REGEX_RULE:
+        return "ok" if is_valid_rule(site.identifier_map_regex, site.identifier_map_replace) else "bad_regex"
+    if site.identifier_map_type != MAP_FILE_RULE:
+        return "ok"
+    if (name := map_file_name(site)) is None:
+        return "no_map_name"
+    if name not in files:
+        return "map_missing"
+    return "ok" if files[name].file_ok else "map_malformed"

@@ -2,18 +2,22 @@
 
 Events are reduced to one row per visit and item before they meet their visits, and repeated visit rows
 to one row with a weight. A popular item, a crawling robot or a much repeated row therefore shrinks inside
-the tasks that read it, ahead of the first shuffle.
+the tasks that read it, ahead of the first shuffle. Up to the rows per item, all aggregates are numbers, which
+Spark keeps in hash tables; one text or struct among them would make it sort every event.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import grouped, sums
-from shelfmeter.functions.text import is_filled
+from shelfmeter.frames import broadcast_if_small, grouped, sums
+from shelfmeter.functions.text import is_filled, pack_pair, unpack_pair
+from shelfmeter.functions.times import epoch_micros
+from shelfmeter.operators.cleaning import REGIONAL
 from shelfmeter.operators.skew import salted_join
 from shelfmeter.periods import MONTH, Grain
 from shelfmeter.settings import STANDARD, Settings
@@ -39,9 +43,11 @@ def metric_flags(events: DataFrame, keys: Sequence[str], settings: Settings, *ex
 
 
 def visit_item_flags(traffic: Traffic, settings: Settings = STANDARD, grain: Grain = MONTH) -> DataFrame:
-    """The metric flags and latest `sighting` of each visit and item, whether or not the visit is known."""
-    events = traffic.events.where(F.col("identifier").isNotNull())
-    return metric_flags(events, ["idvisit", *grain, "identifier"], settings, F.max(_sighting()).alias("sighting"))
+    """The metric flags and latest record country of each visit and item, whether or not the visit is known."""
+    country = F.col("record_country")
+    marks = {"recency": F.when(country.isNotNull(), _recency()), "packed_country": pack_pair(country)}
+    events = traffic.events.where(F.col("identifier").isNotNull()).withColumns(marks)
+    return metric_flags(events, ["idvisit", *grain, "identifier"], settings, *_latest_record_country())
 
 
 def visit_totals(traffic: Traffic, settings: Settings = STANDARD) -> DataFrame:
@@ -50,9 +56,13 @@ def visit_totals(traffic: Traffic, settings: Settings = STANDARD) -> DataFrame:
     return visits.agg(F.count("*").alias("facts"), *sums(settings.metric_names))
 
 
-def _sighting() -> Column:
-    """An event's item country, if it has one, in a form whose maximum is that of the latest event."""
-    return F.when(is_filled("item_country"), F.struct("server_time", "idlink_va", "item_country"))
+def _recency() -> Column:
+    """One number that orders events by time, and then by id."""
+    return epoch_micros("server_time") * F.lit(Decimal(2**64)) + F.col("idlink_va")
+
+
+def _latest_record_country() -> list[Column]:
+    return [F.max("recency").alias("recency"), F.max_by("packed_country", "recency").alias("packed_country")]
 
 
 def sighted_country() -> Column:
@@ -112,25 +122,32 @@ def item_totals(settings: Settings) -> list[Column]:
 def item_usage(
     traffic: Traffic, settings: Settings = STANDARD, grain: Grain = MONTH, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The metrics per period, raw identifier and visit columns `by`, even where all are 0.
+    """`usage_counts` with each row's `first_visit`, and the latest `sighting` of the item's country.
 
-    Rows also carry the item's `first_visit` and its latest country `sighting`. Spark leaves both out of the
-    plan when they are not selected.
+    Only at regional portals do events tell that country. Any other site's is taken from the registry.
     """
-    facts = weighted_facts(traffic, settings, grain, by).withColumnRenamed("idvisit", "first_visit")
-    return grouped(facts, [*grain, "identifier", *by], *item_totals(settings))
+    keys, metrics = [*grain, "identifier", *by], settings.metric_names
+    facts = weighted_facts(traffic, settings, grain, by)
+    items = facts.groupBy(*keys).agg(*sums(metrics), F.min("idvisit").alias("first_visit"), *_latest_record_country())
+    site_country = F.when(~F.col("type").eqNullSafe(REGIONAL) & is_filled("country_iso"), F.col("country_iso"))
+    registry = broadcast_if_small(traffic.sites.select("idsite", site_country.alias("site_country")))
+    country = F.coalesce(unpack_pair(F.col("packed_country")), "site_country")
+    sighting = F.when(country.isNotNull(), F.struct("recency", country.alias("item_country")))
+    return items.join(registry, "idsite").select(*keys, *metrics, "first_visit", sighting.alias("sighting"))
 
 
 def usage_counts(
     traffic: Traffic, settings: Settings = STANDARD, grain: Grain = MONTH, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Just the keys and metrics of `item_usage`."""
-    return item_usage(traffic, settings, grain, by).drop("first_visit", "sighting")
+    """The metrics per period, raw identifier and visit columns `by`, even where all are 0."""
+    facts = weighted_facts(traffic, settings, grain, by)
+    return facts.groupBy(*grain, "identifier", *by).agg(*sums(settings.metric_names))
 
 
 def item_countries(traffic: Traffic, grain: Grain = MONTH) -> DataFrame:
     """Each item's `country` by its latest event that names one, and the number of `countries_seen`."""
     events = matched_events(traffic, grain).where(F.col("identifier").isNotNull() & is_filled("item_country"))
-    item, latest = [*grain, "identifier"], F.max("sighting")["item_country"]
-    countries = grouped(events, [*item, "item_country"], F.max(_sighting()).alias("sighting"))
+    item, recency = [*grain, "identifier"], F.when(F.col("record_country").isNotNull(), _recency())
+    countries = events.groupBy(*item, "item_country").agg(F.max(recency).alias("recency"))
+    latest = F.max(F.struct("recency", "item_country"))["item_country"]
     return grouped(countries, item, latest.alias("country"), F.count("*").alias("countries_seen"))

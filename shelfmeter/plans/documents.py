@@ -45,13 +45,13 @@ class Publisher:
         if len(grain) < len(selection.grain):
             raise ValueError("monthly documents cannot be built from one day")
         traffic = self.archive.traffic(self.rules.sites, selection)
-        self._report_skipped_sites(traffic, selection)
+        self._report_skipped_sites(selection)
         return self._build(traffic, grain)
 
     def publish(self, index: DocumentIndex, grain: Grain = MONTH, selection: Selection = EVERYTHING) -> int:
         """Write `documents` to the index, replacing those with equal ids. Returns their number."""
-        totals = index.upsert(self.documents(grain, selection), selection.prefixes())
-        written = totals.agg(F.sum("documents")).first()[0] or 0
+        totals = index.upsert(self.documents(grain, selection))
+        written = sum(row.documents for row in totals.collect())
         log.info("Wrote %d documents to %s", written, index.path)
         return written
 
@@ -66,7 +66,7 @@ class Publisher:
     def publish_year(self, index: DocumentIndex, sites: Sequence[int] | None, year: int) -> DataFrame:
         """Publish the twelve months of a year in one pass. Returns each month's outcome and its site's `level`."""
         selection = Selection(sites, year).require("year")
-        totals = index.upsert(self.documents(MONTH, selection), selection.prefixes())
+        totals = index.upsert(self.documents(MONTH, selection))
         wanted = self.rules.sites if sites is None else site_frame(index.spark, selection.sites)
         months = calendar(wanted, *map(F.lit, selection.dates()), MONTH)
         levels = self.rules.sites.select("idsite", F.coalesce(F.lit(self.options.level), "type").alias("level"))
@@ -74,9 +74,8 @@ class Publisher:
 
     def publish_periods(self, index: DocumentIndex, periods: DataFrame, grain: Grain) -> DataFrame:
         """Publish any list of site-months or site-days in one pass. Returns each period's outcome."""
-        prefixes = periods.select(*grain).collect()
-        documents = self._build_periods(periods, prefixes, grain)
-        return self._outcomes(periods, index.upsert(documents, prefixes), grain)
+        documents = self._build_periods(periods, periods.select(*grain).collect(), grain)
+        return self._outcomes(periods, index.upsert(documents), grain)
 
     def publish_logs(
         self, source: Logs | TrackerDatabase, index: DocumentIndex, selection: Selection = EVERYTHING
@@ -125,11 +124,11 @@ class Publisher:
     def _build(self, traffic: Traffic, grain: Grain) -> DataFrame:
         return build_documents(traffic, self.rules, self.settings, grain, self.options)
 
-    def _report_skipped_sites(self, traffic: Traffic, selection: Selection) -> None:
+    def _report_skipped_sites(self, selection: Selection) -> None:
         if selection.sites is None:
-            statuses = self.rules.statuses(traffic.events.select("idsite").distinct(), "full")
+            statuses = self.rules.statuses(self.archive.site_ids(), "full")
         else:
-            statuses = self.rules.statuses(site_frame(traffic.events.sparkSession, selection.sites))
+            statuses = self.rules.statuses(site_frame(self.archive.events.spark, selection.sites))
         self._warn_of_skipped(statuses)
 
     @staticmethod

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import configparser
 import logging
+import pkgutil
 import re
+from collections.abc import Callable
 from dataclasses import astuple, dataclass
 from os import PathLike
 from typing import NamedTuple
@@ -68,6 +70,8 @@ class Settings:
 
     `human_rule` is a Spark SQL condition on a visit's columns, `total_time` and `avg_action_time`.
     `asset_pattern` is a Python regular expression, tried on the end of each URL.
+    `index_namer` takes the place of `index_name_format`: any function from the prefix and a site id to an index
+    name. Sites with the same name share an index.
     """
 
     metrics: tuple[Metric, ...] = STANDARD_METRICS
@@ -76,6 +80,7 @@ class Settings:
     asset_pattern: str = STANDARD_ASSET_PATTERN
     index_prefix: str = "usage"
     index_name_format: str = "{prefix}-{site}"
+    index_namer: Callable[[str, int], str] | None = None
     chunk_size: int = STANDARD_CHUNK_SIZE
 
     def __post_init__(self) -> None:
@@ -83,7 +88,7 @@ class Settings:
         object.__setattr__(self, "chunk_size", usable_chunk_size(self.chunk_size))
         self._check_names()
         self._check_derived_metrics()
-        self._check_index_names()
+        self._check_index_format()
         try:
             re.compile(self.asset_pattern)
         except re.error as error:
@@ -102,12 +107,22 @@ class Settings:
     def derives_conversions(self) -> bool:
         return len(self.event_metrics) < len(self.metrics)
 
-    def index_name(self, site: int | str) -> str:
-        return self.index_name_format.replace("{prefix}", self.index_prefix).replace("{site}", str(site))
-
-    def _check_index_names(self) -> None:
-        if self.index_name_format.count("{site}") != 1 or not re.fullmatch(r"[A-Za-z0-9_.-]+", self.index_name(1)):
-            raise SettingsError("an index name holds {site} once, and else only letters, digits, '_', '.' and '-'")
+    @property
+    def index_template(self) -> str:
+        """The format of index names with the prefix filled in, and `%s` for the site."""
+        return self.index_name_format.replace("{prefix}", self.index_prefix).replace("%", "%%").replace("{site}", "%s")
+
+    def index_name(self, site: int) -> str:
+        name = self.index_namer(self.index_prefix, site) if self.index_namer else self.index_template % site
+        if not isinstance(name, str) or not re.fullmatch(r"[A-Za-z0-9_.-]+", name):
+            raise SettingsError(f"an index name holds only letters, digits, '_', '.' and '-', unlike {name!r}")
+        return name
+
+    def _check_index_format(self) -> None:
+        if self.index_name_format.count("{site}") != 1:
+            raise SettingsError("the format of an index name holds {site} once")
+        if self.index_namer is None:
+            self.index_name(1)
 
     def _check_names(self) -> None:
         names = [*self.metric_names, *astuple(self.labels)]
@@ -180,9 +195,17 @@ class SettingsFile:
             asset_pattern=self.required("ASSETS_FILTER", "REGEX"),
             index_prefix=self.optional("OUTPUT", "INDEX_PREFIX", STANDARD.index_prefix),
             index_name_format=self.optional("OUTPUT", "INDEX_NAME", STANDARD.index_name_format),
+            index_namer=self._index_namer(),
             chunk_size=usable_chunk_size(self.optional("PROCESSING", "CHUNK_SIZE", str(FALLBACK_CHUNK_SIZE))),
         )
 
+    def _index_namer(self) -> Callable[[str, int], str] | None:
+        name = self.optional("OUTPUT", "INDEX_NAMER")
+        try:
+            return name and pkgutil.resolve_name(name)
+        except (ImportError, AttributeError, ValueError) as error:
+            raise SettingsError(f"cannot import the function {name}: {error}") from error
+
     def _metrics(self) -> tuple[Metric, ...]:
         names = self.required("GENERAL", "ACTIONS").split(",")
         types = self.required("GENERAL", "ACTIONS_ID").split(",")

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmeter import schemas
+from shelfmeter.filesystem import Location
 from shelfmeter.frames import local_frame
 from shelfmeter.operators.identifiers import IdentifierRules
 from shelfmeter.operators.robots import with_verdict
-from shelfmeter.periods import DAY, Grain
+from shelfmeter.periods import DAY, MONTH, Grain, Selection
 from shelfmeter.settings import SettingsFile
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.database import TrackerDatabase, read_registry
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.sources.index import DocumentIndex
 from shelfmeter.sources.search import SearchCluster, http_transport
+from shelfmeter.sources.swaps import finish_swap
 from shelfmeter.sources.tables import Tables
-from shelfmeter.sources.text_files import read_lines
+from shelfmeter.sources.text_files import read_map_files
 from shelfmeter.traffic import Logs
 
 
@@ -54,14 +57,19 @@ class Deployment:
             return read_registry(self.spark, url, table, *self._login("REGISTRY_DB"))
         return Dataset(self.spark, self.path("SITES"), schemas.SITES).read()
 
-    @cached_property
-    def rules(self) -> IdentifierRules:
-        folder = self.optional_path("MAP_FILES")
-        lines = read_lines(self.spark, [folder], base=folder) if folder else local_frame(self.spark, [], schemas.LINES)
-        return IdentifierRules.load(self.sites, lines)
+    def rules(self, sites: Sequence[int] | None = None) -> IdentifierRules:
+        """The identifier rules of `sites`, or of all. No other site's map file is opened."""
+        registry = self.sites.where(Selection(sites).has_site())
+        return IdentifierRules.load(registry, read_map_files(registry, self.optional_path("MAP_FILES")))
 
     def index(self, grain: Grain) -> DocumentIndex:
-        return DocumentIndex(self.spark, self.path("DAY_INDEX" if grain == DAY else "MONTH_INDEX"), self.settings)
+        name, grain = ("DAY_INDEX", DAY) if grain == DAY else ("MONTH_INDEX", MONTH)
+        return DocumentIndex(self.spark, self.path(name), self.settings, grain)
+
+    def recover(self) -> None:
+        """Finish any interrupted write to the datasets that the file names."""
+        for path in filter(None, map(self.optional_path, ["VISITS", "EVENTS", "MONTH_INDEX", "DAY_INDEX", "VOLUME"])):
+            finish_swap(Location(self.spark, path))
 
     def search_cluster(self, connections: int) -> SearchCluster:
         transport = http_transport(self._file.required("OUTPUT", "ELASTIC_URL"), *self._login("OUTPUT"))

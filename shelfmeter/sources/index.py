@@ -1,4 +1,4 @@
-"""The published documents: an index per site, and a plain JSON form."""
+"""The published documents: named indexes, and a plain JSON form."""
 
 from __future__ import annotations
 
@@ -6,46 +6,53 @@ import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfmeter.frames import sums
+from shelfmeter.frames import broadcast_if_small, gathered, local_frame, sums
 from shelfmeter.operators.documents import changed_documents, document_schema
-from shelfmeter.periods import DAY, EVERYTHING, Selection
-from shelfmeter.schemas import TEXT, SchemaError, schema
+from shelfmeter.periods import DAY, EVERYTHING, MONTH, Grain, Selection
+from shelfmeter.schemas import BIGINT, TEXT, SchemaError, schema
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.datasets import Dataset, Prefix
-from shelfmeter.workspace import checkpoint, staged
+from shelfmeter.workspace import snapshot
 
 _KEY = ["index_name", "id"]
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def index_name(settings: Settings) -> Column:
-    """The name of the index that a row's site has."""
-    return F.format_string(settings.index_name("%s"), "idsite")
+def with_index_name(documents: DataFrame, settings: Settings) -> DataFrame:
+    """Add the `index_name` of each row's site. A naming function is called once per site, never per row."""
+    if settings.index_namer is None:
+        return documents.withColumn("index_name", F.format_string(settings.index_template, "idsite"))
+    documents = snapshot(documents)
+    names = [(site, settings.index_name(site)) for (site,) in documents.select("idsite").distinct().collect()]
+    named = local_frame(documents.sparkSession, names, schema(idsite=BIGINT, index_name=TEXT))
+    return documents.join(broadcast_if_small(named), "idsite").select(*documents.columns, "index_name")
 
 
 @dataclass(frozen=True)
 class DocumentIndex:
-    """Documents as Parquet, in a folder per site's index and month, replaced by id.
+    """Documents as Parquet, in a folder per index, site and period of `grain`, replaced by id.
 
-    A month's document has the id of its first day's, so keep the two grains at different paths.
+    Sites may share an index, and publishing one leaves the others' files alone. A month's document has the id of
+    its first day's, so keep the two grains at different paths.
     """
 
     spark: SparkSession
     path: str
     settings: Settings = STANDARD
+    grain: Grain = MONTH
 
     @property
-    def _dataset(self) -> Dataset:
+    def dataset(self) -> Dataset:
         stored = schema(document_schema(self.settings), index_name=TEXT)
-        return Dataset(self.spark, self.path, stored, ("index_name", "year", "month"), ("day", "identifier"))
+        return Dataset(self.spark, self.path, stored, ("index_name", *self.grain), ("day", "identifier"))
 
     def create(self) -> DocumentIndex:
         """Record the schema if the index is new; refuse an index made with other metrics or labels."""
-        declared, record = document_schema(self.settings), self._dataset.location / "_schema.json"
+        declared, record = document_schema(self.settings), self.dataset.recover().location / "_schema.json"
         if not record.exists():
             record.write_text(declared.json())
         elif StructType.fromJson(json.loads(record.read_text())) != declared:
@@ -57,37 +64,30 @@ class DocumentIndex:
         return self.read_under(selection.prefixes()).where(selection.has_filed())
 
     def read_under(self, periods: Iterable[Prefix]) -> DataFrame:
-        """The documents of the whole months that `periods`, as (idsite, year, month, day), touch."""
-        return self._dataset.read(self._folders(periods)).drop("index_name")
+        """The documents in the folders that `periods`, as (idsite, year, month, day), touch."""
+        prefixes = [(None if site is None else self.settings.index_name(site), site, *rest) for site, *rest in periods]
+        return self.dataset.read(prefixes).drop("index_name")
 
-    def upsert(self, documents: DataFrame, periods: Iterable[Prefix] | None = None) -> DataFrame:
+    def upsert(self, documents: DataFrame) -> DataFrame:
         """Add `documents`, each replacing the one with its id.
 
-        `periods` promises which (idsite, year, month, day) they lie in. If the index has nothing for those
-        months yet, the documents go straight in, without being staged for a merge. Returns what was written,
-        per site and date: the number of `documents` and their summed metrics.
+        Returns what was written, per site and date: the number of `documents` and their summed metrics.
         """
-        dataset, folders = self.create()._dataset, self._folders(periods or EVERYTHING.prefixes())
-        named = documents.withColumn("index_name", index_name(self.settings))
-        if not dataset.holds(folders):
-            dataset.append(named)
-            return self._totals(dataset.read(folders))
-        with staged(self.spark, named) as changes:
-            dataset.upsert(changes, _KEY)
-            return self._totals(changes)
+        dataset = self.create().dataset
+        with dataset.draft(with_index_name(documents, self.settings)) as draft:
+            written = draft.read()
+            counts = [F.count("*").alias("documents"), *sums(self.settings.metric_names)]
+            totals = gathered(written.groupBy("index_name", *DAY).agg(*counts))
+            if dataset.read(totals.select(*dataset.partitions).collect()).isEmpty():
+                draft.append()
+            else:
+                dataset.upsert(written, _KEY)
+        return totals.drop("index_name")
 
     def apply(self, differences: DataFrame) -> None:
         """Carry out the additions, updates and deletions in a snapshot of `diff_documents`."""
-        self.create()
-        changes = changed_documents(differences).withColumn("index_name", index_name(self.settings))
-        self._dataset.upsert(changes, _KEY, deleted=F.col("operation") == "delete")
-
-    def _folders(self, periods: Iterable[Prefix]) -> set[Prefix]:
-        return {(None if site is None else self.settings.index_name(site), *rest[:2]) for site, *rest in periods}
-
-    def _totals(self, documents: DataFrame) -> DataFrame:
-        counts = [F.count("*").alias("documents"), *sums(self.settings.metric_names)]
-        return checkpoint(documents.groupBy(*DAY).agg(*counts))
+        changes = with_index_name(changed_documents(differences), self.settings)
+        self.create().dataset.upsert(changes, _KEY, deleted=F.col("operation") == "delete")
 
 
 def write_json_documents(documents: DataFrame, folder: str) -> None:

@@ -22,7 +22,7 @@ from shelfmeter.operators.documents import changed_documents, document_schema
 from shelfmeter.operators.ordering import over_preceding
 from shelfmeter.schemas import BIGINT, DATE, TEXT, schema
 from shelfmeter.settings import STANDARD, Settings
-from shelfmeter.sources.index import KEEP_NULLS, index_name
+from shelfmeter.sources.index import KEEP_NULLS, with_index_name
 from shelfmeter.workspace import checkpoint, staged
 
 # What the search cluster gets: documents per bulk request, the settings of an index, and its field types.
@@ -51,15 +51,15 @@ def _properties(fields: StructType) -> dict:
     return {field.name: describe(field.dataType) for field in fields}
 
 
-def _action_line(verb: str, settings: Settings) -> Column:
-    target = F.struct(index_name(settings).alias("_index"), F.col("id").alias("_id"))
+def _action_line(verb: str) -> Column:
+    target = F.struct(F.col("index_name").alias("_index"), F.col("id").alias("_id"))
     return F.to_json(F.struct(target.alias(verb)))
 
 
 def _index_lines(settings: Settings) -> Column:
     """The two lines of a bulk request that put a document in place of the one with its id."""
     source = F.to_json(F.struct(*document_schema(settings).names), KEEP_NULLS)
-    return F.concat_ws("\n", _action_line("index", settings), source)
+    return F.concat_ws("\n", _action_line("index"), source)
 
 
 def export_bulk_requests(
@@ -68,15 +68,15 @@ def export_bulk_requests(
     """Write what a search cluster needs, as files that can be sent as they are.
 
     `definitions/index_name=*` holds the body that creates each index. `requests/index_name=*/request_no=*`
-    holds one bulk request each, of up to `bulk_size` documents. Only a site's last request is short.
+    holds one bulk request each, of up to `bulk_size` documents. Only an index's last request is short.
     """
-    entries = documents.select(index_name(settings).alias("index_name"), "id", _index_lines(settings).alias("lines"))
+    entries = with_index_name(documents, settings).select("index_name", "id", _index_lines(settings).alias("lines"))
     with staged(documents.sparkSession, entries) as entries:
         body = F.lit(json.dumps(index_definition(settings)))
         definitions = entries.select("index_name").distinct().withColumn("body", body)
         definitions.write.partitionBy("index_name").text(f"{folder}/definitions")
 
-        # Ids are hashes, so their first digits cut a site's documents into even blocks.
+        # Ids are hashes, so their first digits cut an index's documents into even blocks.
         block = F.substring("id", 1, 3)
         counted = over_preceding(entries, ["index_name"], block, ["id", "lines"], totals={"earlier": F.lit(1)})
         request_no = F.call_function("div", F.col("earlier"), F.lit(bulk_size)) + 1
@@ -115,7 +115,7 @@ def http_transport(
 
 @dataclass(frozen=True)
 class SearchCluster:
-    """Writes documents to a cluster over `connections` connections at once, an index per site.
+    """Writes documents to a cluster over `connections` connections at once, each into its site's index.
 
     Every action names its document by id, so a task that Spark runs again does no harm. What a busy cluster
     turns away is offered again after each of `retry_pauses`, in seconds.
@@ -133,11 +133,11 @@ class SearchCluster:
 
     def apply(self, differences: DataFrame) -> DataFrame:
         """Carry out the additions, updates and deletions of `diff_documents`. Returns the same as `upsert`."""
-        deletion = F.when(F.col("operation") == "delete", _action_line("delete", self.settings))
+        deletion = F.when(F.col("operation") == "delete", _action_line("delete"))
         return self._send(changed_documents(differences), deletion.otherwise(_index_lines(self.settings)))
 
     def _send(self, documents: DataFrame, lines: Column) -> DataFrame:
-        actions = documents.select(index_name(self.settings).alias("index_name"), lines.alias("lines"))
+        actions = with_index_name(documents, self.settings).select("index_name", lines.alias("lines"))
         with staged(documents.sparkSession, actions) as actions:
             for (name,) in actions.select("index_name").distinct().collect():
                 self._create_index(name)

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfmeter.filesystem import Location
-from shelfmeter.schemas import BIGINT, TEXT, schema
+from shelfmeter.filesystem import Location, literal_path
+from shelfmeter.frames import local_frame, union_all
+from shelfmeter.operators.identifiers import map_file_name
+from shelfmeter.schemas import BIGINT, LINES, TEXT, schema
 from shelfmeter.workspace import snapshot
 
 MAPPING = schema(identifier=TEXT, record=TEXT)
 PAYLOADS = schema(file_name=TEXT, batch_no=BIGINT, requests=ArrayType(TEXT))
 
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
-_SPLIT = ["path", "offset"]
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], base: str | None = None) -> DataFrame:
@@ -26,23 +27,45 @@ def read_lines(spark: SparkSession, paths: Sequence[str], base: str | None = Non
     are read as the one file they stand for. The text is read once into the shared folder, so that later
     steps run in parallel even over a gzip file, which only one task can unpack.
     """
+    prefix = "" if base is None else f"{Location(spark, base).uri()}/"
+    return _numbered(_raw_lines(spark, paths), _file_name(F.col("path"), prefix))
+
+
+def read_map_files(sites: DataFrame, base: str | None = None) -> DataFrame:
+    """The lines of just the map files that `sites` rely on, each under the name by which the registry knows it.
+
+    A name is a URI or a path, which is taken from `base` unless it is absolute. A file that does not exist has no
+    rows, and every other has one more, without a line.
+    """
+    spark = sites.sparkSession
+    names = set(map(map_file_name, sites.collect())) - {None}
+    places = {name: Location(spark, base or ".").resolve(name) for name in sorted(names)}
+    paths = {name: literal_path(place.path) for name, place in places.items() if place.exists()}
+    present = local_frame(spark, [(name, None, None) for name in paths], LINES)
+    if not paths:
+        return present
+    raw = union_all(_raw_lines(spark, [path]).withColumn("name", F.lit(name)) for name, path in paths.items())
+    return _numbered(raw, F.col("name")).unionByName(present)
+
+
+def _raw_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     text = spark.read.option("recursiveFileLookup", True).text(list(paths), lineSep="\n")
-    lines = snapshot(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("row"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
+    return text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+
+
+def _numbered(raw: DataFrame, file_name: Column) -> DataFrame:
+    lines, split = snapshot(raw.withColumn("row", F.monotonically_increasing_id())), raw.drop("line").columns
     # Rows of one split are numbered without gaps, so a count per split places all of them in their file.
-    splits = lines.groupBy(*_SPLIT).agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
-    in_file_order = Window.partitionBy("file_name").orderBy(F.length("path"), *_SPLIT)
+    splits = lines.groupBy(*split).agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
+    in_file_order = Window.partitionBy("file_name").orderBy(F.length("path"), *split)
     shift = F.sum("lines").over(in_file_order) - F.col("last_row")
-    prefix = "" if base is None else f"{Location(spark, base).uri()}/"
-    placed = splits.withColumn("file_name", _file_name(F.col("path"), prefix)).withColumn("shift", shift)
+    placed = splits.withColumn("file_name", file_name).withColumn("shift", shift)
     line_no = (F.col("row") + F.col("shift")).alias("line_no")
-    return lines.join(snapshot(placed), _SPLIT).select("file_name", line_no, "line")
+    return lines.join(snapshot(placed), split).select("file_name", line_no, "line")
 
 
 def _file_name(uri: Column, prefix: str) -> Column:

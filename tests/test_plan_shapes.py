@@ -11,14 +11,16 @@ import pytest
 
 from shelfmeter import Selection
 from shelfmeter.frames import broadcast_if_small
+from shelfmeter.operators import identifiers
 from shelfmeter.operators.cleaning import clean, only_item
 from shelfmeter.operators.documents import build_documents
 from shelfmeter.operators.extract import extract_events
-from shelfmeter.operators.usage import usage_counts
+from shelfmeter.operators.usage import item_usage, usage_counts
 from shelfmeter.queries.catalog import QUERIES
 from shelfmeter.queries.inputs import identifier_rules
 from shelfmeter.session import configured
 from shelfmeter.workspace import LoopState, shared_folder, staged
+from tests.made_up import lines, site
 
 
 @pytest.fixture(autouse=True)
@@ -40,6 +42,27 @@ def test_documents_read_each_dataset_once_and_stay_in_the_jvm(spark, awkward):
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)#\w+\]", text)) == {"idsite"}
 
 
+def test_documents_sort_neither_events_nor_facts(spark, awkward):
+    text = plan(build_documents(awkward.traffic(), identifier_rules(spark, awkward.folder)))
+    assert not re.search(r"SortAggregate\(key=\[[^]]*(idvisit|visitor_country)", text)
+    assert "SortAggregate" not in plan(item_usage(clean(awkward.traffic()), by=["visitor_country"]))
+
+
+def test_remapping_has_literal_patterns_and_gives_python_and_large_maps_only_their_sites(spark, tables, monkeypatch):
+    monkeypatch.setattr(identifiers, "BROADCAST_MAP_BYTES", 0)
+    sites = [
+        site(1, rule=1, regex="a+", replacement="b"),
+        site(2, rule=1, regex="(?<=a)b", replacement=""),
+        site(3, rule=2, file="m"),
+    ]
+    data = tables(site_sources=sites, map_lines=lines("m", ["a,b"]))
+    rows = data.read("stored_events").selectExpr("idsite", "custom_var_v1 AS identifier")
+    in_jvm, mapped, in_python = re.split(r"\n   [:+]- ", plan(identifier_rules(spark, data.folder).apply(rows)))[1:]
+    assert re.search(r"regexp_replace\(\w+#\d+, \(\?d\)a\+, b", in_jvm) and not re.search("Join|Python", in_jvm)
+    assert "SortMergeJoin" in mapped and "EqualTo(idsite,3)" in mapped
+    assert "Python" in in_python and "EqualTo(idsite,2)" in in_python
+
+
 def test_counting_reads_only_its_columns_and_aggregates_by_hashing(awkward):
     text = plan(usage_counts(clean(awkward.traffic())))
     assert "SortAggregate" not in text
