@@ -1,15 +1,17 @@
 """Jobs that redo only the periods in which the tracker has logged something since they last ran.
 
-Event ids rise in order of arrival, so the greatest id seen is all that a job has to keep. It records that
-mark last, and a run that dies before then is simply repeated.
+Event ids rise in order of arrival, so a job has to keep only the greatest id it has seen, and the months it could
+not publish. It records that mark last, and a run that dies before then is simply repeated.
 
-Periods that begin before a job's `open_from` date stay as they are. Set it to where the tracker's logs are
-still complete, or a late event would replace a period whose other rows the tracker has forgotten.
+Periods that begin before a job's `open_from` date stay as they are. It must not lie before the date from which
+the tracker's logs are complete, or a late event would replace a period whose other rows the tracker has forgotten.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -17,75 +19,102 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmeter.filesystem import Location
+from shelfmeter.frames import broadcast_if_small, gathered, local_frame, warn_each, within_range_of
 from shelfmeter.functions.times import filed_date, filed_month
 from shelfmeter.operators.extract import extract_events, visits_by_month
 from shelfmeter.operators.grid import within_periods
-from shelfmeter.periods import DAY, MONTH, during
+from shelfmeter.periods import DAY, MONTH, Selection, during
 from shelfmeter.plans.documents import Publisher
-from shelfmeter.sources.datasets import Dataset
+from shelfmeter.sources.datasets import Dataset, Prefix
 from shelfmeter.sources.index import DocumentIndex
 from shelfmeter.sources.search import SearchCluster
 from shelfmeter.traffic import Logs
-from shelfmeter.workspace import checkpoint, snapshot
+from shelfmeter.workspace import snapshot
 
 log = logging.getLogger(__name__)
 
 
 class _Arrivals:
-    """The logs up to their `newest` event (`known`), and with just the events after the mark in `marks` (`new`)."""
+    """The logs up to their newest event (`known`), and with just the events after the last mark (`new`)."""
 
     def __init__(self, logs: Logs, marks: Location) -> None:
-        self._marks = marks
-        event_id = F.col("idlink_va")
-        mark = max((int(name.removesuffix(".seen")) for name in marks.glob("*.seen")), default=None)
-        unseen = logs.events if mark is None else logs.events.where(event_id > mark)
-        self.newest: int | None = unseen.agg(F.max(event_id)).first()[0]
-        self.known = replace(logs, events=logs.events.where(event_id <= self.newest))
-        self.new = replace(logs, events=unseen.where(event_id <= self.newest))
-
-    def mark_seen(self) -> None:
-        if self.newest is not None:
-            (self._marks / f"{self.newest}.seen").write_text("")
-
-
-def _open_periods(periods: DataFrame, start: Column, open_from: date | None) -> DataFrame:
-    return checkpoint((periods if open_from is None else periods.where(start >= open_from)).distinct())
-
-
-def load_new_events(logs: Logs, events: Dataset, *, open_from: date | None = None) -> int:
+        marks.make_folder()
+        numbers = (name.removesuffix(".json") for name in marks.children() if name.endswith(".json"))
+        number = max(map(int, numbers), default=0)
+        self._last = json.loads((marks / f"{number}.json").read_text()) if number else {"seen": None, "skipped": []}
+        self._next = marks / f"{number + 1}.json"
+        event_id, seen = F.col("idlink_va"), self._last["seen"]
+        unseen = logs.events if seen is None else logs.events.where(event_id > seen)
+        self._newest = unseen.agg(F.coalesce(F.max(event_id), F.lit(seen))).first()[0]
+        self.known = replace(logs, events=logs.events.where(event_id <= self._newest))
+        self.new = replace(logs, events=unseen.where(event_id <= self._newest))
+        self.skipped: list[Prefix] = self._last["skipped"]
+
+    def mark_seen(self, skipped: Sequence[Prefix] = ()) -> None:
+        mark = {"seen": self._newest, "skipped": sorted(map(list, skipped))}
+        if mark != self._last:
+            self._next.write_text(json.dumps(mark))
+
+
+def load_new_events(logs: Logs, events: Dataset, *, open_from: date) -> int:
     """Load again just the site-days that gained events since the last call; return how many there were."""
-    arrivals = _Arrivals(logs, events.create().location / "_marks")
+    arrivals = _Arrivals(logs, events.location / "_marks")
     days = _open_periods(extract_events(arrivals.new).select(*DAY), filed_date(), open_from)
-    count, first, last = days.agg(F.count("*"), F.min(filed_date()), F.max(filed_date())).first()
-    if count:
-        in_reach = replace(logs, events=arrivals.known.events.where(during("server_time", first, last)))
-        events.replace(within_periods(extract_events(in_reach), days, DAY), days)
+    if count := len(days.collect()):
+        reloaded = extract_events(*_in_reach(arrivals.known, days, filed_date(), filed_date()))
+        events.replace(within_periods(reloaded, days, DAY), days)
     arrivals.mark_seen()
     log.info("Loaded %d site-days", count)
     return count
 
 
 def refresh_months(
-    logs: Logs,
-    publisher: Publisher,
-    index: DocumentIndex,
-    *,
-    open_from: date | None = None,
-    cluster: SearchCluster | None = None,
+    logs: Logs, publisher: Publisher, index: DocumentIndex, *, open_from: date, cluster: SearchCluster | None = None
 ) -> DataFrame:
     """Load and publish again just the site-months that new events affect. Returns the documents' differences.
 
-    A new event affects its own month and all other months of its visit, which it may unmask as a robot's.
+    A new event affects its own month and all other months of its visit, which it may unmask as a robot's. The
+    months of a site that has to be skipped are published by the first run that finds its rule mended.
     """
-    arrivals = _Arrivals(logs, Location(index.spark, index.path) / "_marks")
-    visits = snapshot(visits_by_month(arrivals.known))
-    grown = visits.join(arrivals.new.events.select("idvisit").distinct(), "idvisit", "left_semi")
-    affected = grown.select(*MONTH).union(extract_events(arrivals.new).select(*MONTH))
+    arrivals, archive = _Arrivals(logs, Location(index.spark, index.path) / "_marks"), publisher.archive
+    affected = _months_of_grown_visits(arrivals, open_from).union(extract_events(arrivals.new).select(*MONTH))
     months = _open_periods(affected, filed_month(), open_from)
-
-    publisher.archive.visits.create().replace(within_periods(visits, months, MONTH), months)
-    publisher.archive.events.create().replace(within_periods(extract_events(arrivals.known), months, MONTH), months)
-    differences = publisher.synchronize_periods(index, months, MONTH, cluster)
-    arrivals.mark_seen()
-    log.info("Refreshed %d site-months", months.count())
+    for dataset in archive.datasets.values():
+        dataset.create()
+    if not months.isEmpty():
+        reach = _in_reach(arrivals.known, months, filed_month(), F.last_day(filed_month()))
+        rows = {"visits": visits_by_month(*reach), "events": extract_events(*reach)}
+        with archive.drafts({name: within_periods(filed, months, MONTH) for name, filed in rows.items()}) as drafts:
+            for draft in drafts.values():
+                draft.replace(months)
+
+    due = sorted({*map(tuple, months.collect()), *map(tuple, arrivals.skipped)})
+    differences = publisher.synchronize_periods(index, local_frame(index.spark, due, months.schema), MONTH, cluster)
+    usable = {site.idsite for site in publisher.rules.usable_sites.collect()}
+    arrivals.mark_seen([month for month in due if month[0] not in usable])
+    log.info("Refreshed %d site-months", len(due))
     return differences
+
+
+def _months_of_grown_visits(arrivals: _Arrivals, open_from: date) -> DataFrame:
+    grown = snapshot(arrivals.new.events.select("idvisit").distinct())
+
+    def of_grown(rows: DataFrame) -> DataFrame:
+        return within_range_of(rows, grown, "idvisit").join(broadcast_if_small(grown), "idvisit", "left_semi")
+
+    logs = arrivals.known
+    events = logs.events.where(F.col("server_time") >= F.lit(str(open_from)).cast("timestamp_ntz"))
+    return visits_by_month(replace(logs, visits=of_grown(logs.visits), events=of_grown(events))).select(*MONTH)
+
+
+def _open_periods(periods: DataFrame, start: Column, open_from: date) -> DataFrame:
+    periods, is_open = gathered(periods.distinct()), start >= F.lit(str(open_from)).cast("date")
+    closed = periods.where(~is_open).select("idsite", start.alias("start"))
+    warn_each(log, closed, "Site {idsite} has new events in the closed period from {start}; they are left out")
+    return periods.where(is_open)
+
+
+def _in_reach(logs: Logs, periods: DataFrame, start: Column, end: Column) -> tuple[Logs, Selection]:
+    """The logs from the first period's `start` to the last one's `end`, and the periods' sites."""
+    sites, first, last = periods.agg(F.collect_set("idsite"), F.min(start), F.max(end)).first()
+    return replace(logs, events=logs.events.where(during("server_time", first, last))), Selection(sites)

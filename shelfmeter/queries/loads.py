@@ -1,6 +1,7 @@
 """Loading the logs into an archive, and keeping an archive in shape."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,10 @@ def month_load_over_day_loads(spark: SparkSession, folder: str) -> DataFrame:
 def extract_reload_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """What an incremental load does to each site-day, when the one before saw the earlier half of the ids."""
     logs, events = Tables(spark, folder).logs(), _new_archive(spark).events
-    least, greatest = value_range(logs.events, "idlink_va")
-    load_new_events(replace(logs, events=logs.events.where(F.col("idlink_va") <= (least + greatest) // 2)), events)
+    earlier = logs.events.where(F.col("idlink_va") <= sum(value_range(logs.events, "idlink_va")) // 2)
+    load_new_events(replace(logs, events=earlier), events, open_from=date.min)
     before = checkpoint(events.read().groupBy(*DAY).agg(F.count("*").alias("rows_before")))
-    load_new_events(logs, events)
+    load_new_events(logs, events, open_from=date.min)
     after = events.read().groupBy(*DAY).agg(F.count("*").alias("rows_after"))
 
     days = before.join(after, list(DAY), "right").fillna({"rows_before": 0})
@@ -83,11 +84,10 @@ def batch_extract_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """What each period of the batch runs holds, read from a copy of the archive in site and month folders."""
-    tables, archive = Tables(spark, folder), _new_archive(spark, MONTH)
-    for name, stored in tables.archive().datasets.items():
-        archive.datasets[name].append(stored.read(all_columns=True))
-    return period_contents(archive, tables.sites(), task_grid(tables.read("batch_runs"), tables.sites()))
+    """What each period of the batch runs holds, read from a copy of the archive in site and day folders."""
+    tables = Tables(spark, folder)
+    periods = task_grid(tables.read("batch_runs"), tables.sites())
+    return period_contents(tables.partitioned_archive(DAY), tables.sites(), periods)
 
 
 def stored_compaction(spark: SparkSession, folder: str) -> DataFrame:

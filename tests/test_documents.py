@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from shelfmeter import DAY, MONTH, Selection, Settings
+from shelfmeter.operators import identifiers
 from shelfmeter.operators.documents import DocumentOptions, build_documents, document_schema
+from shelfmeter.operators.identifiers import IdentifierRules
 from shelfmeter.plans.batch import document_tasks, publish_batch, task_ledger
 from shelfmeter.plans.documents import Publisher
 from shelfmeter.plans.incremental import refresh_months
@@ -19,9 +21,10 @@ from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.sources.index import DocumentIndex
 from shelfmeter.sources.search import export_bulk_requests, read_bulk_requests
+from shelfmeter.sources.text_files import read_map_files
 from tests import brute_force
 from tests.made_up import PAGE_ACTIONS, event, lines, run, site, visit
-from tests.support import data_files, database, read_table, rows_of
+from tests.support import data_files, database, executed_plans, read_table, rows_of
 
 
 def inputs(folder) -> list[list[dict]]:
@@ -79,9 +82,9 @@ def test_a_refresh_redoes_the_open_months_of_a_visit_that_turned_out_a_robot(spa
     publisher = Publisher(archive, identifier_rules(spark, tables(site_sources=[site()]).folder))
     events = [event(1, time=february), event(1, time=march), event(2, time=may)]
 
-    def refresh(actions: int, **options) -> list[tuple]:
+    def refresh(actions: int, open_from: date = date.min) -> list[tuple]:
         logs = tables(log_visits=[visit(1, actions=actions), visit(2)], log_events=events, log_actions=PAGE_ACTIONS)
-        return rows_of(refresh_months(logs.logs(), publisher, index, **options), "month", "operation")
+        return rows_of(refresh_months(logs.logs(), publisher, index, open_from=open_from), "month", "operation")
 
     assert refresh(actions=2) == [(2, "add"), (3, "add"), (5, "add")]
     others = {name for name in data_files(tmp_path) if "month=3" not in name}
@@ -92,6 +95,75 @@ def test_a_refresh_redoes_the_open_months_of_a_visit_that_turned_out_a_robot(spa
     assert refresh(actions=500) == [] and data_files(tmp_path) == written
 
 
+def test_a_refresh_reads_only_its_dates_and_publishes_a_site_once_its_rule_is_mended(spark, tables, tmp_path):
+    logs = tables(log_visits=[visit(1)], log_events=[event(1)], log_actions=PAGE_ACTIONS).logs()
+    archive, index = Archive.under(spark, str(tmp_path)), DocumentIndex(spark, str(tmp_path / "index"))
+
+    def refresh(regex: str) -> list[tuple]:
+        rules = identifier_rules(spark, tables(site_sources=[site(rule=1, regex=regex, replacement="b")]).folder)
+        return rows_of(refresh_months(logs, Publisher(archive, rules), index, open_from=date(2024, 1, 1)), "identifier")
+
+    with executed_plans(spark) as plans:
+        assert refresh("(") == []
+    loads = [plan for plan in plans if "log_events.parquet" in plan and "_drafts" in plan]
+    assert len(loads) == 2 and all("GreaterThanOrEqual(server_time,2024-03-01" in plan for plan in loads)
+    assert refresh("a") == [("b",)] and refresh("x") == []
+
+
+def test_large_maps_and_regexes_that_need_python_change_no_document(spark, awkward, tables, monkeypatch):
+    monkeypatch.setattr(identifiers, "BROADCAST_MAP_BYTES", 0)
+    visits, events, sites, map_lines = inputs(awkward.folder)
+    sites[0] = site(rule=1, regex=r"(?<=\.)v(\d)+", replacement=r"\1")
+    rules = identifier_rules(spark, tables(site_sources=sites, map_lines=map_lines).folder)
+    assert by_id(build_documents(awkward.traffic(), rules)) == brute_force.documents(visits, events, sites, map_lines)
+
+
+def test_a_portal_item_takes_the_country_of_its_latest_event_whatever_that_is(tables):
+    countries = ["\x00A", "\ufeffé", "𝒳🙂", "AR"]
+    events = []
+    for number, country in enumerate(countries):
+        events.append(event(1, str(number), custom_var_v2=f"{country}_1", idlink_va=number))
+        events.append(event(2, str(number), custom_var_v2="ZZ_1", idlink_va=number - 2**63))
+        events.append(
+            event(2, str(number), 1, "2024-03-05 09:59:59.999999", custom_var_v2="ZZ_1", idlink_va=2**63 - 1 - number)
+        )
+    data = tables(stored_visits=[visit(1), visit(2)], stored_events=events, site_sources=[site(kind="L")])
+    assert [country for _, country in rows_of(publisher_of(data).documents(), "identifier", "country")] == countries
+
+
+def test_publishing_a_day_leaves_the_files_of_other_days_and_of_sites_in_the_same_index(spark, tables, tmp_path):
+    visits = [visit(1), visit(2, "2024-03-06"), visit(3, idsite=2)]
+    events = [event(1), event(2, time="2024-03-06"), event(3, idsite=2)]
+    settings = Settings(index_namer=lambda prefix, idsite: f"{prefix}-{idsite // 10}")
+    publisher = publisher_of(tables(stored_visits=visits, stored_events=events, site_sources=[site(1), site(2)]))
+    index = DocumentIndex(spark, str(tmp_path), settings, DAY)
+    publisher.publish(index, DAY)
+    before = data_files(tmp_path)
+    publisher.publish_day(index, [1], 2024, 3, 5)
+    replaced = [str(Path(name).parent) for name in before - data_files(tmp_path)]
+    assert replaced == ["index_name=usage-0/idsite=1/year=2024/month=3/day=5"]
+    assert rows_of(index.read(), "idsite", "day") == [(1, 5), (1, 6), (2, 5)]
+    assert index.read(Selection([2])).count() == 1
+
+
+def test_only_the_registered_map_files_are_opened_wherever_they_lie(spark, tables, tmp_path):
+    for name, text in {
+        "maps/near.csv": "a,near\n",
+        "far [1]/map.csv": "a,far",
+        "maps/empty.csv": "",
+        "maps/x.gz": "?",
+    }.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    names = ["near.csv", f"{tmp_path}/far [1]/map.csv", f"file://{tmp_path}/maps/near.csv", "empty.csv", "lost.csv"]
+    registry = [site(number, rule=2, file=name) for number, name in enumerate(names)] + [site(9, file="x.gz")]
+    sites = tables(site_sources=registry).sites()
+    rules = IdentifierRules.load(sites, read_map_files(sites, str(tmp_path / "maps")))
+    remapped = rules.apply(sites.selectExpr("idsite", "'a' AS identifier"))
+    assert rows_of(remapped, "idsite", "new_identifier") == [(0, "near"), (1, "far"), (2, "near"), (3, "a"), (9, "a")]
+    assert rows_of(rules.sites.where("status != 'ok'"), "idsite", "status") == [(4, "map_missing")]
+
+
 def test_a_later_run_replaces_documents_by_id(spark, awkward):
     visits, events, *rules = inputs(awkward.folder)
 
