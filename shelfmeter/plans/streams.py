@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmeter.sources.archive import Archive
+from shelfmeter.sources.datasets import Dataset
 from shelfmeter.sources.deployment import Deployment
 from shelfmeter.sources.tables import TABLE_SCHEMAS, Tables
 from shelfmeter.streaming import counts, ingest, sessions
 from shelfmeter.streaming.runner import parquet_stream
-from shelfmeter.traffic import Traffic
 
 STREAM_JOBS = ("extract", "dedupe", "join", "requests", "hourly", "usage", "verdicts", "ranking", "sessions")
 
@@ -49,9 +49,9 @@ class StreamJobs:
         return counts.count_hourly(self._arriving("log_events"), counts.hourly_table(self.home.spark, self.target))
 
     def usage(self) -> DataStreamWriter:
-        traffic = Traffic(self.home.archive.visits.read(), self._arriving("stored_events"), self.home.sites)
+        events, visits = self._arriving("stored_events"), self.home.archive.visits
         table = counts.usage_table(self.home.spark, self.target, self.home.settings)
-        return counts.count_usage(traffic, table, self.home.settings)
+        return counts.count_usage(events, visits, self.home.sites, table, self.home.settings)
 
     def verdicts(self) -> DataStreamWriter:
         table = counts.verdict_table(self.home.spark, self.target)
@@ -63,7 +63,6 @@ class StreamJobs:
             self._exported("log_actions"),
             self.home.sites,
             counts.ranking_table(self.home.spark, self.target),
-            history=self._exported("log_events"),
             settings=self.home.settings,
         )
 
@@ -72,7 +71,9 @@ class StreamJobs:
         return sessions.track_sessions(self._arriving("log_events"), self._exported("log_visits"), table)
 
     def _arriving(self, table: str) -> DataFrame:
-        return parquet_stream(self.home.spark, f"{self.inbox}/{table}", TABLE_SCHEMAS[table])
+        """The table as a stream, with its declared columns and any others that the files so far have."""
+        arrived = Dataset(self.home.spark, f"{self.inbox}/{table}", TABLE_SCHEMAS[table])
+        return parquet_stream(self.home.spark, arrived.path, arrived.read(all_columns=True).schema)
 
-    def _exported(self, table: str) -> DataFrame:
-        return Tables(self.home.spark, self.home.path("LOGS")).read(table)
+    def _exported(self, table: str) -> Dataset:
+        return Tables(self.home.spark, self.home.path("LOGS")).dataset(table)

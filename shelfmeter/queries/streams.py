@@ -1,7 +1,5 @@
 """The streaming jobs, backfilled from the tables in instalments, with a restart after each."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ def stream_extract_events(spark: SparkSession, folder: str) -> DataFrame:
     """The events dataset that a continuous extract of the log leaves behind."""
     tables, backfill, output = _prepare(spark, folder)
     events = Archive.under(spark, output).events
-    backfill.run(ingest.extract_stream(_logged_events(tables, backfill), tables.read("log_actions"), events))
+    backfill.run(ingest.extract_stream(_logged_events(tables, backfill), tables.dataset("log_actions"), events))
     action = ["action_type", "action_url", "action_url_prefix"]
     return events.read().select("idlink_va", "idvisit", *DAY, "server_time", *action)
 
@@ -38,8 +36,8 @@ def stream_extract_events(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored event once, from a stream in which its copies arrive batches apart."""
     tables, backfill, output = _prepare(spark, folder)
-    table = ingest.first_copies_table(spark, output)
-    backfill.run(ingest.dedupe_stream(backfill.stream(tables.read("stored_events"), in_any_order()), table))
+    table, stored = ingest.first_copies_table(spark, output), tables.read("stored_events", all_columns=True)
+    backfill.run(ingest.dedupe_stream(backfill.stream(stored, in_any_order()), table))
     return table.read().select("idlink_va", "idvisit", "idsite", "server_time", "action_type", "action_url")
 
 
@@ -71,9 +69,9 @@ def stream_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
 def stream_usage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """`usage_by_item_country`, built up by upserts from stored events that arrive in any order."""
     tables, backfill, output = _prepare(spark, folder)
-    table, traffic = counts.usage_table(spark, output), tables.traffic()
-    events = backfill.stream(traffic.events, in_any_order())
-    backfill.run(counts.count_usage(replace(traffic, events=events), table))
+    table, archive = counts.usage_table(spark, output), tables.archive()
+    events = backfill.stream(archive.events.read(), in_any_order())
+    backfill.run(counts.count_usage(events, archive.visits, tables.sites(), table))
     return table.read().drop("batch")
 
 
@@ -82,15 +80,14 @@ def stream_robot_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     tables, backfill, output = _prepare(spark, folder)
     table = counts.verdict_table(spark, output)
     backfill.run(counts.judge_visits(_logged_events(tables, backfill), table))
-    return table.read().drop("shard")
+    return table.read().drop("shard", "batch")
 
 
 def stream_top_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's five most downloaded items in sliding seven-day windows, kept up to date from the log."""
     tables, backfill, output = _prepare(spark, folder)
     table, events = counts.ranking_table(spark, output), _logged_events(tables, backfill)
-    logs = tables.logs()
-    backfill.run(counts.rank_downloads(events, logs.actions, tables.sites(), table, history=logs.events))
+    backfill.run(counts.rank_downloads(events, tables.dataset("log_actions"), tables.sites(), table))
     return table.read()
 
 
@@ -98,7 +95,7 @@ def stream_visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each visitor's sessions across all sites, with late events extending and merging earlier ones."""
     tables, backfill, output = _prepare(spark, folder)
     table = sessions.session_table(spark, output)
-    backfill.run(sessions.track_sessions(_logged_events(tables, backfill), tables.read("log_visits"), table))
+    backfill.run(sessions.track_sessions(_logged_events(tables, backfill), tables.dataset("log_visits"), table))
     return table.read().select(
         "idvisitor",
         F.col("first_time").alias("session_start"),

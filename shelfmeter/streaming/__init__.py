@@ -3,4 +3,7 @@
 Each job returns a `DataStreamWriter` that `runner.start` or `runner.catch_up` runs. The tracker takes
 events weeks late, so no job sets a watermark or drops anything for lateness. State therefore grows with
 the traffic and lives in RocksDB; give each closed season its own checkpoint and table to bound it.
+
+Visits and actions are looked up anew for every batch, so they only have to be stored before their events arrive.
+The registry of sites is read when a job starts.
 """

@@ -2,129 +2,128 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmeter.frames import local_frame, sum_if, union_all
+from shelfmeter.frames import sum_if, sums, within_range_of
 from shelfmeter.functions.times import date_of, hour_start
 from shelfmeter.functions.urls import is_asset
-from shelfmeter.operators.cleaning import clean, identify_items
-from shelfmeter.operators.grid import within_periods
+from shelfmeter.operators.cleaning import identify_items
 from shelfmeter.operators.ordering import top_k
-from shelfmeter.operators.robots import with_verdict
-from shelfmeter.operators.skew import salted_join
-from shelfmeter.operators.usage import visit_copies
+from shelfmeter.operators.robots import human_visits, with_verdict
 from shelfmeter.periods import MONTH
 from shelfmeter.schemas import BIGINT, BOOLEAN, DATE, INT, TEXT, TIME, schema
 from shelfmeter.settings import DOWNLOAD, STANDARD, Settings
 from shelfmeter.sources.datasets import Dataset
+from shelfmeter.streaming.change_log import ChangeLog
 from shelfmeter.streaming.runner import on_changes, upsert_into
-from shelfmeter.traffic import Traffic
-from shelfmeter.workspace import snapshot
+from shelfmeter.workspace import staged
+
+log = logging.getLogger(__name__)
 
-# Visit ids rise with time, so filing verdicts by id range lets a batch rewrite only the latest shards.
+# Visit ids rise with time, so filing verdicts by id range lets compaction rewrite only the latest shards.
 _VISITS_PER_RANGE_LOG2 = 22
 _VERDICT_SHARDS = 1024
 
-_USAGE_KEY = [*MONTH, "identifier", "visitor_country"]
+_VISIT = ["idvisit", *MONTH]
 
 
-def hourly_table(spark: SparkSession, path: str) -> Dataset:
+def hourly_table(spark: SparkSession, path: str) -> ChangeLog:
     """Events and visits per site and hour, in a folder per date."""
     columns = schema(idsite=BIGINT, hour_start=TIME, events=BIGINT, visits=BIGINT, date=DATE, batch=BIGINT)
-    return Dataset(spark, path, columns, ("date",))
+    return ChangeLog(Dataset(spark, path, columns, ("date",)), ("idsite", "hour_start", "date"), additive=True)
 
 
-def count_hourly(events: DataFrame, table: Dataset) -> DataStreamWriter:
+def count_hourly(events: DataFrame, table: ChangeLog) -> DataStreamWriter:
     """Keep each site's `events` and exact number of `visits` per hour in the `hourly_table`.
 
     A stream cannot count distinct values. So the state has a row per hour and visit, which counts in the batch
-    that creates it, and a row without a visit for all of the hour's events.
+    that creates it.
     """
-    key, now, is_total = ["idsite", "hour_start", "date"], _batch_time(), F.col("idvisit").isNull()
-    hits = events.select(
-        "idsite",
-        hour_start("server_time").alias("hour_start"),
-        date_of("server_time").alias("date"),
-        F.explode(F.array("idvisit", F.lit(None))).alias("idvisit"),
-    )
-    tallies = hits.withColumn("seen", now).groupBy(*key, "idvisit")
-    tallies = tallies.agg(F.count("*").alias("events"), F.min("seen").alias("seen"))
-    news = tallies.where(is_total | (F.col("seen") == now)).withColumn("visits", (~is_total).cast("bigint"))
+    hits = events.withColumns({"hour_start": hour_start("server_time"), "date": date_of("server_time")})
+    tally = _Tally([*table.keys, "idvisit"], {"events": F.lit(True)})
 
-    def add_news(batch: DataFrame, batch_id: int) -> None:
-        stored, total = table.read(batch.select("date").distinct().collect()), F.max("events").alias("events")
-        table.overwrite_partitions(_add_once(stored, batch, batch_id, key, ["visits"], total))
+    def gains(batch: DataFrame) -> DataFrame:
+        before, after = F.col("before.events"), F.col("after.events")
+        hours = tally.progress(batch).groupBy(*table.keys)
+        return hours.agg(F.sum(after - before).alias("events"), F.count_if(before == 0).alias("visits"))
 
-    return on_changes(news.select(*key, "events", "visits"), table, add_news)
+    return upsert_into(tally.track(hits), table, gains)
 
 
-def usage_table(spark: SparkSession, path: str, settings: Settings = STANDARD) -> Dataset:
-    """Monthly usage per item and visitor country. `batch` is the latest batch that a row includes."""
+def usage_table(spark: SparkSession, path: str, settings: Settings = STANDARD) -> ChangeLog:
+    """Monthly usage per item and visitor country, in a folder per month."""
     key = schema(idsite=BIGINT, year=INT, month=INT, identifier=TEXT, visitor_country=TEXT)
-    return Dataset(spark, path, schema(key, **dict.fromkeys(settings.metric_names, BIGINT), batch=BIGINT), MONTH)
+    columns = schema(key, **dict.fromkeys(settings.metric_names, BIGINT), batch=BIGINT)
+    return ChangeLog(Dataset(spark, path, columns, ("year", "month"), ("idsite",)), key.names, additive=True)
 
 
-def count_usage(traffic: Traffic, table: Dataset, settings: Settings = STANDARD) -> DataStreamWriter:
-    """Keep the `usage_table` up to date from a stream of stored events.
+def count_usage(
+    events: DataFrame, visits: Dataset, sites: DataFrame, table: ChangeLog, settings: Settings = STANDARD
+) -> DataStreamWriter:
+    """Keep the `usage_table` up to date from a stream of stored events. Warns of events that find no visit.
 
     The state knows which metrics each visit has already earned on each item. A batch adds just the new ones.
     """
-    traffic, metrics = clean(traffic, settings), settings.metric_names
-    visits = snapshot(visit_copies(traffic))
-
-    def add_gains(gains: DataFrame, batch_id: int) -> None:
-        months = gains.select(*MONTH).distinct()
-        touched = months.collect()
-        in_reach = within_periods(visits, local_frame(table.spark, touched, months.schema), MONTH)
-        facts = gains.join(in_reach, traffic.visit_key(MONTH))
-        added = facts.select(*_USAGE_KEY, *((F.col(name) * F.col("copies")).alias(name) for name in metrics))
-        table.overwrite_partitions(_add_once(table.read(touched), added, batch_id, _USAGE_KEY, metrics))
-
-    return on_changes(_newly_earned(traffic.events, settings), table, add_gains)
-
-
-def _newly_earned(events: DataFrame, settings: Settings) -> DataFrame:
-    """A batch's visit-items that are new or earn something, with a 1 for each metric earned for the first time."""
-    now, pair = _batch_time(), ["idvisit", *MONTH, "identifier"]
-    first_times = [
-        F.min(F.when(F.col("action_type") == metric.action_type, F.col("_seen"))).alias(metric.name)
-        for metric in settings.event_metrics
-    ]
-    stamped = events.where(F.col("identifier").isNotNull()).withColumn("_seen", now)
-    earned = stamped.groupBy(*pair).agg(*first_times, F.min("_seen").alias("_seen"))
-    if settings.derives_conversions:
-        viewed, followed = F.col("views"), F.least("outlinks", "downloads")
-        converted = F.when(viewed.isNotNull() & followed.isNotNull(), F.greatest(viewed, followed))
-        earned = earned.withColumn("conversions", converted)
-    news = earned.where(F.array_contains(F.array("_seen", *settings.metric_names), now))
-    flags = [F.col(name).eqNullSafe(now).cast("int").alias(name) for name in settings.metric_names]
-    return news.select(*pair, *flags)
-
-
-def _batch_time() -> Column:
-    """Names a batch inside the stream's plan: `current_timestamp` is the batch's own time, also in a replay."""
-    return F.current_timestamp()
-
-
-def _add_once(
-    stored: DataFrame, added: DataFrame, batch_id: int, keys: list[str], counts: list[str], *extra: Column
-) -> DataFrame:
-    """The stored `counts` plus a batch's. Rows that already include the batch, as after a crash, stay as they are."""
-    replayed, is_stored = F.max("batch") >= batch_id, F.col("batch").isNotNull()
-    totals = [F.when(replayed, sum_if(is_stored, name)).otherwise(F.sum(name)).alias(name) for name in counts]
-    merged = union_all([stored, added]).groupBy(*keys).agg(*totals, *extra)
-    return merged.withColumn("batch", F.lit(batch_id).cast("bigint"))
-
-
-def verdict_table(spark: SparkSession, path: str) -> Dataset:
+    metrics, items = settings.metric_names, identify_items(events, sites)
+    counted = items.where(F.col("identifier").isNotNull() & ~is_asset(F.col("action_url"), settings.asset_pattern))
+    kinds = {metric.name: F.col("action_type") == metric.action_type for metric in settings.event_metrics}
+    tally = _Tally([*_VISIT, "identifier"], {"_any": F.lit(True), **kinds})
+
+    def earned(moment: str, metric: str) -> Column:
+        has = {name: F.col(moment)[name] > 0 for name in kinds}
+        return (has[metric] if metric in has else has["views"] & (has["outlinks"] | has["downloads"])).cast(BIGINT)
+
+    def gains(batch: DataFrame) -> DataFrame:
+        newly_earned = {name: earned("after", name) - earned("before", name) for name in metrics}
+        gained = tally.progress(batch).withColumns(newly_earned)
+        news = gained.where((F.col("before._any") == 0) | (F.greatest(F.lit(0), *metrics) > 0))
+        stored = within_range_of(visits.read(batch.select(*MONTH).distinct().collect()), batch, "idvisit")
+        if unknown := batch.select(*_VISIT).distinct().join(stored, _VISIT, "left_anti").count():
+            log.warning("The events of %d visits are not counted, since the archive lacks those visits", unknown)
+        humans = human_visits(stored, settings).groupBy(*_VISIT, F.col("location_country").alias("visitor_country"))
+        facts = news.join(humans.agg(F.count("*").alias("copies")), _VISIT)
+        return facts.groupBy(*table.keys).agg(*(F.sum(F.col(name) * F.col("copies")).alias(name) for name in metrics))
+
+    return upsert_into(tally.track(counted), table, gains)
+
+
+class _Tally:
+    """Counts a stream's rows by `keys` and `conditions`, and tells where each count stood before and after a batch.
+
+    Spark's state gives only the new totals. So a batch's own rows travel beside them, and are taken off again.
+    """
+
+    def __init__(self, keys: Sequence[str], conditions: Mapping[str, Column]) -> None:
+        self._keys, self._conditions = keys, conditions
+
+    def track(self, rows: DataFrame) -> DataFrame:
+        ones = [condition.eqNullSafe(True).cast(BIGINT).alias(name) for name, condition in self._conditions.items()]
+        own = rows.select(*self._keys, *ones)
+        totals = own.groupBy(*self._keys).agg(*sums(self._conditions))
+        return totals.withColumn("_is_total", F.lit(True)).unionByName(own.withColumn("_is_total", F.lit(False)))
+
+    def progress(self, batch: DataFrame) -> DataFrame:
+        """The keys in a batch of `track`, with the counts `before` and `after` it."""
+        is_total = F.col("_is_total")
+        after = [sum_if(is_total, name).alias(name) for name in self._conditions]
+        before = [(sum_if(is_total, name) - sum_if(~is_total, name)).alias(name) for name in self._conditions]
+        return batch.groupBy(*self._keys).agg(F.struct(*before).alias("before"), F.struct(*after).alias("after"))
+
+
+def verdict_table(spark: SparkSession, path: str) -> ChangeLog:
     """The latest verdict on each visit, in a folder per range of visit ids."""
     visit = schema(idsite=BIGINT, idvisit=BIGINT, actions=BIGINT, first_time=TIME, last_time=TIME)
-    return Dataset(spark, path, schema(visit, is_human=BOOLEAN, shard=BIGINT), ("shard",))
+    columns = schema(visit, is_human=BOOLEAN, shard=BIGINT, batch=BIGINT)
+    return ChangeLog(Dataset(spark, path, columns, ("shard",)), ("idvisit", "idsite", "shard"))
 
 
-def judge_visits(events: DataFrame, table: Dataset, settings: Settings = STANDARD) -> DataStreamWriter:
+def judge_visits(events: DataFrame, table: ChangeLog, settings: Settings = STANDARD) -> DataStreamWriter:
     """Keep each visit's size, times and current verdict in the `verdict_table`."""
     key = ["idsite", "idvisit"]
     visits = events.groupBy(*key).agg(
@@ -140,7 +139,7 @@ def judge_visits(events: DataFrame, table: Dataset, settings: Settings = STANDAR
         "is_human",
         F.pmod(F.shiftright("idvisit", _VISITS_PER_RANGE_LOG2), F.lit(_VERDICT_SHARDS)).alias("shard"),
     )
-    return upsert_into(verdicts, table, key)
+    return upsert_into(verdicts, table)
 
 
 def ranking_table(spark: SparkSession, path: str) -> Dataset:
@@ -151,36 +150,41 @@ def ranking_table(spark: SparkSession, path: str) -> Dataset:
 
 def rank_downloads(
     events: DataFrame,
-    actions: DataFrame,
+    actions: Dataset,
     sites: DataFrame,
     table: Dataset,
     *,
-    history: DataFrame | None = None,
     k: int = 5,
     window_days: int = 7,
     settings: Settings = STANDARD,
 ) -> DataStreamWriter:
     """Keep each site's `k` most downloaded items in the `ranking_table`, for a window starting every midnight.
 
-    Counts only grow, so a new ranking is found among the old one and the items that just changed.
-    `history`, any table of past events, shows which downloads are so popular that their join needs salting.
+    Downloads per day are kept beside the table. Counts only grow, so a new ranking is found among the old one and
+    the items that just changed.
     """
-    url = F.col("name")
-    files = actions.where((F.col("type") == DOWNLOAD) & url.isNotNull() & ~is_asset(url, settings.asset_pattern))
-    file_ids = files.select(F.col("idaction").alias("idaction_url"))
-    downloads = salted_join(events, file_ids, ["idaction_url"], like=history)
-    date, window = date_of("server_time"), ["idsite", "window_start"]
-    counts = (
-        identify_items(downloads, sites)
-        .where(F.col("identifier").isNotNull())
-        .withColumn("window_start", F.explode(F.sequence(F.date_sub(date, window_days - 1), date)))
-        .groupBy(*window, "identifier")
-        .agg(F.count("*").alias("hits"))
-    )
-
-    def rerank(changed: DataFrame, _: int) -> None:
-        holders = table.read(changed.select("window_start").distinct().collect()).drop("position")
-        contenders = changed.unionByName(holders).groupBy(*window, "identifier").agg(F.max("hits").alias("hits"))
-        table.overwrite_partitions(top_k(contenders, window, [F.desc("hits"), "identifier"], k))
-
-    return on_changes(counts, table, rerank)
+    item, window, url = ["idsite", "identifier"], ["idsite", "window_start"], F.col("name")
+    columns = schema(idsite=BIGINT, identifier=TEXT, hits=BIGINT, date=DATE, batch=BIGINT)
+    beside = Dataset(table.spark, f"{table.path}/_daily/hits", columns, ("date",))
+    daily = ChangeLog(beside, [*item, "date"], additive=True)
+    is_file = (F.col("type") == DOWNLOAD) & url.isNotNull() & ~is_asset(url, settings.asset_pattern)
+
+    def in_windows(days: DataFrame) -> DataFrame:
+        return days.withColumn("window_start", F.explode(F.sequence(F.date_sub("date", window_days - 1), "date")))
+
+    def rerank(batch: DataFrame, batch_id: int) -> None:
+        files = actions.read().where(is_file).select(F.col("idaction").alias("idaction_url"))
+        hits = identify_items(batch, sites).groupBy("idaction_url", *item, date_of("server_time").alias("date")).count()
+        downloads = hits.dropna().join(files, "idaction_url", "left_semi")
+        with staged(table.spark, downloads.groupBy(*daily.keys).agg(F.sum("count").alias("hits"))) as added:
+            daily.upsert(added, batch_id)
+            offsets = [timedelta(days) for days in range(window_days)]
+            starts = {date - offset for (date,) in added.select("date").distinct().collect() for offset in offsets}
+            nearby = daily.read({(start + offset,) for start in starts for offset in offsets})
+            grown = in_windows(nearby.join(added, item, "left_semi")).where(F.col("window_start").isin(starts))
+            totals = grown.groupBy(*window, "identifier").agg(*sums(["hits"]))
+            holders = table.read((start,) for start in starts).drop("position")
+            contenders = totals.unionByName(holders).groupBy(*window, "identifier").agg(F.max("hits").alias("hits"))
+            table.overwrite_partitions(top_k(contenders, window, [F.desc("hits"), "identifier"], k))
+
+    return on_changes(events, table, rerank)

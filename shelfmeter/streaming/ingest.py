@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfmeter.frames import broadcast_if_small, sums
+from shelfmeter.frames import broadcast_if_small, sums, union_all
 from shelfmeter.functions.text import strip
 from shelfmeter.functions.times import time_slot
 from shelfmeter.operators.compaction import unique_events
@@ -21,18 +21,17 @@ from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.streaming.runner import append_to, on_changes
 
-# A site-day's events are written in slices of about a million ids, so that a busy day has several writers.
-_IDS_PER_FILE_LOG2 = 20
-
 _SALTS, _SALT_SECONDS = 256, 900
 _LINE_OUTCOMES = ["blank", "tracked", "invalid"]
 
 
-def extract_stream(events: DataFrame, actions: DataFrame, output: Dataset) -> DataStreamWriter:
+def extract_stream(events: DataFrame, actions: Dataset, output: Dataset) -> DataStreamWriter:
     """File arriving log events into a partitioned dataset, each exactly once and under its own day."""
-    writers = int(output.spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = [*output.partitions, F.shiftright("idlink_va", _IDS_PER_FILE_LOG2)]
-    return append_to(file_events(events, actions).repartition(writers, *slices), output)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        output.append_once(file_events(batch, actions.read()), f"batch-{batch_id}")
+
+    return on_changes(events, output, append)
 
 
 def first_copies_table(spark: SparkSession, path: str) -> Dataset:
@@ -44,12 +43,13 @@ def dedupe_stream(events: DataFrame, output: Dataset) -> DataStreamWriter:
     """Append each stored event to the `first_copies_table` once, however far apart its copies arrive.
 
     The output is its own memory, so there is no state to grow. Copies are equal in all columns, and a batch
-    need only look up the ids of the months it touches.
+    need only look up, in each month that it touches, the range of ids that it has there.
     """
 
     def append_first_copies(batch: DataFrame, batch_id: int) -> None:
-        months = batch.select("year", "month").distinct().collect()
-        passed = output.read(months).where(F.col("batch") < batch_id)
+        ranges = batch.groupBy("year", "month").agg(F.min("idlink_va"), F.max("idlink_va")).collect()
+        nearby = [output.read([month]).where(F.col("idlink_va").between(low, high)) for *month, low, high in ranges]
+        passed = union_all([output.read([]), *nearby]).where(F.col("batch") < batch_id)
         first_copies = unique_events(salted_join(batch, passed.select("idlink_va"), ["idlink_va"], "left_anti"))
         output.overwrite_partitions(first_copies.withColumn("batch", F.lit(batch_id)))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfmeter.session import configured
 from shelfmeter.sources.datasets import Dataset
+from shelfmeter.streaming.change_log import ChangeLog
 from shelfmeter.workspace import staged
 
 _STATE_ON_DISK = {
@@ -43,7 +44,7 @@ def on_changes(rows: DataFrame, table: Dataset, handle: Callable[[DataFrame, int
     """
 
     def handle_staged(batch: DataFrame, batch_id: int) -> None:
-        _claim(table)
+        _claim(table.recover())
         with staged(table.spark, batch) as changes:
             handle(changes, batch_id)
 
@@ -61,9 +62,11 @@ def _claim(table: Dataset) -> None:
         raise ValueError(f"{table.path} was written under another checkpoint")
 
 
-def upsert_into(rows: DataFrame, table: Dataset, keys: Sequence[str]) -> DataStreamWriter:
-    """Keep `table` equal to a streaming aggregation. Rows carry totals, not increments, so a replay is safe."""
-    return on_changes(rows, table, lambda changes, _: table.upsert(changes, keys))
+def upsert_into(
+    rows: DataFrame, table: ChangeLog, changes: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> DataStreamWriter:
+    """Give `table` the `changes` that follow from each batch of `rows`, exactly once."""
+    return on_changes(rows, table.dataset, lambda batch, batch_id: table.upsert(changes(batch), batch_id))
 
 
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str, **trigger: bool | str) -> StreamingQuery:

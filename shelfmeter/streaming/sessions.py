@@ -7,70 +7,59 @@ a batch merges its events with the stored sessions they touch, however old those
 from __future__ import annotations
 
 from datetime import timedelta
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
-from shelfmeter.filesystem import Location
+from shelfmeter.frames import within_range_of
 from shelfmeter.functions.times import date_of
 from shelfmeter.operators.sessions import VISIT_TIMEOUT_SECONDS, bursts, merge_spans
 from shelfmeter.operators.skew import salted_join
-from shelfmeter.schemas import BIGINT, BOOLEAN, DATE, TEXT, TIME, schema
+from shelfmeter.schemas import BIGINT, DATE, TEXT, TIME, schema
 from shelfmeter.sources.datasets import Dataset
+from shelfmeter.streaming.change_log import ChangeLog
 from shelfmeter.streaming.runner import on_changes
 from shelfmeter.workspace import staged
 
-_KEY = ["idvisitor", "first_time", "last_time"]
+_KEY = ["idvisitor", "first_time", "last_time", "end_date"]
 
 
-def session_table(spark: SparkSession, path: str) -> Dataset:
+def session_table(spark: SparkSession, path: str) -> ChangeLog:
     """Sessions by the date they end on, so that a batch skips all that ended before its earliest event."""
     session = schema(idvisitor=TEXT, first_time=TIME, last_time=TIME, events=BIGINT)
-    return Dataset(spark, path, schema(session, site_ids=ArrayType(BIGINT), end_date=DATE), ("end_date",))
+    columns = schema(session, site_ids=ArrayType(BIGINT), end_date=DATE, batch=BIGINT)
+    return ChangeLog(Dataset(spark, path, columns, ("end_date",)), _KEY, deleted_if="events = 0")
 
 
 def track_sessions(
-    events: DataFrame, visits: DataFrame, table: Dataset, gap_seconds: int = VISIT_TIMEOUT_SECONDS
+    events: DataFrame, visits: Dataset, table: ChangeLog, gap_seconds: int = VISIT_TIMEOUT_SECONDS
 ) -> DataStreamWriter:
     """Keep every visitor's sessions, open ones included, in the `session_table`. `visits` names the visitors."""
-    visitors = visits.select("idvisit", "idvisitor")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with staged(table.spark, salted_join(batch, visitors, ["idvisit"]).drop("idvisit")) as hits:
-            merge_batch(hits, batch_id, table, gap_seconds)
+        visitors = within_range_of(visits.read(), batch, "idvisit").select("idvisit", "idvisitor")
+        with (
+            staged(visits.spark, salted_join(batch, visitors, ["idvisit"]).drop("idvisit")) as hits,
+            staged(visits.spark, _sessions_in_reach(hits, table, gap_seconds).drop("batch")) as stored,
+            staged(visits.spark, _merged(hits, stored, gap_seconds)) as merged,
+        ):
+            superseded = stored.join(merged, _KEY, "left_anti").withColumn("events", F.lit(0))
+            table.upsert(merged.join(stored, [*_KEY, "events"], "left_anti").unionByName(superseded), batch_id)
 
-    return on_changes(events.select("idvisit", "idsite", "server_time"), table, merge)
+    return on_changes(events.select("idvisit", "idsite", "server_time"), table.dataset, merge)
 
 
-def merge_batch(hits: DataFrame, batch_id: int, table: Dataset, gap_seconds: int = VISIT_TIMEOUT_SECONDS) -> None:
-    """Merge one batch of hits into the table, exactly once.
-
-    Merging adds counts, so doing it twice would be wrong. The batch's changes are therefore written to a
-    journal first, and a replay applies the journal again instead of working them out anew.
-    """
-    journal = table.location / f"_journal/{batch_id}"
-    if not journal.exists():
-        draft = f"{journal.path}.{uuid4().hex}.draft"
-        stored = _sessions_in_reach(hits, table, gap_seconds)
-        with staged(table.spark, _merged(hits, stored, gap_seconds)) as merged:
-            superseded = stored.join(merged, _KEY, "left_anti").withColumn("superseded", F.lit(True))
-            changed = merged.join(stored, [*_KEY, "events"], "left_anti").withColumn("superseded", F.lit(False))
-            changed.unionByName(superseded).write.parquet(draft)
-        Location(table.spark, draft).move_to(journal)
-    changes = table.spark.read.schema(schema(table.schema, superseded=BOOLEAN)).parquet(journal.path)
-    table.upsert(changes, _KEY, deleted=F.col("superseded"))
-
-
-def _sessions_in_reach(hits: DataFrame, table: Dataset, gap_seconds: int) -> DataFrame:
+def _sessions_in_reach(hits: DataFrame, table: ChangeLog, gap_seconds: int) -> DataFrame:
     first, last = hits.agg(F.min(date_of("server_time")), F.max(date_of("server_time"))).first()
     if first is None:
         return table.read([])
     margin = timedelta(days=timedelta(seconds=gap_seconds).days + 1)
-    near = (F.col("end_date") >= first - margin) & (date_of("first_time") <= last + margin)
-    return table.read().where(near).join(hits.select("idvisitor").distinct(), "idvisitor", "left_semi")
+    end_dates = (name.removeprefix("end_date=") for name in table.dataset.location.children())
+    recent = table.read((end_date,) for end_date in end_dates if end_date >= str(first - margin))
+    near = recent.where(date_of("first_time") <= last + margin)
+    return near.join(hits.select("idvisitor").distinct(), "idvisitor", "left_semi")
 
 
 def _merged(hits: DataFrame, stored: DataFrame, gap_seconds: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Late events and replayed batches. The final results are compared with SQL in `test_definitions`."""
 
+import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -7,19 +8,19 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from shelfmeter.queries.catalog import QUERIES
 from shelfmeter.queries.definitions import definition
-from shelfmeter.schemas import LOG_EVENTS, STORED_EVENTS, SchemaError
+from shelfmeter.schemas import LOG_ACTIONS, LOG_EVENTS, LOG_VISITS, STORED_EVENTS, SchemaError
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.datasets import Dataset
 from shelfmeter.streaming import counts, ingest, runner, sessions
-from shelfmeter.streaming.runner import catch_up, parquet_stream
+from shelfmeter.streaming.runner import catch_up, parquet_stream, start
 from tests.made_up import PAGE_ACTIONS, event, site, visit
-from tests.support import assert_matches_sql, data_files, rows_of
+from tests.support import assert_matches_sql, data_files, frame, rows_of
 
 WITH_OWN_SINK = [
+    "stream_extract_events",
     "stream_dedupe_events",
     "stream_request_ingest",
     "stream_hourly_volume",
@@ -68,33 +69,95 @@ def test_handling_every_batch_twice_changes_nothing(spark, awkward, monkeypatch)
     assert list(batches.values()) == [[0, 1, 2]] * len(WITH_OWN_SINK)
 
 
-@pytest.mark.parametrize("written", [False, True])
-def test_usage_counts_once_when_the_job_dies_in_the_middle_of_a_batch(spark, tables, tmp_path, monkeypatch, written):
-    fixed, inbox = tables(stored_visits=[visit(1)], site_sources=[site()]), tmp_path / "inbox"
+@pytest.fixture
+def usage(spark, tables, tmp_path):
+    """A usage table over two visits, and a function that brings it up to date with further events."""
+    fixed, inbox = tables(stored_visits=[visit(1), visit(2)], site_sources=[site()]), tmp_path / "inbox"
     inbox.mkdir()
     table = counts.usage_table(spark, str(tmp_path / "usage"))
-    job = counts.count_usage(replace(fixed.traffic(), events=parquet_stream(spark, str(inbox), STORED_EVENTS)), table)
+    job = counts.count_usage(
+        parquet_stream(spark, str(inbox), STORED_EVENTS), fixed.archive().visits, fixed.sites(), table
+    )
 
     def resume(*events: dict) -> None:
         tables(stored_events=list(events)).read("stored_events").write.mode("append").parquet(str(inbox))
         catch_up(spark, job, str(tmp_path / "checkpoint"))
 
-    def die(dataset, rows, write=Dataset.overwrite_partitions) -> None:
+    return table, resume
+
+
+@pytest.mark.parametrize("written", [False, True])
+def test_usage_counts_once_when_the_job_dies_in_the_middle_of_a_batch(usage, monkeypatch, written):
+    table, resume = usage
+
+    def die(dataset, rows, name, write=Dataset.append_once) -> None:
         if written:
-            write(dataset, rows)
+            write(dataset, rows, name)
         raise OSError("a made-up outage")
 
     resume(event(1, action_type=1))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Dataset, "overwrite_partitions", die)
+        patch.setattr(Dataset, "append_once", die)
         resume(event(1, action_type=3))
     resume(event(1, action_type=1), event(1, action_type=3))
     assert rows_of(table.read(), "views", "outlinks", "downloads", "conversions") == [(1, 0, 1, 1)]
 
 
+def test_a_batch_writes_only_what_it_changes_even_if_the_clock_went_back(usage, tmp_path, caplog):
+    table, resume = usage
+    resume(event(1, "a"), event(1, "b"), event(1, "c"))
+    files, offsets = data_files(table.dataset.path), tmp_path / "checkpoint/offsets/0"
+    offsets.write_text(re.sub(r'"batchTimestampMs":\d', '"batchTimestampMs":9', offsets.read_text()))
+    offsets.with_name(".0.crc").unlink(missing_ok=True)
+    resume(event(1, "a"), event(2, "b"), event(3, "c"))
+    assert rows_of(table.read(), "identifier", "views", "batch") == [("a", 1, 0), ("b", 2, 1), ("c", 1, 0)]
+    assert files < data_files(table.dataset.path) and table.dataset.read().where("batch = 1").count() == 1
+    assert "The events of 1 visits are not counted" in caplog.text
+
+
+def test_compaction_merges_the_rows_of_a_change_log_and_keeps_its_content(spark, tmp_path):
+    table = replace(counts.hourly_table(spark, str(tmp_path)), compact_every=3)
+    hour = datetime(2024, 3, 5, 10)
+    changes = frame(
+        spark,
+        "idsite long, hour_start timestamp_ntz, events long, visits long, date date",
+        [(1, hour, 2, 1, hour.date())],
+    )
+    for batch_id in (0, 1, 2, 2, 3):
+        table.upsert(changes, batch_id)
+    assert rows_of(table.read(), "events", "visits", "batch") == [(8, 4, 3)] and len(data_files(tmp_path)) == 2
+
+
+def test_running_streams_see_visits_and_actions_that_are_stored_after_their_start(spark, tables, tmp_path):
+    arrivals = parquet_stream(spark, Dataset(spark, f"{tmp_path}/inbox", STORED_EVENTS).create().path, STORED_EVENTS)
+    logged, sites = arrivals.select(LOG_EVENTS.names), tables(site_sources=[site()]).sites()
+    archive = Archive.under(spark, str(tmp_path))
+    visits, actions = archive.visits.create(), Dataset(spark, f"{tmp_path}/actions", LOG_ACTIONS).create()
+    usage, ranking = counts.usage_table(spark, f"{tmp_path}/usage"), counts.ranking_table(spark, f"{tmp_path}/ranking")
+    visitors = sessions.session_table(spark, f"{tmp_path}/sessions")
+    jobs = [
+        counts.count_usage(arrivals, visits, sites, usage),
+        counts.rank_downloads(logged, actions, sites, ranking, window_days=1),
+        sessions.track_sessions(logged, replace(visits, schema=LOG_VISITS), visitors),
+        ingest.extract_stream(logged, actions, archive.events),
+    ]
+    running = [start(spark, job, f"{tmp_path}/checkpoints/{number}") for number, job in enumerate(jobs)]
+    try:
+        later = tables(stored_visits=[visit(1)], log_actions=[{**PAGE_ACTIONS[0], "type": 3}], stored_events=[event(1)])
+        visits.append(later.read("stored_visits"))
+        actions.append(later.read("log_actions"))
+        later.read("stored_events").write.mode("append").parquet(f"{tmp_path}/inbox")
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert [table.read().count() for table in (usage, ranking, visitors, archive.events)] == [1] * 4
+
+
 def test_a_late_event_merges_two_sessions_across_midnight(spark, tables, arrivals, deliver, tmp_path):
     table = sessions.session_table(spark, str(tmp_path / "sessions"))
-    job = sessions.track_sessions(arrivals, tables(log_visits=[visit(1)]).read("log_visits"), table)
+    job = sessions.track_sessions(arrivals, tables(log_visits=[visit(1)]).dataset("log_visits"), table)
     deliver(job, [event(1, time="2024-03-05 23:40"), event(1, time="2024-03-06 00:40"), event(1, time="2024-06-01")])
     assert table.read().count() == 3
     deliver(job, [event(1, time="2024-03-06 00:10", idsite=2)])
@@ -120,13 +183,19 @@ def test_a_table_refuses_a_second_checkpoint(spark, arrivals, deliver, tmp_path)
         catch_up(spark, job, str(tmp_path / "second"))
 
 
-def test_a_streamed_extract_resumes_and_refuses_batch_writes(spark, tables, arrivals, deliver, tmp_path):
+def test_a_streamed_extract_resumes(spark, tables, arrivals, deliver, tmp_path):
     output = Archive.under(spark, str(tmp_path)).events
-    job = ingest.extract_stream(arrivals, tables(log_actions=PAGE_ACTIONS).read("log_actions"), output)
+    job = ingest.extract_stream(arrivals, tables(log_actions=PAGE_ACTIONS).dataset("log_actions"), output)
     deliver(job, [event(1)])
     first = data_files(output.path)
     deliver(job, [event(2, time="2023-01-01")])
     assert first < data_files(output.path)
     assert rows_of(output.read(), "idvisit", "year") == [(1, 2024), (2, 2023)]
+
+
+def test_the_output_of_the_file_sink_refuses_batch_writes(spark, arrivals, deliver, tmp_path):
+    output = Dataset(spark, str(tmp_path / "output"), LOG_EVENTS)
+    deliver(runner.append_to(arrivals, output), [event(1)])
+    assert rows_of(output.read(), "idvisit") == [(1,)]
     with pytest.raises(SchemaError):
-        output.append(output.read().withColumn("idvisit", F.lit(3)))
+        output.append(output.read())
