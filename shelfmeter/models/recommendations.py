@@ -1,8 +1,9 @@
 """Recommend items that a visitor has not used yet.
 
-The score estimates the chance that a visitor's next item is a given one, as a mix of three habits: going on
-to a companion of an item they know, staying at the sites they use, and following the whole network. Each
-habit proposes a fixed number of candidates per use, so the work grows in line with the uses.
+A visitor belongs to several audiences: that of each site they use, by how much they use it, and that of the whole
+network. Each audience ranks all items by their share of its uses, and an item's score is the best that any of the
+visitor's audiences gives it. So reading each ranking `k` items further than the visitor knows finds exactly the
+best `k`, and the work grows in line with the uses.
 """
 
 from __future__ import annotations
@@ -10,72 +11,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small, union_all
-from shelfmeter.operators.cooccurrence import top_companions
-from shelfmeter.operators.ordering import over_preceding, top_k
+from shelfmeter.frames import broadcast_if_small, gathered
+from shelfmeter.operators.ordering import numbered, top_k
 from shelfmeter.operators.skew import salted_join
 from shelfmeter.workspace import snapshot
 
-_COMPANION_WEIGHT, _SITE_WEIGHT, _NETWORK_WEIGHT = 0.1, 0.7, 0.2
+_SITE_WEIGHT, _NETWORK_WEIGHT = 0.8, 0.2
+_NETWORK = "network"
 _PICK = ["idvisitor", "identifier"]
 _RANKS_PER_STRETCH = 10_000
 
 
 def recommend_items(uses: DataFrame, k: int = 10) -> DataFrame:
     """`k` unused items, or all if there are fewer, for each visitor in `item_uses` rows with an `idvisitor`."""
-    uses = snapshot(uses.select(*_PICK, "idvisit", "idsite"))
-    known = snapshot(uses.select(*_PICK).distinct())
-    visitors = snapshot(known.groupBy("idvisitor").agg(F.count("*").alias("known")))
-    items = _ranked_items(known)
-
-    proposals = [
-        _companions(uses, known, visitors, items, k),
-        _site_favorites(uses, visitors, items, 2 * k),
-        _most_used(visitors, items, k),
-        known.withColumn("used", F.lit(True)),
-    ]
-    score = F.zeroifnull(F.sum("votes")) + _NETWORK_WEIGHT * F.max("share")
-    candidates = union_all(proposals).groupBy(*_PICK).agg(score.alias("score"), F.max("used").alias("used"))
-    best = top_k(candidates.where(F.col("used").isNull()), ["idvisitor"], [F.desc("score"), "identifier"], k)
+    audiences = F.explode(F.array(F.col("idsite").cast("string"), F.lit(_NETWORK))).alias("audience")
+    uses = snapshot(uses.select(*_PICK, audiences).distinct())
+    counts = uses.groupBy("audience", "identifier").agg(F.count("*").alias("users"))
+    rankings = numbered(counts, ["audience", F.desc("users"), "identifier"], "rank")
+
+    offers = salted_join(_ranks_to_read(_memberships(uses, rankings), k), rankings, ["rank"])
+    scores = offers.groupBy(*_PICK).agg(F.max(F.col("weight") * F.col("users")).alias("score"))
+    unused = scores.join(uses.where(F.col("audience") == _NETWORK), _PICK, "left_anti")
+    best = top_k(unused, ["idvisitor"], [F.desc("score"), "identifier"], k)
     return best.select("idvisitor", "position", "identifier", "score")
 
 
-def _ranked_items(known: DataFrame) -> DataFrame:
-    """Each item's `share` of all uses, and its `rank` by that from 0."""
-    items = snapshot(known.groupBy("identifier").agg(F.count("*").alias("users")).withColumn("network", F.lit(0)))
-    block = F.struct(-F.col("users"), F.xxhash64("identifier").bitwiseAND(1023))
-    ranked = over_preceding(items, ["network"], block, ["identifier"], totals={"rank": F.lit(1)})
-    share = F.col("users") / items.agg(F.sum("users")).scalar()
-    return snapshot(ranked.select("identifier", "rank", share.alias("share")))
-
-
-def _companions(uses: DataFrame, known: DataFrame, visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Votes for the items that are often used in the same visits as those that a visitor knows."""
-    companions = top_companions(uses.select("idvisit", "identifier").toDF("basket", "item"), k)
-    companions = snapshot(companions.withColumnRenamed("other", "identifier").join(items, "identifier"))
-    known = known.withColumnRenamed("identifier", "item")
-    followed = salted_join(salted_join(known, visitors, ["idvisitor"]), companions, ["item"], like=known)
-    votes = _COMPANION_WEIGHT * F.col("similarity") / F.col("known")
-    return followed.select(*_PICK, "share", votes.alias("votes"))
-
-
-def _site_favorites(uses: DataFrame, visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Votes for the `k` most used items of each site, by how much of a visitor's use goes to that site."""
-    uses = snapshot(uses.select(*_PICK, "idsite").distinct())
-    counts = uses.groupBy("idsite", "identifier").agg(F.count("*").alias("users"))
-    totals = uses.groupBy("idsite").agg(F.count("*").alias("site_uses"))
-    favorites = top_k(counts, ["idsite"], [F.desc("users"), "identifier"], k).join(totals, "idsite")
-    favorites = snapshot(favorites.join(items, "identifier"))
-    habits = uses.groupBy("idvisitor", "idsite").agg(F.count("*").alias("own_uses")).join(visitors, "idvisitor")
-    votes = _SITE_WEIGHT * (F.col("own_uses") / F.col("known")) * (F.col("users") / F.col("site_uses"))
-    return habits.join(broadcast_if_small(favorites), "idsite").select(*_PICK, "share", votes.alias("votes"))
+def _memberships(uses: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Per visitor and audience: the items `known`, the `weight` of one user, and the `first` and `last` rank."""
+    is_network = F.col("audience") == _NETWORK
+    own = uses.groupBy("idvisitor", "audience").agg(F.count("*").alias("own"))
+    known = uses.where(is_network).groupBy("idvisitor").agg(F.count("*").alias("known"))
+    figures = F.min("rank").alias("first"), F.max("rank").alias("last"), F.sum("users").alias("uses")
+    extents = broadcast_if_small(gathered(rankings.groupBy("audience").agg(*figures)))
+    belonging = F.when(is_network, _NETWORK_WEIGHT).otherwise(_SITE_WEIGHT * F.col("own") / F.col("known"))
+    memberships = own.join(known, "idvisitor").join(extents, "audience")
+    return snapshot(memberships.withColumn("weight", belonging / F.col("uses")))
 
 
-def _most_used(visitors: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """The network's most used items: `k` more than each visitor knows, so that no list stays short."""
+def _ranks_to_read(memberships: DataFrame, k: int) -> DataFrame:
     # The ranks are spelled out in stretches, which keeps the arrays short for a visitor who knows everything.
-    last, start = F.col("known") + k - 1, F.col("start")
-    stretches = visitors.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_STRETCH))))
-    stretch = F.sequence(start, F.least(last, start + _RANKS_PER_STRETCH - 1))
-    ranks = stretches.select("idvisitor", F.explode(stretch).alias("rank"))
-    return salted_join(ranks, items, ["rank"]).select(*_PICK, "share")
+    end, start = F.least("last", F.col("first") + F.col("known") + k - 1), F.col("start")
+    stretches = memberships.withColumn("start", F.explode(F.sequence("first", end, F.lit(_RANKS_PER_STRETCH))))
+    stretch = F.sequence(start, F.least(end, start + _RANKS_PER_STRETCH - 1))
+    return stretches.select("idvisitor", "weight", F.explode(stretch).alias("rank"))

@@ -1,81 +1,81 @@
-"""Each item's most frequent companions in baskets, exactly, even where some baskets are huge.
+"""Each item's most frequent companions in baskets, exactly, however large some baskets are.
 
-A pair counts from two shared baskets up. Pairs are spelled out only inside small baskets, which multiplies
-rows by a constant. Large baskets are handled in three exact steps:
+The items are dealt into blocks, and each pair of blocks is a tile. A basket sends every tile its items of those
+two blocks. Pairs are spelled out, counted and cut to the best few inside the tile's task, so none is shuffled and
+those of one basket spread over all tiles. Three exact steps spare most of them:
 
-* Items that lie in just the same large baskets form a class, and overlaps are counted between classes.
-* A class's largest basket is never expanded. A pair that counts also meets somewhere else, and that one
-  basket is then looked up.
-* Members of a class tie on large baskets, so only its first few in name order can enter anyone's ranking
-  without also sharing a small basket.
+* A pair counts from two shared baskets up, so an item with a single basket is left out.
+* For the same reason an item's largest basket is never spelled out. It is looked up for the pairs found elsewhere.
+* Items with just the same baskets are twins. One asks for all, and only the first few can enter any ranking.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmeter.frames import value_range
 from shelfmeter.operators.ordering import top_k
 from shelfmeter.workspace import snapshot
 
 MIN_SHARED = 2
-SMALL_BASKET = 64
+
+_TILES_PER_TASK = 4
+_MAX_ITEMS_PER_BLOCK = 10_000
 
 
-def top_companions(uses: DataFrame, k: int, *, small_basket: int = SMALL_BASKET) -> DataFrame:
+def top_companions(uses: DataFrame, k: int) -> DataFrame:
     """For each `item` of the (`basket`, `item`) rows, the `k` `other` items with most `shared` baskets.
 
     Ties go to the least `other`. `similarity` is the cosine of the two items' sets of baskets. Baskets and
-    items may be structs. `small_basket` only picks the method for a basket, never the result.
+    items may be structs.
     """
     uses = snapshot(uses.select("basket", "item").distinct())
-    reach = snapshot(uses.groupBy("item").agg(F.count("*").alias("reach")).where(F.col("reach") >= MIN_SHARED))
-    sizes = uses.groupBy("basket").agg(F.count("*").alias("size"))
-    large = snapshot(sizes.where(F.col("size") > small_basket))
-
-    pairs = _small_basket_pairs(uses.join(large, "basket", "left_anti"))
-    if not large.isEmpty():
-        pairs = _add_large_baskets(pairs, snapshot(uses.join(large, "basket").join(reach, "item", "left_semi")), k)
-    best = top_k(pairs.where(F.col("shared") >= MIN_SHARED), ["item"], [F.desc("shared"), "other"], k)
+    sizes = snapshot(uses.groupBy("basket").agg(F.count("*").alias("size")))
+    items = _recurring_items(uses.join(sizes, "basket"))
+    # One more than k, because an item may find itself among the favorites of its twins.
+    contenders = top_k(items, ["twins"], ["id"], k + 1).withColumn("asks", F.col("position") == 1)
+    tasks = int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = math.ceil(max(math.sqrt(_TILES_PER_TASK * tasks), value_range(sizes, "size")[1] / _MAX_ITEMS_PER_BLOCK))
+    pairs = _shared_baskets(_tiles(uses.join(contenders, "item"), blocks).repartition(tasks, "tile"))
+    favorites = snapshot(top_k(pairs, ["asker"], [F.desc("shared"), "other_id"], k + 1).drop("position"))
+
+    askers = items.groupBy("twins").agg(F.min("id").alias("asker"))
+    offered = items.join(snapshot(askers.join(favorites, "asker")), "twins").where(F.col("id") != F.col("other_id"))
+    others = items.select("id", "item", "reach").toDF("other_id", "other", "other_reach")
+    best = top_k(offered, ["id"], [F.desc("shared"), "other_id"], k).join(others, "other_id")
     similarity = F.col("shared") / F.sqrt(F.col("reach").cast("double") * F.col("other_reach"))
-    reached = best.join(reach, "item").join(reach.toDF("other", "other_reach"), "other")
-    return reached.select("item", "position", "other", "shared", similarity.alias("similarity"))
+    return best.select("item", "position", "other", "shared", similarity.alias("similarity"))
+
 
+def _recurring_items(uses: DataFrame) -> DataFrame:
+    """Each item's `reach`, `largest` basket, a hash of its baskets for finding `twins`, and an `id` in item order."""
+    twins = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")))
+    largest = F.max(F.struct("size", "basket"))["basket"]
+    items = uses.groupBy("item").agg(F.count("*").alias("reach"), largest.alias("largest"), twins.alias("twins"))
+    in_order = items.where(F.col("reach") >= MIN_SHARED).orderBy("item")
+    return snapshot(in_order.withColumn("id", F.monotonically_increasing_id()))
 
-def _small_basket_pairs(uses: DataFrame) -> DataFrame:
-    baskets = uses.groupBy("basket").agg(F.collect_list("item").alias("items")).where(F.size("items") > 1)
-    pairs = baskets.select(F.explode("items").alias("item"), "items").select("item", F.explode("items").alias("other"))
-    counted = pairs.where(F.col("item") < F.col("other")).groupBy("item", "other").agg(F.count("*").alias("shared"))
-    mirrored = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
-    return counted.select(F.inline(F.array(F.struct("item", "other"), mirrored)), "shared")
 
+def _tiles(uses: DataFrame, blocks: int) -> DataFrame:
+    """Per basket and `tile`, the `askers` of one block and the `others` of another.
 
-def _add_large_baskets(pairs: DataFrame, uses: DataFrame, k: int) -> DataFrame:
-    """Add the large baskets to the counts in `pairs`, and the pairs that they alone can bring into a top `k`."""
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")))
-    largest = F.max(F.struct("size", "basket"))["basket"]
-    classes = snapshot(uses.groupBy("item").agg(fingerprint.alias("class"), largest.alias("largest")))
-    other_classes = classes.select(F.col("item").alias("other"), F.col("class").alias("other_class"))
-    contents = snapshot(uses.join(classes, "item").select("basket", "class", "largest").distinct())
-    company = contents.select("basket", F.col("class").alias("other_class"))
-    meetings = contents.where(F.col("basket") != F.col("largest")).join(company, "basket")
-    overlaps = snapshot(meetings.groupBy("class", "largest", "other_class").agg(F.count("*").alias("overlap")))
-
-    def with_largest(rows: DataFrame) -> DataFrame:
-        found = company.select(F.col("basket").alias("largest"), "other_class", F.lit(1).alias("in_largest"))
-        overlap = F.zeroifnull("overlap") + F.zeroifnull("in_largest")
-        return rows.join(found, ["largest", "other_class"], "left").withColumn("overlap", overlap)
-
-    # One more than k, because an item may find itself among its class's favorites.
-    leaders = top_k(other_classes, ["other_class"], ["other"], k + 1).drop("position")
-    contenders = with_largest(overlaps).where(F.col("overlap") >= MIN_SHARED).join(leaders, "other_class")
-    favorites = snapshot(top_k(contenders, ["class"], [F.desc("overlap"), "other"], k + 1).select("class", "other"))
-    extra = classes.join(favorites, "class").where(F.col("item") != F.col("other"))
-
-    candidates = pairs.unionByName(extra.select("item", "other", F.lit(0).alias("shared")))
-    located = (
-        candidates.groupBy("item", "other")
-        .agg(F.sum("shared").alias("shared"))
-        .join(classes, "item", "left")
-        .join(other_classes, "other", "left")
-        .join(overlaps.drop("largest"), ["class", "other_class"], "left")
-    )
-    return with_largest(located).select("item", "other", (F.col("shared") + F.col("overlap")).alias("shared"))
+    The askers whose largest basket this is have one entry together, without an id.
+    """
+    asker = F.struct(F.when(F.col("largest") != F.col("basket"), F.col("id")).alias("asker"), "largest")
+    lists = F.collect_set(F.when(F.col("asks"), asker)).alias("askers"), F.collect_list("id").alias("others")
+    parts = snapshot(uses.groupBy("basket", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(*lists))
+    filled = parts.groupBy("basket").agg(F.collect_list("block").alias("filled"))
+    facing = parts.join(filled, "basket").withColumn("facing", F.explode("filled"))
+    block, opposite = F.col("block"), F.col("facing")
+    rows = facing.where(F.size("askers") > 0).select("basket", (block * blocks + opposite).alias("tile"), "askers")
+    return rows.join(facing.select("basket", (opposite * blocks + block).alias("tile"), "others"), ["basket", "tile"])
+
+
+def _shared_baskets(tiles: DataFrame) -> DataFrame:
+    """The baskets `shared` by each `asker` and `other_id`. All keys include the tile, so nothing here shuffles."""
+    pairs = tiles.select("tile", "others", F.inline("askers")).withColumn("other_id", F.explode("others"))
+    counted = pairs.groupBy("tile", "other_id", "largest", "asker").count()
+    in_largest = F.bool_or(F.col("asker").isNull()).over(Window.partitionBy("other_id", "tile", "largest"))
+    shared = counted.select("asker", "other_id", (F.col("count") + in_largest.cast("int")).alias("shared"))
+    return shared.where(F.col("asker").isNotNull() & (F.col("shared") >= MIN_SHARED))

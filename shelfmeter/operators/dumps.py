@@ -1,13 +1,14 @@
 """Pull the rows out of SQL dumps of a harvester's record table.
 
 A statement on a single line, the usual kind, is parsed where it is read. A longer one is never put together
-in one task: its lines are grouped into pieces that hold whole tuples, and it counts if all are well formed.
+in one task: each line is cut where its first tuple begins, the parts are grouped into pieces that hold whole
+tuples, and the statement counts if all of those are well formed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import union_all
+from shelfmeter.frames import broadcast_if_small, union_all
 from shelfmeter.operators.ordering import over_preceding_lines
 from shelfmeter.operators.skew import salted_join
 from shelfmeter.workspace import snapshot
@@ -47,7 +48,10 @@ def dump_tuples(lines: DataFrame) -> DataFrame:
         F.regexp_replace("line", _HEAD, "").alias("text"),
     )
     short = _checked(lines.where(_is_whole_statement()).withColumnRenamed("line_no", "piece")).where("well_formed")
-    pieces = union_all(part.select("file_name", "piece", "text") for part in (short, _sound_pieces(lines)))
+    parts, files = [short], snapshot(lines.where(F.col("opens") & ~F.col("closes")).select("file_name").distinct())
+    if not files.isEmpty():
+        parts.append(_sound_pieces(lines.join(broadcast_if_small(files), "file_name")))
+    pieces = union_all(part.select("file_name", "piece", "text") for part in parts)
     tuples = pieces.select("file_name", "piece", F.posexplode(_find_all("text", _TUPLE)).alias("position", "tuple"))
     # Filters cannot move below a generator. Pushed further, each would split the tuple all over again.
     values = F.explode(F.array(_find_all("tuple", _VALUE)))
@@ -72,33 +76,48 @@ def _sound_pieces(lines: DataFrame) -> DataFrame:
     outline = lines.withColumn("text", F.when(_is_whole_statement(), "").otherwise(F.col("text")))
     statement = ["file_name", "statement"]
     text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    pieces = _statement_lines(outline).where(~_is_whole_statement()).groupBy(*statement, "piece")
+    pieces = _fragments(outline).groupBy(*statement, "piece")
     pieces = snapshot(_checked(pieces.agg(text.alias("text"), F.bool_or("closes").alias("closes"))))
     verdicts = pieces.groupBy(*statement).agg((F.bool_and("well_formed") & F.bool_or("closes")).alias("sound"))
     return salted_join(pieces, verdicts.where(~F.col("sound")), statement, "left_anti")
 
 
-def _statement_lines(lines: DataFrame) -> DataFrame:
-    """The lines inside statements, each with the line on which its `statement` and its `piece` begin.
+def _fragments(lines: DataFrame) -> DataFrame:
+    """The `text` of the long statements, in parts that each name the line of their `statement` and their `piece`.
 
-    A piece begins with a statement, or with a line that starts a tuple. A parenthesis inside a quoted text
-    starts none: there, the number of quotes so far differs in parity from that at the statement's start.
+    A piece begins with a statement, or at the first parenthesis that a line opens outside quotes. A line starts
+    inside quotes if the number of quotes before it differs in parity from that at the statement's start.
     """
-    line_no, parity = F.col("line_no"), F.col("parity")
-    parenthesis = F.col("text").rlike(rf"\A{_SPACE}*+\(")
+    line_no, parity, text, cut = F.col("line_no"), F.col("parity"), F.col("text"), F.col("cut")
+    outside, inside = _before_tuple(text), _before_tuple(F.concat(F.lit("'"), text)) - 1
+    cuts = {name: F.when(parity == odd, outside).otherwise(inside) for odd, name in enumerate(["even_cut", "odd_cut"])}
     marks = {
         "opened": F.when(F.col("opens"), F.struct(line_no, parity)),
-        "even_start": F.when(parenthesis & (parity == 0), line_no),
-        "odd_start": F.when(parenthesis & (parity == 1), line_no),
+        "closed": F.when(F.col("closes"), line_no),
+        "even_start": F.when(F.col("even_cut").isNotNull(), line_no),
+        "odd_start": F.when(F.col("odd_cut").isNotNull(), line_no),
     }
-    closed = F.when(F.col("closes"), line_no)
-    marked = over_preceding_lines(snapshot(_with_parity(lines)), maxima={**marks, "closed": closed})
-    marked = marked.withColumns({name: F.greatest(name, own) for name, own in marks.items()})
-
-    statement = F.col("opened.line_no")
-    tuple_start = F.when(F.col("opened.parity") == 0, F.col("even_start")).otherwise(F.col("odd_start"))
-    inside = marked.where(statement.isNotNull() & (F.col("closed").isNull() | (F.col("closed") < statement)))
-    return inside.withColumns({"statement": statement, "piece": F.greatest(statement, tuple_start)})
+    marked = over_preceding_lines(snapshot(_with_parity(lines).withColumns(cuts)), maxima=marks)
+    marked = marked.where(~_is_whole_statement()).withColumn("opened", F.greatest("opened", marks["opened"]))
+
+    def fitting(name: str) -> Column:
+        return F.when(F.col("opened.parity") == 0, F.col(f"even_{name}")).otherwise(F.col(f"odd_{name}"))
+
+    def fragment(piece: Column, part: Column, closes: Column) -> Column:
+        return F.struct(piece.alias("piece"), part.alias("text"), closes.alias("closes"))
+
+    statement, closes = F.col("opened.line_no"), F.col("closes")
+    within = marked.where(statement.isNotNull() & (F.col("closed").isNull() | (F.col("closed") < statement)))
+    running = F.greatest(statement, fitting("start"))
+    head, rest = fragment(running, F.left(text, cut), F.lit(False)), fragment(line_no, F.substr(text, cut + 1), closes)
+    uncut = F.when(F.col("opens") | cut.isNull(), F.array(fragment(running, text, closes)))
+    placed = within.withColumns({"cut": fitting("cut"), "statement": statement})
+    return placed.select("file_name", "line_no", "statement", F.inline(uncut.otherwise(F.array(head, rest))))
+
+
+def _before_tuple(text: Column) -> Column:
+    """The number of characters before the first parenthesis that opens outside quotes; null if none does."""
+    return F.nullif(F.length(F.regexp_extract(text, rf"\A(?:{_QUOTED}|[^'(\\]++|\\(?s:.))*+\(", 0)), F.lit(0)) - 1
 
 
 def _with_parity(lines: DataFrame) -> DataFrame:

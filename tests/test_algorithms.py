@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfmeter.operators.cooccurrence import top_companions
 from shelfmeter.operators.graphs import connected_components, follow_chains
-from shelfmeter.operators.ordering import over_preceding
+from shelfmeter.operators.ordering import numbered, over_preceding
+from shelfmeter.session import configured
 from tests.support import frame, rows_of
 
 
@@ -28,6 +29,13 @@ def test_running_figures_carry_across_blocks(spark):
     ]
 
 
+def test_rows_are_numbered_across_tasks(spark):
+    values = [*random.Random(1).sample(range(999), 200), 2**60]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = numbered(frame(spark, "value bigint", zip(values)), [F.desc("value")], "place")
+    assert rows_of(found, "place", "value") == list(enumerate(sorted(values, reverse=True)))
+
+
 def test_chains_of_any_length_end_or_turn_out_cyclic(spark):
     chain = [(number, number + 1) for number in range(130)]
     ring, into_ring, into_fixed_point = [(200, 201), (201, 202), (202, 200)], [(203, 200)], [(300, 301), (301, 301)]
@@ -54,8 +62,8 @@ def test_components_of_paths_stars_and_random_links(spark):
     assert rows_of(found) == sorted((node, min(group)) for node, group in groups.items())
 
 
-@pytest.mark.parametrize("small_basket", [0, 4, 1000])
-def test_top_companions_are_exact_wherever_large_baskets_begin(spark, small_basket):
+@pytest.mark.parametrize("tasks", [1, 3, 40])
+def test_top_companions_are_exact_with_any_number_of_blocks(spark, tasks):
     chance = random.Random(4)
     baskets = [set(chance.sample(range(40), chance.choice([1, 2, 3, 4, 6, 9]))) for _ in range(60)]
     baskets += [set(range(80)), set(range(20, 70)), set(range(55, 90))]
@@ -68,4 +76,5 @@ def test_top_companions_are_exact_wherever_large_baskets_begin(spark, small_bask
             similarity = -count / math.sqrt(reach[item] * reach[other])
             expected.append((item, position, other, -count, pytest.approx(similarity)))
     uses = frame(spark, "basket int, item int", [(n, item) for n, basket in enumerate(baskets) for item in basket] * 2)
-    assert rows_of(top_companions(uses, 3, small_basket=small_basket)) == expected
+    with configured(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        assert rows_of(top_companions(uses, 3)) == expected

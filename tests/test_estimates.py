@@ -168,6 +168,15 @@ def test_a_visitor_who_knows_nearly_everything_gets_what_is_left(spark):
     assert rows_of(offers, "idvisitor", "identifier") == [("most", "27"), ("most", "28"), ("nearly all", "29")]
 
 
+def test_a_visitor_who_knows_the_favorites_of_their_site_gets_its_next_items(spark):
+    rows = [(f"reader {n}", 1, f"own {item:02}") for item in range(40) for n in range(40 - item)]
+    rows += [(f"other {n}", 2, f"foreign {item}") for item in range(10) for n in range(50)]
+    rows += [("regular", 1, f"own {item:02}") for item in range(25)]
+    offers = recommend_items(frame(spark, "idvisitor string, idsite long, identifier string", rows), k=3)
+    found = rows_of(offers.where("idvisitor = 'regular'"), "position", "identifier", "score")
+    assert found == [(n + 1, f"own {25 + n}", pytest.approx(0.8 * (15 - n) / 820)) for n in range(3)]
+
+
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     sql = "SELECT idsite, server_time::DATE, count(DISTINCT idvisit) FROM stored_events GROUP BY ALL"

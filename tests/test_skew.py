@@ -1,16 +1,19 @@
 """A key with a third of the rows changes no result and overloads no task."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfmeter import Traffic
+from shelfmeter.operators import cooccurrence, dumps
 from shelfmeter.operators.cleaning import clean
 from shelfmeter.operators.extract import file_events
 from shelfmeter.operators.skew import salted_join
 from shelfmeter.operators.usage import matched_events
 from shelfmeter.session import configured
+from shelfmeter.workspace import snapshot
 from tests.made_up import site
-from tests.support import frame
+from tests.support import frame, rows_of
 
 ROWS = 600_000
 
@@ -68,3 +71,45 @@ def test_matching_events_to_visits_spreads_a_hot_visit(spark, tables):
     traffic = clean(Traffic(visits, events, tables(site_sources=[site()]).sites()), filters=[])
     counts = rows_per_task(matched_events(traffic))
     assert sum(counts) == ROWS and max(counts) < ROWS / 5
+
+
+def test_the_pairs_of_large_overlapping_visits_spread_over_all_tasks_and_are_not_shuffled(spark, monkeypatch):
+    holds = np.random.default_rng(1).random((20, 2000)).argsort(axis=1) < 1000
+    shared = holds.T.astype(int) @ holds - np.diag(holds.sum(axis=0))
+    shared_baskets, loads = cooccurrence._shared_baskets, []
+
+    def watched(tiles):
+        pairs = F.sum(F.size("askers") * F.size("others"))
+        loads.extend(load for _, load in tiles.groupBy(F.spark_partition_id()).agg(pairs).collect())
+        counted = shared_baskets(tiles)
+        assert "Exchange" not in str(counted._jdf.queryExecution().executedPlan()).partition("Generate")[0]
+        return counted
+
+    monkeypatch.setattr(cooccurrence, "_shared_baskets", watched)
+    found = cooccurrence.top_companions(frame(spark, "basket int, item int", np.argwhere(holds).tolist()), 10)
+    assert rows_of(found, "item", "position", "other", "shared") == [
+        (item, position, other, shared[item, other])
+        for item, others in enumerate(np.argsort(-shared, kind="stable")[:, :10])
+        for position, other in enumerate(others, 1)
+    ]
+    assert len(loads) > 12 and max(loads) < sum(loads) / 5
+
+
+def test_a_long_statement_with_leading_commas_is_never_put_together(spark, monkeypatch):
+    texts = [
+        "INSERT INTO `t` VALUES (0,'0','(r)')",
+        *(f",({n},'{n}','(r)')" for n in range(1, 100_000)),
+        ",(0,NULL,'');",
+    ]
+    longest = []
+
+    def watched(rows):
+        stored = snapshot(rows)
+        longest.extend(stored.agg(F.max(F.length("text"))).first() if "text" in rows.columns else [])
+        return stored
+
+    monkeypatch.setattr(dumps, "snapshot", watched)
+    lines = frame(spark, "file_name string, line_no bigint, line string", [("f", *line) for line in enumerate(texts)])
+    found = dumps.dump_records(lines).toArrow().to_pydict()
+    assert sorted(zip(found["identifier"], found["record"])) == sorted((f"oai:dnet:{n}", "(r)") for n in range(100_000))
+    assert max(longest) < 100
