@@ -36,7 +36,7 @@ def pack_requests(
 def deliver_requests(batches: DataFrame, endpoint: Endpoint, receipts_path: str, connections: int = 4) -> DataFrame:
     """Send the batches that have no receipt of delivery yet. Returns the totals per file, over all runs.
 
-    A connection gives up after three failures in a row. Running again with the same `receipts_path` sends
+    A file is given up after three failures in a row. Running again with the same `receipts_path` sends
     just what failed or was skipped. Delivery is at least once: see `send_payloads`.
     """
     spark = batches.sparkSession

@@ -16,7 +16,8 @@ from shelfmeter.schemas import BIGINT, TEXT, schema
 
 # Takes a JSON payload and a key that names it, and returns the tracker's answer with its `tracked` and
 # `invalid` counts. It raises OSError, HTTPException or ValueError if the batch did not get through.
-Endpoint = Callable[[str, str], Mapping]
+# Any further columns of the batches, such as where to send each, are passed as keyword arguments.
+Endpoint = Callable[..., Mapping]
 
 FAILURE_LIMIT = 3
 RECEIPTS = schema(
@@ -40,13 +41,12 @@ def http_endpoint(url: str, timeout_seconds: float = 60) -> Endpoint:
 
 def keyed_payloads(batches: DataFrame) -> DataFrame:
     """Each batch's JSON `payload`, its number of `requests`, and a `key` over its origin and content."""
-    return batches.select(
-        "file_name",
-        "batch_no",
-        F.sha2(F.to_json(F.struct("file_name", "batch_no", "requests")), 256).alias("key"),
-        F.to_json(F.struct("requests")).alias("payload"),
-        F.size("requests").cast("bigint").alias("requests"),
-    )
+    added = {
+        "key": F.sha2(F.to_json(F.struct("file_name", "batch_no", "requests")), 256),
+        "payload": F.to_json(F.struct("requests")),
+        "requests": F.size("requests").cast("bigint"),
+    }
+    return batches.withColumns(added)
 
 
 def send_payloads(
@@ -54,29 +54,33 @@ def send_payloads(
 ) -> DataFrame:
     """A receipt per payload, with the status 'delivered', 'failed' or 'skipped'. Evaluating it sends them.
 
-    Each of `connections` tasks sends a consecutive stretch in order, and skips the rest of it after
-    `failure_limit` failures in a row. A task that Spark has to run again sends its stretch again.
+    A file's batches are sent in order, and its rest is skipped after `failure_limit` failures in a row. Up to
+    `connections` files are under way at once, which changes no outcome. A task that Spark has to run again sends
+    its files again.
     """
     receipt_schema = to_arrow_schema(RECEIPTS)
+    further = payloads.drop("payload", *RECEIPTS.names).columns
 
     def attempt(row: dict) -> dict:
         try:
-            answer = dict(endpoint(row["payload"], row["key"]))
-            return {"status": "delivered", **{count: int(answer.get(count, 0)) for count in ("tracked", "invalid")}}
+            answer = dict(endpoint(row["payload"], row["key"], **{name: row[name] for name in further}))
+            return {"status": "delivered", **{count: int(answer.get(count) or 0) for count in ("tracked", "invalid")}}
         except (OSError, HTTPException, ValueError, TypeError) as error:
             return {"status": "failed", "error": str(error)}
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failures = 0
+        file_name, failures = None, 0
         for chunk in chunks:
             receipts = []
             for index in range(chunk.num_rows):
                 row = chunk.slice(index, 1).to_pylist()[0]
+                if row["file_name"] != file_name:
+                    file_name, failures = row["file_name"], 0
                 outcome = attempt(row) if failures < failure_limit else {"status": "skipped"}
                 failures = 0 if outcome["status"] == "delivered" else failures + 1
                 del row["payload"]
                 receipts.append({"tracked": 0, "invalid": 0, **row, **outcome})
             yield pa.RecordBatch.from_pylist(receipts, receipt_schema)
 
-    order = ["file_name", "batch_no"]
-    return payloads.repartitionByRange(connections, *order).sortWithinPartitions(*order).mapInArrow(send, RECEIPTS)
+    whole_files = payloads.repartitionByRange(connections, "file_name")
+    return whole_files.sortWithinPartitions("file_name", "batch_no").mapInArrow(send, RECEIPTS)

@@ -120,6 +120,22 @@ def test_delivery_stops_after_three_failures_in_a_row_and_resumes(spark, tmp_pat
         assert deliver(recovered=True) == [(9, 9, 0, 0, 18, 9, 9)] and calls.read_text() == "1234567" + "2356789"
 
 
+@pytest.mark.parametrize("connections", [1, 4, 8])
+def test_each_file_stops_by_itself_with_any_number_of_connections(spark, tmp_path, connections):
+    outages = {"stops": {5, 6, 7}, "ends badly": {23, 24}, "ends well": {1}}
+    rows = [(name, number, ["a request"], number in down) for name, down in outages.items() for number in range(1, 25)]
+
+    def endpoint(payload: str, key: str, down: bool) -> dict:
+        if down:
+            raise ConnectionError("refused")
+        return {"tracked": 1, "invalid": None}
+
+    batches = frame(spark, "file_name string, batch_no long, requests array<string>, down boolean", rows)
+    totals = deliver_requests(batches, endpoint, str(tmp_path), connections)
+    found = rows_of(totals, "file_name", "delivered", "failed", "skipped", "tracked")
+    assert found == [("ends badly", 22, 2, 0, 22), ("ends well", 23, 1, 0, 23), ("stops", 4, 3, 17, 4)]
+
+
 def test_the_http_endpoint_posts_json_and_accepts_only_status_200(monkeypatch):
     sent, statuses = [], iter([200, 204])
 
