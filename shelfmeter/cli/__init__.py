@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.run(job_session("shelfmeter"), args)
-    except (ValueError, FileNotFoundError, ConnectionError, AnalysisException) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         log.error("%s", error)
         return 2
     if result is not None and args.save:

@@ -65,7 +65,7 @@ def build_parser() -> ArgumentParser:
     def command(run: Command, *, settings: bool = True) -> ArgumentParser:
         name, summary = run.__name__.removeprefix("run_").replace("_", "-"), inspect.getdoc(run)
         parser = subcommands.add_parser(name, help=summary, description=summary)
-        parser.set_defaults(run=run)
+        parser.set_defaults(run=run, sites=None)
         parser.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
         if settings:
             parser.add_argument("-c", "--settings", default="settings.ini", metavar="FILE")
@@ -132,6 +132,18 @@ def build_parser() -> ArgumentParser:
     _add_period(command(commands.run_compact), [], ["year", "month"])
     command(commands.run_migrate).add_argument("--target", required=True, metavar="FOLDER")
 
+    parser = command(commands.run_take_over)
+    _add_document_options(parser)
+    parser.add_argument("--target", required=True, metavar="FOLDER")
+
+    parser = command(commands.run_purge)
+    _add_document_options(parser)
+    _add_sending(parser)
+    parser.add_argument("--labels", required=True, metavar="PATH", help="Parquet with idvisit and is_robot")
+    parser.add_argument("--quarantine", required=True, metavar="FOLDER", help="a new one, or that of a purge to finish")
+
+    command(commands.run_recover)
+
     for run in (commands.run_pack_requests, commands.run_send_requests, commands.run_convert_dumps):
         parser = command(run, settings=False)
         parser.add_argument("paths", nargs="+", help="plain or gzip files, or folders of them")

@@ -12,12 +12,13 @@ from shelfmeter.operators.documents import DocumentOptions
 from shelfmeter.operators.grid import run_problems
 from shelfmeter.operators.requests import batch_requests
 from shelfmeter.periods import DAY, MONTH, Selection
-from shelfmeter.plans import batch, diagnostics, extract, imports, incremental, maintenance
+from shelfmeter.plans import batch, diagnostics, extract, imports, incremental, maintenance, purge
 from shelfmeter.plans.documents import Publisher
 from shelfmeter.plans.streams import StreamJobs
 from shelfmeter.queries.catalog import QUERIES
-from shelfmeter.schemas import BATCH_RUNS
+from shelfmeter.schemas import BATCH_RUNS, VISIT_LABELS
 from shelfmeter.sources.archive import Archive
+from shelfmeter.sources.datasets import Dataset
 from shelfmeter.sources.deployment import Deployment
 from shelfmeter.sources.endpoint import http_endpoint
 from shelfmeter.sources.search import export_bulk_requests, require_accepted
@@ -90,14 +91,15 @@ def run_batch_documents(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.dry_run:
         return batch.batch_tasks(runs, home.sites)
     tasks, ledger = batch.document_tasks(runs, home.sites), batch.task_ledger(spark, args.ledger, home.settings)
-    batch.publish_batch(_publisher(home, args), tasks, home.index(MONTH), home.index(DAY), ledger)
+    sites = [task.idsite for task in tasks.select("idsite").distinct().collect()]
+    batch.publish_batch(_publisher(home, args, sites), tasks, home.index(MONTH), home.index(DAY), ledger)
     return ledger.read()
 
 
 def run_item(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one item's counts."""
     home = Deployment(spark, args.settings)
-    choices = {"rules": home.rules if args.remapped else None, "settings": home.settings}
+    choices = {"rules": home.rules(args.sites) if args.remapped else None, "settings": home.settings}
     return diagnostics.item_statistics(home.archive, home.sites, args.identifier, _selection(args), **choices)
 
 
@@ -112,7 +114,7 @@ def run_volume(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check every site's registration and identifier rule."""
     home = Deployment(spark, args.settings)
-    return diagnostics.validate_sites(home.archive.events.read(), home.rules)
+    return diagnostics.validate_sites(home.archive.events.read(), home.rules())
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
@@ -142,10 +144,29 @@ def run_compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_migrate(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy an archive that mixes month and day folders into one layout."""
+    """Copy an archive of mixed schemas and folder depths into one schema and layout."""
     return maintenance.migrate_archive(Deployment(spark, args.settings).archive, Archive.under(spark, args.target))
 
 
+def run_take_over(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the monthly documents of an archive that another tool wrote, then migrate it."""
+    home = Deployment(spark, args.settings)
+    return maintenance.take_over_archive(_publisher(home, args), home.index(MONTH), Archive.under(spark, args.target))
+
+
+def run_purge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move the visitors that hand verdicts expose as robots to a quarantine, and correct the monthly documents."""
+    home, labels = Deployment(spark, args.settings), Dataset(spark, args.labels, VISIT_LABELS).read()
+    cluster = home.search_cluster(args.connections) if args.send else None
+    differences = purge.purge_robots(_publisher(home, args), home.index(MONTH), labels, args.quarantine, cluster)
+    return differences.groupBy("idsite", "operation").count()
+
+
+def run_recover(spark: SparkSession, args: Namespace) -> None:
+    """Finish the writes of a job that died while it moved its files into place."""
+    Deployment(spark, args.settings).recover()
+
+
 def run_pack_requests(spark: SparkSession, args: Namespace) -> None:
     """Pack files of tracking requests into bulk payloads."""
     imports.pack_requests(spark, args.paths, args.target, args.batch_size)
@@ -174,8 +195,10 @@ def _selection(args: Namespace) -> Selection:
     return Selection(args.sites, args.year, args.month, args.day)
 
 
-def _publisher(home: Deployment, args: Namespace) -> Publisher:
-    rules = home.rules.without_map_files() if args.ignore_map_files else home.rules
+def _publisher(home: Deployment, args: Namespace, sites: list[int] | None = None) -> Publisher:
+    rules = home.rules(sites or args.sites)
+    if args.ignore_map_files:
+        rules = rules.without_map_files()
     filters = [FILTERS[name] for name in args.filters]
     options = DocumentOptions(args.sum_collisions, args.carry_country, args.level, filters)
     return Publisher(home.archive, rules, home.settings, options)

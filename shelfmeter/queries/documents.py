@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmeter.analytics.audience import quarterly_countries
-from shelfmeter.frames import sums, value_range
+from shelfmeter.frames import sums, union_all, value_range
 from shelfmeter.functions.times import filed_date
 from shelfmeter.operators.cleaning import STANDARD_FILTERS, drop_repeated_visits
 from shelfmeter.operators.documents import DocumentOptions, build_documents
@@ -15,6 +15,7 @@ from shelfmeter.periods import DAY, MONTH, Grain
 from shelfmeter.plans.batch import document_tasks, publish_batch, task_ledger
 from shelfmeter.plans.documents import Publisher
 from shelfmeter.plans.incremental import refresh_months
+from shelfmeter.plans.purge import purge_robots
 from shelfmeter.queries.inputs import identifier_rules
 from shelfmeter.settings import STANDARD
 from shelfmeter.sources.archive import Archive
@@ -28,12 +29,12 @@ def _publisher(spark: SparkSession, folder: str) -> Publisher:
     return Publisher(Tables(spark, folder).archive(), identifier_rules(spark, folder))
 
 
-def _new_index(spark: SparkSession) -> DocumentIndex:
-    return DocumentIndex(spark, scratch_folder(spark, "index"))
+def _new_index(spark: SparkSession, grain: Grain = MONTH) -> DocumentIndex:
+    return DocumentIndex(spark, scratch_folder(spark, "index"), grain=grain)
 
 
 def _published(spark: SparkSession, publisher: Publisher, grain: Grain) -> DataFrame:
-    index = _new_index(spark)
+    index = _new_index(spark, grain)
     publisher.publish(index, grain)
     return index.read()
 
@@ -73,9 +74,9 @@ def documents_refresh(spark: SparkSession, folder: str) -> DataFrame:
     logs, index = Tables(spark, folder).logs(), _new_index(spark)
     archive = Archive.under(spark, scratch_folder(spark, "archive"), MONTH)
     publisher = Publisher(archive, identifier_rules(spark, folder))
-    halfway = sum(value_range(logs.events, "idlink_va")) // 2
-    refresh_months(replace(logs, events=logs.events.where(F.col("idlink_va") <= halfway)), publisher, index)
-    operations = refresh_months(logs, publisher, index).select("idsite", "id", "operation")
+    earlier = logs.events.where(F.col("idlink_va") <= sum(value_range(logs.events, "idlink_va")) // 2)
+    refresh_months(replace(logs, events=earlier), publisher, index, open_from=date.min)
+    operations = refresh_months(logs, publisher, index, open_from=date.min).select("idsite", "id", "operation")
     published = index.read()
     return published.join(operations, ["idsite", "id"], "left").select(*published.columns, "operation")
 
@@ -89,7 +90,8 @@ def batch_documents_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger of a documents batch that is stopped halfway through its tasks and then started again."""
     tables, publisher = Tables(spark, folder), _publisher(spark, folder)
     tasks = checkpoint(document_tasks(tables.read("batch_runs"), tables.sites()))
-    months, days, ledger = _new_index(spark), _new_index(spark), task_ledger(spark, scratch_folder(spark, "ledger"))
+    months, days = _new_index(spark, MONTH), _new_index(spark, DAY)
+    ledger = task_ledger(spark, scratch_folder(spark, "ledger"))
     publish_batch(publisher, tasks, months, days, ledger, stop_after=tasks.count() // 2)
     publish_batch(publisher, tasks, months, days, ledger)
     return ledger.read()
@@ -122,6 +124,31 @@ def documents_remap_diff(spark: SparkSession, folder: str) -> DataFrame:
     return publisher.synchronize(index).select("id", *MONTH, "identifier", "operation", *totals)
 
 
+def robot_visitor_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and month, what purging the labelled robots does to a copy of the archive and to its documents."""
+    tables, index, quarantine = Tables(spark, folder), _new_index(spark), scratch_folder(spark, "quarantine")
+    publisher = Publisher(tables.partitioned_archive(MONTH), identifier_rules(spark, folder))
+    publisher.publish(index)
+    differences = purge_robots(publisher, index, tables.read("visit_labels"), quarantine)
+
+    def tally(rows: DataFrame, column: str, **values: str) -> DataFrame:
+        counts = (F.count_if(F.col(column) == value).alias(name) for name, value in values.items())
+        return rows.groupBy(*MONTH).agg(*counts)
+
+    figures = union_all(
+        [
+            tally(Archive.under(spark, quarantine).rows(), "dataset", visits_removed="visits", events_removed="events"),
+            tally(publisher.archive.rows(), "dataset", visits_kept="visits", events_kept="events"),
+            tally(differences, "operation", documents_deleted="delete", documents_updated="update"),
+            index.read().select(*MONTH, F.lit(1).alias("documents"), *STANDARD.metric_names),
+        ]
+    )
+    in_archive = ["visits_removed", "visits_kept", "events_removed", "events_kept"]
+    in_index = ["documents_deleted", "documents_updated", "documents", *STANDARD.metric_names]
+    months = figures.groupBy("idsite", *(F.col(part).cast("int").alias(part) for part in ("year", "month")))
+    return months.agg(*sums(in_archive + in_index)).fillna(0)
+
+
 def documents_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the monthly documents for a search cluster, and total per site what the written requests hold."""
     export = scratch_folder(spark, "bulk")
