@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small, sums, union_all, value_range
+from shelfmeter.frames import broadcast_if_small, sums, union_all
 from shelfmeter.functions.times import date_of
 from shelfmeter.functions.urls import file_suffix, is_asset, is_thumbnail
 from shelfmeter.operators.cleaning import clean, drop_assets, identify_items
 from shelfmeter.operators.extract import extract_events, visits_by_last_action, visits_by_month
-from shelfmeter.operators.ordering import over_preceding
+from shelfmeter.operators.ordering import numbered
 from shelfmeter.operators.robots import with_verdict
 from shelfmeter.operators.skew import salted_join
 from shelfmeter.operators.usage import usage_counts, visit_totals
@@ -19,8 +19,8 @@ from shelfmeter.settings import DOWNLOAD, STANDARD, Settings
 from shelfmeter.traffic import Logs, Traffic
 from shelfmeter.workspace import checkpoint
 
-# The log is scanned in at most this many blocks of ids, however long it is.
-_ARRIVAL_BLOCKS = 100_000
+# Events per wave of arrivals: enough to outvote a few wrong dates, and few enough to arrive close together.
+_WAVE_SIZE = 16
 
 
 def event_funnel(traffic: Traffic, settings: Settings = STANDARD) -> DataFrame:
@@ -137,13 +137,13 @@ def load_gaps(events: DataFrame, visits: DataFrame) -> DataFrame:
 def arrival_delays(events: DataFrame) -> DataFrame:
     """Per site, the logged `events` by `days_late`, and the share of all its events that had `arrived` by then.
 
-    The log has no arrival times, but ids rise in order of arrival. An event is late by the days between its
-    own date and the latest date among all events that arrived before it.
+    The log has no arrival times, but ids rise in order of arrival. It is cut into waves of consecutive events, and
+    an event is late by the days between its own date and the median date of the wave before its own.
     """
-    arrivals = events.select("idlink_va", "idsite", date_of("server_time").alias("date"), F.lit(0).alias("log"))
-    least, greatest = value_range(events, "idlink_va")
-    block = F.shiftright("idlink_va", ((greatest - least) // _ARRIVAL_BLOCKS).bit_length())
-    timed = over_preceding(arrivals, ["log"], block, ["idlink_va"], maxima={"today": F.col("date")})
+    dated = events.select("idlink_va", "idsite", date_of("server_time").alias("date"))
+    arrivals = numbered(dated, ["idlink_va"], "place").withColumn("wave", F.floor(F.col("place") / _WAVE_SIZE))
+    median = F.get(F.sort_array(F.collect_list("date")), (_WAVE_SIZE - 1) // 2).alias("today")
+    timed = arrivals.join(arrivals.groupBy((F.col("wave") + 1).alias("wave")).agg(median), "wave", "left")
     days_late = F.greatest(F.datediff("today", "date"), F.lit(0)).alias("days_late")
     delays, site = timed.groupBy("idsite", days_late).agg(F.count("*").alias("events")), Window.partitionBy("idsite")
     return delays.withColumn("arrived", F.sum("events").over(site.orderBy("days_late")) / F.sum("events").over(site))
