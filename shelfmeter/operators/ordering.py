@@ -8,8 +8,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmeter.frames import broadcast_if_small, local_frame
-from shelfmeter.schemas import BIGINT, INT, schema
 from shelfmeter.workspace import snapshot
 
 _LINES_PER_BLOCK_LOG2 = 14
@@ -28,11 +26,10 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
     """Add each row's place in `order`, from 0. Tasks number their own ranges, and only their counts are gathered."""
     marks = {"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     ranges = snapshot(rows.orderBy(*order).withColumns(marks))
-    extents = sorted(ranges.groupBy("_task").agg(F.min(name), F.count("*")).collect())
-    starts = accumulate((count for *_, count in extents), initial=0)
-    shifts = [(task, start - first) for (task, first, _), start in zip(extents, starts)]
-    shifts = broadcast_if_small(local_frame(rows.sparkSession, shifts, schema(_task=INT, _shift=BIGINT)))
-    return ranges.join(shifts, "_task").select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+    extents = {task: extent for task, *extent in ranges.groupBy("_task").agg(F.min(name), F.count("*")).collect()}
+    firsts, counts = zip(*(extents.get(task, (0, 0)) for task in range(max(extents, default=0) + 1)))
+    shifts = ", ".join(f"{start - first}L" for first, start in zip(firsts, accumulate(counts, initial=0)))
+    return ranges.withColumn(name, F.col(name) + F.expr(f"array({shifts})[_task]")).drop("_task")
 
 
 def over_preceding(
