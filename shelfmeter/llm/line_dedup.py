@@ -65,7 +65,7 @@ def build_line_index(docs: DataFrame, *, min_chars: int = 20, lines_per_shard: i
     layout = arrow_layout(_SHARD)
     sharded = recurring.rows.withColumn("shard", _shard_of(n_shards)).groupBy("shard")
     shards = sharded.applyInArrow(lambda lines: pa.Table.from_pylist([_Shard.build(lines)], layout), _SHARD)
-    return LineIndex(snapshot(shards), n_shards, recurring.count, min_chars)
+    return LineIndex(snapshot(shards.coalesce(n_shards)), n_shards, recurring.count, min_chars)
 
 
 def drop_indexed_lines(

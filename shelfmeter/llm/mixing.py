@@ -19,14 +19,12 @@ from shelfmeter.llm.rows import unwrapped, wrapped
 from shelfmeter.llm.tables import Table, look_up, store
 from shelfmeter.llm.words import WORD_PATTERN
 from shelfmeter.operators.ordering import numbered
-from shelfmeter.workspace import snapshot
 
 Weigh = Callable[[DataFrame], DataFrame]
 
 _MAX_NEWTON_STEPS = 100
 _RELATIVE_TOLERANCE = 1e-6
 _PRIORITY_BANDS = 1 << 14
-_SOURCES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -76,15 +74,15 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     are counted whole. Rows that agree in id, source and text are rounded alike, as if they were one document;
     null ids are allowed. An empty table gives no rows. Other columns are ignored.
     """
-    sized = snapshot(docs.select("doc_id", *_measures(recipe)))
-    planned = _with_copies(sized, _solve(sized, recipe), recipe)
+    sized = store(docs.select("doc_id", *_measures(recipe)))
+    planned = _with_copies(sized.rows, _solve(sized, recipe), recipe)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, _source(), "rate", "copies")
 
 
 def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of `docs`, with all its columns, as many times as `plan_mix` says."""
-    sources = _solve(snapshot(docs.select(*_measures(recipe))), recipe)
+    sources = _solve(store(docs.select(*_measures(recipe))), recipe)
     planned = _with_copies(wrapped(docs, *_measures(recipe)), sources, recipe)
     return unwrapped(planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
 
@@ -125,20 +123,19 @@ def _with_copies(sized: DataFrame, sources: Table, recipe: Recipe) -> DataFrame:
     return rated.withColumn("copies", F.floor("rate").cast("int") + rounded_up.cast("int"))
 
 
-def _solve(sized: DataFrame, recipe: Recipe) -> Table:
+def _solve(sized: Table, recipe: Recipe) -> Table:
     """One row per source: its `source_size`, `target`, `tilt`, and the `cutoff` priority for rounding up."""
-    histogram = snapshot(sized.groupBy("key", "size").agg(F.sum("size").alias("words")))
-    totals = store(histogram.groupBy("key").agg(F.sum("words").alias("source_size")))
-    tasks = 1 + totals.count // _SOURCES_PER_TASK
-    tilted = _tilts(histogram, _targets(totals.rows, recipe), recipe, tasks)
-    return store(tilted.rows.join(_cutoffs(sized, tilted, recipe), "key", "left").coalesce(tasks))
+    histogram = sized.store_beside(sized.rows.groupBy("key", "size").agg(F.sum("size").alias("words")))
+    totals = histogram.store_beside(histogram.rows.groupBy("key").agg(F.sum("words").alias("source_size")))
+    tilted = _tilts(histogram, _targets(totals, recipe), recipe)
+    return tilted.store_beside(tilted.rows.join(_cutoffs(sized, tilted, recipe), "key", "left"))
 
 
-def _targets(totals: DataFrame, recipe: Recipe) -> DataFrame:
+def _targets(totals: Table, recipe: Recipe) -> DataFrame:
     """Raise the words per unit of weight until the sources below their ceilings take what the others cannot."""
-    weights = recipe.weigh(totals.select(_source())).select(_key(), F.col("weight").cast("double"))
+    weights = recipe.weigh(totals.rows.select(_source())).select(_key(), F.col("weight").cast("double"))
     weight, ceiling = F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0)), F.col("source_size") * recipe.max_copies
-    sources = snapshot(totals.join(weights, "key", "left"))
+    sources = totals.store_beside(totals.rows.join(weights, "key", "left")).rows
     level = 0.0
     while True:
         full = (weight > 0) & (weight * level >= ceiling)
@@ -149,7 +146,7 @@ def _targets(totals: DataFrame, recipe: Recipe) -> DataFrame:
         level = raised
 
 
-def _tilts(histogram: DataFrame, sources: DataFrame, recipe: Recipe, tasks: int) -> Table:
+def _tilts(histogram: Table, sources: DataFrame, recipe: Recipe) -> Table:
     """Newton's method for all sources at once, with one aggregation of the histogram of sizes per step.
 
     The dual's gradient is the words that the rates take less the target. Steps are taken on the logarithm of
@@ -171,21 +168,21 @@ def _tilts(histogram: DataFrame, sources: DataFrame, recipe: Recipe, tasks: int)
     moved = F.when(solved, tilt).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
 
     for _ in range(_MAX_NEWTON_STEPS):
-        state = store(sources.coalesce(tasks), unsolved=F.count_if(~F.col("solved")))
+        state = histogram.store_beside(sources, unsolved=F.count_if(~F.col("solved")))
         if not state.figures["unsolved"]:
             return state
-        sums = look_up(histogram, state, ["key"]).groupBy(*sources.columns).agg(taken, slope)
+        sums = look_up(histogram.rows, state, ["key"]).groupBy(*sources.columns).agg(taken, slope)
         sources = sums.withColumns({"tilt": moved, "low": low, "high": high, "solved": solved}).select(sources.columns)
     raise ArithmeticError(f"the rates did not settle in {_MAX_NEWTON_STEPS} steps")
 
 
-def _cutoffs(sized: DataFrame, sources: Table, recipe: Recipe) -> DataFrame:
+def _cutoffs(sized: Table, sources: Table, recipe: Recipe) -> DataFrame:
     """The priority up to which each source rounds up, so that its words come closest to the target.
 
     Words are summed by band of priority first. Only the one band in which a source reaches its target is then
     put in order, so no task sees more than a sliver of a large source.
     """
-    rated = look_up(sized, sources, ["key"]).withColumn("rate", _rate(recipe))
+    rated = look_up(sized.rows, sources, ["key"]).withColumn("rate", _rate(recipe))
     rated = rated.withColumn("priority", _priority(F.col("rate")))
     rated = rated.withColumn("band", F.floor(F.col("priority") * _PRIORITY_BANDS))
     sums = F.sum(F.floor("rate") * F.col("size")).alias("certain"), F.sum("size").alias("words")
@@ -194,7 +191,7 @@ def _cutoffs(sized: DataFrame, sources: Table, recipe: Recipe) -> DataFrame:
     missing = F.col("target") - F.sum("certain").over(source) - earlier
     bands = rated.groupBy("key", "target", "band").agg(*sums).withColumn("missing", missing)
     reached = bands.where(F.col("band").isNotNull() & (F.col("missing") > 0)).groupBy("key")
-    last_bands = snapshot(reached.agg(F.max("band").alias("band"), F.min("missing").alias("missing")))
+    last_bands = sources.store_beside(reached.agg(F.max("band").alias("band"), F.min("missing").alias("missing")))
 
     inside = look_up(rated.where(F.col("band").isNotNull()), last_bands, ["key", "band"])
     steps = inside.groupBy("key", "band", "missing", "priority").agg(F.sum("size").alias("words"))

@@ -14,6 +14,7 @@ from shelfmeter.workspace import snapshot
 
 BROADCAST_BYTE_LIMIT = 32 << 20
 _ENTRY_OVERHEAD_BYTES = 32
+_NARROW_ROWS_PER_FILE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,11 @@ class Table:
     def is_small(self) -> bool:
         return self.size <= BROADCAST_BYTE_LIMIT
 
+    def store_beside(self, rows: DataFrame, **figures: Column) -> Table:
+        """`store` for narrow rows that are at most a few times as many as these, in no more files than they need."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return store(rows.coalesce(max(cores, self.count // _NARROW_ROWS_PER_FILE)), **figures)
+
 
 def store(rows: DataFrame, **figures: Column) -> Table:
     """Write `rows` to the shared folder. Their size and the aggregates in `figures` are taken on the way."""
