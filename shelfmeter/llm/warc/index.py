@@ -32,9 +32,11 @@ _RANGE_COLUMNS = "file string, offset bigint, length bigint"
 def capture_key(url: Column) -> Column:
     """A canonical URL with its host reversed, as in `org,example)/page`, so that a domain's pages sort together.
 
-    A longer key than `_KEY_CHARS` ends in a hash of the whole. All URLs without a host share one key.
+    A port follows the host. A longer key than `_KEY_CHARS` ends in a hash of the whole.
+    All URLs without a host share one key.
     """
-    host = F.array_join(F.reverse(F.split(canonical_host(url), r"\.")), ",")
+    labels = F.array_join(F.reverse(F.split(canonical_host(url), r"\.")), ",")
+    host = F.regexp_replace(labels, r"(?s)\A([^,:]*)(:[0-9]+)(,.*)", "$1$3$2")
     whole = F.regexp_replace(F.concat(host, F.lit(")"), canonical_resource(url)), r"[\x00-\x20]", "%20")
 
     def shortened(key: Column) -> Column:
