@@ -190,7 +190,8 @@ def _votes(words: Words) -> np.ndarray:
         "words_in_capitals": spelling.in_capitals,
         "doubled_words": _doubled(words),
     }
-    marked["irregular_words"] = np.logical_or.reduce(list(marked.values()))
+    # This one overlaps with all others, which ties faults of spelling and of repetition to one notion of bad.
+    marked["irregular_words"] = np.logical_or.reduce([*marked.values(), words.window_counts(5) > 3])
     marked["recurring_word_pairs"] = words.window_counts(2) > 2
     marked["words_in_repeated_passages"] = words.in_repeated_window(5)
     shares = np.stack([words.count_words(marked[name]) / (words.counts + _PRIOR_WORDS) for name in LABELLERS], axis=1)

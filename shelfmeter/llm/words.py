@@ -32,6 +32,7 @@ class Words:
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
         self._hashes: np.ndarray | None = None
+        self._window_counts: dict[int, np.ndarray] = {}
 
     def count_bytes(self, marked: np.ndarray) -> np.ndarray:
         """Per text, the number of its bytes that are `marked`."""
@@ -80,8 +81,10 @@ class Words:
 
     def window_counts(self, width: int) -> np.ndarray:
         """For each word, how often its text has the `width` words from it on; 1 where fewer are left."""
-        hashes, _ = self.windows(width)
-        return occurrences(hashes + owners_of(self.bounds).view(np.uint64) * GOLDEN)
+        if width not in self._window_counts:
+            hashes, _ = self.windows(width)
+            self._window_counts[width] = occurrences(hashes + owners_of(self.bounds).view(np.uint64) * GOLDEN)
+        return self._window_counts[width]
 
     def in_repeated_window(self, width: int) -> np.ndarray:
         """Whether each word lies in a run of `width` words that its text has more than once."""
