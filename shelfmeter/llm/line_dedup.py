@@ -183,8 +183,8 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int, prob
 
     # A shard with many probes, such as that of a line in every third document, is served by several tasks.
     loads = store(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("tasks")))
-    task = F.pmod(F.xxhash64("locator", "position", "_metadata.row_index"), F.lit(1 << 62)).alias("task")
-    spread = look_up(probes.select("*", task), loads, ["shard"]).withColumn("task", F.col("task") % F.col("tasks"))
+    draw = F.xxhash64("locator", "position", "_metadata.row_index").alias("draw")
+    spread = look_up(probes.select("*", draw), loads, ["shard"]).withColumn("task", F.pmod("draw", "tasks"))
     every_task = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tasks") - 1))
     copies = look_up(index.shards, loads, ["shard"]).withColumn("task", every_task)
 
@@ -195,8 +195,8 @@ def _probe_at_shards(docs: DataFrame, index: LineIndex, min_documents: int, prob
             dropped = _Shard(row).drops(high, low, asked["doc_id"].combine_chunks(), min_documents)
         return asked.select([*ADDRESS, "position"]).filter(dropped)
 
-    paired = spread.groupBy("shard", "task").cogroup(copies.groupBy("shard", "task"))
-    answers = paired.applyInArrow(answer, "id bigint, locator bigint, position int")
+    asking, answering = (side.drop("tasks", "draw").groupBy("shard", "task") for side in (spread, copies))
+    answers = asking.cogroup(answering).applyInArrow(answer, "id bigint, locator bigint, position int")
     listed = F.array_join(F.collect_set("position").cast("array<string>"), " ").alias("positions")
     verdicts = store(answers.groupBy(*ADDRESS).agg(listed))
 
