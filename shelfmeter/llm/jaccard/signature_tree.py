@@ -64,6 +64,8 @@ class SignatureTree:
 
     def links(self, other: SignatureTree, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Descend both trees together, and yield the pairs of their members that link; within one tree, each once."""
+        if other is self and len(self.members) == 1:
+            return
         pairs_per_step = max(1, _WORDS_PER_STEP // self.levels[0].bitmaps.shape[1])
         root = np.zeros(1, np.int64)
         pending = [(max(len(self.levels), len(other.levels)) - 1, root, root)]
