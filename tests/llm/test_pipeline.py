@@ -33,8 +33,8 @@ def test_each_stage_acts_on_all_that_the_one_before_it_kept(spark, tmp_path, mon
     assert len(distinct) == len(cleaned) - 20
 
     assert set(mixed) <= set(distinct) and set(Counter(mixed).values()) == {1, 2}
-    before, after = (sum(len(words_of(row[1])) for row in table) for table in (distinct, mixed))
-    assert 1.45 < after / before < 1.55
+    sizes, taken = ([len(words_of(row[1])) for row in table] for table in (distinct, mixed))
+    assert sum(sizes) < sum(taken) and abs(sum(taken) - 1.5 * sum(sizes)) <= max(sizes) / 2
     encoder = rank_encoder("byte_bpe_50k.tiktoken")
     assert tokenized == [
         (doc_id, packed(encoder.encode_ordinary(text)), hashlib.sha256(text.encode()).hexdigest())
