@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names. Every stage takes texts of any length whole,
+accepts null in any column, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -19,12 +20,19 @@ from shelfmeter.workspace import scratch_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the quality classifier to the documents, and drop those it rejects, which include all without words."""
+    """Fit the quality classifier to the documents, and drop those it rejects.
+
+    A null or wordless text is rejected, a score right on the threshold is kept, and repeated rows fare alike.
+    """
     return drop_low_quality(docs, fit_quality_model(docs))
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each recurring line in one document, and bring `n_chars` up to date. Every row stays, even if emptied."""
+    """Leave each recurring line in the document with the largest id, and bring `n_chars` up to date.
+
+    Every row stays, even if emptied, and a null text becomes empty. Rows with the same id count as one document,
+    and a row without an id keeps no recurring line.
+    """
     used = ("doc_id", "text", "n_chars")
     names = [name.lower() if name.lower() in used else f"c{position}" for position, name in enumerate(docs.columns)]
     cleaned = dedup_lines(docs.toDF(*names)).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -32,17 +40,27 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the one with the smallest id. Texts without words all stay."""
+    """Of each group of copies and near copies, keep the one row with the smallest id.
+
+    Null ids come last, a hash of the text settles ties, and of repeated rows one stays. Null and wordless texts
+    belong to no group, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document not at all, once or twice, so that the sources get their weights. Wordless ones go."""
+    """Take each document not at all, once or twice, so that the sources get their weights.
+
+    Null is a source of its own, null and wordless texts go, and repeated rows are taken equally often.
+    """
     return mix(docs, TRAINING_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per row of the mix with its `token_ids`, and the SHA-256 of those and of the bytes they decode to."""
+    """One row per row of the mix with its `token_ids`, and the SHA-256 of those and of the bytes they decode to.
+
+    A null text has no tokens, and repeated rows repeat. Of the other columns only `doc_id` and `source` stay.
+    """
     vocabulary = Vocabulary.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     encoded = round_trip(docs.select("doc_id", "source", "text"), vocabulary)
