@@ -43,7 +43,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def gathered(rows: DataFrame) -> DataFrame:
-    """Figures per site and period, computed once and held by the driver. Their number does not grow with traffic."""
+    """Figures per site and period, computed once and held in memory. Their number does not grow with traffic."""
     return local_frame(rows.sparkSession, rows.collect(), rows.schema)
 
 

@@ -82,13 +82,13 @@ def test_a_column_of_any_file_survives_extract_compaction_and_migration(spark, t
         assert found == [(1, None, None), (2, 9, None), (3, 2**40, "n")]
 
 
-@pytest.mark.parametrize("reader", ["driver", "tasks", "driver, where tasks cannot reach the files"])
+@pytest.mark.parametrize("reader", ["no job", "tasks", "tasks that cannot reach the files"])
 def test_a_needed_column_that_any_file_lacks_is_an_error(spark, tmp_path, monkeypatch, reader):
     root = tmp_path / "a [b]"
     for idsite in (1, 2, 3):
         rows = table_of([event(idsite)], STORED_EVENTS)
         put(root / f"events/idsite={idsite}/{MARCH_5}/a.parquet", rows.drop_columns(["action_type"] * (idsite == 2)))
-    if reader != "driver":
+    if reader != "no job":
         monkeypatch.setattr(parquet_files, "_FOOTERS_WITHOUT_A_JOB", 0)
     if "cannot" in reader:
         spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.made-up.link./mount", tmp_path.as_uri())
