@@ -174,7 +174,7 @@ def test_a_visitor_who_knows_the_favorites_of_their_site_gets_its_next_items(spa
     rows += [("regular", 1, f"own {item:02}") for item in range(25)]
     offers = recommend_items(frame(spark, "idvisitor string, idsite long, identifier string", rows), k=3)
     found = rows_of(offers.where("idvisitor = 'regular'"), "position", "identifier", "score")
-    assert found == [(n + 1, f"own {25 + n}", pytest.approx(0.8 * (15 - n) / 820)) for n in range(3)]
+    assert found == [(n + 1, f"own {25 + n}", pytest.approx(0.8 * (15 - n) / (820 + 25))) for n in range(3)]
 
 
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, data_dir):
