@@ -58,6 +58,15 @@ def test_batches_and_maintenance(spark, shelfmeter, tmp_path):
     assert rows_of(DocumentIndex(spark, str(tmp_path / "index/months")).read(), "identifier", "day") == [("new", 1)]
 
 
+def test_taking_over_and_purging_an_archive(spark, shelfmeter, tables, tmp_path):
+    labels = tables(visit_labels=[{"idvisit": 1, "is_robot": True}]).path("visit_labels")
+    commands = ["extract -y 2024 -m 3", f"take-over --sum-collisions --target {tmp_path}/converted", "recover"]
+    commands.append(f"purge --sum-collisions --labels {labels} --quarantine {tmp_path}/quarantine")
+    assert [shelfmeter(command) for command in commands] == [0] * len(commands)
+    assert rows_of(DocumentIndex(spark, str(tmp_path / "index/months")).read(), "identifier", "views") == [("new", 1)]
+    assert data_files(tmp_path / "converted/events") and data_files(tmp_path / "quarantine/events")
+
+
 def test_documents_and_their_corrections_reach_the_search_cluster(shelfmeter, tmp_path, monkeypatch):
     cluster = tmp_path / "cluster"
     cluster.mkdir()
