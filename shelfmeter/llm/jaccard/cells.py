@@ -19,7 +19,6 @@ from shelfmeter.llm.batches import as_lists, derive, pack
 from shelfmeter.llm.jaccard.similarity import Similarity
 from shelfmeter.llm.rows import ADDRESS, address
 from shelfmeter.llm.tables import Table, look_up, store
-from shelfmeter.workspace import snapshot
 
 # A short set weighs this much, which bounds the number of sets in a tree as well as that of their shingles.
 _LEAST_WEIGHT = 128
@@ -29,6 +28,8 @@ _SCOUTING_SHARE = 1 / 32
 _LEAST_SIGHTINGS = 4
 _MAX_HOT_TOKENS = 400_000
 
+_FIRST_ADDRESS = [f"first.{name}" for name in ADDRESS]
+
 
 def describe(docs: DataFrame, similarity: Similarity) -> Table:
     """Number each `row`, and replace its text by the `size` and `digest` of its set and a few of its `tokens`.
@@ -58,7 +59,7 @@ def distinct_sets(described: Table) -> DataFrame:
     sets = described.rows.where("size > 0").groupBy("digest")
     firsts = [F.min(name).alias(name) for name in ("row", "size", "needed")]
     found = sets.agg(*firsts, F.min(precedence()).alias("first"), F.count("*").alias("copies"))
-    return snapshot(found.withColumn("set", F.xxhash64("row")))
+    return described.store_beside(found.withColumn("set", F.xxhash64("row"))).rows
 
 
 def precedence() -> Column:
@@ -66,25 +67,24 @@ def precedence() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), *ADDRESS)
 
 
-def cell_members(
-    docs: DataFrame, described: Table, sets: DataFrame, similarity: Similarity, capacity: int
-) -> DataFrame:
+def cell_members(docs: DataFrame, described: Table, sets: DataFrame, similarity: Similarity, capacity: int) -> Table:
     """One row per `cell` and `set`, with its address, `copies`, `weight` and the `earlier` cells that it is in.
 
     The sets of cells that outweigh `capacity` are sorted once more, now by all their shingles. That parts those
     that have only boilerplate in common. Of any two partners at least one `leads`, and `centrality` is highest
     for the set that shares most with others.
     """
-    rough = snapshot(_memberships(described, sets.withColumn("needed_to_lead", F.col("needed"))))
-    crowded = store(rough.groupBy("cell").agg(F.sum("weight").alias("load")).where(F.col("load") > capacity))
-    members = look_up(rough, crowded, ["cell"], "left_anti")
+    rough = described.store_beside(_memberships(described, sets.withColumn("needed_to_lead", F.col("needed"))))
+    loads = rough.rows.groupBy("cell").agg(F.sum("weight").alias("load"))
+    crowded = rough.store_beside(loads.where(F.col("load") > capacity))
+    members = look_up(rough.rows, crowded, ["cell"], "left_anti")
     if crowded.count:
-        crowd = sets.drop("needed").join(look_up(rough, crowded, ["cell"], "left_semi"), "set", "left_semi")
-        whole = _whole_sets(docs, store(crowd.select("*", *(f"first.{name}" for name in ADDRESS))), similarity)
+        crowd = sets.drop("needed").join(look_up(rough.rows, crowded, ["cell"], "left_semi"), "set", "left_semi")
+        whole = _whole_sets(docs, rough.store_beside(crowd.select("*", *_FIRST_ADDRESS)), similarity)
         finer = _memberships(whole, whole.rows.drop("tokens", *ADDRESS))
         members = members.unionByName(finer.withColumn("cell", F.bitwise_not("cell")))
     before = Window.partitionBy("set").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    return snapshot(members.withColumn("earlier", F.collect_list("cell").over(before)))
+    return rough.store_beside(members.withColumn("earlier", F.collect_list("cell").over(before)))
 
 
 def _with_token_count(rows: DataFrame) -> Table:
@@ -103,19 +103,18 @@ def _whole_sets(docs: DataFrame, wanted: Table, similarity: Similarity) -> Table
 
 
 def _memberships(listed: Table, sets: DataFrame) -> DataFrame:
-    level = F.floor(F.log2("holders")).alias("level")
+    level = F.ceil(F.log2("holders")).alias("level")
     tallies = _shared_tokens(listed).groupBy("row", level, "cell")
     tallies = tallies.agg(F.count("*").alias("tokens"), F.sum("holders").alias("company")).join(sets, "row")
     own = Window.partitionBy("row")
-    figures = {
-        "given_up": F.sum("tokens").over(own.orderBy(F.desc("level"), F.desc("cell"))),
+    traits = {
         "leads": F.sum("tokens").over(own) >= F.col("needed_to_lead"),
         "centrality": F.sum("company").over(own) / F.col("size"),
         "weight": F.greatest("size", F.lit(_LEAST_WEIGHT)),
     }
-    left = tallies.withColumns(figures).where("given_up >= needed")
-    members = left.select("row", "cell", "set", *(f"first.{name}" for name in ADDRESS), "copies", *list(figures)[1:])
-    return members.distinct().drop("row")
+    from_the_end = F.sum("tokens").over(own.orderBy(F.desc("level"), F.desc("cell")))
+    left = tallies.withColumns({**traits, "from_the_end": from_the_end}).where("from_the_end >= needed")
+    return left.select("row", "cell", "set", *_FIRST_ADDRESS, "copies", *traits).distinct().drop("row")
 
 
 def _shared_tokens(listed: Table) -> DataFrame:
@@ -130,7 +129,7 @@ def _shared_tokens(listed: Table) -> DataFrame:
     least = max(_LEAST_SIGHTINGS / _SCOUTING_SHARE, listed.figures["tokens"] / _MAX_HOT_TOKENS)
     scouted = postings(listed.rows.sample(_SCOUTING_SHARE, seed=0)).groupBy("token")
     estimates = scouted.agg(F.ceil(F.count("*") / _SCOUTING_SHARE).alias("holders"), F.min("row").alias("cell"))
-    hot = store(estimates.where(F.col("holders") >= least))
+    hot = listed.store_beside(estimates.where(F.col("holders") >= least))
 
     token = Window.partitionBy("token")
     ordinary = look_up(postings(listed.rows), hot, ["token"], "left_anti")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmeter.llm.tables import Table, store
+from shelfmeter.llm.tables import store
 
 
 class Groups:
@@ -47,15 +48,18 @@ def find_roots(links: DataFrame, count: int, *, links_per_task: int = 1 << 20) -
         shares = rows.select("node", "parent", F.pmod("node", F.lit(tasks)).alias("task")).groupBy("task")
         return shares.applyInArrow(contract, "node bigint, parent bigint, unsettled boolean")
 
-    for step in [contracted, _jumped] if tasks > 1 else [contracted]:
-        while (ties := _stored(step(links))).figures["unsettled"]:
-            links = ties.rows
-        links = ties.rows
-    return links.select("node", F.col("parent").alias("root"))
+    ties = _settled(contracted, links, tasks)
+    if tasks > 1:
+        ties = _settled(_jumped, ties, tasks)
+    return ties.select("node", F.col("parent").alias("root"))
 
 
-def _stored(ties: DataFrame) -> Table:
-    return store(ties, unsettled=F.count_if("unsettled"))
+def _settled(step: Callable[[DataFrame], DataFrame], ties: DataFrame, tasks: int) -> DataFrame:
+    while True:
+        stored = store(step(ties).coalesce(tasks), unsettled=F.count_if("unsettled"))
+        ties = stored.rows
+        if not stored.figures["unsettled"]:
+            return ties
 
 
 def _jumped(ties: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from shelfmeter.llm.jaccard.signature_tree import SignatureTree, token_bitmaps
 from shelfmeter.llm.jaccard.similarity import Similarity
 from shelfmeter.llm.rows import ADDRESS, address
 from shelfmeter.llm.tables import Table, look_up, store
-from shelfmeter.workspace import snapshot
 
 
 @dataclass(frozen=True)
@@ -29,14 +28,14 @@ class Forest:
     """The rows of `cell_members`, to be joined in trees that weigh about `capacity`."""
 
     docs: DataFrame
-    members: DataFrame
+    members: Table
     similarity: Similarity
     capacity: int
 
     def counted_groups(self) -> DataFrame:
         """Each linked `set` with its `group` and the documents that it `links` with. All leading sets travel."""
         cells = self._cells(F.sum(F.when(F.col("leads"), F.col("weight"))))
-        found = self._traverse(self.members, cells, F.col("leads"), at_home=True)
+        found = self._traverse(self.members.rows, cells, F.col("leads"), at_home=True)
         return _groups(found).join(found.rows.groupBy("set").agg(F.sum("links").alias("links")), "set")
 
     def groups(self) -> DataFrame:
@@ -47,13 +46,14 @@ class Forest:
         is enough that either the outsiders or the leaders travel next, whichever weigh less.
         """
         cells = self._cells(F.lit(1), F.max_by("set", "centrality").alias("center"))
-        found = self._traverse(self.members, cells, F.col("set") == F.col("center"), at_home=True)
+        found = self._traverse(self.members.rows, cells, F.col("set") == F.col("center"), at_home=True)
         groups = _groups(found)
         if not cells.figures["split"]:
             return groups
 
-        members = look_up(self.members, cells, ["cell"]).where("trees > 1").join(groups, "set", "left")
-        members = snapshot(members.select(*self.members.columns, "trees", F.coalesce("group", "set").alias("group")))
+        split = look_up(self.members.rows, cells, ["cell"]).where("trees > 1").drop("shifts", "center")
+        grouped = split.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+        members = self.members.store_beside(grouped).rows
         leading = F.sum(F.when(F.col("leads"), F.col("weight"))).alias("leaders")
         parties = members.groupBy("cell", "trees", "group").agg(F.sum("weight").alias("weight"), leading)
         outsiders, leaders = F.sum("weight") - F.max("weight"), F.sum("leaders")
@@ -61,7 +61,7 @@ class Forest:
             F.when(outsiders < leaders, F.max_by("group", "weight")).alias("largest"),
             F.ceil(F.least(outsiders, leaders) / self.capacity).alias("shifts"),
         )
-        cells = store(undecided.where("shifts > 0"))
+        cells = self.members.store_beside(undecided.where("shifts > 0"))
         if not cells.count:
             return groups
         travels = F.coalesce(F.col("group") != F.col("largest"), "leads")
@@ -72,8 +72,9 @@ class Forest:
         trees = F.least(F.ceil(F.sum("weight") / self.capacity), F.count("*"))
         shifts = F.least(F.ceil(traveling_weight / self.capacity), trees)
         promising = ((F.count("*") > 1) & F.bool_or("leads")).alias("promising")
-        cells = self.members.groupBy("cell").agg(trees.alias("trees"), shifts.alias("shifts"), promising, *extra)
-        return store(cells.where("promising").drop("promising"), split=F.count_if(F.col("trees") > 1))
+        cells = self.members.rows.groupBy("cell").agg(trees.alias("trees"), shifts.alias("shifts"), promising, *extra)
+        split = F.count_if(F.col("trees") > 1)
+        return self.members.store_beside(cells.where("promising").drop("promising"), split=split)
 
     def _traverse(self, members: DataFrame, cells: Table, travels: Column, *, at_home: bool) -> Table:
         """Send each text to its seats, and run one traversal per tree and shift."""

@@ -70,6 +70,6 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, count_links: bool, ca
     columns = ["digest", "first", F.coalesce("group", "set").alias("group")]
     if count_links:
         columns.append((F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"))
-    related = store(linked.where((F.col("copies") > 1) | F.col("group").isNotNull()).select(*columns))
-    leaders = store(related.rows.groupBy("group").agg(F.min("first").alias("leader")))
+    related = described.store_beside(linked.where((F.col("copies") > 1) | F.col("group").isNotNull()).select(*columns))
+    leaders = related.store_beside(related.rows.groupBy("group").agg(F.min("first").alias("leader")))
     return look_up(look_up(described.rows.drop("tokens"), related, ["digest"], "left"), leaders, ["group"], "left")
