@@ -129,9 +129,10 @@ def _shared_tokens(listed: Table) -> DataFrame:
     least = max(_LEAST_SIGHTINGS / _SCOUTING_SHARE, listed.figures["tokens"] / _MAX_HOT_TOKENS)
     scouted = postings(listed.rows.sample(_SCOUTING_SHARE, seed=0)).groupBy("token")
     estimates = scouted.agg(F.ceil(F.count("*") / _SCOUTING_SHARE).alias("holders"), F.min("row").alias("cell"))
-    hot = listed.store_beside(estimates.where(F.col("holders") >= least))
+    estimate = F.struct("holders", "cell").alias("estimate")
+    hot = listed.store_beside(estimates.where(F.col("holders") >= least).select("token", estimate))
 
-    token = Window.partitionBy("token")
-    ordinary = look_up(postings(listed.rows), hot, ["token"], "left_anti")
-    counted = ordinary.withColumns({"holders": F.count("*").over(token), "cell": F.min("row").over(token)})
-    return counted.where("holders > 1").unionByName(look_up(postings(listed.rows), hot, ["token"]))
+    meeting = Window.partitionBy("token", F.when(F.col("estimate").isNotNull(), F.col("row")))
+    holders = F.coalesce("estimate.holders", F.count("*").over(meeting)).alias("holders")
+    cell = F.coalesce("estimate.cell", F.min("row").over(meeting)).alias("cell")
+    return look_up(postings(listed.rows), hot, ["token"], "left").select("row", holders, cell).where("holders > 1")
