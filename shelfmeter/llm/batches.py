@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StringType, StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def derive(
@@ -47,17 +48,27 @@ def derive(
             yield pa.RecordBatch.from_arrays([*part.select(kept).columns, *made.columns], numbered.names)
 
     plain = rows.toDF(*(f"c{position}" for position in range(len(names))))
-    return plain.mapInArrow(run, numbered).toDF(*(field.name for field in result))
+    return _in_small_batches(plain).mapInArrow(run, numbered).toDF(*(field.name for field in result))
 
 
 def map_batches(
     rows: DataFrame, columns: str, produce: Callable[[Iterable[pa.RecordBatch]], Iterable[Sequence]]
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain sequences of arrays or lists, one for each of `columns`."""
-    layout = arrow_layout(columns)
+    layout, rows = arrow_layout(columns), _in_small_batches(rows)
     return rows.mapInArrow(lambda batches: (record_batch(layout, made) for made in produce(batches)), columns)
 
 
+def _in_small_batches(rows: DataFrame) -> DataFrame:
+    """Limit the session's Arrow batches, unless it has a limit of its own.
+
+    Both the JVM and Python hold several copies of a batch outside the heap, and Spark's default allows 64 MB.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(3 * SLICE_BYTES))
+    return rows
+
+
 def arrow_layout(columns: str) -> pa.Schema:
     """The Arrow schema of columns declared in Spark's syntax. It needs a session, so tasks cannot call it."""
     return to_arrow_schema(StructType.fromDDL(columns))
