@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfmeter.llm.batches import as_strings, derive, map_batches, slices
+from shelfmeter.llm.tables import look_up, store
 from shelfmeter.workspace import snapshot
 
 # Stands for any added token, which is always one token. No real pre-token is empty.
@@ -83,16 +84,16 @@ def count_tokens(
     """For each row of `docs`: `doc_id`, the `n_bytes` and `n_tokens` of its `text`, and if that is `over_limit`.
 
     No special tokens are added, and the string of one inside a text counts as one token. The counts of the
-    `common_pre_tokens` most frequent pre-tokens are broadcast and joined where the texts are read, which takes
-    care of every hot key. The others are joined by a shuffle, so that number never changes the result.
+    `common_pre_tokens` most frequent pre-tokens are broadcast and joined where the texts are read. The others
+    are joined afterwards, so that number never changes the result.
 
     A null text counts as empty, with 0 bytes and tokens. Texts of any length are counted whole. Every row gives
     one, also if its id is repeated or null. An empty table gives no rows. Other columns are ignored.
     """
-    pieces = snapshot(piece_counts(docs, model))
-    rows = _join_common(docs.select("doc_id", "text"), model, _commonest(pieces, common_pre_tokens))
+    pieces = store(piece_counts(docs, model))
+    rows = _join_common(docs.select("doc_id", "text"), model, _commonest(pieces.rows, common_pre_tokens))
     rows = snapshot(rows.withColumn("row", F.monotonically_increasing_id()))
-    rare = rows.select("row", F.inline("rare")).join(pieces.hint("shuffle_hash"), "pre_token")
+    rare = look_up(rows.select("row", F.inline("rare")), pieces, ["pre_token"])
     sums = rare.groupBy("row").agg(F.sum(F.col("frequency").cast("bigint") * F.col("pieces")).alias("rare_tokens"))
     n_tokens = F.col("common_tokens") + F.zeroifnull("rare_tokens")
     totals = rows.join(sums, "row", "left")
@@ -121,8 +122,8 @@ def piece_counts(docs: DataFrame, model: SubwordModel) -> DataFrame:
             for start in range(0, len(batch), _ENCODING_BATCH):
                 part = batch.slice(start, _ENCODING_BATCH)
                 pre_tokens = part["pre_token"].to_pylist()
-                encoded = tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)
-                yield *part.columns, [1 if text == _ADDED else len(found) for text, found in zip(pre_tokens, encoded)]
+                pieces = Counter(tokenizer.encode(pre_tokens, is_pretokenized=True, add_special_tokens=False).word_ids)
+                yield *part.columns, [1 if text == _ADDED else pieces[place] for place, text in enumerate(pre_tokens)]
 
     tallies = map_batches(docs.select("text"), "pre_token string, occurrences bigint", tally)
     distinct = tallies.groupBy("pre_token").agg(F.sum("occurrences").alias("occurrences"))
