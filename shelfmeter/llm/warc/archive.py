@@ -149,5 +149,7 @@ def _read_records(places: DataFrame, folder: str) -> DataFrame:
         if rows:
             yield list(zip(*rows))
 
-    stretches = places.repartition("file", F.shiftright("offset", _STRETCH_BYTES_LOG2))
+    # Left to itself, Spark would size the tasks by the few bytes of each place instead of by its record.
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stretches = places.repartition(tasks, "file", F.shiftright("offset", _STRETCH_BYTES_LOG2))
     return map_batches(stretches.sortWithinPartitions("file", "offset"), RECORD_COLUMNS, read)
