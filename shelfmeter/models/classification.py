@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmeter.frames import local_frame
+from shelfmeter.workspace import staging_folder
 
 _HASHED_CATEGORIES = 4096
 
@@ -37,7 +38,12 @@ def fit_classifier(examples: DataFrame, label: str, numbers: Sequence[str], cate
         VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features"),
         LogisticRegression(family="binomial", regParam=0.01, maxIter=50),
     ]
-    return Pipeline(stages=stages).fit(training.union(prior))
+    fitted = Pipeline(stages=stages).fit(training.union(prior))
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once any job in it has
+    # observed metrics. A saved model has no summary.
+    with staging_folder(examples.sparkSession) as folder:
+        fitted.save(f"{folder}/model")
+        return PipelineModel.load(f"{folder}/model")
 
 
 def predicted_probability() -> Column:

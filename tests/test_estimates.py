@@ -8,9 +8,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shelfmeter.analytics import sketches
+from shelfmeter.models.classification import fit_classifier, predicted_probability
 from shelfmeter.models.forecast import daily_visits, forecast_visits
 from shelfmeter.models.recommendations import recommend_items
 from shelfmeter.models.segments import FEATURES, segment_visits
@@ -117,6 +119,13 @@ def test_conversions_are_predicted_better_than_chance(spark, sample):
     assert all(0 <= row[-1] <= 1 for row in found) and area_under_roc([row[-2:] for row in found]) >= 0.6
 
 
+def test_a_classifier_scores_in_a_session_that_has_observed_metrics(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    examples = spark.range(40).selectExpr("id % 2 = 0 AS even", "id % 2 AS rest", "nullif(id % 3, 0) AS kind")
+    scored = fit_classifier(examples, "even", ["rest"], ["kind"]).transform(examples)
+    assert rows_of(scored.select("even", predicted_probability() > 0.5).distinct()) == [(False, False), (True, True)]
+
+
 def test_five_segments_explain_most_of_the_variation(spark, sample):
     found = np.array(rows_of(estimates.visit_segments(spark, sample)))
     sql = """SELECT idvisit, ln(1 + count(*)), ln(1 + epoch(max(server_time) - min(server_time))),
