@@ -6,6 +6,7 @@ join key, where the next step reuses the join's partitioning, or in a stateful s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,27 +17,51 @@ from shelfmeter.frames import local_frame
 # A key is hot above this many rows, and gets one salt for each such portion.
 ROWS_PER_SALT = 20_000
 
+# Steps that keep a join's partitioning run in its tasks, and each sort or hash table holds the task's rows again.
+ROWS_PER_TASK = 250_000
+
 # The bound on what is collected and broadcast. Any further key has under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 10_000
 _ESTIMATE_FRACTION = 0.01
 
 
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks give each `ROWS_PER_TASK` of `rows`, which are counted; None if one task per core does.
+
+    Spark itself sizes tasks by compressed bytes, which can be millions of narrow rows.
+    """
+    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)`, with the rows of each hot key spread over several tasks.
 
     Hot keys are estimated at once, from `rows` or from `like`: rows with similar keys, such as a stream's
     history. The estimate only decides where rows are sent, never the result. Without hot keys, and for a
-    stream without `like`, this is a plain join.
+    stream without `like`, this is a plain join. With `tasks`, it runs in at least that many.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat the unmatched rows of the lookup")
     keys, like = list(keys), rows if like is None else like
     hot = None if like.isStreaming else _hot_keys(like, keys)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return join(rows, lookup, keys)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), _key_hash(keys) == F.col("_key_hash"), "left")
@@ -46,7 +71,7 @@ def salted_join(
     # Unlike a random number, the partition id is the same when Spark runs a lost task again.
     spread = salted(rows, F.spark_partition_id() % salts)
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return join(spread, repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

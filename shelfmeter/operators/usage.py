@@ -18,7 +18,7 @@ from shelfmeter.frames import broadcast_if_small, grouped, sums
 from shelfmeter.functions.text import is_filled, pack_pair, unpack_pair
 from shelfmeter.functions.times import epoch_micros
 from shelfmeter.operators.cleaning import REGIONAL
-from shelfmeter.operators.skew import salted_join
+from shelfmeter.operators.skew import salted_join, tasks_for
 from shelfmeter.periods import MONTH, Grain
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.traffic import Traffic
@@ -77,10 +77,14 @@ def visit_copies(traffic: Traffic, grain: Grain = MONTH, columns: Sequence[str]
 
 
 def matched_events(traffic: Traffic, grain: Grain = MONTH) -> DataFrame:
-    """The events that have a visit in their period, repeats included."""
+    """The events that have a visit in their period, repeats included.
+
+    Whatever is then done per visit runs in the tasks of this join, so their number grows with the events.
+    """
     key = traffic.visit_key(grain)
     visits = traffic.visits.select(*key).distinct()
-    return salted_join(traffic.events, visits, key, "left_semi", like=traffic.unfiltered_events)
+    scan = traffic.events if traffic.unfiltered_events is None else traffic.unfiltered_events
+    return salted_join(traffic.events, visits, key, like=scan, tasks=tasks_for(scan))
 
 
 def with_known_visit(rows: DataFrame, traffic: Traffic, grain: Grain = MONTH) -> DataFrame:

@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmeter import Traffic
+from shelfmeter.analytics import behavior
 from shelfmeter.operators import cooccurrence, dumps
 from shelfmeter.operators.cleaning import clean
 from shelfmeter.operators.extract import file_events
+from shelfmeter.operators.sessions import sessionize
 from shelfmeter.operators.skew import salted_join
 from shelfmeter.operators.usage import matched_events
 from shelfmeter.session import configured
@@ -73,6 +75,33 @@ def test_matching_events_to_visits_spreads_a_hot_visit(spark, tables):
     assert sum(counts) == ROWS and max(counts) < ROWS / 5
 
 
+def test_a_salted_join_in_more_tasks_still_spreads_a_hot_key(spark):
+    counts = rows_per_task(salted_join(skewed(spark, "key"), spark.range(1000).toDF("key"), ["key"], tasks=40))
+    assert len(counts) == 40 and sum(counts) == ROWS and max(counts) < ROWS / 5
+
+
+def test_double_clicks_are_found_in_tasks_of_bounded_size(spark, tables, monkeypatch):
+    monkeypatch.setattr("shelfmeter.operators.skew.ROWS_PER_TASK", 300, raising=False)
+    period = ["1L AS idsite", "2024 AS year", "3 AS month"]
+    texts = [f"'a' AS {name}" for name in ("custom_var_v1", "custom_var_v2", "custom_var_v6")]
+    time = "TIMESTAMP_NTZ '2024-03-05 10:00:00' + array(0, 30, 61)[int(id % 3)] * INTERVAL 1 SECOND AS server_time"
+    hit = ["id AS idlink_va", "id DIV 3 AS idvisit", "1 AS action_type", time]
+    events = snapshot(spark.range(12_000).selectExpr(*hit, *period, *texts))
+    visits = snapshot(spark.range(4000).selectExpr("id AS idvisit", "'ar' AS location_country", *period))
+    loads = []
+
+    def watched(*arguments):
+        chains = sessionize(*arguments)
+        loads.extend(load for _, load in chains.groupBy(F.spark_partition_id()).sum("events").collect())
+        return chains
+
+    monkeypatch.setattr(behavior, "sessionize", watched)
+    traffic = clean(Traffic(visits, events, tables(site_sources=[site()]).sites()), filters=[])
+    usage = behavior.hits_without_double_clicks(traffic)
+    assert rows_of(usage, "hits", "counted_hits", "visits") == [(12_000, 8000, 4000)]
+    assert max(loads) < 450
+
+
 def test_the_pairs_of_large_overlapping_visits_spread_over_all_tasks_and_are_not_shuffled(spark, monkeypatch):
     holds = np.random.default_rng(1).random((20, 2000)).argsort(axis=1) < 1000
     shared = holds.T.astype(int) @ holds - np.diag(holds.sum(axis=0))
