@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shelfmeter.frames import broadcast_if_small, grouped
+from shelfmeter.frames import broadcast_if_small, grouped, is_small
 from shelfmeter.functions.hashing import xxh64_hex
 from shelfmeter.functions.times import filed_date
 from shelfmeter.operators.cleaning import STANDARD_FILTERS, Filter, clean
 from shelfmeter.operators.collisions import precedence
 from shelfmeter.operators.identifiers import IdentifierRules
-from shelfmeter.operators.usage import item_totals, item_usage, sighted_country
+from shelfmeter.operators.skew import ROWS_PER_TASK, is_drawn, overloads_a_task, partitioned, tasks_for
+from shelfmeter.operators.usage import item_totals, item_usage, partitioned_by_visit, sighted_country
 from shelfmeter.periods import DAY, MONTH, Grain
 from shelfmeter.schemas import BIGINT, DATE, TEXT, schema
 from shelfmeter.settings import STANDARD, Settings
@@ -61,9 +62,14 @@ def build_documents(
     if grain not in (MONTH, DAY):
         raise ValueError("documents cover a month or a day")
     cleaned = clean(replace(traffic, sites=rules.usable_sites), settings, options.filters)
+    shuffles = _choose_shuffles(cleaned, rules, grain)
+    if shuffles.by_visit:
+        cleaned = partitioned_by_visit(cleaned, grain, shuffles.tasks)
     by_country = item_usage(cleaned, settings, grain, by=["visitor_country"])
-    resolve = _summed_items if options.sum_collisions else _surviving_items
-    items = resolve(by_country, rules, settings, grain, options.carry_country)
+    if options.sum_collisions:
+        items = _summed_items(by_country, rules, settings, grain, options.carry_country)
+    else:
+        items = _surviving_items(by_country, rules, settings, grain, options.carry_country, shuffles)
 
     level = F.col("type") if options.level is None else F.lit(options.level)
     items = items.join(broadcast_if_small(rules.usable_sites.select("idsite", level.alias("level"))), "idsite")
@@ -80,22 +86,71 @@ def build_documents(
     )
 
 
-def _nest_countries(by_country: DataFrame, settings: Settings, grain: Grain) -> DataFrame:
+@dataclass(frozen=True)
+class _Shuffles:
+    """Whether all steps per visit, and all per new identifier, share one shuffle, and its number of `tasks`.
+
+    Where a key has too many rows for one task, each step keeps a shuffle of its own and shrinks them ahead of it.
+    """
+
+    by_visit: bool = True
+    by_identifier: bool = True
+    tasks: int | None = None
+
+
+def _choose_shuffles(traffic: Traffic, rules: IdentifierRules, grain: Grain) -> _Shuffles:
+    """Look for hot keys in a sample. That only decides where rows are sent, never the result."""
+    events = traffic.events if traffic.unfiltered_events is None else traffic.unfiltered_events
+    if is_small(events, ROWS_PER_TASK):
+        return _Shuffles()
+    items = rules.apply(events.where(is_drawn("identifier")).select(*grain, "identifier").distinct())
+    return _Shuffles(
+        by_visit=not overloads_a_task(events.where(is_drawn("idlink_va")), traffic.visit_key(grain)),
+        by_identifier=not overloads_a_task(items, [*grain, "new_identifier"]),
+        tasks=tasks_for(events),
+    )
+
+
+def _nest_countries(by_country: DataFrame, settings: Settings, keys: Sequence[str]) -> DataFrame:
     entries = F.sort_array(F.collect_list(F.struct("visitor_country", *settings.metric_names)))
-    return grouped(by_country, [*grain, "identifier"], *item_totals(settings), entries.alias("countries"))
+    return grouped(by_country, [*keys, "identifier"], *item_totals(settings), entries.alias("countries"))
 
 
 def _surviving_items(
-    by_country: DataFrame, rules: IdentifierRules, settings: Settings, grain: Grain, carry_country: bool
+    by_country: DataFrame,
+    rules: IdentifierRules,
+    settings: Settings,
+    grain: Grain,
+    carry_country: bool,
+    shuffles: _Shuffles,
 ) -> DataFrame:
     """Per new identifier, the counts of the raw identifier with the highest `precedence`.
 
     An item offers its counts to its new identifier but its country to the one spelled like itself. Sending
     both offers into one grouping saves joining the items to themselves.
     """
-    items = rules.apply(_nest_countries(by_country, settings, grain))
-    offers = items.withColumn("recipient", F.explode(F.array_distinct(F.array("new_identifier", "identifier"))))
-    gets_counts = F.col("recipient") == F.col("new_identifier")
+    recipient = F.col("recipient")
+    recipients = F.explode(F.array_distinct(F.array("new_identifier", "identifier")))
+    gets_counts = recipient == F.col("new_identifier")
+    offers = rules.apply(by_country).withColumn("recipient", recipients)
+    # An offer carries only what its recipient needs and cannot tell from its own name. The period gets its final
+    # type here, since a cast after the shuffle would hide the partitioning from later joins.
+    offers = offers.select(
+        *(F.col(name).cast(BIGINT).alias(name) for name in grain),
+        recipient,
+        F.nullif("identifier", recipient).alias("identifier"),
+        gets_counts.alias("has_counts"),
+        "sighting",
+        *(
+            F.when(gets_counts, F.col(name)).alias(name)
+            for name in ("visitor_country", *settings.metric_names, "first_visit")
+        ),
+    )
+    if shuffles.by_identifier:
+        offers = partitioned(offers, [*grain, "recipient"], shuffles.tasks)
+    offers = _nest_countries(offers, settings, [*grain, "recipient", "has_counts"]).withColumns(
+        {"identifier": F.coalesce("identifier", recipient), "new_identifier": F.when(F.col("has_counts"), recipient)}
+    )
     gets_country = gets_counts if carry_country else F.col("recipient") == F.col("identifier")
     counts = F.struct(*settings.metric_names, "countries")
     chosen = grouped(

@@ -35,6 +35,21 @@ def tasks_for(rows: DataFrame) -> int | None:
     return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None
 
 
+def partitioned(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """`rows` with each key in one task, of `tasks` or of as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def is_drawn(column: str) -> Column:
+    """True for a fixed small share of a column's different values."""
+    return F.xxhash64(column) % round(1 / _ESTIMATE_FRACTION) == 0
+
+
+def overloads_a_task(drawn: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more than `ROWS_PER_TASK` rows, as estimated from those that `is_drawn` picked."""
+    return not drawn.groupBy(*keys).count().where(F.col("count") > _ESTIMATE_FRACTION * ROWS_PER_TASK).isEmpty()
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

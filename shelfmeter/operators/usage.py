@@ -9,6 +9,7 @@ Spark keeps in hash tables; one text or struct among them would make it sort eve
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from shelfmeter.frames import broadcast_if_small, grouped, sums
 from shelfmeter.functions.text import is_filled, pack_pair, unpack_pair
 from shelfmeter.functions.times import epoch_micros
 from shelfmeter.operators.cleaning import REGIONAL
-from shelfmeter.operators.skew import salted_join, tasks_for
+from shelfmeter.operators.skew import partitioned, salted_join, tasks_for
 from shelfmeter.periods import MONTH, Grain
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.traffic import Traffic
@@ -61,6 +62,13 @@ def _recency() -> Column:
     return epoch_micros("server_time") * F.lit(Decimal(2**64)) + F.col("idlink_va")
 
 
+def partitioned_by_visit(traffic: Traffic, grain: Grain, tasks: int | None) -> Traffic:
+    """Traffic for `item_usage` whose flags and facts share one shuffle. No visit may be too large for a task."""
+    # Times and ids compress badly, and serve only to order the sightings of a record country.
+    order = {name: F.when(F.col("record_country").isNotNull(), F.col(name)) for name in ("server_time", "idlink_va")}
+    return replace(traffic, events=partitioned(traffic.events.withColumns(order), traffic.visit_key(grain), tasks))
+
+
 def _latest_record_country() -> list[Column]:
     return [F.max("recency").alias("recency"), F.max_by("packed_country", "recency").alias("packed_country")]
 

@@ -15,6 +15,7 @@ from shelfmeter.operators.grid import calendar, within_periods
 from shelfmeter.operators.identifiers import IdentifierRules
 from shelfmeter.periods import DAY, EVERYTHING, MONTH, Grain, Selection
 from shelfmeter.plans.extract import extract
+from shelfmeter.session import configured
 from shelfmeter.settings import STANDARD, Settings
 from shelfmeter.sources.archive import Archive
 from shelfmeter.sources.database import TrackerDatabase
@@ -26,6 +27,9 @@ from shelfmeter.workspace import snapshot
 
 log = logging.getLogger(__name__)
 
+# Fresh documents are spread by period and identifier, which is fine enough to compare them where they are.
+_JOIN_WHERE_BUILT = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 @dataclass(frozen=True)
 class Publisher:
@@ -111,7 +115,9 @@ class Publisher:
     def _replace(
         self, index: DocumentIndex, published: DataFrame, fresh: DataFrame, cluster: SearchCluster | None
     ) -> DataFrame:
-        differences = snapshot(diff_documents(within_periods(published, self.rules.usable_sites, ("idsite",)), fresh))
+        published = within_periods(published, self.rules.usable_sites, ("idsite",))
+        with configured(index.spark, _JOIN_WHERE_BUILT):
+            differences = snapshot(diff_documents(published, fresh))
         if cluster:
             require_accepted(cluster.apply(differences))
         index.apply(differences)

@@ -23,6 +23,9 @@ Prefix = Sequence[int | str | None]
 # Writing costs per file as well as per byte, so a small load is still spread over all cores.
 _KEEP_SMALL_WRITES_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
 
+# A task sorts what it writes, and rows take about ten times as much room in memory as in Parquet.
+_SPLITS_THAT_SORT_IN_MEMORY = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "1m"}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -81,12 +84,12 @@ class Dataset:
             with self.draft(rows) as draft:
                 draft.append(name)
 
-    def replace(self, rows: DataFrame, periods: DataFrame) -> None:
+    def replace(self, rows: DataFrame, periods: DataFrame, *, regroup: bool = True) -> None:
         """Make `rows` the whole content of `periods`, and leave all other partitions alone. See `Draft.replace`.
 
-        `rows` may be read from this very dataset.
+        `rows` may be read from this very dataset. See `write_partitioned` for `regroup`.
         """
-        with self.draft(rows) as draft:
+        with self.draft(rows, regroup=regroup) as draft:
             draft.replace(periods)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -111,11 +114,11 @@ class Dataset:
             self.append(rows)
 
     @contextmanager
-    def draft(self, rows: DataFrame) -> Iterator[Draft]:
+    def draft(self, rows: DataFrame, *, regroup: bool = True) -> Iterator[Draft]:
         """Write `rows` beside the stored ones. The dataset changes only if the block goes on to use the draft."""
         self._prepare_to_write()
         with swaps.draft_folder(self.location) as folder:
-            write_partitioned(rows, folder.path, self.partitions, self.order)
+            write_partitioned(rows, folder.path, self.partitions, self.order, regroup=regroup)
             yield Draft(self, folder, rows.schema)
 
     def _prepare_to_write(self) -> bool:
@@ -159,14 +162,24 @@ class Draft:
 
 
 def write_partitioned(
-    rows: DataFrame, path: str, partitions: Sequence[str], order: Sequence[str] = (), mode: str = "append"
+    rows: DataFrame,
+    path: str,
+    partitions: Sequence[str],
+    order: Sequence[str] = (),
+    mode: str = "append",
+    *,
+    regroup: bool = True,
 ) -> None:
-    """Write Parquet with one file per small partition and many per huge one. Overwriting spares other partitions."""
-    grouped = rows.hint("rebalance", *partitions)
+    """Write Parquet with one file per small partition and many per huge one. Overwriting spares other partitions.
+
+    Rows that are only filtered from files of the same layout lie together already, and need no shuffle to `regroup`.
+    """
+    grouped = rows.hint("rebalance", *partitions) if regroup else rows
+    options = _KEEP_SMALL_WRITES_PARALLEL if regroup else _SPLITS_THAT_SORT_IN_MEMORY
     if order:
         grouped = grouped.sortWithinPartitions(*dict.fromkeys([*partitions, *order]))
     writer = grouped.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    with configured(rows.sparkSession, _KEEP_SMALL_WRITES_PARALLEL if partitions else {}):
+    with configured(rows.sparkSession, options if partitions else {}):
         writer.partitionBy(*partitions).parquet(path)
 
 
